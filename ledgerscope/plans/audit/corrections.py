@@ -71,14 +71,13 @@ def replay_changes(transactions: DataFrame, changes: DataFrame) -> Replay:
     queue = materialize(changes.distinct())
     actionable = queue.where(_is_actionable()).withColumn("id", F.col("txn_id"))
     is_delete = (F.col("operation") == DELETE).cast("int")
+    set_so_far = {
+        name: last_non_null(F.when(F.col("operation") == UPDATE, F.col(name)))
+        for name in map(_new, CORRECTABLE_COLUMNS)
+    }
     hot = HotKeys(actionable, ["id"])
     accumulated = scan_in_order(
-        actionable,
-        ["id"],
-        ["change_id"],
-        hot=hot,
-        deletes=running_sum(is_delete),
-        **{name: last_non_null(F.col(name)) for name in map(_new, CORRECTABLE_COLUMNS)},
+        actionable, ["id"], ["change_id"], hot=hot, deletes=running_sum(is_delete), **set_so_far
     )
     targets = touched_rows(transactions.select(*LEDGER_COLUMNS), queue)
     reason = F.when(F.col("step").isNull(), "no_such_row").when(

@@ -1,7 +1,6 @@
 """Senders clustered by behaviour, so that risk can be compared between peers."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +36,12 @@ def segment_accounts(
 
     The store also receives `segment_centres`: mean traits, size and fraud senders per segment.
     """
-    senders, sender_count = materialize_measuring(describe_senders(transactions), F.count("*"))
-    if sender_count > 1:
-        points = senders.withColumn("traits", array_to_vector(F.array(*TRAITS)))
-        scaler = StandardScaler(withMean=True, inputCol="traits", outputCol="features")
-        points = scaler.fit(points).transform(points)
+    spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in TRAITS]
+    senders, spreads = materialize_measuring(describe_senders(transactions), F.array(*spreads))
+    # Distances do not depend on the traits' means, nor on a trait that never varies.
+    scaled = [F.col(name) / spread for name, spread in zip(TRAITS, spreads, strict=True) if spread]
+    if scaled:
+        points = senders.withColumn("features", array_to_vector(F.array(*scaled)))
         clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
         assigned = clustering.fit(points).transform(points)
     else:
