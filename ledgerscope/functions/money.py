@@ -9,6 +9,8 @@ from pyspark.sql.types import DecimalType
 from ledgerscope.schemas import MONEY, VOLUME
 
 _WHOLE_NUMBER = DecimalType(19, 0)
+# A double tells all decimals of up to 15 digits apart.
+_EXACT_CENTS_BELOW = 1e13
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -21,7 +23,10 @@ def to_money(value: Column) -> Column:
 
     1.005 gives 1.01. A value that does not fit gives null.
     """
-    return value.try_cast(MONEY)
+    # The cast goes through text, which is slow; values that are whole cents already can skip it.
+    cents = F.rint(value * 100)
+    is_whole_cents = (cents / 100 == value) & (F.abs(value) < _EXACT_CENTS_BELOW)
+    return F.when(is_whole_cents, from_cents(cents.cast("long"))).otherwise(value.try_cast(MONEY))
 
 
 def to_cents(money: Column) -> Column:

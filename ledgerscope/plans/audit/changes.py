@@ -1,7 +1,7 @@
 """Audited updates and deletes by condition.
 
-Each takes a `change_key` that names the change: running it again under that key does nothing. The
-table is rewritten without a shuffle. Conditions and new values must be deterministic.
+Each takes a `change_key` that names the change: running it again under that key does nothing. Only
+the files with matching rows are rewritten. Conditions and new values must be deterministic.
 """
 
 from collections.abc import Mapping
@@ -37,10 +37,8 @@ def update_where(
     def update(commit: Commit) -> DataFrame:
         rows = commit.read(TRANSACTIONS)
         new = {name: value.cast(rows.schema[name].dataType) for name, value in assignments.items()}
-        commit.replace(
-            TRANSACTIONS,
-            rows.withColumns({n: F.when(condition, v).otherwise(F.col(n)) for n, v in new.items()}),
-        )
+        changed = {name: F.when(condition, new[name]).otherwise(F.col(name)) for name in new}
+        commit.rewrite(TRANSACTIONS, lambda t: t.where(condition), lambda t: t.withColumns(changed))
         violation = storage_violation(new)
         storable = F.assert_true(violation.isNull(), F.concat(F.lit("cannot store: "), violation))
         matched = rows.where(F.when(condition, storable.isNull()) & condition)
@@ -56,7 +54,8 @@ def delete_where(
 
     def delete(commit: Commit) -> DataFrame:
         rows = commit.read(TRANSACTIONS)
-        commit.replace(TRANSACTIONS, rows.where(~F.coalesce(condition, F.lit(False))))
+        survives = ~F.coalesce(condition, F.lit(False))
+        commit.rewrite(TRANSACTIONS, lambda t: t.where(condition), lambda t: t.where(survives))
         return _events(rows.where(condition), DELETE, user)
 
     return audited_change(ledger, change_key, delete)
@@ -64,17 +63,18 @@ def delete_where(
 
 def find_reloaded_rows(transactions: DataFrame) -> DataFrame:
     """Rows that repeat an earlier one in all eleven fields, with its `kept_id` and the `copies`."""
+    # Fingerprints are cheap to shuffle and leave few suspects, which are then compared in full.
+    rows = transactions.select(*LEDGER_COLUMNS, F.xxhash64(*FIELD_COLUMNS).alias("fingerprint"))
+    shared = materialize(rows.groupBy("fingerprint").count().where(F.col("count") > 1))
+    suspects = materialize(
+        salted_join(rows, shared, ["fingerprint"], "left_semi", spread_by=["id"])
+    ).select(*LEDGER_COLUMNS, F.struct(*FIELD_COLUMNS).alias("content"))
     # Inside a struct, null equals null.
-    content = F.struct(*FIELD_COLUMNS).alias("content")
-    repeated = materialize(
-        transactions.groupBy(*FIELD_COLUMNS)
-        .agg(F.min("id").alias("kept_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(content, "kept_id", "copies")
+    repeated = suspects.groupBy("content").agg(
+        F.min("id").alias("kept_id"), F.count("*").alias("copies")
     )
-    rows = transactions.select(*LEDGER_COLUMNS, content)
     return (
-        salted_join(rows, repeated, ["content"], spread_by=["id"])
+        salted_join(suspects, repeated, ["content"], spread_by=["id"])
         .where(F.col("id") != F.col("kept_id"))
         .drop("content")
     )
@@ -86,7 +86,11 @@ def remove_reloaded_rows(ledger: Ledger, user: str | None = None) -> DataFrame:
     extras = materialize(find_reloaded_rows(state.read(TRANSACTIONS)))
 
     def delete(commit: Commit) -> DataFrame:
-        commit.replace(TRANSACTIONS, commit.read(TRANSACTIONS).join(extras, "id", "left_anti"))
+        commit.rewrite(
+            TRANSACTIONS,
+            affected=lambda rows: rows.join(extras, "id", "left_semi"),
+            change=lambda rows: rows.join(extras, "id", "left_anti"),
+        )
         return _events(extras, DELETE, user)
 
     audited_change(ledger, f"reloaded-rows/{state.version}", delete)

@@ -66,9 +66,8 @@ def touched_rows(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     return transactions.join(ids, "id", "left_semi")
 
 
-def replay_changes(transactions: DataFrame, changes: DataFrame) -> Replay:
-    """Work out what every single change does, however many of them aim at one row."""
-    queue = materialize(changes.distinct())
+def replay_changes(transactions: DataFrame, queue: DataFrame) -> Replay:
+    """Work out what each change of a queue without repeats does, however many aim at one row."""
     actionable = queue.where(_is_actionable()).withColumn("id", F.col("txn_id"))
     is_delete = (F.col("operation") == DELETE).cast("int")
     set_so_far = {
@@ -113,12 +112,14 @@ def merge_corrections(ledger: Ledger, changes: DataFrame) -> DataFrame:
 
     def merge(commit: Commit) -> DataFrame:
         logged = commit.read(AUDIT_LOG).where(F.col("change_id").isNotNull())
-        pending = changes.distinct().join(logged, "change_id", "left_anti")
-        rows = commit.read(TRANSACTIONS)
-        replay = replay_changes(rows, pending)
-        commit.replace_all(
-            {TRANSACTIONS: apply_corrections(rows, pending), IGNORED_CHANGES: replay.ignored}
+        pending = materialize(changes.distinct().join(logged, "change_id", "left_anti"))
+        replay = replay_changes(commit.read(TRANSACTIONS), pending)
+        commit.rewrite(
+            TRANSACTIONS,
+            affected=lambda rows: touched_rows(rows, pending),
+            change=lambda rows: apply_corrections(rows, pending),
         )
+        commit.replace(IGNORED_CHANGES, replay.ignored)
         return replay.applied
 
     return audited_change(ledger, f"corrections/{ledger.snapshot().version}", merge, "change_id")
@@ -142,10 +143,15 @@ def refresh_tiers(ledger: Ledger) -> DataFrame:
     Returns the rows whose tier was stale, with `old_tier` and `new_tier`. Audit images do not
     hold the tier, so nothing is logged.
     """
+    is_stale = ~F.col("risk_tier").eqNullSafe(risk_tier())
     with ledger.commit() as commit:
-        rows = commit.read(TRANSACTIONS)
-        commit.replace(TRANSACTIONS, rows.withColumn("risk_tier", risk_tier()))
-    return rows.where(~F.col("risk_tier").eqNullSafe(risk_tier())).select(
+        stale = commit.read(TRANSACTIONS).where(is_stale)
+        commit.rewrite(
+            TRANSACTIONS,
+            affected=lambda rows: rows.where(is_stale),
+            change=lambda rows: rows.withColumn("risk_tier", risk_tier()),
+        )
+    return stale.select(
         "id", F.col("risk_tier").alias("old_tier"), risk_tier().alias("new_tier"), "type", "amount"
     )
 

@@ -18,31 +18,33 @@ CUBE_DIMENSIONS = ("simulated_day", "type", "risk_tier")
 def kpi_cube(transactions: DataFrame) -> DataFrame:
     """KPIs for every combination of day, type and tier, and all subtotals (null: any value).
 
-    A plain `cube` with a distinct count shuffles each sender's rows eight times. Here they are
-    brought together once and expanded in place, so only the finished cells move again.
+    A plain `cube` with a distinct count shuffles each sender's rows eight times. Here a sender's
+    cells are brought together once and expanded in place, and the sums are rolled up separately.
     """
-    counts = ("txn_count", "fraud_count", "flagged_count")
-    sums = [F.sum(name).alias(name) for name in counts]
-    sums.insert(1, volume("total_volume").alias("total_volume"))
+    rows = with_risk_tier(transactions).withColumn("simulated_day", simulated_day())
+    subsets = product(*[((name, True), (name, False)) for name in CUBE_DIMENSIONS])
     cells = [
-        F.struct(*[F.when(F.lit(keep), F.col(name)).alias(name) for name, keep in subset])
-        for subset in product(*[((name, True), (name, False)) for name in CUBE_DIMENSIONS])
+        F.struct(*[F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in subset])
+        for subset in subsets
     ]
-    return (
-        with_risk_tier(transactions)
-        .groupBy(simulated_day(), "type", "risk_tier", "name_orig")
-        .agg(
-            F.count("*").alias("txn_count"),
-            F.sum("amount").alias("total_volume"),
-            F.count_if("is_fraud").alias("fraud_count"),
-            F.count_if("is_flagged_fraud").alias("flagged_count"),
-        )
+    with_subtotals = F.inline(F.array(*cells))
+    sums = rows.groupBy(*CUBE_DIMENSIONS).agg(
+        *_activity(), F.count_if("is_flagged_fraud").alias("flagged_count")
+    )
+    senders = (
+        rows.select(*CUBE_DIMENSIONS, "name_orig")
+        .distinct()
         .repartition("name_orig")
-        .select(F.inline(F.array(*cells)), "name_orig", "total_volume", *counts)
-        .groupBy(*CUBE_DIMENSIONS, "name_orig")
-        .agg(*sums)
+        .select(with_subtotals, "name_orig")
+        .distinct()
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(F.count("*").alias("unique_senders"))
+    )
+    return (
+        sums.select(with_subtotals, *sums.drop(*CUBE_DIMENSIONS).columns)
+        .unionByName(senders, allowMissingColumns=True)
         .groupBy(*CUBE_DIMENSIONS)
-        .agg(*sums, F.count("*").alias("unique_senders"))
+        .agg(*_summed_activity(), *[F.sum(c).alias(c) for c in ("flagged_count", "unique_senders")])
     )
 
 
@@ -114,11 +116,15 @@ def sender_cohorts(transactions: DataFrame) -> DataFrame:
 
 
 def _sender_days(transactions: DataFrame) -> DataFrame:
-    return transactions.groupBy("name_orig", simulated_day()).agg(
+    return transactions.groupBy("name_orig", simulated_day()).agg(*_activity())
+
+
+def _activity() -> list[Column]:
+    return [
         F.count("*").alias("txn_count"),
         F.sum("amount").alias("total_volume"),
         F.count_if("is_fraud").alias("fraud_count"),
-    )
+    ]
 
 
 def _summed_activity() -> list[Column]:

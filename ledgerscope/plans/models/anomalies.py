@@ -3,49 +3,36 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.money import signed_log
-from ledgerscope.functions.risk import is_known_drain, is_type
-from ledgerscope.functions.steps import hour_of_day
 from ledgerscope.operators.skew import salted_join
-from ledgerscope.plans.models.features import share_of_balance
-from ledgerscope.schemas import TRANSACTION_TYPES
+from ledgerscope.plans.models.features import transaction_traits
 from ledgerscope.sources.scratch import materialize
 
+JUDGED_TRAITS = (
+    "size",
+    "time_of_day",
+    "share_of_balance",
+    "drains_sender",
+    "recipient_was_empty",
+    "does_not_add_up",
+)
+
 
 def anomaly_scores(transactions: DataFrame) -> DataFrame:
     """Each row's `anomaly_score`: the surprise, in nats, of its type and its traits for that type.
 
-    This is the histogram-based outlier score (Goldstein and Dengel, 2012). Traits are binned, so
-    the model is a table of cells whose number does not depend on the size of the ledger.
+    This is the histogram-based outlier score (Goldstein and Dengel, 2012). Its windows see one row
+    per combination of bins, whatever the size of the ledger.
     """
-    traits = _binned_traits()
-    kind = F.when(is_type(*TRANSACTION_TYPES), F.col("type")).otherwise("OTHER")
-    binned = transactions.select(
-        "id", "is_fraud", kind.alias("kind"), *[value.alias(name) for name, value in traits.items()]
-    )
+    traits, cell = transaction_traits(), ["kind", *JUDGED_TRAITS]
+    binned = transactions.select("id", "is_fraud", *[traits[name].bin.alias(name) for name in cell])
 
     def rows_sharing(*columns: str) -> Column:
         return F.sum("rows").over(Window.partitionBy(*columns))
 
     surprise = F.log(rows_sharing() / rows_sharing("kind")) + sum(
-        F.log(rows_sharing("kind") / rows_sharing("kind", trait)) for trait in traits
+        F.log(rows_sharing("kind") / rows_sharing("kind", trait)) for trait in JUDGED_TRAITS
     )
-    cell = ["kind", *traits]
-    counts = binned.groupBy(*cell).agg(F.count("*").alias("rows")).repartition(1)
+    counts = binned.groupBy(*cell).agg(F.count("*").alias("rows"))
     model = materialize(counts.select(*cell, surprise.alias("anomaly_score")))
     scored = salted_join(binned, model, cell, spread_by=["id"])
     return scored.select("id", "is_fraud", "anomaly_score")
-
-
-def _binned_traits() -> dict[str, Column]:
-    amount = F.col("amount")
-    sent = F.abs(F.col("balance_orig_before") - F.col("balance_orig_after"))
-    traits = {
-        "size": F.floor(signed_log(amount)),
-        "time_of_day": F.floor(hour_of_day() / 3),
-        "share_of_balance": F.width_bucket(share_of_balance(), F.lit(0.0), F.lit(1.01), 4),
-        "drains_sender": is_known_drain(),
-        "recipient_was_empty": F.col("balance_dest_before").eqNullSafe(0),
-        "adds_up": F.coalesce(sent == amount, F.lit(True)),
-    }
-    return {name: F.coalesce(value.cast("int"), F.lit(0)) for name, value in traits.items()}

@@ -1,17 +1,18 @@
 """A supervised fraud model."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from itertools import islice
 from typing import Self
-from uuid import uuid4
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import percent
-from ledgerscope.plans.models.features import fraud_features
+from ledgerscope.plans.models.features import transaction_traits
+from ledgerscope.sources.scratch import materialize_measuring
 from ledgerscope.sources.store import TableStore
 
 MODEL = "fraud_model"
@@ -26,33 +27,43 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A random forest, or just the share of fraud if training lacked one of the two classes."""
+    """A scorecard: the log-odds of fraud are `intercept` plus the `points` of each trait's bin."""
 
-    forest: RandomForestClassificationModel | None
-    fraud_share: float
+    intercept: float
+    points: dict[str, list[float]]
 
     @classmethod
-    def train(cls, transactions: DataFrame, trees: int = 24, depth: int = 7, seed: int = 0) -> Self:
-        """Learn `is_fraud` from all the given rows."""
-        examples = _with_features(transactions).select(
-            "features", F.col("is_fraud").cast("double").alias("label")
+    def train(cls, transactions: DataFrame) -> Self:
+        """Fit `is_fraud` by logistic regression. Without both classes, all scores are equal.
+
+        Rows with equal traits become one weighted example, so the ledger is read only once.
+        """
+        traits = transaction_traits()
+        cells, (rows, classes) = materialize_measuring(
+            transactions.groupBy(
+                F.col("is_fraud").cast("int").alias("label"),
+                *[trait.bin.alias(name) for name, trait in traits.items()],
+            ).agg(F.count("*").alias("rows")),
+            F.struct(F.sum("rows"), F.size(F.collect_set("label"))),
         )
-        fraud_share = examples.agg(F.avg("label")).first()[0] or 0.0
-        if not 0 < fraud_share < 1:
-            return cls(None, fraud_share)
-        learner = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, minInstancesPerNode=5, impurity="entropy", seed=seed
+        if classes < 2:
+            return cls(0.0, {})
+        one_hot = [
+            F.expr(f"transform(sequence(0, {trait.bins - 1}), bin -> double(bin = {name}))")
+            for name, trait in traits.items()
+        ]
+        learner = LogisticRegression(
+            weightCol="rows", regParam=1 / rows, standardization=False, maxIter=40
         )
-        return cls(learner.fit(examples), fraud_share)
+        fitted = learner.fit(cells.withColumn("features", array_to_vector(F.concat(*one_hot))))
+        weights = iter(fitted.coefficients.toArray().tolist())
+        points = {name: list(islice(weights, trait.bins)) for name, trait in traits.items()}
+        return cls(fitted.intercept, points)
 
     @classmethod
     def load(cls, store: TableStore) -> Self:
         """The model last saved in a store."""
-        saved = store.snapshot().notes[MODEL]
-        forest = None
-        if saved["folder"]:
-            forest = RandomForestClassificationModel.load(f"{store.location}/{saved['folder']}")
-        return cls(forest, saved["fraud_share"])
+        return cls(**store.snapshot().notes[MODEL])
 
     @classmethod
     def load_or_train(cls, store: TableStore, transactions: DataFrame) -> Self:
@@ -62,21 +73,16 @@ class FraudModel:
         return cls.load(store)
 
     def save(self, store: TableStore) -> None:
-        """Publish the model in a store; a save that dies halfway leaves the earlier one in force."""
-        folder = None
-        if self.forest is not None:
-            folder = f"models/{uuid4().hex}"
-            self.forest.save(f"{store.location}/{folder}")
+        """Publish the model in a store."""
         with store.commit() as commit:
-            commit.notes[MODEL] = {"folder": folder, "fraud_share": self.fraud_share}
+            commit.notes[MODEL] = asdict(self)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each row's `fraud_probability`; works on streams too."""
-        if self.forest is None:
-            return rows.withColumn("fraud_probability", F.lit(self.fraud_share))
-        return self.forest.transform(_with_features(rows)).select(
-            *rows.columns, vector_to_array("probability")[1].alias("fraud_probability")
-        )
+        traits = transaction_traits()
+        points = [F.lit(by_bin)[traits[name].bin] for name, by_bin in self.points.items()]
+        log_odds = sum(points, F.lit(self.intercept))
+        return rows.withColumn("fraud_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def train_and_score(store: TableStore, transactions: DataFrame, split_step: int) -> DataFrame:
@@ -114,7 +120,3 @@ def quality_report(scores: DataFrame) -> DataFrame:
         rates.append(percent(hits, F.sum(f"{name}_alerts"), 2).alias(f"{name}_precision_pct"))
         rates.append(percent(hits, frauds, 2).alias(f"{name}_recall_pct"))
     return bins.withColumn("outranked", outranked).agg(area.alias("model_roc_auc"), *rates)
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*fraud_features().values())))

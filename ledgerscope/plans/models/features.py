@@ -1,38 +1,54 @@
-"""What the models may know about a transaction: its own fields, and neither flag."""
+"""What the models may know about a transaction: its own fields, and neither flag.
+
+Every trait falls into one of a few bins. A ledger of any size thus reduces, in one aggregation, to
+counts for a bounded number of cells, and the models learn from those.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import signed_log
-from ledgerscope.functions.risk import is_known_drain, is_type
+from ledgerscope.functions.risk import is_drain
 from ledgerscope.functions.steps import hour_of_day
-from ledgerscope.schemas import BALANCE_COLUMNS, TRANSACTION_TYPES
-
-# Below the logarithm of any storable balance, so that a tree can single out missing values.
-_UNKNOWN = -50.0
-
-
-def share_of_balance() -> Column:
-    """The amount as a share of the sender's balance; null unless that balance is positive."""
-    before = F.col("balance_orig_before").cast("double")
-    return F.when(before > 0, F.col("amount").cast("double") / before)
-
-
-def fraud_features() -> dict[str, Column]:
-    """Finite numbers that describe a row, the same in a table and in a stream."""
-    amount = F.col("amount")
-    received = F.col("balance_dest_after") - F.col("balance_dest_before")
-    sent = F.col("balance_orig_before") - F.col("balance_orig_after")
-    features = {
-        **{f"is_{name.lower()}": is_type(name) for name in TRANSACTION_TYPES},
-        **{f"log_{name}": signed_log(F.col(name)) for name in ("amount", *BALANCE_COLUMNS)},
-        "hour": hour_of_day(),
-        "is_drain": is_known_drain(),
-        "share_of_balance": share_of_balance(),
-        "is_round_amount": amount % 100 == 0,
-        "sender_gap": signed_log(F.abs(sent) - amount),
-        "recipient_gap": signed_log(F.abs(received) - amount),
-    }
+from ledgerscope.schemas import TRANSACTION_TYPES
+
+
+class Trait(NamedTuple):
+    """A row's bin, from 0 to `bins - 1` and never null."""
+
+    bin: Column
+    bins: int
+
+
+def transaction_traits() -> dict[str, Trait]:
+    """The traits of a row, the same in a table and in a stream."""
+    amount, balance = F.col("amount"), F.col("balance_orig_before")
+    sent = F.abs(balance - F.col("balance_orig_after"))
+    received = F.abs(F.col("balance_dest_after") - F.col("balance_dest_before"))
+    share = F.when(balance > 0, amount.cast("double") / balance.cast("double"))
+    kind = F.array_position(F.lit(list(TRANSACTION_TYPES)), F.col("type"))
     return {
-        name: F.coalesce(value.cast("double"), F.lit(_UNKNOWN)) for name, value in features.items()
+        "kind": Trait(kind.cast("int"), len(TRANSACTION_TYPES) + 1),
+        "time_of_day": Trait((hour_of_day() / 3).cast("int"), 8),
+        "size": _graded(signed_log(amount), 5, 15),
+        "share_of_balance": _graded(share * 6, 0, 6),
+        "sender_balance": _graded(signed_log(balance) / 2, 3, 9),
+        "recipient_balance": _graded(signed_log(F.col("balance_dest_before")) / 2, 3, 9),
+        "drains_sender": _yes_or_no(is_drain()),
+        "recipient_was_empty": _yes_or_no(F.col("balance_dest_before") == 0),
+        "round_amount": _yes_or_no(amount.cast("double") % 100 == 0),
+        "does_not_add_up": _yes_or_no((sent != amount) | ((received != amount) & (received != 0))),
     }
+
+
+def _graded(value: Column, lowest: int, highest: int) -> Trait:
+    """One bin per whole number in a range, whose ends take in all beyond; bin 0 is for null."""
+    inside = F.greatest(F.least(F.floor(value), F.lit(highest)), F.lit(lowest))
+    number = F.when(value.isNull(), 0).otherwise(inside - lowest + 1)
+    return Trait(number.cast("int"), highest - lowest + 2)
+
+
+def _yes_or_no(condition: Column) -> Trait:
+    return Trait(F.when(condition, 1).otherwise(0), 2)

@@ -1,14 +1,14 @@
 """Learning a short list of rules to replace the hand-set risk tiers."""
 
-from itertools import product
+from itertools import chain, product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import percent
 from ledgerscope.schemas import TRANSACTION_TYPES
-from ledgerscope.sources.scratch import materialize
+from ledgerscope.sources.scratch import materialize_measuring
 
 # The tests from which rules are made, by topic. A rule has at most one test per topic.
 TESTS = {
@@ -46,16 +46,18 @@ def learn_rules(transactions: DataFrame, max_rules: int = 6) -> list[Rule]:
     One pass reduces the ledger to counts per combination of passed tests, at most a few thousand
     cells, and the search reads only those. The list ends with a catch-all LOW rule.
     """
-    passed = [
-        F.array_compact(F.array(F.lit(""), *[F.when(F.expr(t), t) for t in tests])).alias(topic)
+    outcomes = {test: f"test_{n}" for n, test in enumerate(chain(*TESTS.values()))}
+    # Per topic, the tests that a cell passes; the empty one stands for not testing that topic.
+    passed = {
+        topic: F.array_compact(F.array(F.lit(""), *[F.when(F.col(outcomes[t]), t) for t in tests]))
         for topic, tests in TESTS.items()
-    ]
-    cells = materialize(
-        transactions.groupBy(*passed).agg(
-            F.count("*").alias("rows"), F.count_if("is_fraud").alias("frauds")
-        )
+    }
+    cells, all_frauds = materialize_measuring(
+        transactions.groupBy(*[F.expr(f"({t}) IS TRUE").alias(n) for t, n in outcomes.items()])
+        .agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("frauds"))
+        .withColumns(passed),
+        F.coalesce(F.sum("frauds"), F.lit(0)),
     )
-    all_frauds = cells.agg(F.sum("frauds")).first()[0] or 0
     min_frauds = max(MIN_FRAUDS, MIN_FRAUD_SHARE * all_frauds)
 
     rules = []
@@ -106,7 +108,7 @@ def evaluate_rules(rules: list[Rule], transactions: DataFrame, split_step: int)
     )
 
 
-def _best_rule(cells: DataFrame, min_frauds: float):
+def _best_rule(cells: DataFrame, min_frauds: float) -> Row | None:
     """The rule with the highest fraud rate, discounted if it covers few rows; None if none is fit."""
     for topic in TESTS:
         cells = cells.withColumn(topic, F.explode(topic))

@@ -12,26 +12,31 @@ readers keep a stable view. A store takes one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, Self
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerscope.schemas import BOOLEAN, INT
+from ledgerscope.schemas import BOOLEAN, INT, table_schema
 from ledgerscope.sources import files
 from ledgerscope.sources.scratch import scratch_path
 
 # An upserted table is rewritten once a read would have to merge this many folders.
 MAX_UPSERT_FOLDERS = 16
+# A table is rewritten whole once a read would have to skip this many superseded files.
+MAX_SUPERSEDED_FILES = 10_000
 
 _WRITE_NO = "_write_no"
 _REMOVED = "_removed"
+_UPSERT_COLUMNS = table_schema(**{_WRITE_NO: INT, _REMOVED: BOOLEAN})
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Snapshot:
@@ -50,19 +55,11 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         """The rows of a table. In an upserted table, the last write of each key counts."""
         schema, entry = self._schema(table), self._tables[table]
-        if not entry["key"] or len(entry["folders"]) <= 1:
-            return self._scan(schema, entry["folders"])
-        values = [name for name in schema.names if name not in entry["key"]]
-        tracked = StructType([*schema]).add(_WRITE_NO, INT).add(_REMOVED, BOOLEAN)
-        newest = F.max_by(F.struct(_REMOVED, *values), F.coalesce(_WRITE_NO, F.lit(0)))
-        return (
-            self._scan(tracked, entry["folders"])
-            .groupBy(*entry["key"])
-            .agg(newest.alias("_newest"))
-            .select(*entry["key"], "_newest.*")
-            .where(F.col(_REMOVED).isNull())
-            .select(*schema.names)
-        )
+        stored = StructType([*schema, *_UPSERT_COLUMNS]) if entry["key"] else schema
+        rows = self._scan(stored, entry["folders"])
+        if entry["superseded"]:
+            rows = rows.where(~_is_in_files(entry["superseded"]))
+        return _last_writes(rows, entry["key"]).select(schema.names) if entry["key"] else rows
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         """The rows of a table, or no rows of the given schema if it does not exist yet."""
@@ -83,7 +80,8 @@ class Commit(Snapshot):
 
     def create_if_absent(self, table: str, schema: StructType) -> None:
         """Declare an empty table, unless it exists."""
-        self._tables.setdefault(table, {"schema": schema.jsonValue(), "key": [], "folders": []})
+        empty = {"schema": schema.jsonValue(), "folders": [], "superseded": [], "key": []}
+        self._tables.setdefault(table, empty)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows, creating the table if need be, and return them as stored."""
@@ -94,7 +92,7 @@ class Commit(Snapshot):
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         self.create_if_absent(table, rows.schema)
-        self._tables[table].update(key=[], folders=[])
+        self._tables[table].update(folders=[], superseded=[], key=[])
         return self.append(table, rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -107,6 +105,23 @@ class Commit(Snapshot):
             }
         return {table: write.result() for table, write in writes.items()}
 
+    def rewrite(self, table: str, affected: Transform, change: Transform) -> None:
+        """Pass the files that hold `affected` rows through `change`, leaving all other files be.
+
+        `change` must keep the rows that are not affected as they are.
+        """
+        entry, rows = self._tables[table], self.read(table)
+        room = MAX_SUPERSEDED_FILES - len(entry["superseded"])
+        if entry["folders"] and not entry["key"]:
+            located = affected(rows.withColumn("_file", F.col("_metadata.file_name")))
+            names = [name for (name,) in located.select("_file").distinct().take(room + 1)]
+            if len(names) <= room:
+                if names:
+                    self.append(table, change(rows.where(_is_in_files(names))))
+                    entry["superseded"] += names
+                return
+        self.replace(table, change(rows))
+
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
     ) -> None:
@@ -194,6 +209,20 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return _conform(spark.range(0).drop("id"), schema)
 
 
+def _is_in_files(names: Sequence[str]) -> Column:
+    return F.expr(f"_metadata.file_name IN ({', '.join(map(repr, names))})")
+
+
+def _last_writes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = F.struct(*rows.drop(*key).columns)
+    return (
+        rows.groupBy(*key)
+        .agg(F.max_by(values, F.coalesce(_WRITE_NO, F.lit(0))).alias("_last"))
+        .select(*key, "_last.*")
+        .where(F.col(_REMOVED).isNull())
+    )
+
+
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows the table's columns and types; a column they lack is null."""
     present = set(rows.columns)

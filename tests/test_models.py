@@ -64,7 +64,8 @@ def test_classifier_finds_later_fraud_without_its_flags(spark, data_dir, store):
 
 def test_one_class_gives_equal_scores(spark, store):
     rows = ledger_of(spark, [txn(), txn(step=9, amount=1), txn(step=9, is_fraud=True)])
-    assert tuples(train_and_score(store, rows, 5), "fraud_probability") == [(0.0,), (0.0,)]
+    first, second = tuples(train_and_score(store, rows, 5), "fraud_probability")
+    assert first == second == (0.5,)
 
 
 def test_streamed_records_are_scored(spark, folder, data_dir):

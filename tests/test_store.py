@@ -66,6 +66,24 @@ def test_upserts_and_removals_survive_compaction(spark, store, monkeypatch):
         assert sorted(tuples(store.read("table")), key=repr) == sorted(expected.items(), key=repr)
 
 
+def test_a_rewrite_touches_only_affected_files_until_there_are_many(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SUPERSEDED_FILES", 1)
+    with store.commit() as commit:
+        for key in "abc":
+            commit.append("table", pairs(spark, (key, 1), (key, 2)).coalesce(1))
+
+    def files_after_deleting(key):
+        row = f"key = '{key}' AND value = 1"
+        with store.commit() as commit:
+            commit.rewrite("table", lambda t: t.where(row), lambda t: t.where(f"NOT ({row})"))
+        return dict(tuples(store.read("table"), "key", "_metadata.file_name"))
+
+    original, after_one, after_two = map(files_after_deleting, ["unknown", "a", "b"])
+    assert [key for key in "abc" if after_one[key] != original[key]] == ["a"]
+    assert after_two["c"] != original["c"]
+    assert sorted(tuples(store.read("table"))) == [("a", 2), ("b", 2), ("c", 1), ("c", 2)]
+
+
 def test_opening_a_ledger_again_keeps_its_rows(spark, ledger):
     ledger.import_tables(ledger_of(spark, [txn()]))
     assert Ledger(spark, ledger.location).transactions().count() == 1

@@ -107,7 +107,7 @@ def test_high_risk_alerts(spark, odd_dir, store, inbox, feed, deliveries):
 
 
 def test_fraud_scoring(odd_dir, store, inbox, feed, deliveries):
-    job = alerts.fraud_scoring(feed, FraudModel(None, 0.5))
+    job = alerts.fraud_scoring(feed, FraudModel(-3.0, {"drains_sender": [0.0, 2.0]}))
     result = run_with_crashes(job, store, inbox, deliveries)
     assert_matches_sql(result, odd_dir, f"SELECT record_id FROM ({check_sql('countable_records')})")
 
