@@ -1,7 +1,4 @@
-"""Algorithms on a directed graph, given as rows of `source` and `target`.
-
-Each iteration is stored, so plans stay short and a lost executor costs one iteration at most.
-"""
+"""Ranks and cycles in a directed graph, given as rows of `source` and `target`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,40 +7,12 @@ from ledgerscope.operators.skew import HotKeys, repeated_join, salted_join
 from ledgerscope.sources.scratch import materialize, materialize_measuring
 
 
-def spread_minimum(seeds: DataFrame, edges: DataFrame, offer: Column) -> DataFrame:
-    """The lowest `label` that reaches each `node` from the seeds, by paths of any length.
-
-    `offer` is the label that an edge passes to its target, given the edge's columns and the `label`
-    of its source; null passes nothing. Only nodes whose label just fell make offers.
-    """
-    edges = materialize(edges)
-    label, offered = F.min("label"), F.min("offered")
-    improved = offered.isNotNull() & F.coalesce(offered < label, F.lit(True))
-    labels, offers = seeds.limit(0), seeds.withColumnRenamed("label", "offered")
-    with repeated_join(edges, ["source"], spread_by=edges.columns) as join_edges:
-        while True:
-            labels, changes = materialize_measuring(
-                labels.select("node", "label")
-                .unionByName(offers, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.least(label, offered).alias("label"), improved.alias("improved")),
-                F.count_if("improved"),
-            )
-            if not changes:
-                return labels.select("node", "label")
-            frontier = labels.where("improved").select(F.col("node").alias("source"), "label")
-            offers = (
-                join_edges(frontier)
-                .select(F.col("target").alias("node"), offer.alias("offered"))
-                .where(F.col("offered").isNotNull())
-            )
-
-
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `rank` of each `node`, given distinct edges with a positive `weight`. Ranks sum to 1.
 
     A rank is an even share that all nodes get, plus what the node `received` along edges. The even
     share is whatever the edges did not carry, which takes care of nodes without outgoing edges.
+    Each iteration is stored, so a lost executor costs one iteration at most.
     """
     edges = materialize(edges)
     nodes, node_count = materialize_measuring(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import percent
+from ledgerscope.functions.records import any_of
 from ledgerscope.schemas import TRANSACTION_TYPES
 from ledgerscope.sources.scratch import materialize_measuring
 
@@ -26,11 +27,12 @@ TESTS = {
     "recipient": ("balance_dest_before = 0", "balance_dest_before < amount"),
 }
 
-HIGH_FROM_FRAUD_RATE = 0.25
-MEDIUM_FROM_FRAUD_RATE = 0.03
-# A rule must catch this share of all fraud, and this many cases, to be worth a line.
-MIN_FRAUD_SHARE = 0.05
-MIN_FRAUDS = 5
+# The fraud rate from which it pays to put rows in a tier. A rule's gain is the fraud that it
+# catches beyond that rate.
+BREAK_EVEN_RATES = {"HIGH": 0.3, "MEDIUM": 0.03}
+# To be worth a line, a rule must gain this many cases and this share of all fraud.
+MIN_GAIN = 3
+MIN_GAIN_SHARE = 0.01
 
 
 class Rule(NamedTuple):
@@ -40,7 +42,7 @@ class Rule(NamedTuple):
     risk_tier: str
 
 
-def learn_rules(transactions: DataFrame, max_rules: int = 6) -> list[Rule]:
+def learn_rules(transactions: DataFrame, rules_per_tier: int = 3) -> list[Rule]:
     """Pick rules by sequential covering: the best rule, then the best for the remaining rows.
 
     One pass reduces the ledger to counts per combination of passed tests, at most a few thousand
@@ -58,15 +60,16 @@ def learn_rules(transactions: DataFrame, max_rules: int = 6) -> list[Rule]:
         .withColumns(passed),
         F.coalesce(F.sum("frauds"), F.lit(0)),
     )
-    min_frauds = max(MIN_FRAUDS, MIN_FRAUD_SHARE * all_frauds)
+    min_gain = max(MIN_GAIN, MIN_GAIN_SHARE * all_frauds)
 
     rules = []
-    while len(rules) < max_rules and (best := _best_rule(cells, min_frauds)):
-        condition = " AND ".join(best[topic] for topic in TESTS if best[topic])
-        is_high = best["frauds"] >= HIGH_FROM_FRAUD_RATE * best["rows"]
-        rules.append(Rule(condition, "HIGH" if is_high else "MEDIUM"))
-        covered = F.array(*[F.array_contains(topic, best[topic]) for topic in TESTS])
-        cells = cells.where(F.array_contains(covered, False))
+    for tier, break_even in BREAK_EVEN_RATES.items():
+        for _ in range(rules_per_tier):
+            best = _best_rule(cells, break_even)
+            if best is None or best["gain"] < min_gain:
+                break
+            rules.append(Rule(" AND ".join(best[topic] for topic in TESTS if best[topic]), tier))
+            cells = cells.where(any_of(~F.array_contains(topic, best[topic]) for topic in TESTS))
     return [*rules, Rule("TRUE", "LOW")]
 
 
@@ -108,17 +111,15 @@ def evaluate_rules(rules: list[Rule], transactions: DataFrame, split_step: int)
     )
 
 
-def _best_rule(cells: DataFrame, min_frauds: float) -> Row | None:
-    """The rule with the highest fraud rate, discounted if it covers few rows; None if none is fit."""
+def _best_rule(cells: DataFrame, break_even: float) -> Row | None:
+    """The test per topic, and the `gain`, of the rule that gains most; ties go to the shortest."""
     for topic in TESTS:
         cells = cells.withColumn(topic, F.explode(topic))
-    rows, frauds = F.col("rows"), F.col("frauds")
     text = F.concat(*TESTS)
     return (
         cells.where(text != "")
         .groupBy(*TESTS)
-        .agg(F.sum(rows).alias("rows"), F.sum(frauds).alias("frauds"))
-        .where((frauds >= min_frauds) & (frauds >= rows * MEDIUM_FROM_FRAUD_RATE))
-        .orderBy((frauds / (rows + 2 * min_frauds)).desc(), F.length(text), text)
+        .agg((F.sum("frauds") - F.sum("rows") * break_even).alias("gain"))
+        .orderBy(F.desc("gain"), F.length(text), text)
         .first()
     )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import volume
 from ledgerscope.functions.risk import OUTFLOW_TYPES, is_type
-from ledgerscope.operators.graph import pagerank, spread_minimum
+from ledgerscope.operators.graph import pagerank
 from ledgerscope.operators.skew import salted_join
+from ledgerscope.operators.spreading import spread_minimum
 from ledgerscope.plans.network.transfers import fraud_senders, transfers, transfers_to_others
 
 
@@ -17,11 +18,15 @@ def fraud_proximity(transactions: DataFrame) -> DataFrame:
     """
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
     edges = transfers(transactions).select(both_ways)
-    label = F.col("label")
     seeds = fraud_senders(transactions).withColumn(
         "label", F.struct(F.lit(0).alias("hops"), F.col("node").alias("nearest_source"))
     )
-    nearest = spread_minimum(seeds, edges.distinct(), label.withField("hops", label["hops"] + 1))
+    nearest = spread_minimum(
+        seeds,
+        edges.distinct().withColumn("passage", F.lit(1)),
+        offer=lambda label, hops: label.withField("hops", label["hops"] + hops),
+        chain=lambda first, second: first + second,
+    )
     accounts = edges.select(F.col("source").alias("node")).distinct()
     return accounts.join(nearest, "node", "full").select(
         F.col("node").alias("account_id"), "label.hops", "label.nearest_source"
@@ -35,8 +40,17 @@ def trace_fraud_funds(transactions: DataFrame) -> DataFrame:
     """
     moves, step = transfers(transactions), F.col("step")
     seeds = moves.where("is_fraud").select(F.col("target").alias("node"), step.alias("label"))
-    onward = moves.where(~F.col("is_fraud")).select("source", "target", "step").distinct()
-    reached = spread_minimum(seeds, onward, F.when(step >= F.col("label"), step))
+    onward = moves.where(~F.col("is_fraud")).select(
+        "source", "target", F.struct(step.alias("arrives"), step.alias("leaves")).alias("passage")
+    )
+    reached = spread_minimum(
+        seeds,
+        onward.distinct(),
+        offer=lambda since, trip: F.when(since <= trip["leaves"], trip["arrives"]),
+        chain=lambda first, second: F.when(
+            first["arrives"] <= second["leaves"], first.withField("arrives", second["arrives"])
+        ),
+    )
 
     outflows = transactions.where(is_type(*OUTFLOW_TYPES))
     senders = reached.select(F.col("node").alias("name_orig"), "label")

@@ -7,10 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerscope.session import is_local
 from ledgerscope.sources.store import Commit, TableStore, empty_table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is never dropped outgrows the heap, so it goes to RocksDB.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -39,7 +45,7 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(lambda rows, number: self._commit(store, rows, number))
         )
-        with _state_on_disk(self.stream.sparkSession):
+        with _stream_defaults(self.stream.sparkSession):
             return writer.start()
 
     def run(self, store: TableStore) -> DataFrame:
@@ -76,13 +82,17 @@ def upserting(table: str, stream: DataFrame, key: list[str]) -> StreamJob:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB, since their state outgrows the heap, unless told otherwise."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a starting query copies them."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's usual 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

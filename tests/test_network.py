@@ -2,13 +2,17 @@
 
 from collections import Counter, defaultdict, deque
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
+from ledgerscope.check_sql import check_sql
+from ledgerscope.operators import spreading
 from ledgerscope.operators.clustering import connected_components
 from ledgerscope.plans.network import groups, losses, queries, reach, round_trips
 from tests.builders import as_text, ledger_of, read_rows, transfer, tuples, txn
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.odd_tables import write_tables
 
 
 def transfers_to_others(folder):
@@ -91,6 +95,21 @@ def test_taint_moves_only_forward_in_time(spark):
     assert traced == ["A,5,1,0.00", "B,5,1,0.00", "C,6,2,0.00", "D,7,1,10.00"]
 
 
+def test_a_long_peel_chain_takes_few_iterations(spark, tmp_path, monkeypatch):
+    rows = [transfer("victim", "0", step=0, is_fraud=True)]
+    for link in range(600):
+        rows.append(transfer(f"{link}", f"{link + 1}", step=link // 2 if link != 550 else 0))
+        rows.append(transfer(f"{link}", f"side {link}", step=link // 2 - link % 2))
+    rows.append(transfer("400", "100", step=700))
+    folder = write_tables(tmp_path, {"txn_ledger": rows})
+    stored = Mock(wraps=spreading.materialize_measuring)
+    monkeypatch.setattr(spreading, "materialize_measuring", stored)
+    for query in (queries.fraud_proximity, queries.trace_fraud_funds):
+        stored.reset_mock()
+        assert_matches_sql(query(spark, folder), folder, check_sql(query.__name__))
+        assert stored.call_count < 45
+
+
 def test_trips_are_counted_without_listing_them(spark):
     legs = [transfer("A", "B", step=0), transfer("B", "C", step=1), transfer("C", "A", step=72)]
     trips = round_trips.round_trip_transfers(ledger_of(spark, legs * 2000))
