@@ -38,7 +38,9 @@ class BloomFilter:
         )
         return cls(words, word_count)
 
-    def probe(self, rows: DataFrame, column: str, result: str, spread_by: Sequence[str]) -> DataFrame:
+    def probe(
+        self, rows: DataFrame, column: str, result: str, spread_by: Sequence[str]
+    ) -> DataFrame:
         """Add `result`: true for every value that was summarised, and false for null."""
         located = rows.withColumn("word_no", _word_no(column, self.word_count))
         all_set = F.col("bits").bitwiseAND(_bits(column)).eqNullSafe(_bits(column))

@@ -52,12 +52,15 @@ def three_cycles(edges: DataFrame) -> DataFrame:
     busier nodes. No node has more than sqrt(2 * edges) such neighbours, and a hub has almost none.
     """
     edges = edges.select("source", "target")
-    degrees = edges.select(F.explode(F.array("source", "target")).alias("node")).groupBy("node")
-    degrees = degrees.agg(F.count("*").alias("degree"))
+    ranks = (
+        edges.select(F.explode(F.array("source", "target")).alias("node"))
+        .groupBy("node")
+        .agg(F.struct(F.count("*"), "node"))
+    )
     ranked = edges
     for end in ("source", "target"):
-        rank = degrees.select(F.col("node").alias(end), F.struct("degree", "node").alias(f"{end}_rank"))
-        ranked = salted_join(ranked, rank, [end], spread_by=edges.columns, hot=HotKeys(edges, [end]))
+        rank, hot = ranks.toDF(end, f"{end}_rank"), HotKeys(edges, [end])
+        ranked = salted_join(ranked, rank, [end], spread_by=edges.columns, hot=hot)
     rises = F.col("source_rank") < F.col("target_rank")
     ranked = materialize(ranked.select("source", "target", rises.alias("rises")))
 

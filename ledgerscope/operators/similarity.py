@@ -2,11 +2,12 @@
 
 This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), which misses no pair. With members
 ordered from the rarest, the first k members that two similar sets share must lie near the front of
-both. Sets become candidates only if they have such a combination in common. A small set often has
-just popular members, so it must share three; for a large one the rarest single members suffice.
+both. Sets become candidates only if they have such a combination in common. The smaller a set, the
+likelier it has only popular members, so the more of them a combination must hold.
 """
 
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from ledgerscope.operators.ordered import group_sum, row_number, scan_in_order
 from ledgerscope.operators.skew import salted_join
 from ledgerscope.sources.scratch import materialize
 
-SMALL_SET_SIZE = 16
-_TRIPLE = 3
+# Members per combination, by the size that the smaller set of a pair does not exceed. Above the
+# last size, single members are used.
+COMBINATION_LENGTHS = {16: 3, 48: 2}
 
 
 def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
@@ -25,8 +27,8 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) ->
     `memberships` has the columns `owner` and `member`. Returns `owner_a` < `owner_b`, `shared` and
     `similarity` for sets of at least `min_size` members. No set is ever gathered whole.
     """
-    if min_size * 2 * threshold / (1 + threshold) <= _TRIPLE - 1:
-        raise ValueError("similar sets of the smallest size must share at least three members")
+    if min_size * 2 * threshold / (1 + threshold) <= max(COMBINATION_LENGTHS.values()) - 1:
+        raise ValueError("similar sets of the smallest size must share a whole combination")
     members = materialize(_rarest_first(memberships).where(F.col("size") >= min_size))
     candidates = materialize(_candidates(members, threshold))
 
@@ -66,8 +68,8 @@ def _rarest_first(memberships: DataFrame) -> DataFrame:
 
 def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a smaller set `x` and a larger set `y` that share a signature and could qualify."""
-    smaller = _signatures(members, 2 * threshold / (1 + threshold), SMALL_SET_SIZE)
-    larger = materialize(_signatures(members, threshold, int(SMALL_SET_SIZE / threshold)))
+    smaller = _signatures(members, least_shared=2 * threshold / (1 + threshold), size_ratio=1)
+    larger = materialize(_signatures(members, least_shared=threshold, size_ratio=1 / threshold))
     x_size, y_size = F.col("x_size"), F.col("y_size")
     return (
         salted_join(
@@ -83,30 +85,44 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _signatures(members: DataFrame, least_shared: Fraction, triples_up_to: int) -> DataFrame:
-    """The members, or triples of them, with which an overlap of `least_shared` of a set can begin."""
+def _signatures(
+    members: DataFrame, least_shared: Fraction, size_ratio: Fraction | int
+) -> DataFrame:
+    """Hashes of the combinations with which a set's overlap with a partner can begin.
+
+    The overlap is at least `least_shared` of the set, which is at most `size_ratio` times as large
+    as the smaller one of the pair.
+    """
     size, member = F.col("size"), F.xxhash64("member")
 
-    def front(depth: int) -> DataFrame:
-        rest = size - F.col("place") + depth
+    def front(length: int) -> DataFrame:
+        rest = size - F.col("place") + length
         return members.where((F.col("popularity") > 1) & _at_least(rest, size, least_shared))
 
-    singles = front(1).where(size > SMALL_SET_SIZE).select("owner", size, member)
-    triples = (
-        front(_TRIPLE)
-        .where(size <= triples_up_to)
-        .groupBy("owner", "size")
-        .agg(F.sort_array(F.collect_list(member)).alias("rest"))
-        .withColumn("signature", F.lit(0))
-    )
-    for _ in range(_TRIPLE):
-        triples = triples.select("*", F.posexplode("rest")).select(
+    signatures = front(1).where(size > max(COMBINATION_LENGTHS)).select("owner", size, member)
+    for above, up_to in pairwise([0, *COMBINATION_LENGTHS]):
+        length = COMBINATION_LENGTHS[up_to]
+        fronts = (
+            front(length)
+            .where((size > above) & (size <= int(up_to * size_ratio)))
+            .groupBy("owner", "size")
+            .agg(F.sort_array(F.collect_list(member)).alias("choices"))
+        )
+        signatures = signatures.union(_combinations(fronts, length))
+    return signatures
+
+
+def _combinations(fronts: DataFrame, length: int) -> DataFrame:
+    """One row, with its hash as `signature`, per way to pick `length` of the `choices`."""
+    picked = fronts.withColumn("signature", F.lit(0))
+    for _ in range(length):
+        picked = picked.select("*", F.posexplode("choices").alias("index", "choice")).select(
             "owner",
-            size,
-            F.xxhash64("signature", "col").alias("signature"),
-            F.slice("rest", F.col("pos") + 2, F.lit(triples_up_to)).alias("rest"),
+            "size",
+            F.xxhash64("signature", "choice").alias("signature"),
+            F.slice("choices", F.col("index") + 2, F.size("choices")).alias("choices"),
         )
-    return triples.drop("rest").union(singles)
+    return picked.drop("choices")
 
 
 def _at_least(part: Column, whole: Column, share: Fraction) -> Column:

@@ -100,6 +100,23 @@ def salted_join(
     return _salt(rows, hot, spread_by).join(_copy(lookup, hot), [*keys, _SALT], how).drop(_SALT)
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, left_id: str, right_id: str
+) -> DataFrame:
+    """An inner join whose keys may be hot on either side: each is salted for its own hot keys."""
+    hot_left, hot_right = HotKeys(left, keys), HotKeys(right, keys)
+    salts = []
+    if hot_left:
+        salts.append("_left_salt")
+        left = _salt(left, hot_left, [left_id], salts[-1])
+        right = _copy(right, hot_left, salts[-1])
+    if hot_right:
+        salts.append("_right_salt")
+        left = _copy(left, hot_right, salts[-1])
+        right = _salt(right, hot_right, [right_id], salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
 @contextmanager
 def repeated_join(
     rows: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
@@ -140,10 +157,10 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
 
 
-def _salt(rows: DataFrame, hot: HotKeys, spread_by: Sequence[str]) -> DataFrame:
+def _salt(rows: DataFrame, hot: HotKeys, spread_by: Sequence[str], name: str = _SALT) -> DataFrame:
     # A hash rather than a random number, so that a retried task sends each row the same way.
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), hot.pieces()).cast("int"))
+    return rows.withColumn(name, F.pmod(F.xxhash64(*spread_by), hot.pieces()).cast("int"))
 
 
-def _copy(lookup: DataFrame, hot: HotKeys) -> DataFrame:
-    return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
+def _copy(lookup: DataFrame, hot: HotKeys, name: str = _SALT) -> DataFrame:
+    return lookup.withColumn(name, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))

@@ -36,13 +36,13 @@ def update_where(
 
     def update(commit: Commit) -> DataFrame:
         rows = commit.read(TRANSACTIONS)
-        new = {name: value.cast(rows.schema[name].dataType) for name, value in assignments.items()}
+        new = {
+            name: _storable(name, value.cast(rows.schema[name].dataType))
+            for name, value in assignments.items()
+        }
         changed = {name: F.when(condition, new[name]).otherwise(F.col(name)) for name in new}
         commit.rewrite(TRANSACTIONS, lambda t: t.where(condition), lambda t: t.withColumns(changed))
-        violation = storage_violation(new)
-        storable = F.assert_true(violation.isNull(), F.concat(F.lit("cannot store: "), violation))
-        matched = rows.where(F.when(condition, storable.isNull()) & condition)
-        return _events(matched.withColumns(new), UPDATE, user)
+        return _events(rows.where(condition).withColumns(new), UPDATE, user)
 
     return audited_change(ledger, change_key, update)
 
@@ -97,6 +97,12 @@ def remove_reloaded_rows(ledger: Ledger, user: str | None = None) -> DataFrame:
     return extras
 
 
+def _storable(column: str, value: Column) -> Column:
+    violation = storage_violation({column: value})
+    failure = F.raise_error(F.concat(F.lit(f"cannot store {column}: "), violation))
+    return F.when(violation.isNull(), value).otherwise(failure)
+
+
 def _events(rows: DataFrame, operation: str, user: str | None) -> DataFrame:
     return rows.select(
         *LEDGER_COLUMNS,

@@ -106,8 +106,8 @@ def replay_changes(transactions: DataFrame, queue: DataFrame) -> Replay:
 def merge_corrections(ledger: Ledger, changes: DataFrame) -> DataFrame:
     """Apply the changes that the log does not hold yet, and return their new audit entries.
 
-    A queue can thus be merged again, or after it has grown. The changes of this run that did
-    nothing are listed with their reasons in the table `ignored_changes`.
+    A queue can thus be merged again, or after later changes were added to it. The changes of this
+    run that did nothing are listed with their reasons in the table `ignored_changes`.
     """
 
     def merge(commit: Commit) -> DataFrame:

@@ -46,7 +46,7 @@ def logged_rows(audit_log: DataFrame) -> DataFrame:
     image = F.when(operation == DELETE, F.col("old_data")).otherwise(F.col("new_data"))
     return (
         audit_log.where((F.col("table_name") == TRANSACTIONS) & operation.isin(UPDATE, DELETE))
-        # Filters cannot sink below a generator, so each image is parsed once rather than per filter.
+        # Filters cannot sink below a generator, so each image is parsed only once.
         .withColumn("document", F.explode(F.array(F.try_parse_json(image))))
         .select(*audit_log.columns, *[image_field(F.col("document"), c) for c in LEDGER_COLUMNS])
         .where(F.col("id").isNotNull())

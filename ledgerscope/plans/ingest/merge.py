@@ -23,7 +23,7 @@ def merge_feed(ledger: Ledger, feed: DataFrame) -> DataFrame:
     rows = round_money(enrich(screened.where(F.col("reject_reason").isNull())))
     with ledger.commit() as commit:
         set_aside(commit, screened)
-        matched = materialize(match_records(materialize(rows), commit.read(TRANSACTIONS)))
+        matched = materialize(match_records(rows, commit.read(TRANSACTIONS)))
         insert_rows(commit, matched.where(F.col("outcome") == "INSERTED"))
     return matched.select("record_id", "outcome", "ledger_id")
 

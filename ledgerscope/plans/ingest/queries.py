@@ -1,4 +1,4 @@
-"""The ingest jobs, run on the tables of a data folder. Whatever they write goes to scratch space."""
+"""The ingest jobs, run on the tables of a data folder. What they write goes to scratch space."""
 
 from functools import reduce
 
@@ -11,7 +11,13 @@ from ledgerscope.plans.ingest.load import OnUnstorable, load_csv, load_feed, wit
 from ledgerscope.plans.ingest.merge import merge_feed
 from ledgerscope.plans.ingest.quality import quality_report, table_counts
 from ledgerscope.plans.kpis.catalog import LedgerCatalog
-from ledgerscope.schemas import FIELD_COLUMNS, FLAG_COLUMNS, GRADED_COLUMNS, MONEY_COLUMNS, RAW_COLUMNS
+from ledgerscope.schemas import (
+    FIELD_COLUMNS,
+    FLAG_COLUMNS,
+    GRADED_COLUMNS,
+    MONEY_COLUMNS,
+    RAW_COLUMNS,
+)
 from ledgerscope.sources import jdbc
 from ledgerscope.sources.csv_files import read_deliveries, write_deliveries
 from ledgerscope.sources.layout import write_for_lookups

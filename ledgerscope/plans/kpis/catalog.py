@@ -16,7 +16,10 @@ def define_views(transactions: DataFrame) -> None:
 
 
 class LedgerCatalog:
-    """Defines a stored ledger's SQL names in its session, and keeps them on the latest commit."""
+    """Defines a stored ledger's SQL names in its session, and keeps them on the latest commit.
+
+    The names are the same for every ledger, so a session has room for one catalog.
+    """
 
     def __init__(self, ledger: Ledger):
         self._ledger = ledger

@@ -18,33 +18,27 @@ CUBE_DIMENSIONS = ("simulated_day", "type", "risk_tier")
 def kpi_cube(transactions: DataFrame) -> DataFrame:
     """KPIs for every combination of day, type and tier, and all subtotals (null: any value).
 
-    A plain `cube` with a distinct count shuffles each sender's rows eight times. Here a sender's
-    cells are brought together once and expanded in place, and the sums are rolled up separately.
+    A plain `cube` with a distinct count shuffles each sender's rows eight times. Here they are
+    brought together once and expanded in place, so only the finished cells move again.
     """
-    rows = with_risk_tier(transactions).withColumn("simulated_day", simulated_day())
     subsets = product(*[((name, True), (name, False)) for name in CUBE_DIMENSIONS])
     cells = [
         F.struct(*[F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in subset])
         for subset in subsets
     ]
-    with_subtotals = F.inline(F.array(*cells))
-    sums = rows.groupBy(*CUBE_DIMENSIONS).agg(
-        *_activity(), F.count_if("is_flagged_fraud").alias("flagged_count")
-    )
-    senders = (
-        rows.select(*CUBE_DIMENSIONS, "name_orig")
-        .distinct()
+    sums = [*_summed_activity(), F.sum("flagged_count").alias("flagged_count")]
+    by_sender = (
+        with_risk_tier(transactions)
+        .groupBy(simulated_day(), "type", "risk_tier", "name_orig")
+        .agg(*_activity(), F.count_if("is_flagged_fraud").alias("flagged_count"))
         .repartition("name_orig")
-        .select(with_subtotals, "name_orig")
-        .distinct()
-        .groupBy(*CUBE_DIMENSIONS)
-        .agg(F.count("*").alias("unique_senders"))
     )
     return (
-        sums.select(with_subtotals, *sums.drop(*CUBE_DIMENSIONS).columns)
-        .unionByName(senders, allowMissingColumns=True)
+        by_sender.select(F.inline(F.array(*cells)), *by_sender.drop(*CUBE_DIMENSIONS).columns)
+        .groupBy(*CUBE_DIMENSIONS, "name_orig")
+        .agg(*sums)
         .groupBy(*CUBE_DIMENSIONS)
-        .agg(*_summed_activity(), *[F.sum(c).alias(c) for c in ("flagged_count", "unique_senders")])
+        .agg(*sums, F.count("*").alias("unique_senders"))
     )
 
 

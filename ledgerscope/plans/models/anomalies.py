@@ -34,5 +34,5 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     )
     counts = binned.groupBy(*cell).agg(F.count("*").alias("rows"))
     model = materialize(counts.select(*cell, surprise.alias("anomaly_score")))
-    scored = salted_join(binned, model, cell, spread_by=["id"])
+    scored = salted_join(binned, model, cell, "left", spread_by=["id"])
     return scored.select("id", "is_fraud", "anomaly_score")

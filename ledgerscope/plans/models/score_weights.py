@@ -25,6 +25,7 @@ def fit_score_weights(transactions: DataFrame, split_step: int = MID_MONTH_STEP)
     )
     table = np.array(kinds, dtype=np.int64).reshape(-1, len(signals) + 2)
     design, senders, offenders = table[:, :-2], table[:, -2], table[:, -1]
+    with_signal = (senders @ design).tolist()
     odds_ratios = [None] * len(signals)
     if 0 < offenders.sum() < senders.sum():
         odds_ratios = np.exp(_logistic_weights(design, senders, offenders)).tolist()
@@ -34,7 +35,7 @@ def fit_score_weights(transactions: DataFrame, split_step: int = MID_MONTH_STEP)
             F.lit(accounts).cast("long").alias("accounts"),
             F.lit(ratio).cast("double").alias("odds_ratio"),
         )
-        for term, accounts, ratio in zip(signals, (senders @ design).tolist(), odds_ratios, strict=True)
+        for term, accounts, ratio in zip(signals, with_signal, odds_ratios, strict=True)
     ]
     return transactions.sparkSession.tvf.inline(F.array(*terms))
 

@@ -36,7 +36,7 @@ MIN_GAIN_SHARE = 0.01
 
 
 class Rule(NamedTuple):
-    """A SQL condition on a ledger row, and the tier of the rows for which it is the first to hold."""
+    """A SQL condition on a ledger row, and the tier it gives if no earlier rule holds."""
 
     condition: str
     risk_tier: str

@@ -6,7 +6,9 @@ own money once the queue is empty. Each cent thus takes one path, so the pieces
 where sharing every payment pro rata would touch the whole network.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from ledgerscope.plans.patterns.balances import account_entries
 from ledgerscope.sources.scratch import materialize, materialize_measuring
 
 _PASSED_ON = "PASSED_ON"
+_THEFT = ("fraud_id", "victim_account")
 
 
 def attribute_fraud_losses(transactions: DataFrame) -> DataFrame:
@@ -32,49 +35,44 @@ def attribute_fraud_losses(transactions: DataFrame) -> DataFrame:
 
     A theft is a fraudulent transfer, less any part that merely passes on what another one brought
     in. There is a row per theft (`fraud_id`, `victim_account`) and ending: `account_id` CASHED_OUT
-    or SPENT the `amount` in `final_txn_id`, or still HELD it. `hops` is the fewest transfers it took
-    to get there. The amounts of a theft add up to what was stolen.
+    or SPENT the `amount` in `final_txn_id`, or still HELD it. `hops` is the fewest transfers it
+    took to get there. The amounts of a theft add up to what was stolen.
     """
     movements = materialize(_queue_movements(transactions))
     handovers = materialize(_handovers(movements))
-    pieces, endings = _thefts(movements, handovers), []
-    start, end = F.greatest("start", "in_start"), F.least("end", F.col("in_start") + F.col("amount"))
+    endings = list(_follow(_thefts(movements, handovers), handovers))
+    return (
+        reduce(DataFrame.unionByName, endings)
+        .groupBy(*_THEFT, "outcome", "account_id", F.col("out_id").alias("final_txn_id"))
+        .agg(F.min("hops").alias("hops"), volume(F.col("end") - F.col("start")).alias("amount"))
+    )
+
+
+def _follow(pieces: DataFrame, handovers: DataFrame) -> Iterator[DataFrame]:
+    """Hand stretches of transfers on, hop by hop, yielding those that end at each."""
+    start = F.greatest("start", "in_start")
+    end = F.least("end", F.col("in_start") + F.col("amount"))
     shift = F.col("out_start") - F.col("in_start")
     travelling = F.col("outcome") == _PASSED_ON
-
     with repeated_join(handovers, ["in_id"], spread_by=["out_id"]) as join_handovers:
-        while True:
+        for hops in count(1):
             moved, still_travelling = materialize_measuring(
                 join_handovers(pieces)
                 .where(start < end)
-                .select(
-                    "fraud_id",
-                    "victim_account",
-                    "outcome",
-                    "account_id",
-                    "out_id",
-                    (start + shift).alias("start"),
-                    (end + shift).alias("end"),
-                ),
+                .withColumns({"start": start + shift, "end": end + shift})
+                .select(*_THEFT, "outcome", "account_id", "out_id", "start", "end"),
                 F.count_if(travelling),
             )
-            endings.append(moved.where(~travelling).withColumn("hops", F.lit(len(endings) + 1)))
+            yield moved.where(~travelling).withColumn("hops", F.lit(hops))
             if not still_travelling:
-                break
+                return
             pieces = moved.where(travelling).select(
-                "fraud_id", "victim_account", F.col("out_id").alias("in_id"), "start", "end"
+                *_THEFT, F.col("out_id").alias("in_id"), "start", "end"
             )
 
-    return (
-        reduce(DataFrame.unionByName, endings)
-        .withColumnRenamed("out_id", "final_txn_id")
-        .groupBy("fraud_id", "victim_account", "outcome", "account_id", "final_txn_id")
-        .agg(F.min("hops").alias("hops"), volume(F.col("end") - F.col("start")).alias("amount"))
-    )
-
 
 def _queue_movements(transactions: DataFrame) -> DataFrame:
-    """Each receipt and payment with the stretch [`start`, `end`) it takes of its account's queue."""
+    """Each receipt and payment with its stretch [`start`, `end`) of the account's queue."""
     incoming, amount, zero = F.col("incoming"), F.col("amount"), F.lit(0)
     real = transactions.where((amount > 0) & (F.col("name_orig") != F.col("name_dest")))
     entries = (
@@ -113,7 +111,7 @@ def _queue_movements(transactions: DataFrame) -> DataFrame:
 
 
 def _handovers(movements: DataFrame) -> DataFrame:
-    """Which part of which receipt (`in_`) became which part of which payment (`out_`), or is held."""
+    """Which part of a receipt (`in_`) became which part of a payment (`out_`), or is held."""
     incoming = F.col("incoming")
     outcome = (
         F.when(is_type("TRANSFER"), _PASSED_ON)
@@ -153,12 +151,12 @@ def _handovers(movements: DataFrame) -> DataFrame:
 def _thefts(movements: DataFrame, handovers: DataFrame) -> DataFrame:
     """The stretches [`start`, `end`) of fraudulent transfers that no other one paid for."""
     amount = F.col("amount")
-    own_money = movements.where(is_type("TRANSFER") & F.col("is_fraud") & ~F.col("incoming")).select(
-        "id", "account_id", "id", F.col("end") - F.col("start"), amount
+    fraud_sent = is_type("TRANSFER") & F.col("is_fraud") & ~F.col("incoming")
+    own_money = movements.where(fraud_sent).select(
+        "id", "account_id", F.col("end") - F.col("start"), amount
     )
     honest_receipts = handovers.where(
         (F.col("outcome") == _PASSED_ON) & F.col("out_fraud") & ~F.col("in_fraud")
-    ).select("out_id", "account_id", "out_id", "out_start", F.col("out_start") + amount)
-    return own_money.union(honest_receipts).toDF(
-        "fraud_id", "victim_account", "in_id", "start", "end"
-    )
+    ).select("out_id", "account_id", "out_start", F.col("out_start") + amount)
+    stolen = own_money.union(honest_receipts).toDF(*_THEFT, "start", "end")
+    return stolen.withColumn("in_id", F.col("fraud_id"))

@@ -59,11 +59,11 @@ def _indirect_trips(timelines: DataFrame, max_steps: int) -> DataFrame:
     cycles = materialize(three_cycles(timelines))
     corners = ["first", "second", "third"]
     turns = [corners[i:] + corners[:i] for i in range(3)]
-    timed = cycles
+    timed, from_each_corner = cycles, []
     for start, end, opposite in turns:
         leg, hot = timelines.toDF(start, end, f"from_{start}"), HotKeys(cycles, [start, end])
         timed = salted_join(timed, leg, [start, end], spread_by=[opposite], hot=hot)
-    from_each_corner = [name for turn in turns for name in (*turn[:2], *[f"from_{c}" for c in turn])]
+        from_each_corner += [start, end, f"from_{start}", f"from_{end}", f"from_{opposite}"]
     routes = timed.select(
         F.stack(F.lit(3), *from_each_corner).alias("source", "target", "hours", "onward", "back")
     )

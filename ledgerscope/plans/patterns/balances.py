@@ -29,7 +29,8 @@ def account_entries(transactions: DataFrame) -> DataFrame:
         )
 
     cash_in = is_type("CASH_IN")
-    return transactions.select("*", F.inline(F.array(side("orig", cash_in), side("dest", ~cash_in))))
+    sides = F.array(side("orig", cash_in), side("dest", ~cash_in))
+    return transactions.select("*", F.inline(sides))
 
 
 def drained_transactions(transactions: DataFrame) -> DataFrame:

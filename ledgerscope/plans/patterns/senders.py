@@ -30,9 +30,10 @@ def sender_velocity(transactions: DataFrame) -> DataFrame:
     entering = (step, F.col("txns"), F.col("volume"), F.col("enters"))
     leaving = (step + period, -F.col("txns"), -F.col("volume"), -F.col("leaves"))
     measures = ("txns", "volume", "recipients")
+    events = F.stack(F.lit(2), *entering, *leaving).alias("step", *measures)
     so_far = Window.partitionBy("name_orig").orderBy("step")
     totals = (
-        payments.select("name_orig", F.stack(F.lit(2), *entering, *leaving).alias("step", *measures))
+        payments.select("name_orig", events)
         .groupBy("name_orig", "step")
         .agg(*[F.sum(m).alias(m) for m in measures], F.bool_or(F.col("txns") > 0).alias("active"))
         .withColumns({f"{m}_24h": F.sum(m).over(so_far) for m in measures})
@@ -51,7 +52,7 @@ def sender_velocity(transactions: DataFrame) -> DataFrame:
 
 
 def split_transfers(transactions: DataFrame, limit: int = TIER_LIMITS.high_outflow) -> DataFrame:
-    """Days on which a sender passed `limit` to one recipient in transfers that each stay within it."""
+    """Days on which a sender passed `limit` to one recipient, in transfers each within it."""
     amount = F.col("amount")
     return (
         transactions.where(is_type("TRANSFER") & (amount > 0) & (amount <= limit))

@@ -5,10 +5,10 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def is_folder(spark: SparkSession, location: str) -> bool:
-    """Whether `location` exists and is a folder."""
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether `location` exists and is a file."""
     file_system, path = _resolve(spark, location)
-    return file_system.isDirectory(path)
+    return file_system.isFile(path)
 
 
 def count_entries(spark: SparkSession, folder: str) -> int:

@@ -5,7 +5,7 @@ from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerscope.session import is_local
 from ledgerscope.sources.files import make_temporary_folder
@@ -35,10 +35,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """`materialize`, also returning one aggregate taken while the rows are written."""
-    observation = Observation()
-    table = materialize(frame.observe(observation, measure.alias("value")))
-    return table, observation.get["value"]
+    """`materialize`, also returning one aggregate of the table.
+
+    It is read back rather than observed during the write: an `Observation` waits for a listener
+    event, which a busy cluster may drop.
+    """
+    table = materialize(frame)
+    return table, table.agg(measure).first()[0]
 
 
 def _shared_folder(spark: SparkSession) -> str:

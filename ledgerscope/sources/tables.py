@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerscope import schemas
-from ledgerscope.sources.files import is_folder
+from ledgerscope.sources.files import is_file
 
 TABLE_SCHEMAS = {
     "txn_ledger": schemas.LEDGER,
@@ -50,7 +50,7 @@ def stream_parquet(
     spark: SparkSession, location: str, schema: StructType, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, oldest first, or a single file."""
-    if not is_folder(spark, location):
+    if is_file(spark, location):
         # A file stream accepts folders and patterns only, so name the file by a pattern.
         parent, _, name = location.rpartition("/")
         location = f"{parent}/{{{name}}}"

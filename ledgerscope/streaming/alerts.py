@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.risk import OUTFLOW_TYPES, TIER_LIMITS, is_type
 from ledgerscope.functions.steps import STEPS_PER_DAY, long_step
-from ledgerscope.operators.skew import salted_join
+from ledgerscope.operators.skew import grid_join, salted_join
 from ledgerscope.plans.ingest.records import enrich, round_money, validate
 from ledgerscope.plans.models.classifier import FraudModel
 from ledgerscope.sources.scratch import materialize
@@ -106,7 +106,7 @@ def _pair(with_transfers: DataFrame, with_cash_outs: DataFrame, max_steps: int)
     steps_between = F.col("step") - F.col("transfer_step")
     keys = ["account_id", "amount", "period"]
     return (
-        salted_join(cash_outs, transfers, keys, spread_by=["record_id"])
+        grid_join(cash_outs, transfers, keys, left_id="record_id", right_id="transfer_record_id")
         .where(steps_between.between(0, max_steps))
         .select(
             "transfer_record_id",

@@ -34,4 +34,5 @@ def drop_resent(feed: DataFrame) -> StreamJob:
     transactions = aggregate_marking_new(
         feed.withColumns(numbers), RAW_COLUMNS, F.min("record_id").alias("record_id")
     )
-    return appending("distinct_records", transactions.where("is_new").select("record_id", *RAW_COLUMNS))
+    first_sightings = transactions.where("is_new").select("record_id", *RAW_COLUMNS)
+    return appending("distinct_records", first_sightings)

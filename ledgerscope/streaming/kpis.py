@@ -52,8 +52,10 @@ def volume_trend(feed: DataFrame) -> StreamJob:
             "simulated_day", F.col("active_customers").alias("known_customers")
         )
         customers = F.col("active_customers") + F.coalesce("known_customers", F.lit(0))
-        revised = days.join(known, "simulated_day", "left").withColumn("active_customers", customers)
-        commit.upsert(VOLUME_TREND, revised.select(days.columns), ["simulated_day"])
+        revised = days.join(known, "simulated_day", "left").select(
+            "simulated_day", *totals, customers.alias("active_customers")
+        )
+        commit.upsert(VOLUME_TREND, revised, ["simulated_day"])
 
     return StreamJob(VOLUME_TREND, updates, write)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerscope.session import is_local
+from ledgerscope.sources.files import count_entries
 from ledgerscope.sources.store import Commit, TableStore, empty_table
 
 # State that is never dropped outgrows the heap, so it goes to RocksDB.
@@ -38,10 +39,13 @@ class StreamJob:
 
         The checkpoint lies in the store, so starting again resumes where the job left off.
         """
+        checkpoint = f"{store.location}/checkpoints/{self.table}"
+        if self._progress in store.snapshot().notes and not count_entries(store.spark, checkpoint):
+            raise RuntimeError(f"{checkpoint} is missing, so the job cannot tell what it has read")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{store.location}/checkpoints/{self.table}")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(lambda rows, number: self._commit(store, rows, number))
         )
@@ -56,19 +60,19 @@ class StreamJob:
                 self.write(commit, empty_table(store.spark, self.stream.schema))
         return store.read(self.table)
 
+    @property
+    def _progress(self) -> str:
+        return f"micro_batch/{self.table}"
+
     def _commit(self, store: TableStore, rows: DataFrame, number: int) -> None:
         """Publish a micro-batch together with its number, so that a replay changes nothing."""
-        progress = f"micro_batch/{self.table}"
         with store.commit() as commit:
-            last = commit.notes.get(progress, -1)
-            if number > last:
+            if number > commit.notes.get(self._progress, -1):
                 self.write(commit, rows)
-                commit.notes[progress] = number
-            elif number == last:
+                commit.notes[self._progress] = number
+            else:
                 # Spark saves a micro-batch's state only when its rows are read.
                 rows.write.format("noop").mode("append").save()
-            else:
-                raise RuntimeError(f"the checkpoint of {self.table} is older than the table")
 
 
 def appending(table: str, stream: DataFrame) -> StreamJob:

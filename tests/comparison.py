@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerscope.sources.tables import TABLE_SCHEMAS
 
-_SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
@@ -22,14 +22,14 @@ def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str, ordered: bool = False) -> list[str]:
+def assert_matches_sql(
+    result: DataFrame, folder: str, sql: str, ordered: bool = False
+) -> list[str]:
     """Check the types and values of the columns that the SQL gives, and return the others."""
     expected = run_sql(folder, sql)
-    types = [str(kind).lower() for kind in expected.types]
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     stated = result.select([name for name in result.columns if name in expected.columns])
-    assert stated.dtypes == [
-        (name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types, strict=True)
-    ]
+    assert stated.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(stated.collect(), expected.fetchall(), ordered)
     return [name for name in result.columns if name not in expected.columns]
 

@@ -43,7 +43,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
             for _ in range(3000)
         ],
     }
-    return write_tables(folder, {name: rng.sample(rows, len(rows)) for name, rows in tables.items()})
+    shuffled = {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    return write_tables(folder, shuffled)
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -73,19 +74,19 @@ def _ledger(rng: Random) -> list[dict]:
             step=_mostly(rng, rng.randint(1, 743), ODD_STEPS, 0.05),
             type=rng.choice(TYPES),
             amount=_money(rng),
-            name_orig=rng.choice([HOT_SENDER, _mostly(rng, rng.choice(NAMES), [f"N{number}"])]),
-            name_dest=_mostly(rng, rng.choice(NAMES), [HOT_SENDER, f"M{number}", f"A{number}"], 0.6),
+            name_orig=rng.choice([HOT_SENDER, _mostly(rng, rng.choice(NAMES), [f"N{n}"])]),
+            name_dest=_mostly(rng, rng.choice(NAMES), [HOT_SENDER, f"M{n}", f"A{n}"], 0.6),
             is_fraud=rng.random() < 0.08,
             is_flagged_fraud=rng.random() < 0.05,
             loaded_at=_moment(rng),
             **{c: _mostly(rng, _money(rng), [None, 0, 0], 0.2) for c in schemas.BALANCE_COLUMNS},
         )
-        for number in range(3600)
+        for n in range(3600)
     ]
     rows += [transfer(HOT_SENDER, "C7", step=300, amount=150_000)] * 1000
     rows += rng.sample(rows, 50)
-    for twin in range(60):
-        size = [5, 8, 14, 18, 22, 40][twin % 6]
+    for twin in range(70):
+        size = [5, 8, 14, 18, 22, 52, 60][twin % 7]
         paid = [f"T{size}-{number}" for number in range(size + 2) if rng.random() < 0.87]
         rows += [txn(name_orig=f"W{twin}", name_dest=recipient) for recipient in paid]
     ids = rng.sample(range(-1000, 2**40), len(rows))

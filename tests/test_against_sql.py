@@ -1,8 +1,10 @@
 """Every job that SQL can restate gives the same columns, types and rows as that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from ledgerscope.check_sql import check_sql, has_check_sql
 from ledgerscope.plans.audit import queries as audit
@@ -46,22 +48,31 @@ ORDERED = {
 }
 
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark, folder)
+def check(spark, name, folder, broadcasts):
+    session = spark.newSession()
+    if not broadcasts:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = QUERIES[name](session, folder)
     unstated = assert_matches_sql(result, folder, check_sql(name), ordered=name in ORDERED)
     assert unstated == UNSTATED_COLUMNS.get(name, [])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, no_broadcast, name):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_ordinary_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running side by side: jobs this small mostly wait."""
+    # Streams would otherwise race to set up PySpark's channel for `foreachBatch`.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    pool, running = ThreadPoolExecutor(6), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            name, tables = test.callspec.params["name"], test.callspec.params["tables"]
+            folder = request.getfixturevalue(tables)
+            running[name, tables] = pool.submit(check, spark, name, folder, tables != "odd_dir")
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("tables", ["odd_dir", "data_dir", "empty_dir"])
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -33,7 +33,8 @@ def test_validation_sorts_records_by_the_first_broken_rule(spark):
     )
     accepted, rejected = validate(feed)
     assert accepted.collect() == feed.take(1)
-    assert as_text(rejected, "reject_reason") == ["invalid_amount", "invalid_type", "missing_account"]
+    reasons = as_text(rejected, "reject_reason")
+    assert reasons == ["invalid_amount", "invalid_type", "missing_account"]
 
 
 def test_flags(spark):

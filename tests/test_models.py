@@ -100,9 +100,10 @@ def test_score_weights_minimise_the_penalised_loss(spark, folder):
         assert design.T @ errors + [0, *weights[1:]] == pytest.approx(np.zeros(6), abs=1e-8)
 
 
-def test_segments_are_tight_and_settled(spark, data_dir, store):
-    senders = by_sender(data_dir)
-    result = segments.segment_accounts(store, read_ledger(spark, data_dir)).collect()
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"], indirect=True)
+def test_segments_are_tight_and_settled(spark, folder, store):
+    senders = by_sender(folder)
+    result = segments.segment_accounts(store, read_ledger(spark, folder)).collect()
     assert {r.account_id: r.total_txns for r in result} == {k: len(v) for k, v in senders.items()}
 
     def traits(rows):

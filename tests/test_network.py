@@ -102,12 +102,13 @@ def test_a_long_peel_chain_takes_few_iterations(spark, tmp_path, monkeypatch):
         rows.append(transfer(f"{link}", f"side {link}", step=link // 2 - link % 2))
     rows.append(transfer("400", "100", step=700))
     folder = write_tables(tmp_path, {"txn_ledger": rows})
+    monkeypatch.setattr(spreading, "SHORTCUTS_FROM_ITERATION", 2)
     stored = Mock(wraps=spreading.materialize_measuring)
     monkeypatch.setattr(spreading, "materialize_measuring", stored)
     for query in (queries.fraud_proximity, queries.trace_fraud_funds):
         stored.reset_mock()
         assert_matches_sql(query(spark, folder), folder, check_sql(query.__name__))
-        assert stored.call_count < 45
+        assert stored.call_count < 33
 
 
 def test_trips_are_counted_without_listing_them(spark):

@@ -26,7 +26,7 @@ def plan_of(capsys):
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
-        (kpis.fraud_by_type, "ReadSchema: struct<type:string,amount:decimal(18,2),is_fraud:boolean>"),
+        (kpis.fraud_by_type, "struct<type:string,amount:decimal(18,2),is_fraud:boolean>"),
         (kpis.suspicious_accounts, "EqualTo(is_fraud,true)"),
         (kpis.suspicious_accounts, "TakeOrderedAndProject"),
         (scoring.top_risk_accounts, "TakeOrderedAndProject"),
@@ -67,8 +67,9 @@ def test_lookups_skip_most_of_the_arranged_table(spark, data_dir, tmp_path, conf
     )
     first_days = read_ledger(spark, data_dir).where(F.col("step").between(0, 95))
     table = write_for_lookups(first_days, str(tmp_path / "table"))
-    for condition in ("is_fraud", "risk_tier = 'HIGH'"):
-        assert f"PartitionFilters: [isnotnull({condition.split()[0]}" in plan_of(table.where(condition))
+    for column, value in (("is_fraud", True), ("risk_tier", "HIGH")):
+        lookup = table.where(F.col(column) == value)
+        assert f"PartitionFilters: [isnotnull({column}" in plan_of(lookup)
 
     def share_of_files(column, value):
         footers = [pq.read_metadata(urlparse(path).path) for path in table.inputFiles()]

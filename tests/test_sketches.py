@@ -2,17 +2,20 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import combinations, product
 from statistics import median
 
 from pyspark.sql import functions as F
 
 from ledgerscope.check_sql import check_sql
 from ledgerscope.operators.bloom import BloomFilter
+from ledgerscope.operators.similarity import similar_sets
 from ledgerscope.plans.sketches import queries, traffic
 from ledgerscope.plans.sketches.sampling import review_sample
 from ledgerscope.sources.tables import read_ledger
 from tests.builders import read_rows, tuples
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 
 
 def day_of(row):
@@ -99,6 +102,25 @@ def test_bloom_filter_error_rate(spark):
     assert raised.where("id >= 50000").count() < 0.002 * 200_000
 
 
+def test_similar_sets_of_unequal_sizes_right_at_the_threshold(spark):
+    """Members that a partner lacks are the rarest, the worst case for prefix filtering."""
+    sets = {}
+    for size, extra in product((5, 7, 14, 16, 17, 48, 49), range(22)):
+        for own in (0, size * 3 // 17):
+            family, common = f"{size}-{extra}-{own}", range(size - own)
+            sets[f"{family} x"] = {f"{family}/{n}" for n in [*common, *range(-own, 0)]}
+            sets[f"{family} y"] = {f"{family}/{n}" for n in [*common, *range(size, size + extra)]}
+    expected = [
+        (x, y, len(sets[x] & sets[y]))
+        for x, y in combinations(sorted(sets), 2)
+        if min(len(sets[x]), len(sets[y])) >= 5
+        and 10 * len(sets[x] & sets[y]) >= 7 * len(sets[x] | sets[y])
+    ]
+    rows = [(owner, member) for owner, members in sets.items() for member in members]
+    found = similar_sets(spark.createDataFrame(rows, ["owner", "member"]), Fraction(7, 10), 5)
+    assert_same_rows(found.drop("similarity").collect(), expected)
+
+
 def test_review_sample(spark, folder):
     unflagged = run_sql(folder, check_sql("graded_ledger")).filter("NOT is_flagged_fraud")
     tiers = defaultdict(dict)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.operators import ordered
 from ledgerscope.operators.percentiles import percentiles, percentiles_of_large_groups
-from ledgerscope.operators.skew import HotKeys, prefilter, repeated_join, salted_join
+from ledgerscope.operators.skew import HotKeys, grid_join, prefilter, repeated_join, salted_join
 from ledgerscope.sources.scratch import materialize
 from tests.builders import tuples
 from tests.comparison import assert_same_rows
@@ -42,7 +42,8 @@ def many_tasks(configure, no_broadcast):
 
 
 def busiest_task_share(result):
-    return result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] / ROWS
+    tasks = result.groupBy(F.spark_partition_id()).count()
+    return tasks.agg(F.max("count") / F.sum("count")).first()[0]
 
 
 def test_only_frequent_keys_are_hot(rows):
@@ -68,6 +69,15 @@ def test_joins_spread_a_hot_key(rows, many_tasks):
         assert_same_rows(join(totals).collect(), rows.join(totals, "key").collect())
 
 
+def test_grid_join_spreads_the_hot_keys_of_both_sides(rows, many_tasks):
+    left = rows.select("key", "id")
+    right = rows.select((1 - F.col("key")).alias("key"), F.col("id").alias("other_id"))
+    pairs = grid_join(left, right, ["key"], left_id="id", right_id="other_id")
+    digest = [F.count("*"), F.bit_xor(F.xxhash64("key", "id", "other_id"))]
+    assert pairs.agg(*digest).first() == left.join(right, "key").agg(*digest).first()
+    assert busiest_task_share(pairs) < 0.2
+
+
 def test_prefilter_applies_only_a_small_key_list(rows, configure):
     wanted = rows.where("id = 1").select("key")
     assert prefilter(rows, wanted).count() == rows.where("key = 1").count()

@@ -75,7 +75,8 @@ def test_feed_jobs(odd_dir, store, inbox, feed, deliveries, name, make_job):
 def test_incremental_load(spark, odd_dir, ledger, inbox, feed, deliveries):
     job = ingest.incremental_load(feed)
     stored = run_with_crashes(job, ledger, inbox, deliveries)
-    assert_matches_sql(stored.select("record_id", *schemas.GRADED_COLUMNS), odd_dir, check_sql("incremental_load"))
+    graded = stored.select("record_id", *schemas.GRADED_COLUMNS)
+    assert_matches_sql(graded, odd_dir, check_sql("incremental_load"))
     ids = sorted(row.id for row in stored.where("loaded_at IS NOT NULL").collect())
     assert ids == list(range(1, stored.count() + 1))
     assert len(ids) + ledger.read(REJECTED).count() == read_feed(spark, odd_dir).count()
@@ -114,20 +115,29 @@ def test_fraud_scoring(odd_dir, store, inbox, feed, deliveries):
 
 def test_corrections_in_any_order(spark, odd_dir, store, inbox):
     changes = stream_parquet(spark, str(inbox), schemas.CHANGES, files_per_trigger=1)
-    job = kpis.corrected_kpis(changes, read_ledger(spark, odd_dir))
-    assert sum(row.total_count for row in job.run(store).collect()) == read_ledger(spark, odd_dir).count()
+    rows = read_ledger(spark, odd_dir)
+    job = kpis.corrected_kpis(changes, rows)
+    assert sum(row.total_count for row in job.run(store).collect()) == rows.count()
     shuffled = in_three(pq.read_table(f"{odd_dir}/txn_changes.parquet"))
     result = run_with_crashes(job, store, inbox, shuffled)
     assert_matches_sql(result, odd_dir, check_sql("stream_corrected_kpis"))
 
 
+def test_a_job_refuses_to_resume_without_its_checkpoint(ledger, feed):
+    with ledger.commit() as commit:
+        commit.notes["micro_batch/transactions"] = 0
+    with pytest.raises(RuntimeError, match="is missing"):
+        ingest.incremental_load(feed).run(ledger)
+
+
 def test_a_late_record_fuses_two_sessions_in_a_running_job(store, inbox, feed):
     running = accounts.sender_sessions(feed).start(store, interval="100 milliseconds")
 
     def sessions_after(*steps):
         deliver(inbox, arrow_table(schemas.FEED, [record(step=step) for step in steps]))
         running.processAllAvailable()
-        return sorted(as_text(store.read(accounts.SESSIONS), "first_step", "last_step", "txn_count"))
+        sessions = store.read(accounts.SESSIONS)
+        return sorted(as_text(sessions, "first_step", "last_step", "txn_count"))
 
     try:
         assert sessions_after(1, 5, 9) == ["1,1,1", "5,5,1", "9,9,1"]
