@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.skew import HotKeys, piece_count, profile_rows
+from ledgerscope.operators.skew import HotKeys, profile
 
 _RANGE = "_range"
 _SLICE = "_slice"
@@ -121,7 +121,7 @@ def scan_in_order(
     cut_on = cut_on or order[0]
     is_cut = hot.contains() if keys else F.lit(True)
     slice_id = F.when(is_cut, F.struct(*order[: order.index(cut_on)], _RANGE))
-    sliced = with_range(rows, cut_on, _RANGE).withColumn(_SLICE, slice_id)
+    sliced = _with_range(rows, cut_on).withColumn(_SLICE, slice_id)
 
     over_slices = Window.partitionBy(*keys).orderBy(_SLICE)
     carried = (
@@ -154,14 +154,15 @@ def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataF
     return numbered.withColumn(name, F.col(name) + after)
 
 
-def with_range(rows: DataFrame, column: str, name: str) -> DataFrame:
+def _with_range(rows: DataFrame, column: str) -> DataFrame:
     """Add the number of the range that `column` falls in; ranges hold about equally many rows."""
-    pieces = piece_count(rows)
-    values = profile_rows(rows.select(F.col(column).cast("double")))
-    cuts = values.approxQuantile(column, [i / pieces for i in range(1, pieces)], 0.1 / pieces)
+    pieces, values = profile(rows.select(F.col(column).cast("double")))
+    cuts = []
+    if pieces > 1:
+        cuts = values.approxQuantile(column, [i / pieces for i in range(1, pieces)], 0.1 / pieces)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    ranged = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
-    return ranged.withColumn(name, F.col(name).cast("int"))
+    ranged = Bucketizer(splits=splits, inputCol=column, outputCol=_RANGE).transform(rows)
+    return ranged.withColumn(_RANGE, F.col(_RANGE).cast("int"))
 
 
 def _through(window: WindowSpec, last_row: int) -> WindowSpec:

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from ledgerscope.session import shuffle_partitions
 
-# Only the plan is chosen from this share of the rows; every row takes part in the result.
-PROFILE_FRACTION = 0.05
 PIECES_PER_TASK = 4
-MIN_PIECE_ROWS = 500
+MAX_PIECES = 40_000
+PROFILE_ROWS_PER_PIECE = 50
+MIN_HOT_ROWS = 500
 # A key beyond the hottest thousand is left to adaptive execution, which the salt makes possible.
 MAX_HOT_KEYS = 1_000
 
-_MAX_SKETCH_ITEMS = 1_000_000
 _SALT = "_salt"
 
 
@@ -33,18 +32,19 @@ def fits_in_broadcast(frame: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def piece_count(rows: DataFrame) -> int:
-    """Into how many even pieces `rows` should be cut to keep all tasks equally busy."""
-    return PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+def profile(rows: DataFrame, min_piece_rows: int = 0) -> tuple[int, DataFrame]:
+    """Into how many even pieces to cut `rows`, and a few rows per piece to plan the cuts by.
 
-
-def profile_rows(rows: DataFrame) -> DataFrame:
-    """The rows from which key frequencies and cut points are estimated."""
-    return rows.sample(PROFILE_FRACTION, seed=0).coalesce(piece_count(rows))
+    The profile has a bounded size and shapes only the plan; every row takes part in the result.
+    """
+    total = rows.count()
+    for_all_tasks = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_PIECES)
+    piece_rows = max(total / for_all_tasks, PROFILE_ROWS_PER_PIECE, min_piece_rows)
+    return math.ceil(total / piece_rows), rows.sample(PROFILE_ROWS_PER_PIECE / piece_rows, seed=0)
 
 
 class HotKeys:
-    """The keys of `rows` that would overload a task, found in one pass when first needed."""
+    """The keys of `rows` that would overload a task, found when first needed."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
@@ -65,15 +65,12 @@ class HotKeys:
 
     @cached_property
     def _pieces_by_hash(self) -> dict[int, int]:
-        pieces = piece_count(self._rows)
-        tracked = min(max(4 * pieces, MAX_HOT_KEYS), _MAX_SKETCH_ITEMS)
-        total, busiest = (
-            profile_rows(self._rows.select(self._hash.alias("key")))
-            .agg(F.count("*"), F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {tracked})"))
-            .first()
-        )
-        piece_rows = max(total / pieces, MIN_PIECE_ROWS * PROFILE_FRACTION)
-        return {key: math.ceil(rows / piece_rows) for key, rows in busiest if rows > piece_rows}
+        pieces, keys = profile(self._rows.select(self._hash.alias("key")), MIN_HOT_ROWS)
+        if pieces <= 1:
+            return {}
+        hot = keys.groupBy("key").count().where(F.col("count") > PROFILE_ROWS_PER_PIECE)
+        hottest = hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        return {key: math.ceil(rows / PROFILE_ROWS_PER_PIECE) for key, rows in hottest}
 
 
 def salted_join(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.records import has_both_accounts, has_known_type, has_positive_amount
 from ledgerscope.plans.ingest import records
+from ledgerscope.plans.ingest.end_to_end import load_and_query
 from ledgerscope.plans.ingest.load import OnUnstorable, load_csv, load_feed, with_ids
 from ledgerscope.plans.ingest.merge import merge_feed
-from ledgerscope.plans.ingest.quality import quality_report, table_counts
-from ledgerscope.plans.kpis.catalog import LedgerCatalog
+from ledgerscope.plans.ingest.quality import publish_validated, quality_report, table_counts
 from ledgerscope.schemas import (
     FIELD_COLUMNS,
     FLAG_COLUMNS,
@@ -23,6 +23,7 @@ from ledgerscope.sources.csv_files import read_deliveries, write_deliveries
 from ledgerscope.sources.layout import write_for_lookups
 from ledgerscope.sources.ledger import Ledger
 from ledgerscope.sources.scratch import scratch_path
+from ledgerscope.sources.store import TableStore
 from ledgerscope.sources.tables import read_feed, read_ledger, read_table
 
 
@@ -48,8 +49,8 @@ def filter_accounts_present(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every feed record with the first validation rule it breaks, if any."""
-    judged = records.with_reject_reason(read_feed(spark, sf_dir))
+    """Store valid and rejected records apart; return each with the first rule it breaks."""
+    judged = publish_validated(TableStore.temporary(spark), read_feed(spark, sf_dir))
     return judged.select("record_id", "batch_id", "reject_reason")
 
 
@@ -83,9 +84,12 @@ def coerce_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     return enrich_transactions(spark, sf_dir).select("record_id", *FLAG_COLUMNS)
 
 
-def enforce_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every feed record with the table limit it exceeds, or else its money in cents."""
-    checked = records.check_storable(records.enrich(read_feed(spark, sf_dir)))
+def enforce_contract(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
+    """Every feed record with the table limit it exceeds, or else its money in cents.
+
+    With `strict`, a violation instead fails whatever job writes the result.
+    """
+    checked = records.check_storable(records.enrich(read_feed(spark, sf_dir)), strict)
     return checked.select("record_id", "violation", *MONEY_COLUMNS)
 
 
@@ -104,10 +108,7 @@ def etl_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_to_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From nothing to fraud by type: set up tables and views, load the CSV files, query a view."""
-    ledger = Ledger.temporary(spark)
-    catalog = LedgerCatalog(ledger)
-    load_csv(ledger, _unpack_deliveries(spark, sf_dir))
-    return catalog.sql("SELECT * FROM vw_fraud_by_type")
+    return load_and_query(spark, _unpack_deliveries(spark, sf_dir), scratch_path(spark, "ledger"))
 
 
 def load_until_failure(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,12 +39,14 @@ class FraudModel:
         Rows with equal traits become one weighted example, so the ledger is read only once.
         """
         traits = transaction_traits()
+        counts = transactions.groupBy(
+            F.col("is_fraud").cast("int").alias("label"),
+            *[trait.bin.alias(name) for name, trait in traits.items()],
+        ).agg(F.count("*").alias("rows"))
+        # Sorted, so that the order of the ledger's rows does not show in the sums of the fit.
         cells, (rows, classes) = materialize_measuring(
-            transactions.groupBy(
-                F.col("is_fraud").cast("int").alias("label"),
-                *[trait.bin.alias(name) for name, trait in traits.items()],
-            ).agg(F.count("*").alias("rows")),
-            F.struct(F.sum("rows"), F.size(F.collect_set("label"))),
+            counts.sortWithinPartitions(counts.columns),
+            F.struct(F.sum("rows"), F.count_distinct("label")),
         )
         if classes < 2:
             return cls(0.0, {})

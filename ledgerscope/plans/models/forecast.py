@@ -53,7 +53,6 @@ def forecast_traffic(transactions: DataFrame, first_step: int, steps: int) -> Da
     return (
         hours.join(counts, ["step", "type"], "left")
         .fillna({"actual_count": 0})
-        .repartition(1)
         .withColumns({"day": simulated_day(), "hour": hour_of_day()})
         .withColumn("weekday", F.col("day") % DAYS_PER_WEEK)
         .withColumn("seen", F.when(past & (total(F.when(past, count), "day") > 0), count))

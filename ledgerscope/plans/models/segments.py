@@ -37,7 +37,8 @@ def segment_accounts(
     The store also receives `segment_centres`: mean traits, size and fraud senders per segment.
     """
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in TRAITS]
-    senders, spreads = materialize_measuring(describe_senders(transactions), F.array(*spreads))
+    described = describe_senders(transactions).sortWithinPartitions("account_id")
+    senders, spreads = materialize_measuring(described, F.array(*spreads))
     # Distances do not depend on the traits' means, nor on a trait that never varies.
     scaled = [F.col(name) / spread for name, spread in zip(TRAITS, spreads, strict=True) if spread]
     if scaled:

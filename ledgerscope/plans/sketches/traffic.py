@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import from_cents, to_cents
@@ -13,14 +13,17 @@ _HLL_LOG_SIZE = 14
 # The rank error stays near 0.04% at this size.
 _KLL_SIZE = 8192
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+_MERGE_GROUPS = 512
 
 
 def daily_sender_sketches(transactions: DataFrame) -> DataFrame:
     """Per day: the exact row count, and a HyperLogLog sketch of the senders to store."""
     # Hashing first, because the sketch would ignore an empty name.
     senders = F.hll_sketch_agg(F.xxhash64("name_orig"), _HLL_LOG_SIZE)
-    return transactions.groupBy(simulated_day()).agg(
-        F.count("*").alias("daily_transactions"), senders.alias("senders")
+    return _merge_days(
+        transactions.groupBy(simulated_day(), _merge_group()).agg(
+            F.count("*").alias("daily_transactions"), senders.alias("senders")
+        )
     )
 
 
@@ -34,8 +37,7 @@ def estimate_active_senders(sketches: DataFrame) -> DataFrame:
     }
     merged = F.hll_union_agg("senders")
     return (
-        sketches.groupBy("simulated_day")
-        .agg(F.sum("daily_transactions").alias("daily_transactions"), merged.alias("senders"))
+        _merge_days(sketches)
         .withColumns(
             {
                 name: F.hll_sketch_estimate(merged.over(by_day.rangeBetween(first_day, 0)))
@@ -52,10 +54,13 @@ def estimate_amount_percentiles(transactions: DataFrame) -> DataFrame:
     The sketch holds whole cents, so each estimate is an amount that really occurs.
     """
     sketch = F.kll_sketch_agg_bigint(to_cents(F.col("amount")), _KLL_SIZE)
-    cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(_QUANTILES.values())))
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
+    cents = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(_QUANTILES.values())))
     return (
-        transactions.groupBy(simulated_day(), "type")
-        .agg(F.count("*").alias("txn_count"), cents.alias("cents"))
+        transactions.groupBy(simulated_day(), "type", _merge_group())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("simulated_day", "type")
+        .agg(F.sum("rows").alias("txn_count"), cents.alias("cents"))
         .withColumns({name: from_cents(F.col("cents")[i]) for i, name in enumerate(_QUANTILES)})
         .drop("cents")
     )
@@ -69,12 +74,32 @@ def estimate_busiest_accounts(transactions: DataFrame, share: float = 0.002) ->
     """
     listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
     sides = {"ORIG": "name_orig", "DEST": "name_dest"}
-    sketched = transactions.agg(
-        F.count("*").alias("total_rows"),
-        *[F.expr(f"approx_top_k({c}, {listed}, {tracked})").alias(s) for s, c in sides.items()],
+    partial = transactions.groupBy(_merge_group()).agg(
+        F.count("*").alias("rows"),
+        *[F.expr(f"approx_top_k_accumulate({c}, {tracked})").alias(s) for s, c in sides.items()],
+    )
+    # Grouping by a constant gives no row for an empty ledger, where combining nothing would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("total_rows"),
+        *[F.expr(f"approx_top_k_combine({side}, {tracked})").alias(side) for side in sides],
+    )
+    sketched = merged.withColumns(
+        {side: F.expr(f"approx_top_k_estimate({side}, {listed})") for side in sides}
     )
     return (
         sketched.unpivot("total_rows", list(sides), "side", "busiest")
         .select("side", F.inline("busiest").alias("account_id", "estimated_count"), "total_rows")
         .where(F.col("estimated_count") >= F.col("total_rows") * (0.75 * share))
     )
+
+
+def _merge_group() -> Column:
+    """Sketches merge in two steps, or one task would receive a sketch from every input split."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
+def _merge_days(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("simulated_day").agg(
+        F.sum("daily_transactions").alias("daily_transactions"),
+        F.hll_union_agg("senders").alias("senders"),
+    )

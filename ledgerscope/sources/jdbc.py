@@ -55,14 +55,14 @@ class Database:
         if "url" in settings:
             url, connections = settings.pop("url"), settings.pop("connections", cls.connections)
             return cls(url, settings, int(connections))
-        if not is_local(spark):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database every executor can reach")
         return cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Self:
         """A new Derby database that only this process sees, for trying things out locally."""
-        path = urlparse(scratch_path(spark, "derby")).path
+        scheme, _, path, *_ = urlparse(scratch_path(spark, "derby"))
+        if not is_local(spark) or scheme not in ("", "file"):
+            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database every executor can reach")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}.log")
         return cls(f"jdbc:derby:{path};create=true", connections=1)
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.risk import TierLimits
 from ledgerscope.plans.audit.changes import delete_where
-from ledgerscope.plans.ingest.load import REJECTED, OnUnstorable, load_csv, load_feed
+from ledgerscope.plans.ingest.load import OnUnstorable, load_csv, load_feed
 from ledgerscope.plans.ingest.merge import merge_feed
+from ledgerscope.plans.ingest.quality import REJECTED
 from ledgerscope.plans.ingest.records import check_storable, enrich, round_money, validate
 from tests.builders import HEADER, LOADED_AT, as_text, feed_of, ledger_of, record, tuples, txn
 from tests.crashes import crash

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerscope import schemas
 from ledgerscope.check_sql import check_sql
-from ledgerscope.plans.ingest.load import REJECTED
+from ledgerscope.plans.ingest.quality import REJECTED
 from ledgerscope.plans.models.classifier import FraudModel
 from ledgerscope.sources.tables import read_feed, read_ledger, stream_parquet
 from ledgerscope.streaming import accounts, alerts, ingest, kpis
