@@ -26,7 +26,8 @@ def to_money(value: Column) -> Column:
     # The cast goes through text, which is slow; values that are whole cents already can skip it.
     cents = F.rint(value * 100)
     is_whole_cents = (cents / 100 == value) & (F.abs(value) < _EXACT_CENTS_BELOW)
-    return F.when(is_whole_cents, from_cents(cents.cast("long"))).otherwise(value.try_cast(MONEY))
+    shifted = cents.cast("long").cast("decimal(15,0)") * F.lit(Decimal("0.01"))
+    return F.when(is_whole_cents, shifted).otherwise(value.try_cast(MONEY))
 
 
 def to_cents(money: Column) -> Column:

@@ -54,9 +54,22 @@ def to_flag(value: Column, missing: bool = True) -> Column:
     return F.coalesce(value != 0, F.lit(missing))
 
 
+def is_storable(values: Mapping[str, Column]) -> Column:
+    """Whether the table can hold the given values, keyed by ledger name."""
+    return ~any_of(_exceeded_limits(values).values())
+
+
 def storage_violation(values: Mapping[str, Column]) -> Column:
     """Why the table cannot hold the given values, keyed by ledger name; null if it can."""
-    missing = any_of(v.isNull() for name, v in values.items() if name in REQUIRED_COLUMNS)
-    too_long = any_of(F.length(v) > MAX_LENGTHS[n] for n, v in values.items() if n in MAX_LENGTHS)
-    overflow = any_of(F.abs(v) >= MONEY_LIMIT for n, v in values.items() if n in MONEY_COLUMNS)
-    return F.when(missing, "null_required").when(too_long, "too_long").when(overflow, "overflow")
+    return F.coalesce(*[F.when(broken, name) for name, broken in _exceeded_limits(values).items()])
+
+
+def _exceeded_limits(values: Mapping[str, Column]) -> dict[str, Column]:
+    required = [value for name, value in values.items() if name in REQUIRED_COLUMNS]
+    texts = [(value, MAX_LENGTHS[name]) for name, value in values.items() if name in MAX_LENGTHS]
+    sizes = [F.abs(value) for name, value in values.items() if name in MONEY_COLUMNS]
+    return {
+        "null_required": any_of(value.isNull() for value in required),
+        "too_long": any_of(F.length(text) > limit for text, limit in texts),
+        "overflow": F.greatest(F.lit(0), *sizes) >= MONEY_LIMIT if sizes else F.lit(False),
+    }

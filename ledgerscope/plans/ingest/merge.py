@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.operators.skew import salted_join
 from ledgerscope.plans.ingest.load import insert_rows, set_aside
-from ledgerscope.plans.ingest.records import enrich, round_money, screen
+from ledgerscope.plans.ingest.records import loadable_rows
 from ledgerscope.schemas import BALANCE_COLUMNS
 from ledgerscope.sources.ledger import TRANSACTIONS, Ledger
 from ledgerscope.sources.scratch import materialize
@@ -19,11 +19,9 @@ def merge_feed(ledger: Ledger, feed: DataFrame) -> DataFrame:
 
     Returns `record_id`, `outcome` and `ledger_id` for each loadable record; see `match_records`.
     """
-    screened = screen(feed)
-    rows = round_money(enrich(screened.where(F.col("reject_reason").isNull())))
     with ledger.commit() as commit:
-        set_aside(commit, screened)
-        matched = materialize(match_records(rows, commit.read(TRANSACTIONS)))
+        set_aside(commit, feed)
+        matched = materialize(match_records(loadable_rows(feed), commit.read(TRANSACTIONS)))
         insert_rows(commit, matched.where(F.col("outcome") == "INSERTED"))
     return matched.select("record_id", "outcome", "ledger_id")
 

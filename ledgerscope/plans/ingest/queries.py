@@ -95,8 +95,8 @@ def enforce_contract(spark: SparkSession, sf_dir: str, strict: bool = False) ->
 
 def assign_ids_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The id and load time that each loadable record would get in an empty table."""
-    loadable = records.screen(read_feed(spark, sf_dir)).where(F.col("reject_reason").isNull())
-    return with_ids(records.enrich(loadable)).select("id", "record_id", *FLAG_COLUMNS, "loaded_at")
+    identified = with_ids(records.loadable_rows(read_feed(spark, sf_dir)))
+    return identified.select("id", "record_id", *FLAG_COLUMNS, "loaded_at")
 
 
 def etl_load(spark: SparkSession, sf_dir: str) -> DataFrame:

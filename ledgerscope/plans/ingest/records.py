@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import nan_to_null, to_money
-from ledgerscope.functions.records import is_valid, reject_reason, storage_violation, to_flag
+from ledgerscope.functions.records import (
+    is_storable,
+    is_valid,
+    reject_reason,
+    storage_violation,
+    to_flag,
+)
 from ledgerscope.functions.risk import TIER_LIMITS, TierLimits, risk_tier
 from ledgerscope.schemas import DOUBLE, FLAG_COLUMNS, MONEY_COLUMNS, RAW_FIELDS
 
@@ -30,16 +36,23 @@ def validate(feed: DataFrame) -> Sorted:
     return Sorted(feed.where(is_valid()), with_reject_reason(feed.where(~is_valid())))
 
 
-def screen(feed: DataFrame) -> DataFrame:
-    """Add why each record cannot be loaded as `reject_reason`; null if it can.
+def loadable_rows(feed: DataFrame) -> DataFrame:
+    """The records that can be loaded, graded and rounded as the ledger stores them."""
+    return round_money(enrich(feed.where(_is_loadable(feed))))
+
+
+def unloadable_records(feed: DataFrame) -> DataFrame:
+    """The other records, unchanged, with their `reject_reason`.
 
     The reason is `malformed` (for records read from CSV), else the validation rule it breaks, else
     the limit of the stored table it exceeds.
     """
-    reasons = [reject_reason(), storage_violation(ledger_values(feed))]
-    if "malformed" in feed.columns:
-        reasons.insert(0, F.when(F.col("malformed"), "malformed"))
-    return feed.withColumn("reject_reason", F.coalesce(*reasons))
+    reason = F.coalesce(
+        F.when(_is_malformed(feed), "malformed"),
+        reject_reason(),
+        storage_violation(ledger_values(feed)),
+    )
+    return feed.where(~_is_loadable(feed)).withColumn("reject_reason", reason)
 
 
 def ledger_values(feed: DataFrame, missing_flag: bool = True) -> dict[str, Column]:
@@ -96,5 +109,13 @@ def check_storable(enriched: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def _is_malformed(feed: DataFrame) -> Column:
+    return F.col("malformed") if "malformed" in feed.columns else F.lit(False)
+
+
+def _is_loadable(feed: DataFrame) -> Column:
+    return ~_is_malformed(feed) & is_valid() & is_storable(ledger_values(feed))
+
+
 def _origin(feed: DataFrame) -> list[str]:
     return [name for name in ORIGIN_COLUMNS if name in feed.columns]

@@ -43,7 +43,8 @@ class KpiSnapshots:
         view, now, stamp = KPI_VIEWS[name], self._clock(), f"computed_at/{name}"
         with self._store.commit() as commit:
             if force:
-                commit.clear()
+                for stored in KPI_VIEWS:
+                    commit.drop(stored)
             if name not in commit or now - commit.notes[stamp] >= self._max_age:
                 commit.replace(name, view.compute(self._transactions()))
                 commit.notes[stamp] = now

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.money import signed_log
 from ledgerscope.functions.risk import is_drain
 from ledgerscope.functions.steps import hour_of_day
-from ledgerscope.schemas import TRANSACTION_TYPES
+from ledgerscope.schemas import BALANCE_COLUMNS, TRANSACTION_TYPES
 
 
 class Trait(NamedTuple):
@@ -23,31 +23,37 @@ class Trait(NamedTuple):
 
 
 def transaction_traits() -> dict[str, Trait]:
-    """The traits of a row, the same in a table and in a stream."""
-    amount, balance = F.col("amount"), F.col("balance_orig_before")
-    sent = F.abs(balance - F.col("balance_orig_after"))
-    received = F.abs(F.col("balance_dest_after") - F.col("balance_dest_before"))
-    share = F.when(balance > 0, amount.cast("double") / balance.cast("double"))
+    """The traits of a stored row, or of an enriched record whose money may be any double."""
+    amount = F.col("amount").cast("double")
+    sender, sender_after, recipient, recipient_after = (
+        F.col(name).cast("double") for name in BALANCE_COLUMNS
+    )
+
+    def misses_amount(movement: Column) -> Column:
+        return F.abs(F.abs(movement) - amount) > 0.005
+
+    received = recipient_after - recipient
     kind = F.array_position(F.lit(list(TRANSACTION_TYPES)), F.col("type"))
     return {
         "kind": Trait(kind.cast("int"), len(TRANSACTION_TYPES) + 1),
         "time_of_day": Trait((hour_of_day() / 3).cast("int"), 8),
-        "size": _graded(signed_log(amount), 5, 15),
-        "share_of_balance": _graded(share * 6, 0, 6),
-        "sender_balance": _graded(signed_log(balance) / 2, 3, 9),
-        "recipient_balance": _graded(signed_log(F.col("balance_dest_before")) / 2, 3, 9),
+        "size": _graded(signed_log(amount), 6, 15, 9),
+        "share_of_balance": _graded(F.when(sender > 0, amount / sender), 1 / 6, 1, 5),
+        "sender_balance": _graded(signed_log(sender), 8, 18, 5),
+        "recipient_balance": _graded(signed_log(recipient), 8, 18, 5),
         "drains_sender": _yes_or_no(is_drain()),
-        "recipient_was_empty": _yes_or_no(F.col("balance_dest_before") == 0),
-        "round_amount": _yes_or_no(amount.cast("double") % 100 == 0),
-        "does_not_add_up": _yes_or_no((sent != amount) | ((received != amount) & (received != 0))),
+        "recipient_was_empty": _yes_or_no(recipient == 0),
+        "round_amount": _yes_or_no(amount % 100 == 0),
+        "does_not_add_up": _yes_or_no(
+            misses_amount(sender - sender_after) | (misses_amount(received) & (received != 0))
+        ),
     }
 
 
-def _graded(value: Column, lowest: int, highest: int) -> Trait:
-    """One bin per whole number in a range, whose ends take in all beyond; bin 0 is for null."""
-    inside = F.greatest(F.least(F.floor(value), F.lit(highest)), F.lit(lowest))
-    number = F.when(value.isNull(), 0).otherwise(inside - lowest + 1)
-    return Trait(number.cast("int"), highest - lowest + 2)
+def _graded(value: Column, low: float, high: float, steps: int) -> Trait:
+    """Equal steps from `low` to `high`, and a bin each for null, lower and higher values."""
+    bucket = F.width_bucket(value, F.lit(low), F.lit(high), steps)
+    return Trait(F.coalesce(bucket + 1, F.lit(0)).cast("int"), steps + 3)
 
 
 def _yes_or_no(condition: Column) -> Trait:

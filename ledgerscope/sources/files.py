@@ -11,10 +11,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """How many files and folders lie directly in `folder`; 0 if it does not exist."""
-    file_system, path = _resolve(spark, folder)
-    return len(file_system.listStatus(path)) if file_system.exists(path) else 0
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the files matching a glob pattern, if there are any."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -144,10 +144,9 @@ class Commit(Snapshot):
         """Rewrite a table that has grown by many small writes as one folder."""
         self.replace(table, self.read(table))
 
-    def clear(self) -> None:
-        """Start this version without any table or note."""
-        self._tables.clear()
-        self.notes.clear()
+    def drop(self, table: str) -> None:
+        """Leave a table out of this version, if it exists."""
+        self._tables.pop(table, None)
 
     def _add_folder(self, table: str, rows: DataFrame) -> str:
         folder = f"data/{table}/{uuid4().hex}"
@@ -193,7 +192,8 @@ class TableStore:
             files.publish_text(self.spark, path, after, f"{self.location}/drafts")
 
     def _version(self) -> int:
-        return files.count_entries(self.spark, f"{self.location}/manifests")
+        latest = files.last_match(self.spark, f"{self.location}/manifests/[0-9]*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
 
     def _manifest(self, version: int) -> str:
         if version == 0:

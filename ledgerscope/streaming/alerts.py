@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.risk import OUTFLOW_TYPES, TIER_LIMITS, is_type
 from ledgerscope.functions.steps import STEPS_PER_DAY, long_step
 from ledgerscope.operators.skew import grid_join, salted_join
-from ledgerscope.plans.ingest.records import enrich, round_money, validate
+from ledgerscope.plans.ingest.records import enrich, validate
 from ledgerscope.plans.models.classifier import FraudModel
 from ledgerscope.sources.scratch import materialize
 from ledgerscope.sources.store import Commit
@@ -87,8 +87,8 @@ def transfer_cash_outs(feed: DataFrame, max_steps: int = STEPS_PER_DAY) -> Strea
 
 
 def fraud_scoring(feed: DataFrame, model: FraudModel) -> StreamJob:
-    """Append each record's probability of fraud. A balance out of range counts as unknown."""
-    scored = model.score(round_money(countable_records(feed)))
+    """Append each record's probability of fraud."""
+    scored = model.score(countable_records(feed))
     return appending("fraud_scores", scored.select("record_id", "fraud_probability"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerscope.session import is_local
-from ledgerscope.sources.files import count_entries
+from ledgerscope.sources.files import last_match
 from ledgerscope.sources.store import Commit, TableStore, empty_table
 
 # State that is never dropped outgrows the heap, so it goes to RocksDB.
@@ -40,7 +40,8 @@ class StreamJob:
         The checkpoint lies in the store, so starting again resumes where the job left off.
         """
         checkpoint = f"{store.location}/checkpoints/{self.table}"
-        if self._progress in store.snapshot().notes and not count_entries(store.spark, checkpoint):
+        has_run = self._progress in store.snapshot().notes
+        if has_run and not last_match(store.spark, f"{checkpoint}/*"):
             raise RuntimeError(f"{checkpoint} is missing, so the job cannot tell what it has read")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (

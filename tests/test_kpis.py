@@ -76,3 +76,9 @@ def test_snapshots_are_served_until_stale_or_forced(spark, store):
     assert served("fraud_by_type", 301, force=True) == 301
     assert served("volume_trend", 302) == 302
     assert computed == [0, 300, 301, 302]
+
+
+def test_a_forced_refresh_leaves_other_tables_alone(spark, ledger):
+    ledger.import_tables(ledger_of(spark, [txn()]))
+    KpiSnapshots(ledger, ledger.transactions).read("executive_summary", force=True)
+    assert ledger.transactions().count() == 1

@@ -1,5 +1,6 @@
 """Plans read only what they need and shuffle no more than they must."""
 
+import re
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -7,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.plans.ingest import queries as ingest
+from ledgerscope.plans.ingest.records import loadable_rows
 from ledgerscope.plans.kpis import queries as kpis
 from ledgerscope.plans.patterns import queries as patterns
 from ledgerscope.plans.scoring import queries as scoring
 from ledgerscope.sources.layout import write_for_lookups
-from ledgerscope.sources.tables import read_ledger
+from ledgerscope.sources.tables import read_feed, read_ledger
 
 
 @pytest.fixture
@@ -58,6 +60,13 @@ def test_number_of_shuffles(spark, data_dir, plan_of, query, shuffles):
     assert "Python" not in plan
 
 
+def test_the_load_stage_is_small_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    loadable_rows(read_feed(spark, data_dir)).explain("codegen")
+    (size,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # Methods above 8,000 bytes stay interpreted, and a load adds ids to this stage.
+    assert int(size) < 7_000
+
+
 def test_lookups_skip_most_of_the_arranged_table(spark, data_dir, tmp_path, configure, plan_of):
     configure(
         {

@@ -42,6 +42,14 @@ def test_a_reader_keeps_its_version(spark, store):
     assert tuples(store.read("table")) == [("new", 2)]
 
 
+def test_old_manifests_may_be_retired(store):
+    for number in range(3):
+        with store.commit() as commit:
+            commit.notes["number"] = number
+    min(Path(store.location, "manifests").glob("*.json")).unlink()
+    assert store.snapshot().notes == {"number": 2}
+
+
 def test_the_slower_of_two_writers_fails(store):
     with pytest.raises(FileExistsError), store.commit() as slower:
         slower.notes["winner"] = "slower"
