@@ -16,9 +16,10 @@ from ledgerscope.plans.kpis.catalog import LedgerCatalog
 from ledgerscope.plans.kpis.dashboard import publish_dashboard
 from ledgerscope.plans.scoring.routine import call_score_routine, define_score_routine
 from ledgerscope.session import build_session
+from ledgerscope.sources.csv_files import stream_delivery_lines
 from ledgerscope.sources.ledger import Ledger
 from ledgerscope.sources.tables import stream_parquet
-from ledgerscope.streaming.ingest import incremental_load
+from ledgerscope.streaming.ingest import incremental_csv_load, incremental_load
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -40,9 +41,13 @@ def _load(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
 
 
 def _follow(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
-    """Load the Parquet feed files that have arrived since the last run."""
-    feed = stream_parquet(ledger.spark, options.location, schemas.FEED, options.files_per_trigger)
-    incremental_load(feed).start(ledger, options.every).awaitTermination()
+    """Load the files that have arrived since the last run."""
+    spark, limit = ledger.spark, options.files_per_trigger
+    if options.format == "csv":
+        job = incremental_csv_load(stream_delivery_lines(spark, options.location, limit))
+    else:
+        job = incremental_load(stream_parquet(spark, options.location, schemas.FEED, limit))
+    job.start(ledger, options.every).awaitTermination()
     return table_counts(ledger.transactions())
 
 
@@ -101,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = add(_follow)
     follow.add_argument("location", help="the folder in which feed files arrive")
+    follow.add_argument("--format", choices=["csv", "parquet"], default="csv")
     follow.add_argument("--every", help='keep running and poll at this interval, e.g. "1 minute"')
     follow.add_argument("--files-per-trigger", type=int)
 

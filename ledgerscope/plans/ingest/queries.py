@@ -19,17 +19,17 @@ from ledgerscope.schemas import (
     RAW_COLUMNS,
 )
 from ledgerscope.sources import jdbc
-from ledgerscope.sources.csv_files import read_deliveries, write_deliveries
+from ledgerscope.sources.csv_files import read_deliveries
 from ledgerscope.sources.layout import write_for_lookups
 from ledgerscope.sources.ledger import Ledger
 from ledgerscope.sources.scratch import scratch_path
 from ledgerscope.sources.store import TableStore
-from ledgerscope.sources.tables import read_feed, read_ledger, read_table
+from ledgerscope.sources.tables import read_feed, read_ledger, unpack_deliveries
 
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed raw records of the CSV deliveries, each marked as malformed or not."""
-    feed = read_deliveries(spark, _unpack_deliveries(spark, sf_dir))
+    feed = read_deliveries(spark, unpack_deliveries(spark, sf_dir))
     return feed.select(F.col("batch_id").alias("file_id"), *RAW_COLUMNS, "malformed")
 
 
@@ -102,13 +102,13 @@ def assign_ids_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
 def etl_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the CSV deliveries into an empty table, each whole or not at all; return the table."""
     ledger = Ledger.temporary(spark)
-    load_csv(ledger, _unpack_deliveries(spark, sf_dir))
+    load_csv(ledger, unpack_deliveries(spark, sf_dir))
     return ledger.transactions().select("id", F.col("batch_id").alias("file_id"), *GRADED_COLUMNS)
 
 
 def csv_to_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From nothing to fraud by type: set up tables and views, load the CSV files, query a view."""
-    return load_and_query(spark, _unpack_deliveries(spark, sf_dir), scratch_path(spark, "ledger"))
+    return load_and_query(spark, unpack_deliveries(spark, sf_dir), scratch_path(spark, "ledger"))
 
 
 def load_until_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -163,10 +163,3 @@ def layout_pruned_lookup(
         for name, condition in lookups.items()
     ]
     return reduce(DataFrame.unionByName, hits)
-
-
-def _unpack_deliveries(spark: SparkSession, sf_dir: str) -> str:
-    """Write the deliveries archived in `feed_lines` as CSV files, and return their folder."""
-    location = scratch_path(spark, "deliveries")
-    write_deliveries(read_table(spark, sf_dir, "feed_lines"), location)
-    return location

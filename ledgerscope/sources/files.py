@@ -45,13 +45,19 @@ def publish_text(spark: SparkSession, location: str, text: str, drafts_folder: s
         raise FileExistsError(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in `parent` that is removed when the application ends."""
-    location = f"{parent.rstrip('/')}/ledgerscope-{uuid4().hex}"
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return location
+class TemporaryFolder:
+    """A new, uniquely named folder, removed by `remove` or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/ledgerscope-{uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder that this object created, with all that was written to it."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 def _resolve(spark: SparkSession, location: str):

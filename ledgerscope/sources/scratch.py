@@ -1,6 +1,9 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -8,19 +11,30 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerscope.session import is_local
-from ledgerscope.sources.files import make_temporary_folder
+from ledgerscope.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[str, TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh location under `spark.checkpoint.dir` that lasts until the application ends."""
-    shared = _shared_folder(spark)
-    if shared not in _run_folders:
-        _run_folders[shared] = make_temporary_folder(spark, shared)
-    return f"{_run_folders[shared]}/{label}-{uuid4().hex}"
+    folder = _block_folder.get() or _run_folder(spark)
+    return f"{folder.location}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch space taken within the block only until the block ends."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -44,6 +58,13 @@ def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame,
     return table, table.agg(measure).first()[0]
 
 
+def _run_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = _shared_folder(spark)
+    if shared not in _run_folders:
+        _run_folders[shared] = TemporaryFolder(spark, shared)
+    return _run_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:

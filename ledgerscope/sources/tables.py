@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerscope import schemas
+from ledgerscope.sources.csv_files import write_deliveries
 from ledgerscope.sources.files import is_file
+from ledgerscope.sources.scratch import scratch_path
 
 TABLE_SCHEMAS = {
     "txn_ledger": schemas.LEDGER,
@@ -41,6 +43,13 @@ def read_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "audit_log")
 
 
+def unpack_deliveries(spark: SparkSession, folder: str) -> str:
+    """Write the deliveries archived in `feed_lines` to a scratch folder as CSV, and return it."""
+    location = scratch_path(spark, "deliveries")
+    write_deliveries(read_table(spark, folder, "feed_lines"), location)
+    return location
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the files of an input table as a stream."""
     return stream_parquet(spark, f"{folder}/{name}.parquet", TABLE_SCHEMAS[name])

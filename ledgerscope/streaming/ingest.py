@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import nan_to_null, to_money
 from ledgerscope.functions.records import MONEY_LIMIT, is_valid
-from ledgerscope.plans.ingest.load import stage_feed
+from ledgerscope.plans.ingest.load import DELIVERIES, OnUnstorable, stage_feed
 from ledgerscope.plans.ingest.records import enrich
 from ledgerscope.schemas import DOUBLE, RAW_COLUMNS, RAW_FIELDS
+from ledgerscope.sources.csv_files import parse_deliveries
 from ledgerscope.sources.ledger import TRANSACTIONS
+from ledgerscope.sources.scratch import short_lived_scratch
+from ledgerscope.sources.store import Commit
 from ledgerscope.streaming.runner import StreamJob, appending
 from ledgerscope.streaming.state import aggregate_marking_new
 
@@ -28,6 +31,23 @@ def incremental_load(feed: DataFrame) -> StreamJob:
     return StreamJob(TRANSACTIONS, feed, stage_feed)
 
 
+def incremental_csv_load(lines: DataFrame) -> StreamJob:
+    """Load the CSV files of `stream_delivery_lines` into a `Ledger`, each once and whole.
+
+    A file with a malformed or unstorable record is reported in `deliveries` and adds nothing.
+    """
+
+    def write(commit: Commit, rows: DataFrame) -> None:
+        last_delivery = 0
+        if DELIVERIES in commit:
+            last_delivery = commit.read(DELIVERIES).agg(F.max("batch_id")).first()[0] or 0
+        with short_lived_scratch(commit.spark):
+            feed = parse_deliveries(rows, numbered_after=last_delivery)
+            stage_feed(commit, feed, OnUnstorable.SKIP_DELIVERY, consecutive_ids=False)
+
+    return StreamJob(TRANSACTIONS, lines, write, name="csv_load")
+
+
 def drop_resent(feed: DataFrame) -> StreamJob:
     """Pass each transaction on when it is first seen, however much later it is sent again."""
     numbers = {f.name: nan_to_null(f.name) for f in RAW_FIELDS if f.data_type == DOUBLE}

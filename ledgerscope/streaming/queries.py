@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.plans.models.classifier import FraudModel
 from ledgerscope.schemas import GRADED_COLUMNS
+from ledgerscope.sources.csv_files import stream_delivery_lines
 from ledgerscope.sources.ledger import Ledger
 from ledgerscope.sources.store import TableStore
-from ledgerscope.sources.tables import read_ledger, stream_table
+from ledgerscope.sources.tables import read_ledger, stream_table, unpack_deliveries
 from ledgerscope.streaming import accounts, alerts, ingest, kpis
 
 
@@ -20,6 +21,13 @@ def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("record_id", "id", *GRADED_COLUMNS)
 
 
+def incremental_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the CSV deliveries as they arrive, each once and whole or not at all."""
+    lines = stream_delivery_lines(spark, unpack_deliveries(spark, sf_dir))
+    stored = ingest.incremental_csv_load(lines).run(Ledger.temporary(spark))
+    return stored.withColumnRenamed("batch_id", "file_id").select("id", "file_id", *GRADED_COLUMNS)
+
+
 def stream_drop_resent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each transaction of the feed once, however often it was sent."""
     return ingest.drop_resent(_feed(spark, sf_dir)).run(TableStore.temporary(spark))

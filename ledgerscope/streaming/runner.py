@@ -25,21 +25,23 @@ class StreamJob:
     """A stream and how each of its micro-batches changes a store.
 
     Attributes:
-        table: the job's main output table, which also names its checkpoint.
+        table: the job's main output table.
         stream: the rows to write. Of an aggregate, only the groups that changed are passed on.
         write: puts one micro-batch into an open commit.
+        name: names the job's checkpoint, if several jobs write to one table.
     """
 
     table: str
     stream: DataFrame
     write: Callable[[Commit, DataFrame], object]
+    name: str | None = None
 
     def start(self, store: TableStore, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or with `interval` ("30 seconds") keep polling.
 
         The checkpoint lies in the store, so starting again resumes where the job left off.
         """
-        checkpoint = f"{store.location}/checkpoints/{self.table}"
+        checkpoint = f"{store.location}/checkpoints/{self.name or self.table}"
         has_run = self._progress in store.snapshot().notes
         if has_run and not last_match(store.spark, f"{checkpoint}/*"):
             raise RuntimeError(f"{checkpoint} is missing, so the job cannot tell what it has read")
@@ -63,7 +65,7 @@ class StreamJob:
 
     @property
     def _progress(self) -> str:
-        return f"micro_batch/{self.table}"
+        return f"micro_batch/{self.name or self.table}"
 
     def _commit(self, store: TableStore, rows: DataFrame, number: int) -> None:
         """Publish a micro-batch together with its number, so that a replay changes nothing."""

@@ -32,6 +32,7 @@ UNSTATED_COLUMNS = {
     "audit_update": ["new_data", "changed_at", "changed_by"],
     "bulk_append": ["loaded_at"],
     "etl_load": ["id", "loaded_at"],
+    "incremental_csv_load": ["id", "loaded_at"],
     "incremental_load": ["id", "loaded_at"],
 }
 

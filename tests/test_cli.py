@@ -17,7 +17,7 @@ def test_a_working_day(spark, tmp_path, capsys):
     pq.write_table(arrow_table(schemas.CHANGES, [correction]), queue)
 
     assert "COMMITTED" in run("load", delivery)
-    assert "|3 " in run("follow", feed)
+    assert "|3 " in run("follow", feed, "--format", "parquet")
     assert "HIGH" in run("score", "C1")
     run("update", "--where", "is_fraud", "--set", "amount", "amount + 1", "--change-key", "fee")
     run("delete", "--where", "type = 'DEBIT'", "--change-key", "debits")

@@ -1,16 +1,19 @@
 """Each stream gives the batch answer although its input comes in pieces and it crashes twice."""
 
+from pathlib import Path
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerscope import schemas
 from ledgerscope.check_sql import check_sql
-from ledgerscope.plans.ingest.load import REJECTED
+from ledgerscope.plans.ingest.load import DELIVERIES, REJECTED
 from ledgerscope.plans.models.classifier import FraudModel
+from ledgerscope.sources.csv_files import stream_delivery_lines
 from ledgerscope.sources.tables import read_feed, read_ledger, stream_parquet
 from ledgerscope.streaming import accounts, alerts, ingest, kpis
-from tests.builders import arrow_table, as_text, record
+from tests.builders import HEADER, arrow_table, as_text, record
 from tests.comparison import assert_matches_sql
 from tests.crashes import crash
 
@@ -86,6 +89,25 @@ def test_incremental_load(spark, odd_dir, ledger, inbox, feed, deliveries):
     assert ledger.snapshot().version == version
 
 
+def test_csv_files_are_loaded_once_each_and_leave_no_scratch(spark, ledger, inbox):
+    job = ingest.incremental_csv_load(stream_delivery_lines(spark, str(inbox)))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("*/*"))
+
+    def arrive(name, step):
+        (inbox / name).write_text(f"{HEADER}\n{step},DEBIT,5,C1,,,B1,,,0,0\n")
+
+    arrive("z.csv", 1)
+    with crash(after_publishing=True):
+        job.run(ledger)
+    arrive("a.csv", "unreadable")
+    arrive("b.csv", 3)
+    assert as_text(job.run(ledger).orderBy("id"), "batch_id", "step") == ["1,1", "3,3"]
+    statuses = as_text(ledger.read(DELIVERIES).orderBy("batch_id"), "status")
+    assert statuses == ["COMMITTED", "FAILED", "COMMITTED"]
+    assert set(shared.glob("*/*")) == scratch
+
+
 def test_resent_records_are_dropped_across_restarts(odd_dir, store, inbox, feed, deliveries):
     job = ingest.drop_resent(feed)
     run_with_crashes(job, store, inbox, deliveries)
