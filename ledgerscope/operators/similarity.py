@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.ordered import group_sum, row_number, scan_in_order
-from ledgerscope.operators.skew import salted_join
+from ledgerscope.operators.skew import grid_join, salted_join
 from ledgerscope.sources.scratch import materialize
 
 # Members per combination, by the size that the smaller set of a pair does not exceed. Above the
@@ -34,7 +34,7 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) ->
 
     of_smaller = members.where(F.col("popularity") > 1).select(F.col("owner").alias("x"), "member")
     of_larger = members.select(F.col("owner").alias("y"), "member")
-    to_check = salted_join(candidates, of_smaller, ["x"], spread_by=["y"])
+    to_check = grid_join(candidates, of_smaller, ["x"], left_id="y", right_id="member")
     shared, union = F.col("shared"), F.col("x_size") + F.col("y_size") - F.col("shared")
     return (
         to_check.join(of_larger, ["y", "member"], "left_semi")
@@ -69,14 +69,15 @@ def _rarest_first(memberships: DataFrame) -> DataFrame:
 def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a smaller set `x` and a larger set `y` that share a signature and could qualify."""
     smaller = _signatures(members, least_shared=2 * threshold / (1 + threshold), size_ratio=1)
-    larger = materialize(_signatures(members, least_shared=threshold, size_ratio=1 / threshold))
+    larger = _signatures(members, least_shared=threshold, size_ratio=1 / threshold)
     x_size, y_size = F.col("x_size"), F.col("y_size")
     return (
-        salted_join(
-            larger.toDF("y", "y_size", "signature"),
-            smaller.toDF("x", "x_size", "signature"),
+        grid_join(
+            materialize(smaller.toDF("x", "x_size", "signature")),
+            materialize(larger.toDF("y", "y_size", "signature")),
             ["signature"],
-            spread_by=["y"],
+            left_id="x",
+            right_id="y",
         )
         .where((x_size < y_size) | ((x_size == y_size) & (F.col("x") < F.col("y"))))
         .where(_at_least(x_size, y_size, threshold))

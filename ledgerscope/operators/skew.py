@@ -101,6 +101,8 @@ def grid_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *, left_id: str, right_id: str
 ) -> DataFrame:
     """An inner join whose keys may be hot on either side: each is salted for its own hot keys."""
+    if fits_in_broadcast(left) or fits_in_broadcast(right):
+        return left.join(right, list(keys))
     hot_left, hot_right = HotKeys(left, keys), HotKeys(right, keys)
     salts = []
     if hot_left:
