@@ -2,7 +2,8 @@
 WITH queue AS (SELECT DISTINCT * FROM txn_changes WHERE operation IN ('UPDATE', 'DELETE'))
 SELECT change_id, txn_id, operation, requested_at, requested_by,
        coalesce(last(if(operation = 'UPDATE', new_type, NULL) IGNORE NULLS) OVER w, type) AS type,
-       coalesce(last(if(operation = 'UPDATE', new_amount, NULL) IGNORE NULLS) OVER w, amount) AS amount,
+       coalesce(last(if(operation = 'UPDATE', new_amount, NULL) IGNORE NULLS) OVER w, amount)
+           AS amount,
        coalesce(last(if(operation = 'UPDATE', new_is_fraud, NULL) IGNORE NULLS) OVER w, is_fraud)
            AS is_fraud,
        coalesce(last(if(operation = 'UPDATE', new_is_flagged_fraud, NULL) IGNORE NULLS) OVER w,

@@ -2,7 +2,8 @@
 -- all digits of money, `numbers` holds each number as text under its key with a leading #.
 WITH images AS (
     SELECT *, TRY_CAST(if(operation = 'DELETE', old_data, new_data) AS JSON) AS j,
-           regexp_replace(j, '"(\w+)" *: *(-?[0-9][0-9.eE+-]*)', '"#\1": "\2"', 'g')::JSON AS numbers
+           regexp_replace(j, '"(\w+)" *: *(-?[0-9][0-9.eE+-]*)', '"#\1": "\2"', 'g')::JSON
+               AS numbers
     FROM audit_log
     WHERE table_name = 'transactions' AND operation IN ('UPDATE', 'DELETE')
 )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.operators.skew import salted_join
 from ledgerscope.plans.ingest.load import insert_rows, set_aside
-from ledgerscope.plans.ingest.records import loadable_rows
+from ledgerscope.plans.ingest.records import DEFAULT_GRADING, Grading, loadable_rows
 from ledgerscope.schemas import BALANCE_COLUMNS
 from ledgerscope.sources.ledger import TRANSACTIONS, Ledger
 from ledgerscope.sources.scratch import materialize
@@ -14,14 +14,15 @@ from ledgerscope.sources.scratch import materialize
 IDENTITY_COLUMNS = ("step", "type", "amount", "name_orig", "name_dest", *BALANCE_COLUMNS)
 
 
-def merge_feed(ledger: Ledger, feed: DataFrame) -> DataFrame:
+def merge_feed(ledger: Ledger, feed: DataFrame, grading: Grading = DEFAULT_GRADING) -> DataFrame:
     """Insert only the transactions that the ledger lacks, so a second run inserts nothing.
 
     Returns `record_id`, `outcome` and `ledger_id` for each loadable record; see `match_records`.
     """
+    rows = loadable_rows(feed, grading)
     with ledger.commit() as commit:
         set_aside(commit, feed)
-        matched = materialize(match_records(loadable_rows(feed), commit.read(TRANSACTIONS)))
+        matched = materialize(match_records(rows, commit.read(TRANSACTIONS)))
         insert_rows(commit, matched.where(F.col("outcome") == "INSERTED"))
     return matched.select("record_id", "outcome", "ledger_id")
 

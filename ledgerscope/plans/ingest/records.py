@@ -19,6 +19,16 @@ from ledgerscope.schemas import DOUBLE, FLAG_COLUMNS, MONEY_COLUMNS, RAW_FIELDS
 ORIGIN_COLUMNS = ("record_id", "batch_id")
 
 
+class Grading(NamedTuple):
+    """What a missing fraud flag is taken for, and the amounts that decide the tiers."""
+
+    missing_flag: bool = True
+    limits: TierLimits = TIER_LIMITS
+
+
+DEFAULT_GRADING = Grading()
+
+
 class Sorted(NamedTuple):
     """Records that passed, unchanged, and those that did not, with their `reject_reason`."""
 
@@ -36,9 +46,9 @@ def validate(feed: DataFrame) -> Sorted:
     return Sorted(feed.where(is_valid()), with_reject_reason(feed.where(~is_valid())))
 
 
-def loadable_rows(feed: DataFrame) -> DataFrame:
+def loadable_rows(feed: DataFrame, grading: Grading = DEFAULT_GRADING) -> DataFrame:
     """The records that can be loaded, graded and rounded as the ledger stores them."""
-    return round_money(enrich(feed.where(_is_loadable(feed))))
+    return round_money(enrich(feed.where(_is_loadable(feed)), grading))
 
 
 def unloadable_records(feed: DataFrame) -> DataFrame:
@@ -79,12 +89,11 @@ def rename_to_ledger(feed: DataFrame) -> DataFrame:
     return feed.select(*_origin(feed), *renamed)
 
 
-def enrich(
-    feed: DataFrame, missing_flag: bool = True, limits: TierLimits = TIER_LIMITS
-) -> DataFrame:
+def enrich(feed: DataFrame, grading: Grading = DEFAULT_GRADING) -> DataFrame:
     """Give records their ledger names, boolean flags, balance delta and risk tier."""
-    values = [value.alias(name) for name, value in ledger_values(feed, missing_flag).items()]
-    return feed.select(*_origin(feed), *values).withColumn("risk_tier", risk_tier(limits))
+    values = ledger_values(feed, grading.missing_flag)
+    renamed = feed.select(*_origin(feed), *[value.alias(name) for name, value in values.items()])
+    return renamed.withColumn("risk_tier", risk_tier(grading.limits))
 
 
 def round_money(enriched: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ bound AS (
 typed AS (
     SELECT file_id, readable, t,
            [if(regexp_full_match(x, ' *[+-]?[0-9]+ *'), TRY_CAST(x AS INT), NULL) FOR x IN t] AS i,
-           [if(regexp_full_match(x, ' *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|-?inf) *'),
+           [if(regexp_full_match(x,
+               ' *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|-?inf) *'),
                TRY_CAST(x AS DOUBLE), NULL) FOR x IN t] AS d
     FROM (SELECT file_id, readable, if(readable, texts, []) AS t FROM bound)
 )
@@ -34,5 +35,6 @@ SELECT file_id, i[1] AS step, t[2] AS type, d[3] AS amount,
        t[7] AS namedest, d[8] AS oldbalancedest, d[9] AS newbalancedest,
        i[10] AS isfraud, i[11] AS isflaggedfraud,
        NOT readable OR list_count(t) > list_count([t[2], t[4], t[7]])
-           + list_count([i[1], i[10], i[11]]) + list_count([d[3], d[5], d[6], d[8], d[9]]) AS malformed
+           + list_count([i[1], i[10], i[11]])
+               + list_count([d[3], d[5], d[6], d[8], d[9]]) AS malformed
 FROM typed

@@ -23,7 +23,8 @@ UNION ALL
 SELECT 'suspicious_accounts' AS view_name, *
 FROM (
     SELECT account_id::VARCHAR AS row_key,
-           (row_number() OVER (ORDER BY fraud_count DESC, total_volume DESC, account_id))::INT AS row_position,
+           (row_number() OVER (ORDER BY fraud_count DESC, total_volume DESC, account_id))::INT
+               AS row_position,
            COLUMNS(* EXCLUDE (account_id))::DECIMAL(30, 4)
     FROM ${suspicious_accounts}
 ) UNPIVOT INCLUDE NULLS (metric_value FOR metric IN (COLUMNS(* EXCLUDE (row_key, row_position))))
@@ -31,7 +32,8 @@ UNION ALL
 SELECT 'risk_distribution' AS view_name, *
 FROM (
     SELECT risk_tier::VARCHAR AS row_key,
-           (row_number() OVER (ORDER BY list_position(['HIGH', 'MEDIUM', 'LOW'], risk_tier)))::INT AS row_position,
+           (row_number() OVER (ORDER BY list_position(['HIGH', 'MEDIUM', 'LOW'], risk_tier)))::INT
+               AS row_position,
            COLUMNS(* EXCLUDE (risk_tier))::DECIMAL(30, 4)
     FROM ${risk_distribution}
 ) UNPIVOT INCLUDE NULLS (metric_value FOR metric IN (COLUMNS(* EXCLUDE (row_key, row_position))))

@@ -9,7 +9,8 @@ SELECT n AS total_transactions,
        frauds::BIGINT AS total_fraud_cases,
        round(frauds * 10000000 // n * 0.00001, 4)::DECIMAL(7, 4) AS fraud_rate_pct,
        flagged::BIGINT AS total_flagged,
-       round(caught * 100000 // nullif(frauds, 0) * 0.001, 2)::DECIMAL(5, 2) AS detection_recall_pct,
+       round(caught * 100000 // nullif(frauds, 0) * 0.001, 2)::DECIMAL(5, 2)
+           AS detection_recall_pct,
        high::BIGINT AS high_risk_count,
        senders AS unique_senders,
        round(cents * 10 // n * 0.001, 2)::DECIMAL(18, 2) AS avg_transaction_amount

@@ -8,6 +8,7 @@ SELECT type AS transaction_type, n AS total_count,
        frauds AS fraud_count,
        round(frauds * 10000000 // n * 0.00001, 4)::DECIMAL(7, 4) AS fraud_rate_pct,
        round(cents * 10 // n * 0.001, 2)::DECIMAL(18, 2) AS avg_amount,
-       round(n * 100000 // (SELECT sum(n) FROM types) * 0.001, 2)::DECIMAL(5, 2) AS pct_of_total_txns
+       round(n * 100000 // (SELECT sum(n) FROM types) * 0.001, 2)::DECIMAL(5, 2)
+           AS pct_of_total_txns
 FROM types
 ORDER BY cents DESC, type

@@ -1,7 +1,8 @@
 WITH RECURSIVE links AS (
     SELECT * FROM txn_ledger WHERE type = 'TRANSFER' AND is_fraud AND name_orig <> name_dest
 ),
-edges (a, b) AS (SELECT name_orig, name_dest FROM links UNION SELECT name_dest, name_orig FROM links),
+edges (a, b) AS (SELECT name_orig, name_dest FROM links UNION SELECT name_dest, name_orig
+    FROM links),
 members (account_id, ring_id) USING KEY (account_id) AS (
     SELECT DISTINCT a, a FROM edges
     UNION ALL

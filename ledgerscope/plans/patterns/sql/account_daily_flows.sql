@@ -1,4 +1,5 @@
-SELECT *, (sum(inflow - outflow) OVER (PARTITION BY account_id ORDER BY simulated_day))::DECIMAL(28, 2)
+SELECT *, (sum(inflow - outflow) OVER (PARTITION BY account_id ORDER BY simulated_day))::DECIMAL(28,
+           2)
               AS running_net
 FROM (
     SELECT account_id, (step // 24 + 1)::INT AS simulated_day,

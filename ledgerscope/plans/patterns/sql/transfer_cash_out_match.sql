@@ -1,5 +1,6 @@
 SELECT c.id AS cash_out_id, c.name_orig AS account_id, c.is_fraud, t.id AS transfer_id,
-       t.name_orig AS source_account, c.step - t.step AS steps_between, c.amount = t.amount AS same_amount
+       t.name_orig AS source_account, c.step - t.step AS steps_between,
+       c.amount = t.amount AS same_amount
 FROM txn_ledger AS c
 LEFT JOIN (SELECT * FROM txn_ledger WHERE type = 'TRANSFER') AS t
     ON t.name_dest = c.name_orig AND t.step <= c.step AND t.step >= c.step::BIGINT - 24

@@ -10,7 +10,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ledgerscope.session import is_local
 from ledgerscope.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -69,6 +68,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not is_local(spark):
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    if not on_one_machine:
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()

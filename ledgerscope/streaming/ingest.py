@@ -1,12 +1,14 @@
 """Taking in a feed as it arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import nan_to_null, to_money
 from ledgerscope.functions.records import MONEY_LIMIT, is_valid
 from ledgerscope.plans.ingest.load import DELIVERIES, OnUnstorable, stage_feed
-from ledgerscope.plans.ingest.records import enrich
+from ledgerscope.plans.ingest.records import DEFAULT_GRADING, Grading, enrich
 from ledgerscope.schemas import DOUBLE, RAW_COLUMNS, RAW_FIELDS
 from ledgerscope.sources.csv_files import parse_deliveries
 from ledgerscope.sources.ledger import TRANSACTIONS
@@ -22,16 +24,16 @@ def countable_records(feed: DataFrame) -> DataFrame:
     return enrich(feed.where(countable)).withColumn("amount", to_money(F.col("amount")))
 
 
-def incremental_load(feed: DataFrame) -> StreamJob:
+def incremental_load(feed: DataFrame, grading: Grading = DEFAULT_GRADING) -> StreamJob:
     """Validate, grade and store arriving records in a `Ledger`, each once.
 
     Files are never split between micro-batches, so a delivered file is stored whole or not at all.
     Invalid and unstorable records go to `rejected_records` in the same commit.
     """
-    return StreamJob(TRANSACTIONS, feed, stage_feed)
+    return StreamJob(TRANSACTIONS, feed, partial(stage_feed, grading=grading))
 
 
-def incremental_csv_load(lines: DataFrame) -> StreamJob:
+def incremental_csv_load(lines: DataFrame, grading: Grading = DEFAULT_GRADING) -> StreamJob:
     """Load the CSV files of `stream_delivery_lines` into a `Ledger`, each once and whole.
 
     A file with a malformed or unstorable record is reported in `deliveries` and adds nothing.
@@ -43,7 +45,7 @@ def incremental_csv_load(lines: DataFrame) -> StreamJob:
             last_delivery = commit.read(DELIVERIES).agg(F.max("batch_id")).first()[0] or 0
         with short_lived_scratch(commit.spark):
             feed = parse_deliveries(rows, numbered_after=last_delivery)
-            stage_feed(commit, feed, OnUnstorable.SKIP_DELIVERY, consecutive_ids=False)
+            stage_feed(commit, feed, OnUnstorable.SKIP_DELIVERY, grading, consecutive_ids=False)
 
     return StreamJob(TRANSACTIONS, lines, write, name="csv_load")
 

@@ -2,7 +2,8 @@ WITH records AS (
     SELECT batch_id, r.step, r.amount FROM ${countable_records} AS r JOIN txn_feed USING (record_id)
 ),
 judged AS (
-    SELECT *, coalesce(step < (SELECT max(step)::BIGINT - 24 FROM records WHERE batch_id < r.batch_id),
+    SELECT *, coalesce(step < (SELECT max(step)::BIGINT - 24 FROM records
+               WHERE batch_id < r.batch_id),
                        FALSE) AS late
     FROM records AS r
 )

@@ -3,7 +3,8 @@ WITH gaps AS (
     FROM ${countable_records}
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 2) OVER (PARTITION BY name_orig ORDER BY step) AS session FROM gaps
+    SELECT *, count(*) FILTER (gap > 2) OVER (PARTITION BY name_orig ORDER BY step) AS session
+               FROM gaps
 )
 SELECT name_orig AS account_id, min(step) AS first_step, max(step) AS last_step,
        count(*) AS txn_count, sum(amount)::DECIMAL(28, 2) AS total_volume,

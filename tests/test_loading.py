@@ -8,7 +8,7 @@ from ledgerscope.functions.risk import TierLimits
 from ledgerscope.plans.audit.changes import delete_where
 from ledgerscope.plans.ingest.load import REJECTED, OnUnstorable, load_csv, load_feed
 from ledgerscope.plans.ingest.merge import merge_feed
-from ledgerscope.plans.ingest.records import check_storable, enrich, round_money, validate
+from ledgerscope.plans.ingest.records import Grading, check_storable, enrich, round_money, validate
 from tests.builders import HEADER, LOADED_AT, as_text, feed_of, ledger_of, record, tuples, txn
 from tests.crashes import crash
 
@@ -40,7 +40,7 @@ def test_validation_sorts_records_by_the_first_broken_rule(spark):
 def test_flags(spark):
     feed = feed_of(spark, [record(isfraud=value) for value in (0, 1, 2, -1, None)])
     assert as_text(enrich(feed), "is_fraud") == ["False", "True", "True", "True", "True"]
-    assert as_text(enrich(feed, missing_flag=False), "is_fraud")[-1] == "False"
+    assert as_text(enrich(feed, Grading(missing_flag=False)), "is_fraud")[-1] == "False"
     assert as_text(enrich(feed.drop("isfraud")), "is_fraud") == ["False"] * 5
 
 
@@ -48,7 +48,7 @@ def test_tiers_see_money_before_it_is_rounded(spark):
     feed = feed_of(spark, [record(type="TRANSFER", amount=200_000.004), record(amount=0.004)])
     stored = round_money(enrich(feed))
     assert as_text(stored, "amount", "risk_tier") == ["200000.00,HIGH", "0.00,LOW"]
-    lenient = enrich(feed, limits=TierLimits(high_outflow=300_000))
+    lenient = enrich(feed, Grading(limits=TierLimits(high_outflow=300_000)))
     assert as_text(lenient, "risk_tier") == ["MEDIUM", "LOW"]
 
 
@@ -92,6 +92,12 @@ def test_csv_loads_stamp_the_time_and_number_files_in_order(ledger, tmp_path):
     assert all(row.loaded_at >= started for row in rows)
 
 
+def test_a_load_can_grade_by_other_rules(spark, ledger):
+    grading = Grading(missing_flag=False, limits=TierLimits(medium_any=5))
+    load_feed(ledger, feed_of(spark, [record(isfraud=None)]), grading=grading)
+    assert as_text(ledger.transactions(), "is_fraud", "risk_tier") == ["False,MEDIUM"]
+
+
 def test_an_interrupted_load_can_simply_be_repeated(spark, ledger):
     feed = feed_of(spark, MIXED_FEED).drop("isfraud", "isflaggedfraud")
     with crash():
