@@ -11,6 +11,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """`location` with its scheme and authority, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last among the files matching a glob pattern, if there are any."""
     file_system, path = _resolve(spark, pattern)

@@ -7,6 +7,7 @@ from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -16,12 +17,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _run_folders: dict[str, TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh location under `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = _block_folder.get() or _run_folder(spark)
-    return f"{folder.location}/{label}-{uuid4().hex}"
+    return f"{_current_folder(spark).location}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -36,15 +37,26 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **options: str) -> DataFrame:
     """Compute `frame` once into a scratch table and return that table.
 
-    This cuts the lineage, and tells the planner the true size of the result.
+    This cuts the lineage, and tells the planner the true size of the result. `options` go to the
+    Parquet writer.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = TemporaryFolder(spark, _current_folder(spark).location)
+    path = f"{folder.location}/table"
+    frame.write.options(**options).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned; any other frame is left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
 
 
 def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -57,7 +69,9 @@ def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame,
     return table, table.agg(measure).first()[0]
 
 
-def _run_folder(spark: SparkSession) -> TemporaryFolder:
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    if block_folder := _block_folder.get():
+        return block_folder
     shared = _shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = TemporaryFolder(spark, shared)
