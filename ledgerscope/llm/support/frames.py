@@ -1,17 +1,22 @@
 """DataFrame helpers for tables of documents."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.session import overriding
 from ledgerscope.sources.scratch import materialize
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+def dropping_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a job's shuffle files go when it ends, not at some garbage collection."""
+    return overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def stage(frame: DataFrame, **options: str) -> DataFrame:
     """Store `frame` in shared scratch space, and free the shuffle files that led to it."""
-    with overriding(frame.sparkSession, _DROP_SHUFFLE_FILES):
+    with dropping_shuffle_files(frame.sparkSession):
         return materialize(frame, **options)
 
 
