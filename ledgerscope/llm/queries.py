@@ -5,12 +5,20 @@ results (token ids, cleaned texts, payloads) are reported by their digests, so t
 compared cheaply. Models, indexes and archives are built in scratch space.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.bpe.tokenizer import BpeTokenizer
 from ledgerscope.llm.exact_dedup import DigestIndex
+from ledgerscope.llm.jaccard.join import JaccardJoin
+from ledgerscope.llm.katz.corpus import encode_corpus
+from ledgerscope.llm.katz.model import train_model
 from ledgerscope.llm.packing.sequences import cut_documents, place_pieces
+from ledgerscope.llm.passages.dedup import PassageDedup
+from ledgerscope.llm.pii.candidates import CERTAIN_KINDS
+from ledgerscope.llm.pii.detector import PiiDetector
+from ledgerscope.llm.pii.examples import synthetic_examples
+from ledgerscope.llm.toxicity.classifier import REJECT_FROM, train_classifier
 from ledgerscope.llm.warc import WarcArchive
 from ledgerscope.sources.scratch import scratch_path
 
@@ -22,6 +30,25 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a Katz trigram model learned without a held-out seventh."""
+    held_out = _in_fold(2, of=7)
+    corpus = encode_corpus(_table(spark, folder, "documents"), training=~held_out)
+    scores = train_model(corpus, scratch_path(spark, "model")).score_corpus(corpus)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.8 between five-word shingles."""
+    return JaccardJoin().classes(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier ones have."""
+    cleaned = PassageDedup().clean(_table(spark, folder, "documents"))
+    return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays among those with the same text."""
     index = DigestIndex(spark, scratch_path(spark, "digests"))
@@ -53,5 +80,43 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of a held-out third."""
+    documents, held_out = _table(spark, folder, "documents"), _in_fold(1, of=3)
+    classifier = train_classifier(documents, _table(spark, folder, "labels").where(~held_out))
+    return documents.select(
+        "doc_id", held_out.alias("held_out"), classifier.score(F.col("text")).alias("score")
+    ).withColumn("predicted", (F.col("score") >= REJECT_FROM).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of its certain personal data, and all spans found."""
+    found = PiiDetector.fit(synthetic_examples(spark)).spans(F.col("text")).alias("found")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found.certain.kind", lambda other: other == kind)).cast("long")
+
+    def listed(spans: str) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return (
+        _table(spark, folder, "documents")
+        .select("doc_id", found)
+        .select(
+            "doc_id",
+            *[count(kind).alias(f"n_{kind}") for kind in CERTAIN_KINDS],
+            F.sha2(listed("found.certain"), 256).alias("base_sha256"),
+            listed("found.all").alias("spans"),
+        )
+    )
+
+
+def _in_fold(remainder: int, of: int) -> Column:
+    """Whether the checksum of `doc_id` leaves this remainder; false for null."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % of).eqNullSafe(remainder)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
