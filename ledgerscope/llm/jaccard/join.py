@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.jaccard.shingles import ShingleOrder, ShingleSets
 from ledgerscope.llm.jaccard.tiles import Tile
 from ledgerscope.llm.support.batches import sliced_udf, slices, sorted_groups
-from ledgerscope.llm.support.components import smallest_reachable
+from ledgerscope.llm.support.components import least_of_component, smallest_reachable
 from ledgerscope.llm.support.frames import document_key, one_row_per_key, stage
 from ledgerscope.session import shuffle_partitions
 from ledgerscope.sources.scratch import release
@@ -88,11 +88,9 @@ class JaccardJoin:
             .select("digest", "first.precedence", F.col("first.row").alias("set_id"))
         )
         roots = self._connect(texts, summaries.withColumnRenamed("row", "set_id"), sets)
-        linked = stage(sets.join(roots, F.col("set_id") == F.col("node")))
-        firsts = stage(linked.groupBy("root").agg(F.min("precedence").alias("of_class")))
-        class_firsts = linked.join(firsts, "root").select("digest", "of_class")
+        firsts = least_of_component(sets.select("set_id", "precedence"), roots)
         named = stage(
-            sets.join(class_firsts, "digest", "left").select(
+            sets.join(firsts.toDF("set_id", "of_class"), "set_id", "left").select(
                 "digest", F.coalesce("of_class", "precedence")["key"].alias("first")
             )
         )

@@ -19,6 +19,7 @@ from ledgerscope.llm.pii.candidates import CERTAIN_KINDS
 from ledgerscope.llm.pii.detector import PiiDetector
 from ledgerscope.llm.pii.examples import synthetic_examples
 from ledgerscope.llm.toxicity.classifier import REJECT_FROM, train_classifier
+from ledgerscope.llm.vectors.dedup import near_duplicates
 from ledgerscope.llm.warc import WarcArchive
 from ledgerscope.sources.scratch import scratch_path
 
@@ -38,6 +39,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and component under a cosine of 0.98 within its label."""
+    return near_duplicates(_table(spark, folder, "embeddings"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class under a Jaccard similarity of 0.8 between five-word shingles."""
     return JaccardJoin().classes(_table(spark, folder, "documents"))

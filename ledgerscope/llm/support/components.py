@@ -28,6 +28,13 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         release(previous, nodes)
 
 
+def least_of_component(values: DataFrame, roots: DataFrame) -> DataFrame:
+    """Given rows of a node and its value: each linked `node` with its component's `least` value."""
+    linked = stage(values.toDF("node", "value").join(roots, "node"))
+    least = stage(linked.groupBy("root").agg(F.min("value").alias("least")))
+    return linked.join(least, "root").select("node", "least")
+
+
 def local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest node that each of the nodes `0 .. count - 1` reaches over the links `a`, `b`."""
     roots = np.arange(count)
