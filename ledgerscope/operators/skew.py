@@ -6,6 +6,7 @@ found and salted explicitly.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
@@ -19,8 +20,6 @@ PIECES_PER_TASK = 4
 MAX_PIECES = 40_000
 PROFILE_ROWS_PER_PIECE = 50
 MIN_HOT_ROWS = 500
-# A key beyond the hottest thousand is left to adaptive execution, which the salt makes possible.
-MAX_HOT_KEYS = 1_000
 
 _SALT = "_salt"
 
@@ -32,45 +31,57 @@ def fits_in_broadcast(frame: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def profile(rows: DataFrame, min_piece_rows: int = 0) -> tuple[int, DataFrame]:
+def profile(
+    rows: DataFrame, min_piece_rows: int = 0, total: int | None = None
+) -> tuple[int, DataFrame]:
     """Into how many even pieces to cut `rows`, and a few rows per piece to plan the cuts by.
 
     The profile has a bounded size and shapes only the plan; every row takes part in the result.
+    Pass the `total` number of rows if it is known.
     """
-    total = rows.count()
+    total = rows.count() if total is None else total
     for_all_tasks = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_PIECES)
     piece_rows = max(total / for_all_tasks, PROFILE_ROWS_PER_PIECE, min_piece_rows)
     return math.ceil(total / piece_rows), rows.sample(PROFILE_ROWS_PER_PIECE / piece_rows, seed=0)
 
 
 class HotKeys:
-    """The keys of `rows` that would overload a task, found when first needed."""
+    """The keys of `rows` that would overload a task, found when first needed.
+
+    A hot key fills more than one of at most `MAX_PIECES` pieces, which bounds their number.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         # The same types on every side, or equal keys could hash differently.
-        self._hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+        casts = [f"CAST(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+        self._hash = f"xxhash64({', '.join(casts)})"
 
     def __bool__(self) -> bool:
-        return bool(self._pieces_by_hash)
+        return bool(self._hashes_by_pieces)
 
     def contains(self) -> Column:
         """Whether a row's key is hot."""
-        return self._hash.isin(list(self._pieces_by_hash))
+        return self._among([key for keys in self._hashes_by_pieces.values() for key in keys])
 
     def pieces(self) -> Column:
         """Into how many pieces a row's key is split; 1 unless it is hot."""
-        table = F.create_map(*[F.lit(n) for pair in self._pieces_by_hash.items() for n in pair])
-        return F.when(self.contains(), table[self._hash]).otherwise(1)
+        by_size = [F.when(self._among(keys), n) for n, keys in self._hashes_by_pieces.items()]
+        return F.coalesce(*by_size, F.lit(1))
+
+    def _among(self, hashes: Sequence[int]) -> Column:
+        return F.expr(f"{self._hash} IN ({', '.join(map(str, hashes))})" if hashes else "false")
 
     @cached_property
-    def _pieces_by_hash(self) -> dict[int, int]:
-        pieces, keys = profile(self._rows.select(self._hash.alias("key")), MIN_HOT_ROWS)
-        if pieces <= 1:
-            return {}
-        hot = keys.groupBy("key").count().where(F.col("count") > PROFILE_ROWS_PER_PIECE)
-        hottest = hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return {key: math.ceil(rows / PROFILE_ROWS_PER_PIECE) for key, rows in hottest}
+    def _hashes_by_pieces(self) -> dict[int, list[int]]:
+        """Pieces come in powers of two, so a few set lookups serve any number of keys."""
+        pieces, keys = profile(self._rows.selectExpr(f"{self._hash} AS key"), MIN_HOT_ROWS)
+        by_pieces = defaultdict(list)
+        if pieces > 1:
+            hot = keys.groupBy("key").count().where(F.col("count") > PROFILE_ROWS_PER_PIECE)
+            for key, rows in hot.collect():
+                by_pieces[2 ** math.ceil(math.log2(rows / PROFILE_ROWS_PER_PIECE))].append(key)
+        return by_pieces
 
 
 def salted_join(

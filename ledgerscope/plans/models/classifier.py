@@ -33,10 +33,11 @@ class FraudModel:
     points: dict[str, list[float]]
 
     @classmethod
-    def train(cls, transactions: DataFrame) -> Self:
+    def train(cls, transactions: DataFrame, max_iterations: int = 200) -> Self:
         """Fit `is_fraud` by logistic regression. Without both classes, all scores are equal.
 
-        Rows with equal traits become one weighted example, so the ledger is read only once.
+        Rows with equal traits become one weighted example, so the ledger is read only once. A
+        warning is logged if the fit is still moving after `max_iterations`.
         """
         traits = transaction_traits()
         counts = transactions.groupBy(
@@ -55,9 +56,11 @@ class FraudModel:
             for name, trait in traits.items()
         ]
         learner = LogisticRegression(
-            weightCol="rows", regParam=1 / rows, standardization=False, maxIter=40
+            weightCol="rows", regParam=1 / rows, standardization=False, maxIter=max_iterations
         )
         fitted = learner.fit(cells.withColumn("features", array_to_vector(F.concat(*one_hot))))
+        if fitted.summary.totalIterations >= max_iterations:
+            logger.warning("the fraud model stopped at its limit of %d iterations", max_iterations)
         weights = iter(fitted.coefficients.toArray().tolist())
         points = {name: list(islice(weights, trait.bins)) for name, trait in traits.items()}
         return cls(fitted.intercept, points)

@@ -1,5 +1,7 @@
 """Senders clustered by behaviour, so that risk can be compared between peers."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ MEMBERS = "account_segments"
 CENTRES = "segment_centres"
 TRAITS = ("log_txns", "log_mean_amount", "transfer_share", "cash_out_share", "drain_share")
 
+logger = logging.getLogger(__name__)
+
 
 def describe_senders(transactions: DataFrame) -> DataFrame:
     """Each sender's five traits, and whether it sent fraud, which is not one of them."""
@@ -30,10 +34,18 @@ def describe_senders(transactions: DataFrame) -> DataFrame:
 
 
 def segment_accounts(
-    store: TableStore, transactions: DataFrame, segments: int = 8, seed: int = 0
+    store: TableStore,
+    transactions: DataFrame,
+    segments: int = 8,
+    seed: int = 0,
+    max_iterations: int = 50,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """Cluster the standardised traits by k-means, and return each sender's `segment`.
 
+    It ends when no centre moves by `tolerance` standard deviations, or with a warning after
+    `max_iterations`.
+
     The store also receives `segment_centres`: mean traits, size and fraud senders per segment.
     """
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in TRAITS]
@@ -43,8 +55,12 @@ def segment_accounts(
     scaled = [F.col(name) / spread for name, spread in zip(TRAITS, spreads, strict=True) if spread]
     if scaled:
         points = senders.withColumn("features", array_to_vector(F.array(*scaled)))
-        clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-        assigned = clustering.fit(points).transform(points)
+        fitted = KMeans(
+            k=segments, seed=seed, maxIter=max_iterations, tol=tolerance, predictionCol="segment"
+        ).fit(points)
+        if fitted.summary.numIter >= max_iterations:
+            logger.warning("k-means stopped at its limit of %d iterations", max_iterations)
+        assigned = fitted.transform(points)
     else:
         assigned = senders.withColumn("segment", F.lit(0))
 

@@ -1,7 +1,5 @@
 """A weighted sample of what the detector let through, for manual review."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +16,11 @@ def review_sample(transactions: DataFrame, per_tier: int = 500, seed: int = 0) -
     rows = with_risk_tier(transactions).where(~F.col("is_flagged_fraud"))
     sizes = rows.agg(*[F.count_if(tier == grade).alias(grade) for grade in RISK_GRADES]).first()
     size = F.coalesce(*[F.when(tier == grade, sizes[grade]) for grade in RISK_GRADES])
-    # Only the lowest tickets are shuffled. The chance that they are too few is below 1e-20.
-    shortlist = per_tier + 10 * math.sqrt(per_tier) + 100
-    ticket = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
+    # Each task shuffles only its best tickets, up to spark.sql.optimizer.windowGroupLimitThreshold.
+    ticket = F.xxhash64(F.lit(seed), "id")
     place = F.row_number().over(Window.partitionBy(tier).orderBy(ticket, "id"))
     return (
         rows.select("id", "amount", tier, size.cast("long").alias("tier_rows"))
-        .where(ticket * tier_rows <= shortlist)
         .withColumn("place", place)
         .where(F.col("place") <= per_tier)
         .withColumn("weight", tier_rows / F.least(tier_rows, F.lit(per_tier)))

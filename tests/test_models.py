@@ -170,3 +170,10 @@ def test_learned_rules_beat_the_hand_set_tier_on_later_rows(spark, data_dir):
         return rows.where("step >= 576").agg(score).first()[0]
 
     assert f1_score(tier_rules.learned_tier(rules)) > f1_score(risk_tier())
+
+
+def test_learners_warn_when_they_run_out_of_iterations(spark, data_dir, store, caplog):
+    rows = read_ledger(spark, data_dir)
+    FraudModel.train(rows, max_iterations=2)
+    segments.segment_accounts(store, rows, max_iterations=2)
+    assert caplog.text.count("stopped at its limit of 2 iterations") == 2

@@ -12,6 +12,7 @@ from ledgerscope.plans.ingest.records import loadable_rows
 from ledgerscope.plans.kpis import queries as kpis
 from ledgerscope.plans.patterns import queries as patterns
 from ledgerscope.plans.scoring import queries as scoring
+from ledgerscope.plans.sketches import queries as sketches
 from ledgerscope.sources.layout import write_for_lookups
 from ledgerscope.sources.tables import read_feed, read_ledger
 
@@ -34,6 +35,7 @@ def plan_of(capsys):
         (scoring.top_risk_accounts, "TakeOrderedAndProject"),
         (scoring.account_risk_score, "EqualTo(name_orig,NO_SUCH_ACCOUNT)"),
         (patterns.drained_transactions, "EqualTo(balance_orig_after,0.00)"),
+        (sketches.review_sample, "row_number(), 500, Partial"),
         (patterns.split_transfers, "EqualTo(type,TRANSFER)"),
         (ingest.enrich_transactions, "In(type, [CASH_IN,CASH_OUT,DEBIT,PAYMENT,TRANSFER])"),
     ],

@@ -51,6 +51,13 @@ def test_only_frequent_keys_are_hot(rows):
     assert not HotKeys(rows, ["id"])
 
 
+def test_every_one_of_very_many_hot_keys_is_split(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    crowded = spark.range(1200 * 2000).select((F.col("id") % 1200).alias("key"))
+    hot = HotKeys(crowded, ["key"])
+    assert crowded.where(~hot.contains() | (hot.pieces() < 2)).isEmpty()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(rows, no_broadcast, how):
     lookup = rows.where("id < 600").select(
