@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.skew import HotKeys, repeated_join, salted_join
-from ledgerscope.sources.scratch import materialize, materialize_measuring
+from ledgerscope.sources.scratch import materialize, materialize_measuring, release
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -12,7 +12,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     A rank is an even share that all nodes get, plus what the node `received` along edges. The even
     share is whatever the edges did not carry, which takes care of nodes without outgoing edges.
-    Each iteration is stored, so a lost executor costs one iteration at most.
+    Each iteration is stored until the next one is, so a lost executor costs one iteration at most.
     """
     edges = materialize(edges)
     nodes, node_count = materialize_measuring(
@@ -33,6 +33,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     received, carried = nodes.limit(0).withColumn("received", F.lit(0.0)), 0.0
     with repeated_join(shares, ["source"], spread_by=["target"]) as join_shares:
         for _ in range(iterations if node_count else 0):
+            previous = received
             received, carried = materialize_measuring(
                 join_shares(received, "left")
                 .groupBy("target")
@@ -40,6 +41,8 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
                 .withColumnRenamed("target", "source"),
                 F.sum("received"),
             )
+            release(previous)
+    release(edges, shares)
     return nodes.join(received, "source", "left").select(
         F.col("source").alias("node"), rank(carried).alias("rank")
     )

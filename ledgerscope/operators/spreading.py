@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.skew import repeated_join, salted_join
-from ledgerscope.sources.scratch import materialize, materialize_measuring
+from ledgerscope.sources.scratch import materialize, materialize_measuring, release
 
 # Payment networks are crossed in about a dozen hops. What is left by then is long and thin.
 SHORTCUTS_FROM_ITERATION = 14
@@ -21,8 +21,8 @@ def spread_minimum(seeds: DataFrame, edges: DataFrame, offer: Combine, chain: Co
     """The lowest `label` that reaches each `node` from the seeds, by paths of any length.
 
     In each iteration the nodes whose label just fell make offers to their neighbours. Long chains
-    are crossed by shortcuts that double in length each time. Every iteration is stored, so plans
-    stay short and a lost executor costs one iteration at most.
+    are crossed by shortcuts that double in length each time. An iteration is stored until the next
+    one is, so plans stay short and a lost executor costs one iteration at most.
 
     Args:
         seeds: `node` and `label`.
@@ -35,7 +35,9 @@ def spread_minimum(seeds: DataFrame, edges: DataFrame, offer: Combine, chain: Co
     labels, offers, shortcuts = seeds.limit(0), seeds, iter(())
     with repeated_join(edges, ["source"], spread_by=["target", "passage"]) as join_edges:
         for iteration in count(1):
+            previous = labels
             labels, changes = materialize_measuring(_accept(labels, offers), F.count_if("fell"))
+            release(previous)
             if not changes:
                 break
             sources = labels.withColumnRenamed("node", "source")
@@ -45,7 +47,8 @@ def spread_minimum(seeds: DataFrame, edges: DataFrame, offer: Combine, chain: Co
             if iteration == SHORTCUTS_FROM_ITERATION:
                 reached = labels.select(F.col("node").alias("target"))
                 ahead = salted_join(edges, reached, ["target"], "left_anti", spread_by=["source"])
-                shortcuts = _ever_longer_paths(ahead, chain)
+                shortcuts = _ever_longer_paths(materialize(ahead), chain)
+    release(edges)
     return labels.drop("fell")
 
 
@@ -64,6 +67,7 @@ def _accept(labels: DataFrame, offers: DataFrame) -> DataFrame:
 def _ever_longer_paths(edges: DataFrame, chain: Combine) -> Iterator[DataFrame]:
     """Paths of 2, 4, 8 ... edges through the thin parts of a graph, none of which turns back."""
     paths = edges.withColumns({"first_stop": F.col("target"), "last_stop": F.col("source")})
+    stored = edges
     while True:
         thin = paths.groupBy("source").count().where(F.col("count") <= MAX_SHORTCUTS_PER_NODE)
         paths = salted_join(paths, thin, ["source"], "left_semi", spread_by=["target", "passage"])
@@ -79,6 +83,8 @@ def _ever_longer_paths(edges: DataFrame, chain: Combine) -> Iterator[DataFrame]:
             .select("source", "target", "route.*"),
             F.count("*"),
         )
+        release(stored)
+        stored = paths
         if not found:
             return
         yield paths

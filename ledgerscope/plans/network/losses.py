@@ -6,11 +6,11 @@ own money once the queue is empty. Each cent thus takes one path, so the pieces
 where sharing every payment pro rata would touch the whole network.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import count
+from itertools import chain, repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import volume
@@ -24,10 +24,16 @@ from ledgerscope.operators.ordered import (
 )
 from ledgerscope.operators.skew import HotKeys, repeated_join
 from ledgerscope.plans.patterns.balances import account_entries
-from ledgerscope.sources.scratch import materialize, materialize_measuring
+from ledgerscope.schemas import VOLUME
+from ledgerscope.sources.scratch import materialize, materialize_measuring, release
 
+SINGLE_HOPS = 10
+
+_HANDOVERS_PER_BIN = 16
 _PASSED_ON = "PASSED_ON"
 _THEFT = ("fraud_id", "victim_account")
+# Where a stretch of money is after some hops.
+_LEG = ("outcome", "account_id", "out_id", "out_start", "amount", "hops")
 
 
 def attribute_fraud_losses(transactions: DataFrame) -> DataFrame:
@@ -41,34 +47,88 @@ def attribute_fraud_losses(transactions: DataFrame) -> DataFrame:
     movements = materialize(_queue_movements(transactions))
     handovers = materialize(_handovers(movements))
     endings = list(_follow(_thefts(movements, handovers), handovers))
+    release(movements, handovers)
     return (
         reduce(DataFrame.unionByName, endings)
         .groupBy(*_THEFT, "outcome", "account_id", F.col("out_id").alias("final_txn_id"))
-        .agg(F.min("hops").alias("hops"), volume(F.col("end") - F.col("start")).alias("amount"))
+        .agg(F.min("hops").alias("hops"), volume().alias("amount"))
     )
 
 
 def _follow(pieces: DataFrame, handovers: DataFrame) -> Iterator[DataFrame]:
-    """Hand stretches of transfers on, hop by hop, yielding those that end at each."""
-    start = F.greatest("start", "in_start")
-    end = F.least("end", F.col("in_start") + F.col("amount"))
-    shift = F.col("out_start") - F.col("in_start")
-    travelling = F.col("outcome") == _PASSED_ON
-    with repeated_join(handovers, ["in_id"], spread_by=["out_id"]) as join_handovers:
-        for hops in count(1):
-            moved, still_travelling = materialize_measuring(
-                join_handovers(pieces)
-                .where(start < end)
-                .withColumns({"start": start + shift, "end": end + shift})
-                .select(*_THEFT, "outcome", "account_id", "out_id", "start", "end"),
-                F.count_if(travelling),
-            )
-            yield moved.where(~travelling).withColumn("hops", F.lit(hops))
-            if not still_travelling:
-                return
-            pieces = moved.where(travelling).select(
-                *_THEFT, F.col("out_id").alias("in_id"), "start", "end"
-            )
+    """Hand stretches of transfers on, yielding those that end in each iteration.
+
+    Most money rests after a few hops. For the remainder the handovers are composed with themselves,
+    so that each further iteration covers twice as many hops as the one before.
+    """
+    # A receipt with many handovers is cut into bins, so that a stretch meets only those near it.
+    width = F.max(F.col("in_start") + F.col("amount")) * _HANDOVERS_PER_BIN / F.count("*")
+    widths = materialize(
+        handovers.groupBy("in_id")
+        .agg(F.when(F.count("*") > _HANDOVERS_PER_BIN, width).cast("double").alias("width"))
+        .dropna()
+    )
+    paths = handovers.withColumn("hops", F.lit(1)).select("in_id", "in_start", *_LEG)
+    for iterations in chain([SINGLE_HOPS], repeat(1)):
+        binned = _binned(paths, widths).select("in_id", "bin", F.struct("*").alias("path"))
+        with repeated_join(binned, ["in_id", "bin"], spread_by=["path"]) as join_paths:
+            for _ in range(iterations):
+                moved, still_travelling = materialize_measuring(
+                    _extend(pieces, join_paths, widths).select(*_THEFT, *_LEG),
+                    F.count_if(_travels()),
+                )
+                yield moved.where(~_travels())
+                if not still_travelling:
+                    release(paths, widths)
+                    return
+                pieces = moved.where(_travels())
+            longer = _extend(paths.where(_travels()), join_paths, widths)
+            longer = longer.withColumn("in_start", F.expr("in_start + skipped").cast(VOLUME))
+            doubled = materialize(longer.select(paths.columns).union(paths.where(~_travels())))
+        release(paths)
+        paths = doubled
+
+
+def _extend(
+    legs: DataFrame, join_paths: Callable[[DataFrame], DataFrame], widths: DataFrame
+) -> DataFrame:
+    """Continue each leg along the paths that it overlaps, each after a `skipped` part of it."""
+    arrivals = legs.select(
+        F.col("out_id").alias("in_id"),
+        F.col("out_start").alias("in_start"),
+        "amount",
+        F.struct("*").alias("leg"),
+    )
+    start = F.greatest("in_start", "path.in_start")
+    end = F.least(F.col("in_start") + F.col("amount"), F.expr("path.in_start + path.amount"))
+    return (
+        join_paths(_binned(arrivals, widths))
+        .where((start < end) & (_bin_of(start) == F.col("bin")))
+        .select(
+            *[F.col("leg")[name].alias(name) for name in legs.columns if name not in _LEG],
+            *("path.outcome", "path.account_id", "path.out_id"),
+            (start + F.expr("path.out_start - path.in_start")).cast(VOLUME).alias("out_start"),
+            (end - start).cast(VOLUME).alias("amount"),
+            F.expr("leg.hops + path.hops").alias("hops"),
+            (start - F.col("in_start")).cast(VOLUME).alias("skipped"),
+        )
+    )
+
+
+def _binned(stretches: DataFrame, widths: DataFrame) -> DataFrame:
+    """Each stretch of a receipt, once for every `bin` that it touches."""
+    start = F.col("in_start")
+    bins = F.sequence(_bin_of(start), _bin_of(start + F.col("amount")))
+    with_width = salted_join(stretches, widths, ["in_id"], "left", spread_by=["in_start"])
+    return with_width.withColumn("bin", F.explode(bins))
+
+
+def _bin_of(place: Column) -> Column:
+    return F.coalesce(F.floor(place / F.col("width")), F.lit(0))
+
+
+def _travels() -> Column:
+    return F.col("outcome") == _PASSED_ON
 
 
 def _queue_movements(transactions: DataFrame) -> DataFrame:
@@ -139,11 +199,11 @@ def _handovers(movements: DataFrame) -> DataFrame:
         "account_id",
         F.col("receipt.id").alias("in_id"),
         F.col("receipt.is_fraud").alias("in_fraud"),
-        (start - F.col("receipt.start")).alias("in_start"),
+        (start - F.col("receipt.start")).cast(VOLUME).alias("in_start"),
         F.col("payment.id").alias("out_id"),
         F.col("payment.is_fraud").alias("out_fraud"),
-        (start - F.col("payment.start")).alias("out_start"),
-        (end - start).alias("amount"),
+        (start - F.col("payment.start")).cast(VOLUME).alias("out_start"),
+        (end - start).cast(VOLUME).alias("amount"),
         "payment.outcome",
     )
 
@@ -159,4 +219,10 @@ def _thefts(movements: DataFrame, handovers: DataFrame) -> DataFrame:
         (F.col("outcome") == _PASSED_ON) & F.col("out_fraud") & ~F.col("in_fraud")
     ).select("out_id", "account_id", "out_start", F.col("out_start") + amount)
     stolen = own_money.union(honest_receipts).toDF(*_THEFT, "start", "end")
-    return stolen.withColumn("in_id", F.col("fraud_id"))
+    return stolen.select(
+        *_THEFT,
+        F.col("fraud_id").alias("out_id"),
+        F.col("start").cast(VOLUME).alias("out_start"),
+        (F.col("end") - F.col("start")).cast(VOLUME).alias("amount"),
+        F.lit(0).alias("hops"),
+    )

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict, deque
 from itertools import combinations
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -133,8 +134,28 @@ def test_losses_follow_the_money_first_in_first_out(spark):
     ]
 
 
-def test_losses_equal_a_replay_with_queues(spark, folder):
+def test_losses_cross_a_long_chain_in_few_iterations(spark, monkeypatch):
+    rows = [transfer(f"{n}", f"{n + 1}", step=n, amount=100, is_fraud=n == 0) for n in range(600)]
+    rows += [txn(type="CASH_OUT", name_orig="600", step=600, amount=1)] * 99
+    stored = Mock(wraps=losses.materialize_measuring)
+    monkeypatch.setattr(losses, "materialize_measuring", stored)
+    endings = as_text(losses.attribute_fraud_losses(ledger_of(spark, rows)), "outcome", "hops", "amount")
+    assert Counter(endings) == {"CASHED_OUT,600,1.00": 99, "HELD,600,1.00": 1}
+    assert stored.call_count < 22
+
+
+def test_finished_iterations_leave_scratch_space(spark, data_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    for query in (queries.money_flow_rank, queries.fraud_proximity):
+        before = set(shared.glob("*/*"))
+        assert query(spark, data_dir).count()
+        assert len(set(shared.glob("*/*")) - before) <= 2
+
+
+@pytest.mark.parametrize("single_hops", [1, losses.SINGLE_HOPS])
+def test_losses_equal_a_replay_with_queues(spark, folder, monkeypatch, single_hops):
     """A queue holds (amount, came by fraud, hops travelled per theft that it stems from)."""
+    monkeypatch.setattr(losses, "SINGLE_HOPS", single_hops)
     queues, endings = defaultdict(deque), defaultdict(list)
 
     def settle(amount, thefts, *ending):
