@@ -1,13 +1,14 @@
-"""Finding all pairs of similar sets without comparing all pairs.
+"""Finding pairs of similar sets without comparing all pairs.
 
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), which misses no pair. With members
-ordered from the rarest, the first k members that two similar sets share must lie near the front of
-both. Sets become candidates only if they have such a combination in common. The smaller a set, the
-likelier it has only popular members, so the more of them a combination must hold.
+Large sets become candidates by banded MinHash, which misses a similar pair only by rare chance.
+Small sets would collide there on their popular members alone, so they are found, without a miss, by
+prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): with members ordered from the rarest, the
+first three that two similar sets share lie near the front of both. Every candidate is checked
+exactly.
 """
 
+import math
 from fractions import Fraction
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from ledgerscope.operators.ordered import group_sum, row_number, scan_in_order
 from ledgerscope.operators.skew import grid_join, salted_join
 from ledgerscope.sources.scratch import materialize
 
-# Members per combination, by the size that the smaller set of a pair does not exceed. Above the
-# last size, single members are used.
-COMBINATION_LENGTHS = {16: 3, 48: 2}
+SMALL_SET = 16
+COMBINATION_LENGTH = 3
+# The chance that a pair of large sets right at the threshold shares one given band, and none.
+BAND_MATCH_CHANCE = 0.15
+MISS_CHANCE = 0.005
 
 
 def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
@@ -27,7 +30,7 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) ->
     `memberships` has the columns `owner` and `member`. Returns `owner_a` < `owner_b`, `shared` and
     `similarity` for sets of at least `min_size` members. No set is ever gathered whole.
     """
-    if min_size * 2 * threshold / (1 + threshold) <= max(COMBINATION_LENGTHS.values()) - 1:
+    if min_size * 2 * threshold / (1 + threshold) <= COMBINATION_LENGTH - 1:
         raise ValueError("similar sets of the smallest size must share a whole combination")
     members = materialize(_rarest_first(memberships).where(F.col("size") >= min_size))
     candidates = materialize(_candidates(members, threshold))
@@ -68,8 +71,9 @@ def _rarest_first(memberships: DataFrame) -> DataFrame:
 
 def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a smaller set `x` and a larger set `y` that share a signature and could qualify."""
-    smaller = _signatures(members, least_shared=2 * threshold / (1 + threshold), size_ratio=1)
-    larger = _signatures(members, least_shared=threshold, size_ratio=1 / threshold)
+    bands = materialize(_bands(members.where(F.col("size") > SMALL_SET), threshold))
+    smaller = _fronts(members, 2 * threshold / (1 + threshold), SMALL_SET).union(bands)
+    larger = _fronts(members, threshold, int(SMALL_SET / threshold)).union(bands)
     x_size, y_size = F.col("x_size"), F.col("y_size")
     return (
         grid_join(
@@ -86,31 +90,32 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _signatures(
-    members: DataFrame, least_shared: Fraction, size_ratio: Fraction | int
-) -> DataFrame:
-    """Hashes of the combinations with which a set's overlap with a partner can begin.
+def _bands(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each set and band, one hash of the least values that some hash functions take on it."""
+    similarity = min(float(threshold), 0.9)
+    hashes = max(int(math.log(BAND_MATCH_CHANCE, similarity)), 1)
+    bands = math.ceil(math.log(MISS_CHANCE, 1 - similarity**hashes))
+    minima = [F.min(F.xxhash64("member_hash", "band", F.lit(n))) for n in range(hashes)]
+    return (
+        members.withColumn("member_hash", F.xxhash64("member"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64(*minima).alias("signature"))
+        .drop("band")
+    )
 
-    The overlap is at least `least_shared` of the set, which is at most `size_ratio` times as large
-    as the smaller one of the pair.
-    """
-    size, member = F.col("size"), F.xxhash64("member")
-
-    def front(length: int) -> DataFrame:
-        rest = size - F.col("place") + length
-        return members.where((F.col("popularity") > 1) & _at_least(rest, size, least_shared))
-
-    signatures = front(1).where(size > max(COMBINATION_LENGTHS)).select("owner", size, member)
-    for above, up_to in pairwise([0, *COMBINATION_LENGTHS]):
-        length = COMBINATION_LENGTHS[up_to]
-        fronts = (
-            front(length)
-            .where((size > above) & (size <= int(up_to * size_ratio)))
-            .groupBy("owner", "size")
-            .agg(F.sort_array(F.collect_list(member)).alias("choices"))
-        )
-        signatures = signatures.union(_combinations(fronts, length))
-    return signatures
+
+def _fronts(members: DataFrame, least_shared: Fraction, most_members: int) -> DataFrame:
+    """Hashes of the combinations with which an overlap of `least_shared` of a set can begin."""
+    size = F.col("size")
+    rest = size - F.col("place") + COMBINATION_LENGTH
+    fronts = (
+        members.where((size <= most_members) & (F.col("popularity") > 1))
+        .where(_at_least(rest, size, least_shared))
+        .groupBy("owner", "size")
+        .agg(F.sort_array(F.collect_list(F.xxhash64("member"))).alias("choices"))
+    )
+    return _combinations(fronts, COMBINATION_LENGTH)
 
 
 def _combinations(fronts: DataFrame, length: int) -> DataFrame:
