@@ -14,10 +14,14 @@ from ledgerscope.plans.ingest.load import OnUnstorable, load_csv
 from ledgerscope.plans.ingest.quality import table_counts
 from ledgerscope.plans.kpis.catalog import LedgerCatalog
 from ledgerscope.plans.kpis.dashboard import publish_dashboard
+from ledgerscope.plans.kpis.snapshots import MAX_AGE_SECONDS, KpiSnapshots
+from ledgerscope.plans.kpis.views import KPI_VIEWS
 from ledgerscope.plans.scoring.routine import call_score_routine, define_score_routine
 from ledgerscope.session import build_session
+from ledgerscope.sources import jdbc
 from ledgerscope.sources.csv_files import stream_delivery_lines
 from ledgerscope.sources.ledger import Ledger
+from ledgerscope.sources.store import TableStore
 from ledgerscope.sources.tables import stream_parquet
 from ledgerscope.streaming.ingest import incremental_csv_load, incremental_load
 
@@ -67,6 +71,22 @@ def _dashboard(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
     return publish_dashboard(ledger.transactions(), options.location).read("headline_kpis")
 
 
+def _kpi(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
+    """Show a KPI view from its stored snapshot, recomputing it if that is stale."""
+    store = TableStore(ledger.spark, f"{ledger.location}/snapshots")
+    snapshots = KpiSnapshots(store, ledger.transactions, options.max_age)
+    return snapshots.read(options.view, options.force).rows
+
+
+def _export(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
+    """Copy the transactions that a database table lacks into it, and count its rows."""
+    if not ledger.spark.conf.get(f"{jdbc.SETTINGS_PREFIX}url", None):
+        raise SystemExit(f"set {jdbc.SETTINGS_PREFIX}url to the database")
+    database = jdbc.Database.from_settings(ledger.spark)
+    jdbc.write_ledger(ledger.transactions(), database, options.table)
+    return table_counts(jdbc.read_ledger(ledger.spark, database, options.table))
+
+
 def _update(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
     """Update the rows that meet a SQL condition, under audit."""
     assignments = {column: F.expr(value) for column, value in options.set}
@@ -110,6 +130,12 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help='keep running and poll at this interval, e.g. "1 minute"')
     follow.add_argument("--files-per-trigger", type=int)
 
+    kpi = add(_kpi)
+    kpi.add_argument("view", choices=KPI_VIEWS)
+    kpi.add_argument("--max-age", type=float, default=MAX_AGE_SECONDS, help="in seconds")
+    kpi.add_argument("--force", action="store_true", help="discard all snapshots first")
+
+    add(_export).add_argument("table", help="the database table, created if absent")
     add(_sql).add_argument("text")
     add(_score).add_argument("account")
     add(_dashboard).add_argument("location", help="the folder of the dashboard's tables")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.plans.kpis.display import account_report, headline_figures, scaled_fraud_series
-from ledgerscope.plans.kpis.views import KPI_VIEWS, KpiView
+from ledgerscope.plans.kpis.views import KPI_VIEWS, KpiView, condense
+from ledgerscope.sources.scratch import materialize, release
 from ledgerscope.sources.store import Snapshot, TableStore
 
 
@@ -14,12 +15,17 @@ def publish_dashboard(transactions: DataFrame, location: str) -> Snapshot:
     """Write one table per KPI view, the headline figures, the fraud series and the report.
 
     A DataFrame lists its files once, so all nine tables describe one state of the ledger. They
-    replace the previous ones in a single commit.
+    replace the previous ones in a single commit. The ledger is read three times: for the totals,
+    for the senders, and for its fraud rows.
     """
     store = TableStore(transactions.sparkSession, location)
+    condensed = materialize(condense(transactions))
     with store.commit() as commit:
         views = commit.replace_all(
-            {name: _numbered(view, transactions) for name, view in KPI_VIEWS.items()}
+            {
+                name: _numbered(view, condensed if view.takes_condensed else transactions)
+                for name, view in KPI_VIEWS.items()
+            }
         )
         commit.replace_all(
             {
@@ -28,6 +34,7 @@ def publish_dashboard(transactions: DataFrame, location: str) -> Snapshot:
                 "suspicious_accounts_report": account_report(views["suspicious_accounts"]),
             }
         )
+    release(condensed)
     return store.snapshot()
 
 

@@ -1,6 +1,7 @@
 """KPIs prepared for people to read."""
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,20 +52,28 @@ def scaled_fraud_series(trend: DataFrame) -> DataFrame:
     ).orderBy("simulated_day")
 
 
-def account_report(suspicious: DataFrame, labels: Mapping[str, str] = REPORT_LABELS) -> DataFrame:
-    """The suspicious accounts in rank order, under display labels."""
+def account_report(suspicious: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
+    """The suspicious accounts in rank order. `labels` replace or add to the default headings."""
     ranked = suspicious.coalesce(1).sortWithinPartitions(by_fraud_count())
-    return ranked.select([F.col(name).alias(label) for name, label in labels.items()])
+    return ranked.select([F.col(name).alias(label) for name, label in _headings(labels).items()])
 
 
 def export_account_report(
-    suspicious: DataFrame, location: str, labels: Mapping[str, str] = REPORT_LABELS
+    suspicious: DataFrame, location: str, labels: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Write the report as one CSV file, and return it read back under the plain column names."""
-    account_report(suspicious, labels).write.options(quoteAll=True, **_REPORT_FORMAT).csv(location)
+    """Write the report as one CSV file, and return it read back under the plain column names.
+
+    Each export goes to a new subfolder of `location`, named after its time in UTC.
+    """
+    folder = f"{location}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    account_report(suspicious, labels).write.options(quoteAll=True, **_REPORT_FORMAT).csv(folder)
     return (
-        suspicious.sparkSession.read.schema(suspicious.select(*labels).schema)
+        suspicious.sparkSession.read.schema(suspicious.select(*_headings(labels)).schema)
         .options(multiLine=True, **_REPORT_FORMAT)
-        .csv(location)
+        .csv(folder)
         .fillna("")
     )
+
+
+def _headings(labels: Mapping[str, str] | None) -> dict[str, str]:
+    return {**REPORT_LABELS, **(labels or {})}

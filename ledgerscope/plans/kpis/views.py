@@ -9,15 +9,39 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.money import mean_amount, percent
 from ledgerscope.functions.risk import RISK_GRADES, is_drain, is_type, with_risk_tier
 from ledgerscope.functions.steps import simulated_day
+from ledgerscope.schemas import VOLUME
 
 TOP_ACCOUNTS = 20
 
 
+def condense(transactions: DataFrame) -> DataFrame:
+    """A small table from which every view but `suspicious_accounts` comes out the same.
+
+    Transactions that no view tells apart become one row with their number of `rows`. Further rows,
+    which stand for no transaction, hold the distinct senders of each day and of all days.
+    """
+    cells = (
+        _weighted(transactions)
+        .groupBy("simulated_day", "type", "risk_tier", "is_fraud", "is_flagged_fraud", "drains")
+        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+    )
+    # Each sender is shuffled once, and is counted overall on one of its days.
+    senders = (
+        transactions.select("name_orig", simulated_day())
+        .groupBy("name_orig")
+        .agg(F.collect_set("simulated_day").alias("days"))
+        .select(F.posexplode("days").alias("place", "simulated_day"))
+        .groupBy("simulated_day")
+        .agg(F.count("*").alias("day_senders"), F.count_if(F.col("place") == 0).alias("senders"))
+    )
+    return cells.unionByName(senders, allowMissingColumns=True)
+
+
 def executive_summary(transactions: DataFrame) -> DataFrame:
     """Nine overall KPIs. Without rows the two counts are 0 and the rest is null."""
     fraud, flagged = F.col("is_fraud"), F.col("is_flagged_fraud")
-    rows, volume = F.count("*"), F.sum("amount")
-    return with_risk_tier(transactions).agg(
+    rows, volume = _count(), _volume()
+    return _weighted(transactions).agg(
         rows.alias("total_transactions"),
         volume.alias("total_volume"),
         _tally(fraud).alias("total_fraud_cases"),
@@ -25,16 +49,18 @@ def executive_summary(transactions: DataFrame) -> DataFrame:
         _tally(flagged).alias("total_flagged"),
         percent(_tally(fraud & flagged), _tally(fraud), 2).alias("detection_recall_pct"),
         _tally(F.col("risk_tier") == "HIGH").alias("high_risk_count"),
-        F.count_distinct("name_orig").alias("unique_senders"),
+        _distinct_senders(transactions, "senders").alias("unique_senders"),
         mean_amount(volume, rows).alias("avg_transaction_amount"),
     )
 
 
 def fraud_by_type(transactions: DataFrame) -> DataFrame:
     """Count, volume, fraud rate and share of each type, largest volume first."""
-    rows, volume, frauds = F.count("*"), F.sum("amount"), F.count_if("is_fraud")
+    rows, volume, frauds = _count(), _volume(), _count(F.col("is_fraud"))
     return (
-        transactions.groupBy(F.col("type").alias("transaction_type"))
+        _weighted(transactions)
+        .where(F.col("rows") > 0)
+        .groupBy(F.col("type").alias("transaction_type"))
         .agg(
             rows.alias("total_count"),
             volume.alias("total_volume"),
@@ -50,12 +76,13 @@ def fraud_by_type(transactions: DataFrame) -> DataFrame:
 def volume_trend(transactions: DataFrame) -> DataFrame:
     """Transactions, volume, fraud and distinct senders of each day that has rows."""
     return (
-        transactions.groupBy(simulated_day())
+        _weighted(transactions)
+        .groupBy("simulated_day")
         .agg(
-            F.count("*").alias("daily_transactions"),
-            F.sum("amount").alias("daily_volume"),
-            F.count_if("is_fraud").alias("daily_fraud"),
-            F.count_distinct("name_orig").alias("active_customers"),
+            _count().alias("daily_transactions"),
+            _volume().alias("daily_volume"),
+            _count(F.col("is_fraud")).alias("daily_fraud"),
+            _distinct_senders(transactions, "day_senders").alias("active_customers"),
         )
         .orderBy(_by_day())
     )
@@ -89,13 +116,13 @@ def suspicious_accounts(transactions: DataFrame, top: int = TOP_ACCOUNTS) -> Dat
 def risk_distribution(transactions: DataFrame) -> DataFrame:
     """Count, volume, fraud and share of each tier, over the rows that have one."""
     return (
-        with_risk_tier(transactions)
+        _weighted(transactions)
         .where(F.col("risk_tier").isNotNull())
         .groupBy("risk_tier")
         .agg(
-            F.count("*").alias("count"),
-            F.sum("amount").alias("total_volume"),
-            F.count_if("is_fraud").alias("fraud_in_tier"),
+            _count().alias("count"),
+            _volume().alias("total_volume"),
+            _count(F.col("is_fraud")).alias("fraud_in_tier"),
         )
         .withColumn("pct_of_total", _share_of_total("count"))
         .orderBy(_by_severity())
@@ -104,14 +131,16 @@ def risk_distribution(transactions: DataFrame) -> DataFrame:
 
 def balance_drain_analysis(transactions: DataFrame) -> DataFrame:
     """How often each type empties an account, and the fraud among those drains (null if none)."""
-    rows, drains = F.count("*"), F.count_if(is_drain())
+    rows, drains = _count(), _count(F.col("drains"))
     return (
-        transactions.groupBy("type")
+        _weighted(transactions)
+        .where(F.col("rows") > 0)
+        .groupBy("type")
         .agg(
             drains.alias("balance_drain_count"),
             rows.alias("total_count"),
             percent(drains, rows, 2).alias("drain_rate_pct"),
-            _tally(F.when(is_drain(), F.col("is_fraud"))).alias("confirmed_fraud_drains"),
+            _tally(F.when(F.col("drains"), F.col("is_fraud"))).alias("confirmed_fraud_drains"),
         )
         .orderBy(_by_drain_rate())
     )
@@ -139,9 +168,35 @@ def _by_drain_rate() -> list[Column]:
     return [F.desc("drain_rate_pct"), F.asc("type")]
 
 
+def _is_condensed(transactions: DataFrame) -> bool:
+    return "day_senders" in transactions.columns
+
+
+def _weighted(transactions: DataFrame) -> DataFrame:
+    """Transactions in the form that `condense` gives them."""
+    if _is_condensed(transactions):
+        return transactions
+    derived = {"simulated_day": simulated_day(), "drains": is_drain(), "rows": F.lit(1)}
+    return with_risk_tier(transactions).withColumns(derived)
+
+
+def _distinct_senders(transactions: DataFrame, counted: str) -> Column:
+    if _is_condensed(transactions):
+        return F.coalesce(F.sum(counted), F.lit(0))
+    return F.count_distinct("name_orig")
+
+
 def _tally(condition: Column) -> Column:
-    """Count true values like `count_if`, but give null if there is nothing to judge."""
-    return F.sum(condition.cast("long"))
+    """Count the transactions that meet a condition, but give null if there is nothing to judge."""
+    return F.sum(condition.cast("long") * F.col("rows"))
+
+
+def _count(condition: Column | None = None) -> Column:
+    return F.coalesce(F.sum("rows") if condition is None else _tally(condition), F.lit(0))
+
+
+def _volume() -> Column:
+    return F.sum("amount").cast(VOLUME)
 
 
 def _share_of_total(count: str) -> Column:
@@ -153,13 +208,14 @@ class KpiView(NamedTuple):
 
     compute: Callable[[DataFrame], DataFrame]
     order: Callable[[], list[Column]] | None
+    takes_condensed: bool = True
 
 
 KPI_VIEWS = {
     "executive_summary": KpiView(executive_summary, None),
     "fraud_by_type": KpiView(fraud_by_type, _by_volume),
     "volume_trend": KpiView(volume_trend, _by_day),
-    "suspicious_accounts": KpiView(suspicious_accounts, by_fraud_count),
+    "suspicious_accounts": KpiView(suspicious_accounts, by_fraud_count, takes_condensed=False),
     "risk_distribution": KpiView(risk_distribution, _by_severity),
     "balance_drain_analysis": KpiView(balance_drain_analysis, _by_drain_rate),
 }

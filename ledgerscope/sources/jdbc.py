@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from ledgerscope import schemas
 from ledgerscope.session import is_local
@@ -64,18 +65,21 @@ class Database:
         if not is_local(spark) or scheme not in ("", "file"):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database every executor can reach")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}.log")
-        return cls(f"jdbc:derby:{path};create=true", connections=1)
+        return cls(f"jdbc:derby:{path};create=true", connections=4)
 
 
 def write_ledger(transactions: DataFrame, database: Database, table: str) -> None:
     """Insert the rows whose id the table lacks, creating it with `id` as primary key if absent.
 
-    Each partition is one database transaction. If an executor is lost just after committing, its
-    repeated task trips over the primary key; the next attempt then sends only what is missing.
+    A new table also gets `balance_delta` and `risk_tier` if the rows have them.
+
+    Each range of ids is one database transaction. If an executor is lost just after committing,
+    its repeated task trips over the primary key; the next attempt then sends only what is missing.
     """
     spark = transactions.sparkSession
-    rows = transactions.select(*schemas.LEDGER_COLUMNS)
-    is_empty = _create_if_absent(spark, database, table)
+    is_empty = _create_if_absent(spark, database, table, _exportable(transactions))
+    stored = transactions if is_empty else read_ledger(spark, database, table)
+    rows = transactions.select([c.name for c in _exportable(transactions) if c.name in stored.columns])
     for attempt in range(1, WRITE_ATTEMPTS + 1):
         missing = rows
         if not is_empty:
@@ -107,7 +111,13 @@ def read_ledger(spark: SparkSession, database: Database, table: str) -> DataFram
             upperBound=highest,
             numPartitions=database.connections,
         )
-    return reader.load().select([F.col(f.name).cast(f.dataType) for f in schemas.LEDGER])
+    rows = reader.load()
+    return rows.select([F.col(column.name).cast(column.dataType) for column in _exportable(rows)])
+
+
+def _exportable(rows: DataFrame) -> list[StructField]:
+    derived = [name for name in ("balance_delta", "risk_tier") if name in rows.columns]
+    return [*schemas.LEDGER, *(schemas.STORED_TRANSACTIONS[name] for name in derived)]
 
 
 def _reader(spark: SparkSession, database: Database):
@@ -117,17 +127,21 @@ def _reader(spark: SparkSession, database: Database):
 
 
 def _insert(rows: DataFrame, database: Database, table: str) -> None:
-    rows.write.options(batchsize=ROWS_PER_REQUEST, numPartitions=database.connections).jdbc(
+    # Disjoint ranges in ascending order keep the connections out of each other's index pages.
+    ranges = rows.repartitionByRange(database.connections, "id").sortWithinPartitions("id")
+    ranges.write.options(batchsize=ROWS_PER_REQUEST).jdbc(
         database.url, _quoted(table), "append", dict(database.properties)
     )
 
 
-def _create_if_absent(spark: SparkSession, database: Database, table: str) -> bool:
+def _create_if_absent(
+    spark: SparkSession, database: Database, table: str, fields: list[StructField]
+) -> bool:
     """Create the table by hand, since Spark's writer cannot declare a key. True if it is new."""
     columns = [
         f"{_quoted(column.name)} {_SQL_TYPES[column.dataType]}"
         + (" NOT NULL" if column.name in ("id", *schemas.REQUIRED_COLUMNS) else "")
-        for column in schemas.LEDGER
+        for column in fields
     ]
     properties = spark._jvm.java.util.Properties()
     for key, value in database.properties.items():

@@ -2,10 +2,11 @@ import pyarrow.parquet as pq
 
 from ledgerscope import schemas
 from ledgerscope.cli import main
+from ledgerscope.sources import jdbc
 from tests.builders import HEADER, arrow_table, as_text, record
 
 
-def test_a_working_day(spark, tmp_path, capsys):
+def test_a_working_day(spark, tmp_path, capsys, configure):
     def run(command, *arguments):
         main([command, str(tmp_path / "ledger"), *map(str, arguments)])
         return capsys.readouterr().out
@@ -19,9 +20,14 @@ def test_a_working_day(spark, tmp_path, capsys):
     assert "COMMITTED" in run("load", delivery)
     assert "|3 " in run("follow", feed, "--format", "parquet")
     assert "HIGH" in run("score", "C1")
+    assert "DEBIT" in run("kpi", "fraud_by_type")
     run("update", "--where", "is_fraud", "--set", "amount", "amount + 1", "--change-key", "fee")
     run("delete", "--where", "type = 'DEBIT'", "--change-key", "debits")
     run("correct", queue)
+    assert "DEBIT" in run("kpi", "fraud_by_type")
+    assert "DEBIT" not in run("kpi", "fraud_by_type", "--force")
+    configure({f"{jdbc.SETTINGS_PREFIX}url": jdbc.Database.embedded(spark).url})
+    assert "|2 " in run("export", "copied")
     assert "$300,021" in run("dashboard", tmp_path / "dashboard")
     run("sql", "SELECT audit_id, operation FROM audit_log", "--output", tmp_path / "answer")
     answer = spark.read.parquet(str(tmp_path / "answer"))

@@ -2,10 +2,14 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ledgerscope.sources import jdbc
+from ledgerscope.sources.ledger import with_derived_columns
+from ledgerscope.sources.tables import read_ledger
 from tests.builders import ledger_of, txn
 from tests.comparison import assert_same_rows
+from tests.work import measured
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +41,16 @@ def test_a_write_resumes_after_a_lost_task(spark, database, rows, monkeypatch):
     assert_same_rows(jdbc.read_ledger(spark, database, "resumed").collect(), rows.collect())
 
 
+def test_several_connections_write_and_read(spark, database, data_dir):
+    graded = with_derived_columns(read_ledger(spark, data_dir))
+    with measured(spark) as work:
+        jdbc.write_ledger(graded, database, "parallel")
+    assert len(work.written_by_task) == database.connections > 1
+    stored = jdbc.read_ledger(spark, database, "parallel")
+    assert stored.select(F.spark_partition_id()).distinct().count() > 1
+    assert_same_rows(stored.select(graded.columns).collect(), graded.collect())
+
+
 def test_id_is_the_primary_key(database, rows):
     jdbc.write_ledger(rows, database, "keyed")
     with pytest.raises(Exception, match="duplicate key"):

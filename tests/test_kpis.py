@@ -42,11 +42,13 @@ def test_report_is_written_in_rank_order_under_its_labels(spark, tmp_path):
     rows = [txn(name_orig=name, amount=9 - rank, is_fraud=True) for rank, name in enumerate(names)]
     labels = {"account_id": "Account, id", "total_volume": "Volume ($)"}
     suspicious = views.suspicious_accounts(ledger_of(spark, rows[::-1]))
+    display.export_account_report(suspicious.limit(1), str(tmp_path / "report"))
     read_back = display.export_account_report(suspicious, str(tmp_path / "report"), labels)
-    assert read_back.collect() == suspicious.select(*labels).collect()
-    (path,) = tmp_path.glob("report/*.csv")
-    with path.open(newline="") as file:
-        assert [line[0] for line in csv.reader(file)] == ["Account, id", *names]
+    assert read_back.collect() == suspicious.select(*display.REPORT_LABELS).collect()
+    with max(tmp_path.glob("report/*/*.csv")).open(newline="") as file:
+        headings, *lines = csv.reader(file)
+    assert headings == list({**display.REPORT_LABELS, **labels}.values())
+    assert [line[0] for line in lines] == names
 
 
 def test_defining_views_again_replaces_them(spark):
