@@ -41,8 +41,10 @@ def update_where(
             for name, value in assignments.items()
         }
         changed = {name: F.when(condition, new[name]).otherwise(F.col(name)) for name in new}
-        commit.rewrite(TRANSACTIONS, lambda t: t.where(condition), lambda t: t.withColumns(changed))
-        return _events(rows.where(condition).withColumns(new), UPDATE, user)
+        matched = commit.rewrite(
+            TRANSACTIONS, lambda t: t.where(condition), lambda t: t.withColumns(changed)
+        )
+        return _events(matched.withColumns(new), UPDATE, user)
 
     return audited_change(ledger, change_key, update)
 
@@ -53,10 +55,11 @@ def delete_where(
     """Delete the rows that meet `condition` and return their audit entries; null keeps a row."""
 
     def delete(commit: Commit) -> DataFrame:
-        rows = commit.read(TRANSACTIONS)
         survives = ~F.coalesce(condition, F.lit(False))
-        commit.rewrite(TRANSACTIONS, lambda t: t.where(condition), lambda t: t.where(survives))
-        return _events(rows.where(condition), DELETE, user)
+        matched = commit.rewrite(
+            TRANSACTIONS, lambda t: t.where(condition), lambda t: t.where(survives)
+        )
+        return _events(matched, DELETE, user)
 
     return audited_change(ledger, change_key, delete)
 

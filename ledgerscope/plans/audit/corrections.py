@@ -20,6 +20,7 @@ from ledgerscope.sources.store import Commit
 
 CORRECTABLE_COLUMNS = ("type", "amount", "is_fraud", "is_flagged_fraud")
 IGNORED_CHANGES = "ignored_changes"
+APPLIED_UPDATES = "applied_updates"
 
 
 class Replay(NamedTuple):
@@ -106,25 +107,58 @@ def replay_changes(transactions: DataFrame, queue: DataFrame) -> Replay:
 def merge_corrections(ledger: Ledger, changes: DataFrame) -> DataFrame:
     """Apply the changes that the log does not hold yet, and return their new audit entries.
 
-    A queue can thus be merged again, or after later changes were added to it. The changes of this
-    run that did nothing are listed with their reasons in the table `ignored_changes`.
+    A queue can thus be merged again, or in pieces that arrive in any order, and gives the same
+    table. A change that arrives late is logged, but sets only the columns that no change with a
+    higher id has set. The changes of this run that did nothing are listed with their reasons in the
+    table `ignored_changes`.
     """
 
     def merge(commit: Commit) -> DataFrame:
         logged = commit.read(AUDIT_LOG).where(F.col("change_id").isNotNull())
-        pending = materialize(changes.distinct().join(logged, "change_id", "left_anti"))
-        replay = replay_changes(commit.read(TRANSACTIONS), pending)
-        commit.rewrite(
+        pending = changes.distinct().join(logged, "change_id", "left_anti")
+        if APPLIED_UPDATES in commit:
+            pending = _yield_to_later(materialize(pending), commit.read(APPLIED_UPDATES))
+        else:
+            pending = pending.withColumn("superseded", F.lit(False))
+        pending = materialize(pending)
+        touched = commit.rewrite(
             TRANSACTIONS,
             affected=lambda rows: touched_rows(rows, pending),
             change=lambda rows: apply_corrections(rows, pending),
         )
-        commit.replace(IGNORED_CHANGES, replay.ignored)
+        replay = replay_changes(touched, pending)
+        updates = pending.where(F.col("operation") == UPDATE).join(
+            replay.applied, "change_id", "left_semi"
+        )
+        superseded = commit.append(APPLIED_UPDATES, updates).where("superseded")
+        report = superseded.withColumn("reason", F.lit("superseded")).select(replay.ignored.columns)
+        commit.replace(IGNORED_CHANGES, replay.ignored.union(report))
         return replay.applied
 
     return audited_change(ledger, f"corrections/{ledger.snapshot().version}", merge, "change_id")
 
 
+def _yield_to_later(pending: DataFrame, applied: DataFrame) -> DataFrame:
+    """Blank the new values that a higher `change_id` has set; `superseded` if that leaves none."""
+    values = list(map(_new, CORRECTABLE_COLUMNS))
+    setters = [F.max(F.when(F.col(name).isNotNull(), F.col("change_id"))) for name in values]
+    last_set = (
+        applied.groupBy("txn_id")
+        .agg(F.array(*setters).alias("set_by"))
+        .join(pending.select("txn_id").distinct(), "txn_id", "left_semi")
+    )
+    left = {
+        name: F.when(F.col("set_by")[place] > F.col("change_id"), None).otherwise(F.col(name))
+        for place, name in enumerate(values)
+    }
+    had, has = (sum(F.isnotnull(v).cast("int") for v in c) for c in (values, left.values()))
+    return (
+        salted_join(pending, materialize(last_set), ["txn_id"], "left", spread_by=["change_id"])
+        .withColumns({**left, "superseded": (had > 0) & (has == 0)})
+        .drop("set_by")
+    )
+
+
 def with_update_counts(ledger: Ledger) -> DataFrame:
     """The transactions, each with the number of queued UPDATEs that were applied to it."""
     state = ledger.snapshot()
@@ -145,8 +179,7 @@ def refresh_tiers(ledger: Ledger) -> DataFrame:
     """
     is_stale = ~F.col("risk_tier").eqNullSafe(risk_tier())
     with ledger.commit() as commit:
-        stale = commit.read(TRANSACTIONS).where(is_stale)
-        commit.rewrite(
+        stale = commit.rewrite(
             TRANSACTIONS,
             affected=lambda rows: rows.where(is_stale),
             change=lambda rows: rows.withColumn("risk_tier", risk_tier()),

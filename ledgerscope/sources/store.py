@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from ledgerscope.schemas import BOOLEAN, INT, table_schema
 from ledgerscope.sources import files
-from ledgerscope.sources.scratch import scratch_path
+from ledgerscope.sources.scratch import materialize, scratch_path
 
 # An upserted table is rewritten once a read would have to merge this many folders.
 MAX_UPSERT_FOLDERS = 16
@@ -105,22 +105,23 @@ class Commit(Snapshot):
             }
         return {table: write.result() for table, write in writes.items()}
 
-    def rewrite(self, table: str, affected: Transform, change: Transform) -> None:
+    def rewrite(self, table: str, affected: Transform, change: Transform) -> DataFrame:
         """Pass the files that hold `affected` rows through `change`, leaving all other files be.
 
-        `change` must keep the rows that are not affected as they are.
+        `change` must keep the rows that are not affected as they are. Returns the affected rows as
+        they were, from scratch space.
         """
         entry, rows = self._tables[table], self.read(table)
         room = MAX_SUPERSEDED_FILES - len(entry["superseded"])
-        if entry["folders"] and not entry["key"]:
-            located = affected(rows.withColumn("_file", F.col("_metadata.file_name")))
-            names = [name for (name,) in located.select("_file").distinct().take(room + 1)]
-            if len(names) <= room:
-                if names:
-                    self.append(table, change(rows.where(_is_in_files(names))))
-                    entry["superseded"] += names
-                return
-        self.replace(table, change(rows))
+        file = F.col("_metadata.file_name") if entry["folders"] and not entry["key"] else F.lit("")
+        located = materialize(affected(rows.withColumn("_file", file)))
+        names = [name for (name,) in located.select("_file").distinct().take(room + 1)]
+        if len(names) > room or "" in names:
+            self.replace(table, change(rows))
+        elif names:
+            self.append(table, change(rows.where(_is_in_files(names))))
+            entry["superseded"] += names
+        return located.drop("_file")
 
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
@@ -161,6 +162,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._seen_version = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -192,8 +194,13 @@ class TableStore:
             files.publish_text(self.spark, path, after, f"{self.location}/drafts")
 
     def _version(self) -> int:
-        latest = files.last_match(self.spark, f"{self.location}/manifests/[0-9]*.json")
-        return int(latest.removesuffix(".json")) if latest else 0
+        """The manifests are listed once; after that, only the next ones are looked for."""
+        if not files.is_file(self.spark, self._manifest_path(self._seen_version)):
+            latest = files.last_match(self.spark, f"{self.location}/manifests/[0-9]*.json")
+            self._seen_version = int(latest.removesuffix(".json")) if latest else 0
+        while files.is_file(self.spark, self._manifest_path(later := self._seen_version + 1)):
+            self._seen_version = later
+        return self._seen_version
 
     def _manifest(self, version: int) -> str:
         if version == 0:

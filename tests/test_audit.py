@@ -5,13 +5,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope import schemas
+from ledgerscope.check_sql import check_sql
 from ledgerscope.plans.audit.changes import delete_where, remove_reloaded_rows, update_where
-from ledgerscope.plans.audit.corrections import IGNORED_CHANGES, merge_corrections, refresh_tiers
+from ledgerscope.plans.audit.corrections import (
+    IGNORED_CHANGES,
+    merge_corrections,
+    refresh_tiers,
+    with_update_counts,
+)
 from ledgerscope.plans.audit.log import logged_rows
 from ledgerscope.plans.audit.recovery import UNRESTORABLE, reconcile, restore_deleted
-from ledgerscope.sources.tables import read_ledger
+from ledgerscope.sources.tables import read_changes, read_ledger
 from tests.builders import as_text, frame, ledger_of, transfer, tuples, txn
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.crashes import crash
 
 
@@ -115,3 +121,26 @@ def test_a_growing_queue_of_corrections_is_merged_once(spark, ledger):
     logged = as_text(logged_rows(ledger.audit_log()), "audit_id", "change_id", "amount")
     assert sorted(logged) == ["41,1,20.00", "42,2,10.00", "43,6,20.00"]
     assert as_text(ledger.audit_log().where("audit_id = 40"), "operation") == ["kept"]
+
+
+def test_a_late_change_does_not_overwrite_a_newer_one(spark, ledger):
+    ledger.import_tables(ledger_of(spark, [txn()]))
+    update = {"txn_id": 1, "operation": "UPDATE"}
+    queue = [
+        {**update, "change_id": 1, "new_amount": 100},
+        {**update, "change_id": 2, "new_amount": 150, "new_is_fraud": True},
+        {**update, "change_id": 3, "new_amount": 200},
+    ]
+    for piece in (queue[2:], queue):
+        merge_corrections(ledger, frame(spark, schemas.CHANGES, piece))
+    assert as_text(ledger.transactions(), "amount", "is_fraud") == ["200.00,True"]
+    assert as_text(ledger.read(IGNORED_CHANGES), "change_id", "reason") == ["1,superseded"]
+    assert as_text(reconcile(ledger.transactions(), ledger.audit_log())) == ["1,3,MATCHES"]
+
+
+def test_a_queue_merged_in_shuffled_pieces_gives_the_same_table(spark, odd_dir, ledger):
+    ledger.import_tables(read_ledger(spark, odd_dir))
+    for piece in range(3):
+        lot = F.pmod(F.xxhash64("change_id"), F.lit(3))
+        merge_corrections(ledger, read_changes(spark, odd_dir).where(lot == piece))
+    assert_matches_sql(with_update_counts(ledger), odd_dir, check_sql("merge_corrections"))
