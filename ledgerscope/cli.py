@@ -19,10 +19,8 @@ from ledgerscope.plans.kpis.views import KPI_VIEWS
 from ledgerscope.plans.scoring.routine import call_score_routine, define_score_routine
 from ledgerscope.session import build_session
 from ledgerscope.sources import jdbc
-from ledgerscope.sources.csv_files import stream_delivery_lines
 from ledgerscope.sources.ledger import Ledger
 from ledgerscope.sources.store import TableStore
-from ledgerscope.sources.tables import stream_parquet
 from ledgerscope.streaming.ingest import incremental_csv_load, incremental_load
 
 
@@ -40,17 +38,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _load(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
     """Load CSV deliveries, and report on each."""
-    load = load_csv(ledger, options.location, OnUnstorable(options.on_unstorable))
+    policy = OnUnstorable(options.on_unstorable)
+    load = load_csv(ledger, options.location, policy, load_key=options.load_key)
     return load.deliveries.orderBy("batch_id")
 
 
 def _follow(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
     """Load the files that have arrived since the last run."""
-    spark, limit = ledger.spark, options.files_per_trigger
-    if options.format == "csv":
-        job = incremental_csv_load(stream_delivery_lines(spark, options.location, limit))
-    else:
-        job = incremental_load(stream_parquet(spark, options.location, schemas.FEED, limit))
+    make_job = incremental_csv_load if options.format == "csv" else incremental_load
+    job = make_job(ledger.spark, options.location, options.files_per_trigger)
     job.start(ledger, options.every).awaitTermination()
     return table_counts(ledger.transactions())
 
@@ -118,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add(_load)
     load.add_argument("location", help="a CSV file, or a folder of them")
+    load.add_argument("--load-key", help="commit in groups; a rerun under it resumes the load")
     load.add_argument(
         "--on-unstorable",
         choices=[policy.value for policy in OnUnstorable],

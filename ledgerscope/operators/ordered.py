@@ -99,6 +99,7 @@ def scan_in_order(
     *,
     cut_on: str | None = None,
     hot: HotKeys | None = None,
+    row_count: int | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed per group of `keys` in ascending `order`.
@@ -106,8 +107,8 @@ def scan_in_order(
     Keys and order columns must not be null, and `order` must be unique within a group. Hot groups
     are cut into ranges of `cut_on`, a numeric order column (by default the first) whose values
     rarely repeat; order columns before it must have few distinct values. `rows` is read more
-    than once, so it must be deterministic and should be cheap or stored. Pass `hot` if the hot
-    keys are already known.
+    than once, so it must be deterministic and should be cheap or stored. Pass `hot` and
+    `row_count` if they are already known.
     """
     keys, order = list(keys), list(order)
     if keys and hot is None:
@@ -121,7 +122,7 @@ def scan_in_order(
     cut_on = cut_on or order[0]
     is_cut = hot.contains() if keys else F.lit(True)
     slice_id = F.when(is_cut, F.struct(*order[: order.index(cut_on)], _RANGE))
-    sliced = _with_range(rows, cut_on).withColumn(_SLICE, slice_id)
+    sliced = _with_range(rows, cut_on, row_count).withColumn(_SLICE, slice_id)
 
     over_slices = Window.partitionBy(*keys).orderBy(_SLICE)
     carried = (
@@ -148,15 +149,17 @@ def scan_in_order(
     )
 
 
-def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: str, name: str, after: int = 0, row_count: int | None = None
+) -> DataFrame:
     """Number all rows consecutively from `after + 1`, by a unique numeric column."""
-    numbered = scan_in_order(rows, [], [order], **{name: row_number()})
+    numbered = scan_in_order(rows, [], [order], row_count=row_count, **{name: row_number()})
     return numbered.withColumn(name, F.col(name) + after)
 
 
-def _with_range(rows: DataFrame, column: str) -> DataFrame:
+def _with_range(rows: DataFrame, column: str, row_count: int | None) -> DataFrame:
     """Add the number of the range that `column` falls in; ranges hold about equally many rows."""
-    pieces, values = profile(rows.select(F.col(column).cast("double")))
+    pieces, values = profile(rows.select(F.col(column).cast("double")), total=row_count)
     cuts = []
     if pieces > 1:
         cuts = values.approxQuantile(column, [i / pieces for i in range(1, pieces)], 0.1 / pieces)

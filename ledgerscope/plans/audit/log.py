@@ -30,10 +30,11 @@ def audited_change(
     note = f"audit_ids/{change_key}"
     with ledger.commit() as commit:
         if note not in commit.notes:
-            before = last_id(commit, AUDIT_LOG)
-            events = number_rows(change(commit), order, "audit_id", before)
-            append_with_ids(commit, AUDIT_LOG, _with_images(events))
-            commit.notes[note] = [before + 1, last_id(commit, AUDIT_LOG)]
+            before, events = last_id(commit, AUDIT_LOG), change(commit)
+            count = events.count()
+            entries = _with_images(number_rows(events, order, "audit_id", before, count))
+            append_with_ids(commit, AUDIT_LOG, entries, highest=before + count)
+            commit.notes[note] = [before + 1, before + count]
     return commit.read(AUDIT_LOG).where(F.col("audit_id").between(*commit.notes[note]))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerscope.functions.records import has_both_accounts, has_known_type, has_positive_amount
 from ledgerscope.plans.ingest import records
 from ledgerscope.plans.ingest.end_to_end import load_and_query
-from ledgerscope.plans.ingest.load import OnUnstorable, load_csv, load_feed, with_ids
+from ledgerscope.plans.ingest.load import Ids, OnUnstorable, load_csv, load_feed, with_ids
 from ledgerscope.plans.ingest.merge import merge_feed
 from ledgerscope.plans.ingest.quality import publish_validated, quality_report, table_counts
 from ledgerscope.schemas import (
@@ -102,7 +102,7 @@ def assign_ids_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
 def etl_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the CSV deliveries into an empty table, each whole or not at all; return the table."""
     ledger = Ledger.temporary(spark)
-    load_csv(ledger, unpack_deliveries(spark, sf_dir))
+    load_csv(ledger, unpack_deliveries(spark, sf_dir), load_key="deliveries")
     return ledger.transactions().select("id", F.col("batch_id").alias("file_id"), *GRADED_COLUMNS)
 
 
@@ -113,13 +113,14 @@ def csv_to_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_until_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the feed up to the first delivery that cannot be stored; return the progress."""
-    ledger = Ledger.temporary(spark)
-    return load_feed(ledger, read_feed(spark, sf_dir), OnUnstorable.STOP).progress()
+    ledger, feed = Ledger.temporary(spark), read_feed(spark, sf_dir)
+    return load_feed(ledger, feed, OnUnstorable.STOP, ids=Ids.BY_TASK, load_key="feed").progress()
 
 
 def load_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the whole feed, setting bad records aside; return the rows loaded per delivery."""
-    return load_feed(Ledger.temporary(spark), read_feed(spark, sf_dir)).progress().drop("status")
+    load = load_feed(Ledger.temporary(spark), read_feed(spark, sf_dir), ids=Ids.BY_TASK)
+    return load.progress().drop("status")
 
 
 def bulk_append(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,7 +132,9 @@ def bulk_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_verification(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The row and fraud counts of the whole table after the feed is appended to the ledger."""
-    return table_counts(bulk_append(spark, sf_dir))
+    ledger = Ledger.working_copy(read_ledger(spark, sf_dir))
+    load_feed(ledger, read_feed(spark, sf_dir), ids=Ids.BY_TASK)
+    return table_counts(ledger.transactions())
 
 
 def merge_feed_into_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -51,18 +51,22 @@ def loadable_rows(feed: DataFrame, grading: Grading = DEFAULT_GRADING) -> DataFr
     return round_money(enrich(feed.where(_is_loadable(feed)), grading))
 
 
-def unloadable_records(feed: DataFrame) -> DataFrame:
-    """The other records, unchanged, with their `reject_reason`.
+def unloadable_reason(feed: DataFrame) -> Column:
+    """Why a record cannot be loaded; null if it can.
 
     The reason is `malformed` (for records read from CSV), else the validation rule it breaks, else
     the limit of the stored table it exceeds.
     """
-    reason = F.coalesce(
+    return F.coalesce(
         F.when(_is_malformed(feed), "malformed"),
         reject_reason(),
         storage_violation(ledger_values(feed)),
     )
-    return feed.where(~_is_loadable(feed)).withColumn("reject_reason", reason)
+
+
+def unloadable_records(feed: DataFrame) -> DataFrame:
+    """The records that cannot be loaded, unchanged, with their `reject_reason`."""
+    return feed.where(~_is_loadable(feed)).withColumn("reject_reason", unloadable_reason(feed))
 
 
 def ledger_values(feed: DataFrame, missing_flag: bool = True) -> dict[str, Column]:

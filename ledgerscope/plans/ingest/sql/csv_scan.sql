@@ -1,8 +1,8 @@
 WITH split AS (
     SELECT *, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
-           if(regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)+'),
+           if(regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"][^,]*|),)+'),
               [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
-               FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)],
+               FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"][^,]*|),', 1)],
               NULL) AS fields
     FROM feed_lines
 ),

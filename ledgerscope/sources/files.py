@@ -5,6 +5,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def arrival_options(files_per_trigger: int | None) -> dict:
+    """Options for a file stream. By default Spark would skip files a week older than the newest."""
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    return {"maxFileAge": f"{2**62}ms", **limit}
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether `location` exists and is a file."""
     file_system, path = _resolve(spark, location)

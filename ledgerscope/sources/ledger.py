@@ -63,10 +63,16 @@ def last_id(state: Snapshot, table: str) -> int:
     return state.notes.get(_last_id_note(table), 0)
 
 
-def append_with_ids(commit: Commit, table: str, rows: DataFrame) -> DataFrame:
-    """Append rows that carry their ids to a ledger table, and return them as stored."""
+def append_with_ids(
+    commit: Commit, table: str, rows: DataFrame, highest: int | None = None
+) -> DataFrame:
+    """Append rows that carry their ids to a ledger table, and return them as stored.
+
+    Their `highest` id is read back unless it is given.
+    """
     stored = commit.append(table, rows)
-    highest = stored.agg(F.max(_ID_COLUMNS[table])).first()[0]
+    if highest is None:
+        highest = stored.agg(F.max(_ID_COLUMNS[table])).first()[0]
     if highest is not None:
         note = _last_id_note(table)
         commit.notes[note] = max(highest, commit.notes.get(note, highest))

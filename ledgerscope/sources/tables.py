@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from ledgerscope import schemas
 from ledgerscope.sources.csv_files import write_deliveries
-from ledgerscope.sources.files import is_file
+from ledgerscope.sources.files import arrival_options, is_file
 from ledgerscope.sources.scratch import scratch_path
 
 TABLE_SCHEMAS = {
@@ -63,7 +63,4 @@ def stream_parquet(
         # A file stream accepts folders and patterns only, so name the file by a pattern.
         parent, _, name = location.rpartition("/")
         location = f"{parent}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(location)
+    return spark.readStream.load(location, "parquet", schema, **arrival_options(files_per_trigger))

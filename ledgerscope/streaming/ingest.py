@@ -1,22 +1,26 @@
 """Taking in a feed as it arrives."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import nan_to_null, to_money
 from ledgerscope.functions.records import MONEY_LIMIT, is_valid
-from ledgerscope.plans.ingest.load import DELIVERIES, OnUnstorable, stage_feed
+from ledgerscope.operators.skew import salted_join
+from ledgerscope.plans.ingest.load import last_delivery, stage_feed, stage_files
 from ledgerscope.plans.ingest.records import DEFAULT_GRADING, Grading, enrich
-from ledgerscope.schemas import DOUBLE, RAW_COLUMNS, RAW_FIELDS
-from ledgerscope.sources.csv_files import parse_deliveries
+from ledgerscope.schemas import DOUBLE, FEED, LONG, RAW_COLUMNS, RAW_FIELDS, STRING, table_schema
+from ledgerscope.sources import csv_files
 from ledgerscope.sources.ledger import TRANSACTIONS
-from ledgerscope.sources.scratch import short_lived_scratch
+from ledgerscope.sources.scratch import materialize_measuring
 from ledgerscope.sources.store import Commit
+from ledgerscope.sources.tables import stream_parquet
 from ledgerscope.streaming.runner import StreamJob, appending
 from ledgerscope.streaming.state import aggregate_marking_new
 
+# The files that were loaded with their delivery, perhaps before the stream came to them.
+DELIVERY_PARTS = "delivery_parts"
+_PART = table_schema(batch_id=LONG, path=STRING)
+
 
 def countable_records(feed: DataFrame) -> DataFrame:
     """The valid records that have a step and an amount in range, with that amount in cents."""
@@ -24,30 +28,57 @@ def countable_records(feed: DataFrame) -> DataFrame:
     return enrich(feed.where(countable)).withColumn("amount", to_money(F.col("amount")))
 
 
-def incremental_load(feed: DataFrame, grading: Grading = DEFAULT_GRADING) -> StreamJob:
-    """Validate, grade and store arriving records in a `Ledger`, each once.
+def incremental_load(
+    spark: SparkSession,
+    location: str,
+    files_per_trigger: int | None = None,
+    grading: Grading = DEFAULT_GRADING,
+) -> StreamJob:
+    """Validate, grade and store in a `Ledger` the Parquet records that arrive, each once.
 
-    Files are never split between micro-batches, so a delivered file is stored whole or not at all.
-    Invalid and unstorable records go to `rejected_records` in the same commit.
+    Invalid and unstorable records go to `rejected_records` in the same commit. A delivery is
+    committed with all of it that has arrived, even if that exceeds `files_per_trigger`.
     """
-    return StreamJob(TRANSACTIONS, feed, partial(stage_feed, grading=grading))
+
+    def write(commit: Commit, rows: DataFrame) -> None:
+        if files_per_trigger or DELIVERY_PARTS in commit:
+            rows = _whole_deliveries(commit, rows, _with_file(spark.read.schema(FEED).parquet(location)))
+        stage_feed(commit, rows.select(FEED.names), grading=grading)
+
+    feed = stream_parquet(spark, location, FEED, files_per_trigger)
+    return StreamJob(TRANSACTIONS, _with_file(feed), write)
 
 
-def incremental_csv_load(lines: DataFrame, grading: Grading = DEFAULT_GRADING) -> StreamJob:
-    """Load the CSV files of `stream_delivery_lines` into a `Ledger`, each once and whole.
+def incremental_csv_load(
+    spark: SparkSession,
+    location: str,
+    files_per_trigger: int | None = None,
+    grading: Grading = DEFAULT_GRADING,
+) -> StreamJob:
+    """Load the CSV deliveries that arrive under `location` into a `Ledger`, each once and whole.
 
-    A file with a malformed or unstorable record is reported in `deliveries` and adds nothing.
+    A delivery with a malformed or unstorable record is reported in `deliveries` and adds nothing.
+    Like a file, a delivery's folder should be moved into place complete: its first file brings in
+    all the others, whatever `files_per_trigger` says. Files added to it later are judged apart.
     """
 
-    def write(commit: Commit, rows: DataFrame) -> None:
-        last_delivery = 0
-        if DELIVERIES in commit:
-            last_delivery = commit.read(DELIVERIES).agg(F.max("batch_id")).first()[0] or 0
-        with short_lived_scratch(commit.spark):
-            feed = parse_deliveries(rows, numbered_after=last_delivery)
-            stage_feed(commit, feed, OnUnstorable.SKIP_DELIVERY, grading, consecutive_ids=False)
+    def write(commit: Commit, arrived: DataFrame) -> None:
+        listed = set(arrived.collect())
+        folders = {csv_files.delivery_folder(path) for path, _ in listed} - {None}
+        if folders and files_per_trigger:
+            listed |= set(csv_files.list_files(spark, list(map(csv_files.as_pattern, folders))))
+        files = csv_files.number_deliveries(listed, last_delivery(commit))
+        if folders and (files_per_trigger or DELIVERY_PARTS in commit):
+            near = F.col("batch_id").between(files[0].batch_id, files[-1].batch_id)
+            loaded = set(commit.read_or_empty(DELIVERY_PARTS, _PART).where(near).collect())
+            files = [file for file in files if file[:2] not in loaded]
+            if not files:
+                return
+            commit.append(DELIVERY_PARTS, spark.createDataFrame([f[:2] for f in files], _PART))
+        stage_files(commit, files, grading=grading)
 
-    return StreamJob(TRANSACTIONS, lines, write, name="csv_load")
+    arrivals = csv_files.stream_files(spark, location, files_per_trigger)
+    return StreamJob(TRANSACTIONS, arrivals, write, name="csv_load")
 
 
 def drop_resent(feed: DataFrame) -> StreamJob:
@@ -58,3 +89,24 @@ def drop_resent(feed: DataFrame) -> StreamJob:
     )
     first_sightings = transactions.where("is_new").select("record_id", *RAW_COLUMNS)
     return appending("distinct_records", first_sightings)
+
+
+def _with_file(feed: DataFrame) -> DataFrame:
+    file = F.col("_metadata")
+    return feed.withColumns({"path": file.file_path, "modified": file.file_modification_time})
+
+
+def _whole_deliveries(commit: Commit, arrived: DataFrame, inbox: DataFrame) -> DataFrame:
+    """What the inbox holds of the deliveries in a micro-batch, less the parts already loaded."""
+    extent = F.struct(F.min("batch_id"), F.max("batch_id"), F.unix_micros(F.min("modified")))
+    begun, (first, last, oldest) = materialize_measuring(
+        arrived.groupBy("batch_id").agg(F.min("modified").alias("modified")), extent
+    )
+    near = F.col("batch_id").between(first, last)
+    # The stream takes the oldest files first, so older ones than these need not be opened.
+    rows = inbox.where(near & (F.col("modified") >= F.timestamp_micros(F.lit(oldest).cast(LONG))))
+    loaded = commit.read_or_empty(DELIVERY_PARTS, _PART).where(near)
+    rows = salted_join(rows, begun, ["batch_id"], "left_semi", spread_by=["record_id"])
+    rows = salted_join(rows, loaded, _PART.names, "left_anti", spread_by=["record_id"])
+    commit.append(DELIVERY_PARTS, rows.select(_PART.names).distinct())
+    return rows

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.plans.models.classifier import FraudModel
 from ledgerscope.schemas import GRADED_COLUMNS
-from ledgerscope.sources.csv_files import stream_delivery_lines
 from ledgerscope.sources.ledger import Ledger
 from ledgerscope.sources.store import TableStore
 from ledgerscope.sources.tables import read_ledger, stream_table, unpack_deliveries
@@ -17,14 +16,14 @@ from ledgerscope.streaming import accounts, alerts, ingest, kpis
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the feed as it arrives, storing each valid record once."""
-    stored = ingest.incremental_load(_feed(spark, sf_dir)).run(Ledger.temporary(spark))
-    return stored.select("record_id", "id", *GRADED_COLUMNS)
+    job = ingest.incremental_load(spark, f"{sf_dir}/txn_feed.parquet")
+    return job.run(Ledger.temporary(spark)).select("record_id", "id", *GRADED_COLUMNS)
 
 
 def incremental_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the CSV deliveries as they arrive, each once and whole or not at all."""
-    lines = stream_delivery_lines(spark, unpack_deliveries(spark, sf_dir))
-    stored = ingest.incremental_csv_load(lines).run(Ledger.temporary(spark))
+    job = ingest.incremental_csv_load(spark, unpack_deliveries(spark, sf_dir))
+    stored = job.run(Ledger.temporary(spark))
     return stored.withColumnRenamed("batch_id", "file_id").select("id", "file_id", *GRADED_COLUMNS)
 
 

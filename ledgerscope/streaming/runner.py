@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerscope.session import is_local
 from ledgerscope.sources.files import last_match
+from ledgerscope.sources.scratch import short_lived_scratch
 from ledgerscope.sources.store import Commit, TableStore, empty_table
 
 # State that is never dropped outgrows the heap, so it goes to RocksDB.
@@ -27,7 +28,7 @@ class StreamJob:
     Attributes:
         table: the job's main output table.
         stream: the rows to write. Of an aggregate, only the groups that changed are passed on.
-        write: puts one micro-batch into an open commit.
+        write: puts one micro-batch into an open commit. Its scratch space lasts only that long.
         name: names the job's checkpoint, if several jobs write to one table.
     """
 
@@ -69,7 +70,7 @@ class StreamJob:
 
     def _commit(self, store: TableStore, rows: DataFrame, number: int) -> None:
         """Publish a micro-batch together with its number, so that a replay changes nothing."""
-        with store.commit() as commit:
+        with store.commit() as commit, short_lived_scratch(store.spark):
             if number > commit.notes.get(self._progress, -1):
                 self.write(commit, rows)
                 commit.notes[self._progress] = number

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.risk import TierLimits
 from ledgerscope.plans.audit.changes import delete_where
-from ledgerscope.plans.ingest.load import REJECTED, OnUnstorable, load_csv, load_feed
+from ledgerscope.plans.ingest.load import DELIVERIES, REJECTED, OnUnstorable, load_csv, load_feed
 from ledgerscope.plans.ingest.merge import merge_feed
 from ledgerscope.plans.ingest.records import Grading, check_storable, enrich, round_money, validate
 from tests.builders import HEADER, LOADED_AT, as_text, feed_of, ledger_of, record, tuples, txn
@@ -85,7 +85,10 @@ def test_csv_loads_stamp_the_time_and_number_files_in_order(ledger, tmp_path):
         (inbox / f"{name}.csv").write_text(f"{HEADER}\n{step},DEBIT,5,C1,,,B1,,,0,0\n")
     started = datetime.now(UTC).replace(tzinfo=None)
     load_csv(ledger, str(inbox))
-    load_csv(ledger, str(inbox))
+    again = load_csv(ledger, str(inbox))
+    assert (again.row_count, again.fraud_count) == (6, 0)
+    failed = as_text(ledger.read(DELIVERIES).where("status = 'FAILED'"), "batch_id", "path")
+    assert sorted(failed) == [f"3,file:{inbox}/c.csv", f"7,file:{inbox}/c.csv"]
     rows = ledger.transactions().orderBy("id").collect()
     assert [row.step for row in rows] == [1, 2, 4, 1, 2, 4]
     assert len({row.id for row in rows}) == 6 and rows[0].id > 0
@@ -108,6 +111,25 @@ def test_an_interrupted_load_can_simply_be_repeated(spark, ledger):
     assert sorted(stored) == ["1,1,False", "2,3,False", "3,5,False"]
 
 
+@pytest.mark.parametrize("source", ["feed", "csv"])
+def test_a_keyed_load_keeps_its_progress_and_resumes(spark, ledger, tmp_path, source):
+    (inbox := tmp_path / "inbox").mkdir()
+    for number, step in enumerate(["1", "unreadable", "3"]):
+        (inbox / f"{number}.csv").write_text(f"{HEADER}\n{step},DEBIT,5,C1,,,B1,,,0,0\n")
+
+    def load():
+        options = {"on_unstorable": OnUnstorable.STOP, "load_key": "k", "deliveries_per_commit": 1}
+        if source == "csv":
+            return load_csv(ledger, str(inbox), **options)
+        return load_feed(ledger, feed_of(spark, MIXED_FEED), **options)
+
+    with crash(after_publishing=True):
+        load()
+    assert as_text(ledger.transactions(), "batch_id") == ["1"]
+    assert sorted(as_text(load().deliveries, "batch_id", "status")) == ["2,FAILED", "3,NOT_RUN"]
+    assert load().row_count == 1 and ledger.read(DELIVERIES).count() == 3
+
+
 def test_old_rows_stay_and_deleted_ids_are_not_reused(spark, ledger):
     ledger.import_tables(ledger_of(spark, [txn(id=5), txn(id=9)]))
     delete_where(ledger, F.col("id") == 9, "delete-last")

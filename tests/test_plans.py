@@ -7,14 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerscope.plans.audit.changes import delete_where, update_where
 from ledgerscope.plans.ingest import queries as ingest
 from ledgerscope.plans.ingest.records import loadable_rows
 from ledgerscope.plans.kpis import queries as kpis
+from ledgerscope.plans.kpis.dashboard import publish_dashboard
 from ledgerscope.plans.patterns import queries as patterns
 from ledgerscope.plans.scoring import queries as scoring
 from ledgerscope.plans.sketches import queries as sketches
+from ledgerscope.sources.csv_files import read_deliveries
 from ledgerscope.sources.layout import write_for_lookups
-from ledgerscope.sources.tables import read_feed, read_ledger
+from ledgerscope.sources.tables import read_feed, read_ledger, read_table, unpack_deliveries
+from ledgerscope.streaming import queries as streaming
+from tests.work import measured
 
 
 @pytest.fixture
@@ -62,6 +67,35 @@ def test_number_of_shuffles(spark, data_dir, plan_of, query, shuffles):
     assert "Python" not in plan
 
 
+def test_a_csv_scan_reads_each_line_once_and_stores_only_headers(spark, data_dir):
+    location = unpack_deliveries(spark, data_dir)
+    lines = read_table(spark, data_dir, "feed_lines")
+    files = lines.select("file_id").distinct().count()
+    with measured(spark) as work:
+        read_deliveries(spark, location).write.format("noop").mode("append").save()
+    assert work.read <= lines.count() + 2 * files
+    assert sum(work.written_by_task) == files and work.shuffled == 0
+
+
+def test_an_incremental_load_shuffles_no_loaded_rows(spark, data_dir):
+    with measured(spark) as work:
+        stored = streaming.incremental_load(spark, data_dir)
+    assert work.shuffled < stored.count() / 5
+
+
+def test_changes_and_the_dashboard_scan_the_ledger_few_times(spark, data_dir, ledger, store):
+    ledger.import_tables(read_ledger(spark, data_dir))
+    rows, few = ledger.transactions().count(), F.xxhash64("id") % 100 == 0
+    for job, scans in [
+        (lambda: update_where(ledger, few, {"is_fraud": F.lit(True)}, "mark"), 2),
+        (lambda: delete_where(ledger, few, "remove"), 2),
+        (lambda: publish_dashboard(ledger.transactions(), store.location), 3),
+    ]:
+        with measured(spark) as work:
+            job()
+        assert round(work.read / rows) == scans
+
+
 def test_the_load_stage_is_small_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
     loadable_rows(read_feed(spark, data_dir)).explain("codegen")
     (size,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)

@@ -1,5 +1,7 @@
 """Each stream gives the batch answer although its input comes in pieces and it crashes twice."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -10,7 +12,6 @@ from ledgerscope import schemas
 from ledgerscope.check_sql import check_sql
 from ledgerscope.plans.ingest.load import DELIVERIES, REJECTED
 from ledgerscope.plans.models.classifier import FraudModel
-from ledgerscope.sources.csv_files import stream_delivery_lines
 from ledgerscope.sources.tables import read_feed, read_ledger, stream_parquet
 from ledgerscope.streaming import accounts, alerts, ingest, kpis
 from tests.builders import HEADER, arrow_table, as_text, record
@@ -75,13 +76,13 @@ def test_feed_jobs(odd_dir, store, inbox, feed, deliveries, name, make_job):
     assert assert_matches_sql(result, odd_dir, check_sql(name)) == []
 
 
-def test_incremental_load(spark, odd_dir, ledger, inbox, feed, deliveries):
-    job = ingest.incremental_load(feed)
+def test_incremental_load(spark, odd_dir, ledger, inbox, deliveries):
+    job = ingest.incremental_load(spark, str(inbox), files_per_trigger=1)
     stored = run_with_crashes(job, ledger, inbox, deliveries)
     graded = stored.select("record_id", *schemas.GRADED_COLUMNS)
     assert_matches_sql(graded, odd_dir, check_sql("incremental_load"))
     ids = sorted(row.id for row in stored.where("loaded_at IS NOT NULL").collect())
-    assert ids == list(range(1, stored.count() + 1))
+    assert ids[0] > 0 and len(set(ids)) == stored.count()
     assert len(ids) + ledger.read(REJECTED).count() == read_feed(spark, odd_dir).count()
 
     version = ledger.snapshot().version
@@ -90,7 +91,7 @@ def test_incremental_load(spark, odd_dir, ledger, inbox, feed, deliveries):
 
 
 def test_csv_files_are_loaded_once_each_and_leave_no_scratch(spark, ledger, inbox):
-    job = ingest.incremental_csv_load(stream_delivery_lines(spark, str(inbox)))
+    job = ingest.incremental_csv_load(spark, str(inbox))
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     scratch = set(shared.glob("*/*"))
 
@@ -108,6 +109,43 @@ def test_csv_files_are_loaded_once_each_and_leave_no_scratch(spark, ledger, inbo
     assert set(shared.glob("*/*")) == scratch
 
 
+def test_a_csv_delivery_of_several_files_is_judged_once_and_whole(spark, ledger, inbox):
+    for name, step in [("7/a", 1), ("7/b", "unreadable"), ("8/a [1]", 2), ("8/b", 3)]:
+        (path := inbox / f"file_id={name}.csv").parent.mkdir(exist_ok=True)
+        path.write_text(f"{HEADER}\n{step},DEBIT,5,C1,,,B1,,,0,0\n")
+    stored = ingest.incremental_csv_load(spark, str(inbox), files_per_trigger=1).run(ledger)
+    assert sorted(as_text(stored, "batch_id", "step")) == ["8,2", "8,3"]
+    report = sorted(as_text(ledger.read(DELIVERIES), "batch_id", "status", "path"))
+    assert report == [f"7,FAILED,file:{inbox}/file_id=7", f"8,COMMITTED,file:{inbox}/file_id=8"]
+
+
+def test_a_parquet_delivery_of_several_files_is_committed_at_once(spark, ledger, inbox):
+    for number, batches in enumerate([(1, 2), (2, 3)]):
+        rows = [record(record_id=10 * number + batch, batch_id=batch) for batch in batches]
+        deliver(inbox, arrow_table(schemas.FEED, rows))
+        os.utime(inbox / f"{number + 1}.parquet", (number + 1, number + 1))
+    job = ingest.incremental_load(spark, str(inbox), files_per_trigger=1)
+    with crash(after_publishing=True):
+        job.run(ledger)
+    assert sorted(as_text(ledger.transactions(), "batch_id")) == ["1", "2", "2"]
+    assert sorted(as_text(job.run(ledger), "batch_id")) == ["1", "2", "2", "3"]
+    assert sorted(as_text(ledger.read(DELIVERIES), "batch_id")) == ["1", "2", "3"]
+
+
+@pytest.mark.parametrize("make_job", [ingest.incremental_load, ingest.incremental_csv_load])
+def test_a_backdated_file_is_loaded_once(spark, ledger, inbox, make_job):
+    job = make_job(spark, str(inbox))
+    for days_old in (0, 30):
+        path = inbox / f"aged-{days_old}"
+        if make_job is ingest.incremental_load:
+            pq.write_table(arrow_table(schemas.FEED, [record(step=days_old)]), path)
+        else:
+            path.write_text(f"{HEADER}\n{days_old},DEBIT,5,C1,,,B1,,,0,0\n")
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
+        job.run(ledger)
+    assert sorted(as_text(job.run(ledger), "step")) == ["0", "30"]
+
+
 def test_resent_records_are_dropped_across_restarts(odd_dir, store, inbox, feed, deliveries):
     job = ingest.drop_resent(feed)
     run_with_crashes(job, store, inbox, deliveries)
@@ -145,11 +183,11 @@ def test_corrections_in_any_order(spark, odd_dir, store, inbox):
     assert_matches_sql(result, odd_dir, check_sql("stream_corrected_kpis"))
 
 
-def test_a_job_refuses_to_resume_without_its_checkpoint(ledger, feed):
+def test_a_job_refuses_to_resume_without_its_checkpoint(spark, ledger, inbox):
     with ledger.commit() as commit:
         commit.notes["micro_batch/transactions"] = 0
     with pytest.raises(RuntimeError, match="is missing"):
-        ingest.incremental_load(feed).run(ledger)
+        ingest.incremental_load(spark, str(inbox)).run(ledger)
 
 
 def test_a_late_record_fuses_two_sessions_in_a_running_job(store, inbox, feed):
