@@ -126,20 +126,21 @@ class Commit(Snapshot):
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
     ) -> None:
-        """Insert or replace rows by `key` and delete the `removed` keys, writing only those."""
+        """Insert or replace rows by `key` and delete the `removed` keys, writing only those, sorted."""
         self.create_if_absent(table, rows.schema)
         entry = self._tables[table]
         if not entry["folders"]:
-            self.append(table, rows)
+            self.append(table, rows.sortWithinPartitions(*key))
             return
         changes = _conform(rows, self._schema(table))
         if removed is not None:
             markers = removed.select(*key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         entry["key"] = list(key)
-        self._add_folder(table, changes.withColumn(_WRITE_NO, F.lit(len(entry["folders"]))))
+        numbered = changes.withColumn(_WRITE_NO, F.lit(len(entry["folders"])))
+        self._add_folder(table, numbered.sortWithinPartitions(*key))
         if len(entry["folders"]) >= MAX_UPSERT_FOLDERS:
-            self.compact(table)
+            self.replace(table, self.read(table).orderBy(*key))
 
     def compact(self, table: str) -> None:
         """Rewrite a table that has grown by many small writes as one folder."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import volume
 from ledgerscope.functions.risk import history_measures, is_known_drain
+from ledgerscope.operators.lookup import look_up, small_pages
 from ledgerscope.plans.scoring.accounts import with_score
 from ledgerscope.sources.store import Commit
 from ledgerscope.streaming.ingest import countable_records
@@ -33,7 +34,7 @@ def sender_sessions(feed: DataFrame, max_gap: int = 2) -> StreamJob:
 
     `session_window` cannot revise a session it has emitted, yet a late record may extend one or
     fuse two. So each micro-batch is reduced to one row per sender and hour, and these are merged
-    with the sender's stored sessions.
+    with the sender's stored sessions, which are looked up by account.
     """
 
     def write(commit: Commit, rows: DataFrame) -> None:
@@ -45,9 +46,15 @@ def sender_sessions(feed: DataFrame, max_gap: int = 2) -> StreamJob:
             volume().alias("total_volume"),
             F.bool_or(is_known_drain()).alias("has_drain"),
         )
-        stored = commit.read_or_empty(SESSIONS, hours.schema).join(hours, "account_id", "left_semi")
-        pieces = stored.withColumn("is_new", F.lit(False)).union(hours.select("*", F.lit(True)))
-        with cached(_with_session_start(pieces, max_gap)) as placed:
+        pieces = hours.withColumn("is_new", F.lit(True))
+        if SESSIONS in commit:
+            stored = look_up(commit.read(SESSIONS), "account_id", hours)
+            pieces = pieces.union(stored.select("*", F.lit(False)))
+        with (
+            cached(_with_session_start(pieces, max_gap)) as placed,
+            small_pages(rows.sparkSession),
+            small_pages(commit.spark),
+        ):
             absorbed = placed.where(~F.col("is_new") & (F.col("first_step") > F.col("start")))
             commit.upsert(SESSIONS, _changed_sessions(placed), _SESSION_KEY, removed=absorbed)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.risk import OUTFLOW_TYPES, TIER_LIMITS, is_type
 from ledgerscope.functions.steps import STEPS_PER_DAY, long_step
+from ledgerscope.operators.lookup import look_up, small_pages
 from ledgerscope.operators.skew import grid_join, salted_join
 from ledgerscope.plans.ingest.records import enrich, validate
 from ledgerscope.plans.models.classifier import FraudModel
@@ -20,11 +21,11 @@ OUTFLOWS = "outflows"
 
 def high_risk_alerts(feed: DataFrame, transactions: DataFrame) -> StreamJob:
     """Alert on each HIGH-tier record, adding its sender's history as of the job's start."""
-    histories = materialize(
-        transactions.groupBy(F.col("name_orig").alias("account_id")).agg(
-            F.count("*").alias("ledger_txns"), F.count_if("is_fraud").alias("ledger_frauds")
-        )
+    by_sender = transactions.groupBy(F.col("name_orig").alias("account_id")).agg(
+        F.count("*").alias("ledger_txns"), F.count_if("is_fraud").alias("ledger_frauds")
     )
+    with small_pages(transactions.sparkSession):
+        histories = materialize(by_sender.orderBy("account_id"))
     reason = F.when(F.col("amount") > TIER_LIMITS.high_outflow, "large_amount").otherwise("drain")
     alerts = (
         enrich(validate(feed).accepted)
@@ -34,7 +35,8 @@ def high_risk_alerts(feed: DataFrame, transactions: DataFrame) -> StreamJob:
 
     def write(commit: Commit, rows: DataFrame) -> None:
         counts = ["ledger_txns", "ledger_frauds"]
-        joined = salted_join(rows, histories, ["account_id"], "left", spread_by=["record_id"])
+        known = look_up(histories, "account_id", rows)
+        joined = salted_join(rows, known, ["account_id"], "left", spread_by=["record_id"])
         commit.append(HIGH_RISK_ALERTS, joined.fillna(0, counts).select(*rows.columns, *counts))
 
     return StreamJob(HIGH_RISK_ALERTS, alerts, write)
@@ -65,7 +67,8 @@ def transfer_cash_outs(feed: DataFrame, max_steps: int = STEPS_PER_DAY) -> Strea
     """Pair each transfer with its recipient's cash-outs of the same amount up to `max_steps` later.
 
     Either record may come first, by any margin, so a stream-stream join could never drop state.
-    Past records wait in a Parquet table instead, of which a micro-batch reads the steps it needs.
+    Past records wait in a Parquet table instead, in which a micro-batch looks up its own accounts
+    and periods.
     """
     is_transfer = is_type("TRANSFER")
     account = F.when(is_transfer, F.col("name_dest")).otherwise(F.col("name_orig"))
@@ -73,14 +76,19 @@ def transfer_cash_outs(feed: DataFrame, max_steps: int = STEPS_PER_DAY) -> Strea
         countable_records(feed)
         .where(is_type(*OUTFLOW_TYPES))
         .select("record_id", "type", account.alias("account_id"), "amount", "step")
+        .withColumn("period", F.floor(F.col("step") / (max_steps + 1)))
     )
 
     def write(commit: Commit, rows: DataFrame) -> None:
-        past = commit.read_or_empty(OUTFLOWS, rows.schema)
-        new = commit.append(OUTFLOWS, rows)
-        reach = new.agg(F.min(long_step()) - max_steps, F.max(long_step()) + max_steps).first()
-        past = past.where(F.col("step").between(*reach))
-        pairs = _pair(new, new.union(past), max_steps).union(_pair(past, new, max_steps))
+        past = commit.read(OUTFLOWS) if OUTFLOWS in commit else None
+        with small_pages(rows.sparkSession):
+            new = commit.append(OUTFLOWS, rows.sortWithinPartitions("period", "account_id"))
+        pairs = _pair(new, new, max_steps)
+        if past is not None:
+            periods = [period for (period,) in new.select("period").distinct().collect()]
+            near = F.col("period").isin([period + shift for period in periods for shift in (-1, 0, 1)])
+            past = look_up(past.where(near), "account_id", new)
+            pairs = pairs.union(_pair(new, past, max_steps)).union(_pair(past, new, max_steps))
         commit.append(CASH_OUT_PAIRS, pairs)
 
     return StreamJob(CASH_OUT_PAIRS, outflows, write)
@@ -94,7 +102,7 @@ def fraud_scoring(feed: DataFrame, model: FraudModel) -> StreamJob:
 
 def _pair(with_transfers: DataFrame, with_cash_outs: DataFrame, max_steps: int) -> DataFrame:
     """Join on periods as well, so that only records close in time ever meet."""
-    period = F.floor(F.col("step") / (max_steps + 1))
+    period = F.col("period")
     transfers = with_transfers.where(is_type("TRANSFER")).select(
         F.col("record_id").alias("transfer_record_id"),
         F.col("step").alias("transfer_step"),
@@ -102,7 +110,7 @@ def _pair(with_transfers: DataFrame, with_cash_outs: DataFrame, max_steps: int)
         "amount",
         F.explode(F.array(period, period + 1)).alias("period"),
     )
-    cash_outs = with_cash_outs.where(is_type("CASH_OUT")).withColumn("period", period)
+    cash_outs = with_cash_outs.where(is_type("CASH_OUT"))
     steps_between = F.col("step") - F.col("transfer_step")
     keys = ["account_id", "amount", "period"]
     return (

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.money import volume
 from ledgerscope.functions.steps import STEPS_PER_DAY, long_step, simulated_day
+from ledgerscope.operators.lookup import look_up, small_pages
 from ledgerscope.operators.ordered import max_before, scan_in_order
 from ledgerscope.operators.skew import salted_join
 from ledgerscope.plans.audit.corrections import CORRECTABLE_COLUMNS, apply_net_changes, net_changes
+from ledgerscope.sources.scratch import materialize
 from ledgerscope.sources.store import Commit
 from ledgerscope.streaming.ingest import countable_records
 from ledgerscope.streaming.runner import StreamJob
@@ -16,9 +18,11 @@ from ledgerscope.streaming.state import aggregate_marking_new, cached
 VOLUME_TREND = "volume_trend"
 HOURLY_TOTALS = "hourly_totals"
 LATE_RECORDS = "late_records"
-DELIVERY_STEPS = "delivery_steps"
+USED_RECORDS = "used_records"
+DELIVERY_HOURS = "delivery_hours"
 KPIS_BY_TYPE = "kpis_by_type"
 NET_CHANGES = "net_changes"
+ORIGINAL_ROWS = "original_rows"
 
 
 def volume_trend(feed: DataFrame) -> StreamJob:
@@ -64,42 +68,37 @@ def hourly_close(feed: DataFrame, grace_steps: int = STEPS_PER_DAY) -> StreamJob
     """Keep hourly totals, close an hour after `grace_steps`, and set later records aside.
 
     A record is late if an earlier delivery (a lower `batch_id`) was already more than the grace
-    ahead of it. Unlike a watermark, this keeps late records and does not depend on how deliveries
-    fall into micro-batches, provided that they arrive in order.
+    ahead of it. Unlike a watermark, this keeps late records and does not depend on how or in which
+    order deliveries fall into micro-batches: totals are kept per delivery and hour, and judged anew
+    each time. All records are kept too, since a delivery that is overtaken can make them late.
     """
 
     def write(commit: Commit, rows: DataFrame) -> None:
-        reach = rows.select("batch_id", "step")
-        deliveries = commit.replace(
-            DELIVERY_STEPS,
-            reach.union(commit.read_or_empty(DELIVERY_STEPS, reach.schema))
-            .groupBy("batch_id")
-            .agg(F.max("step").alias("step")),
-        )
-        open_from = scan_in_order(
-            deliveries, [], ["batch_id"], open_from=max_before(long_step() - grace_steps)
-        ).drop("step")
-        judged = salted_join(rows, open_from, ["batch_id"], spread_by=["record_id"])
-        late = F.coalesce(F.col("step") < F.col("open_from"), F.lit(False))
-        commit.append(LATE_RECORDS, judged.where(late).select(rows.columns))
-
-        added = judged.select(
-            "step",
-            (~late).cast("long").alias("on_time_count"),
-            F.when(~late, F.col("amount")).alias("on_time_volume"),
-            late.cast("long").alias("late_count"),
-            F.when(late, F.col("amount")).alias("late_volume"),
-        )
-        newest = deliveries.agg(F.max(long_step())).scalar()
+        earlier = commit.read_or_empty(USED_RECORDS, rows.schema)
+        rows = commit.append(USED_RECORDS, rows)
+        added = rows.select("batch_id", "step", F.lit(1).alias("records"), "amount")
+        known = commit.read(DELIVERY_HOURS) if DELIVERY_HOURS in commit else None
+        cells = commit.replace(DELIVERY_HOURS, _judge_hours(added, known, grace_steps))
+
+        late, cell = F.col("late"), ["batch_id", "step"]
+        overdue = salted_join(rows, cells.where(late), cell, "left_semi", spread_by=["record_id"])
+        turned = cells.where(late & F.col("was_on_time"))
+        if (first := turned.agg(F.min("batch_id")).first()[0]) is not None:
+            overtaking = earlier.where(F.col("batch_id") >= first)
+            overdue = overdue.unionByName(
+                salted_join(overtaking, turned, cell, "left_semi", spread_by=["record_id"])
+            )
+        commit.append(LATE_RECORDS, overdue.select(rows.columns))
+
+        newest = cells.agg(F.max(long_step())).scalar()
         commit.replace(
             HOURLY_TOTALS,
-            added.union(commit.read_or_empty(HOURLY_TOTALS, added.schema).select(added.columns))
-            .groupBy("step")
+            cells.groupBy("step")
             .agg(
-                F.sum("on_time_count").alias("on_time_count"),
-                volume("on_time_volume").alias("on_time_volume"),
-                F.sum("late_count").alias("late_count"),
-                volume("late_volume").alias("late_volume"),
+                F.sum(F.col("records") * (~late).cast("int")).alias("on_time_count"),
+                volume(where=~late).alias("on_time_volume"),
+                F.sum(F.col("records") * late.cast("int")).alias("late_count"),
+                volume(where=late).alias("late_volume"),
             )
             .withColumn("closed", F.col("step") < newest - grace_steps),
         )
@@ -111,18 +110,23 @@ def corrected_kpis(changes: DataFrame, transactions: DataFrame) -> StreamJob:
     """Keep the KPIs by type right while corrections to `transactions` arrive in any order.
 
     The state is the net change per row. Whenever that moves, what the row counted for so far is
-    taken out of the KPIs and what it counts for now is put in.
+    taken out of the KPIs and what it counts for now is put in. The first micro-batch stores the
+    rows in order of id, so that later ones can look up just those they touch.
     """
-    originals = transactions.select("id", *CORRECTABLE_COLUMNS)
 
     def write(commit: Commit, rows: DataFrame) -> None:
-        kpis = commit.read(KPIS_BY_TYPE) if KPIS_BY_TYPE in commit else _counted(originals, 1)
-        with cached(rows), cached(originals.join(rows, "id", "left_semi")) as touched:
-            before = apply_net_changes(touched, commit.read_or_empty(NET_CHANGES, rows.schema))
+        with cached(rows), small_pages(rows.sparkSession), small_pages(commit.spark):
+            if KPIS_BY_TYPE in commit:
+                kpis, known = commit.read(KPIS_BY_TYPE), look_up(commit.read(NET_CHANGES), "id", rows)
+            else:
+                originals = transactions.select("id", *CORRECTABLE_COLUMNS)
+                stored = commit.replace(ORIGINAL_ROWS, originals.sortWithinPartitions("id"))
+                kpis, known = _counted(stored, 1), rows.limit(0)
+            touched = look_up(commit.read(ORIGINAL_ROWS), "id", rows)
             commit.upsert(NET_CHANGES, rows, ["id"])
             commit.replace(
                 KPIS_BY_TYPE,
-                kpis.union(_counted(before, -1))
+                kpis.union(_counted(apply_net_changes(touched, known), -1))
                 .union(_counted(apply_net_changes(touched, rows), 1))
                 .groupBy("transaction_type")
                 .agg(
@@ -137,6 +141,26 @@ def corrected_kpis(changes: DataFrame, transactions: DataFrame) -> StreamJob:
     return StreamJob(KPIS_BY_TYPE, net_changes(changes), write)
 
 
+def _judge_hours(added: DataFrame, known: DataFrame | None, grace_steps: int) -> DataFrame:
+    """Per delivery and step: its `records` and `amount`, whether it is `late`, and if it was not."""
+    added = added.withColumn("late", F.lit(None).cast("boolean"))
+    cells = materialize(
+        (added if known is None else added.union(known.select(added.columns)))
+        .groupBy("batch_id", "step")
+        .agg(
+            F.sum("records").alias("records"),
+            volume().alias("amount"),
+            F.bool_or(~F.col("late")).alias("was_on_time"),
+        )
+    )
+    reached = materialize(cells.groupBy("batch_id").agg(F.max("step").alias("step")))
+    open_from = scan_in_order(
+        reached, [], ["batch_id"], open_from=max_before(long_step() - grace_steps)
+    ).drop("step")
+    late = F.coalesce(F.col("step") < F.col("open_from"), F.lit(False))
+    return cells.join(open_from, "batch_id").withColumn("late", late).drop("open_from")
+
+
 def _counted(rows: DataFrame, sign: int) -> DataFrame:
     """What each row adds to the KPIs of its type, or with a negative sign takes from them."""
     return rows.select(

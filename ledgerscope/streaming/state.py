@@ -11,13 +11,15 @@ def aggregate_marking_new(stream: DataFrame, keys: Sequence[str], *measures: Col
     """Aggregate a stream; `is_new` marks the keys first seen in the current micro-batch.
 
     `dropDuplicates` would ship all copies of a key to one task, whereas an aggregate folds them
-    before the shuffle. A key is new if all its sightings bear one micro-batch's timestamp, which
-    Spark records in the checkpoint and so repeats in a replay.
+    before the shuffle. A key is new if all its sightings bear one micro-batch's mark. That comes
+    from a subquery, which is evaluated once for all tasks of a micro-batch.
     """
+    random_id = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    mark = stream.sparkSession.range(0, 1, 1, 1).select(F.xxhash64(random_id)).scalar()
     return (
-        stream.withColumn("seen_at", F.current_timestamp())
+        stream.withColumn("seen_in", mark)
         .groupBy(*keys)
-        .agg(*measures, (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .agg(*measures, (F.min("seen_in") == F.max("seen_in")).alias("is_new"))
     )
 
 

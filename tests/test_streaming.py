@@ -12,11 +12,13 @@ from ledgerscope import schemas
 from ledgerscope.check_sql import check_sql
 from ledgerscope.plans.ingest.load import DELIVERIES, REJECTED
 from ledgerscope.plans.models.classifier import FraudModel
+from ledgerscope.sources.store import TableStore
 from ledgerscope.sources.tables import read_feed, read_ledger, stream_parquet
 from ledgerscope.streaming import accounts, alerts, ingest, kpis
-from tests.builders import HEADER, arrow_table, as_text, record
+from tests.builders import HEADER, arrow_table, as_text, record, txn
 from tests.comparison import assert_matches_sql
 from tests.crashes import crash
+from tests.work import measured
 
 
 @pytest.fixture
@@ -155,8 +157,9 @@ def test_resent_records_are_dropped_across_restarts(odd_dir, store, inbox, feed,
     assert_matches_sql(job.run(store), odd_dir, transactions)
 
 
-def test_hourly_close(odd_dir, store, inbox, feed, deliveries):
-    totals = run_with_crashes(kpis.hourly_close(feed), store, inbox, deliveries)
+@pytest.mark.parametrize("direction", [1, -1], ids=["in-order", "backwards"])
+def test_hourly_close(odd_dir, store, inbox, feed, deliveries, direction):
+    totals = run_with_crashes(kpis.hourly_close(feed), store, inbox, deliveries[::direction])
     assert assert_matches_sql(totals, odd_dir, check_sql("stream_hourly_close")) == ["closed"]
     assert store.read(kpis.LATE_RECORDS).count() == sum(r.late_count for r in totals.collect()) > 0
 
@@ -204,3 +207,33 @@ def test_a_late_record_fuses_two_sessions_in_a_running_job(store, inbox, feed):
         assert sessions_after(3, 0) == ["0,5,4", "9,9,1"]
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize("job", ["sessions", "alerts", "cash_outs", "corrections"])
+def test_a_small_micro_batch_does_not_read_all_history(spark, tmp_path, job):
+    schema = schemas.CHANGES if job == "corrections" else schemas.FEED
+
+    def arrivals(numbers):
+        if job == "corrections":
+            return arrow_table(schema, [{"txn_id": n, "operation": "UPDATE"} for n in numbers])
+        cash_out = {"type": "CASH_OUT", "amount": 3e5}
+        return arrow_table(schema, [record(nameorig=f"C{n}", **cash_out) for n in numbers])
+
+    def rows_read(history):
+        (inbox := tmp_path / f"inbox-{history}").mkdir()
+        stored = arrow_table(schemas.LEDGER, [txn(name_orig=f"C{n}") for n in range(history)])
+        pq.write_table(stored, path := f"{inbox}.parquet")
+        stream, rows = stream_parquet(spark, str(inbox), schema), spark.read.parquet(path)
+        running = {
+            "sessions": lambda: accounts.sender_sessions(stream),
+            "alerts": lambda: alerts.high_risk_alerts(stream, rows),
+            "cash_outs": lambda: alerts.transfer_cash_outs(stream),
+            "corrections": lambda: kpis.corrected_kpis(stream, rows),
+        }[job]()
+        for numbers in (range(history), range(1, history, history // 20)):
+            deliver(inbox, arrivals(numbers))
+            with measured(spark) as work:
+                running.run(TableStore(spark, f"{inbox}-store"))
+        return work.read
+
+    assert rows_read(50_000) < 1.5 * rows_read(5_000)
