@@ -23,7 +23,7 @@ _KEYS_PER_LIST = 250
 
 
 def small_pages(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, Parquet is written for lookups. Sort each partition by the key."""
+    """Within the block, Parquet is written for lookups. The rows must be in order of the key."""
     pages = {"parquet.page.row.count.limit": str(PAGE_ROWS), "parquet.enable.dictionary": "false"}
     return overriding(spark, pages)
 

@@ -56,7 +56,8 @@ def sender_sessions(feed: DataFrame, max_gap: int = 2) -> StreamJob:
             small_pages(commit.spark),
         ):
             absorbed = placed.where(~F.col("is_new") & (F.col("first_step") > F.col("start")))
-            commit.upsert(SESSIONS, _changed_sessions(placed), _SESSION_KEY, removed=absorbed)
+            changed = _changed_sessions(placed).repartitionByRange(*_SESSION_KEY)
+            commit.upsert(SESSIONS, changed, _SESSION_KEY, removed=absorbed)
 
     return StreamJob(SESSIONS, countable_records(feed), write)
 

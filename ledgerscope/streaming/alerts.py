@@ -82,7 +82,7 @@ def transfer_cash_outs(feed: DataFrame, max_steps: int = STEPS_PER_DAY) -> Strea
     def write(commit: Commit, rows: DataFrame) -> None:
         past = commit.read(OUTFLOWS) if OUTFLOWS in commit else None
         with small_pages(rows.sparkSession):
-            new = commit.append(OUTFLOWS, rows.sortWithinPartitions("period", "account_id"))
+            new = commit.append(OUTFLOWS, rows.orderBy("period", "account_id", "record_id"))
         pairs = _pair(new, new, max_steps)
         if past is not None:
             periods = [period for (period,) in new.select("period").distinct().collect()]

@@ -120,10 +120,10 @@ def corrected_kpis(changes: DataFrame, transactions: DataFrame) -> StreamJob:
                 kpis, known = commit.read(KPIS_BY_TYPE), look_up(commit.read(NET_CHANGES), "id", rows)
             else:
                 originals = transactions.select("id", *CORRECTABLE_COLUMNS)
-                stored = commit.replace(ORIGINAL_ROWS, originals.sortWithinPartitions("id"))
+                stored = commit.replace(ORIGINAL_ROWS, originals.orderBy("id"))
                 kpis, known = _counted(stored, 1), rows.limit(0)
             touched = look_up(commit.read(ORIGINAL_ROWS), "id", rows)
-            commit.upsert(NET_CHANGES, rows, ["id"])
+            commit.upsert(NET_CHANGES, rows.repartitionByRange("id"), ["id"])
             commit.replace(
                 KPIS_BY_TYPE,
                 kpis.union(_counted(apply_net_changes(touched, known), -1))
