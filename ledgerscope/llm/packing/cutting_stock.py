@@ -54,8 +54,7 @@ def solve_relaxation(
     This is the revised simplex method. Its columns are not listed but generated: a knapsack finds
     the patterns that are worth more than one bin at the current dual prices.
     """
-    basis = _greedy_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse = _greedy_basis(sizes, demand, capacity)
     amounts, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
     bound = float(sizes @ demand) / capacity
     while True:
@@ -103,9 +102,15 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return patterns
 
 
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """A feasible start: fill a bin largest first, and repeat it until one size runs out."""
+def _greedy_basis(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A feasible start: fill a bin largest first, and repeat it until one size runs out.
+
+    No later pattern holds that size, so the inverse of the basis follows by substitution.
+    """
     basis = np.zeros((len(sizes), len(sizes)), np.int64)
+    inverse = np.eye(len(sizes))
     left, available = demand.astype(float), np.arange(len(sizes))
     while len(available):
         pattern, room = np.zeros(len(sizes), np.int64), capacity
@@ -115,8 +120,11 @@ def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.nd
         used = np.flatnonzero(pattern)
         scarcest = used[np.argmin(left[used] / pattern[used])]
         left -= pattern * (left[scarcest] / pattern[scarcest])
+        for earlier in np.flatnonzero(basis[:, scarcest]):
+            inverse[scarcest] -= basis[earlier, scarcest] * inverse[earlier]
+        inverse[scarcest] /= pattern[scarcest]
         basis[scarcest], available = pattern, available[available != scarcest]
-    return basis
+    return basis, inverse
 
 
 def _leaving_row(amounts: np.ndarray, direction: np.ndarray) -> int:
