@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.bpe.tokenizer import BpeTokenizer
@@ -80,8 +80,9 @@ def place_pieces(
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    length = F.col("piece.length")
-    lengths, counts = _histogram(stored, length, capacity)
+    # Pieces are placed by their keys, so that whatever they carry is shuffled only once.
+    keys, length = stored.select("lot", "row", "piece.length"), F.col("length")
+    lengths, counts = _histogram(keys, capacity)
     sizes = size_classes(lengths, counts, max_sizes)
     demand = np.zeros(len(sizes), np.int64)
     np.add.at(demand, np.searchsorted(sizes, lengths), counts)
@@ -90,7 +91,7 @@ def place_pieces(
     size_of = spark.createDataFrame(
         pa.table({"length": lengths, "size": np.searchsorted(sizes, lengths)})
     )
-    sized = stored.withColumn("length", length).join(F.broadcast(size_of), "length")
+    sized = keys.join(F.broadcast(size_of), "length")
     ranked = scan_in_order(sized, ["size"], ["lot", "row"], rank=row_number())
     within = F.col("rank") - 1 - F.col("first_rank")
     sequence_id = F.col("first_sequence") + F.call_function("div", within, F.col("copies"))
@@ -105,12 +106,13 @@ def place_pieces(
     total = F.sum(length).over(
         in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    return placed.select(
-        "piece.*",
+    places = placed.select(
+        "row",
         "sequence_id",
         (so_far - length).alias("offset"),
         F.when(F.bit_count(total) == 1, total).otherwise(capacity).alias("padded_length"),
     )
+    return stored.join(places.hint("shuffle_hash"), "row").select("piece.*", *_PLACEMENT)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -128,8 +130,8 @@ def assemble_sequences(placed: DataFrame, pad_id: int = 0) -> DataFrame:
     )
 
 
-def _histogram(pieces: DataFrame, length: Column, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    checked = F.when(length.between(1, capacity), length).otherwise(0)
+def _histogram(pieces: DataFrame, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    checked = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     rows = sorted(pieces.groupBy(checked).count().collect()) or [(capacity, 0)]
     if rows[0][0] == 0:
         raise ValueError(f"{rows[0][1]} pieces have no length from 1 to {capacity}")
