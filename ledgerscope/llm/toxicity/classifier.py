@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.support.arrays import opens_run, owners
+from ledgerscope.llm.jaccard.shingles import ShingleSets
+from ledgerscope.llm.support.arrays import offsets_of, opens_run, owners
 from ledgerscope.llm.support.batches import sliced_udf, slices
 from ledgerscope.llm.support.calibration import Calibration
 from ledgerscope.llm.support.frames import document_key, id_and_text, stage
@@ -23,11 +24,12 @@ from ledgerscope.sources.scratch import release
 REJECT_FROM = 0.7
 FOLDS = 4
 
-# Everything is counted per fold and class: cell 2 * fold + toxic.
+# Words are counted per fold and class: cell 2 * fold + toxic.
 _CELLS = [f"cell_{cell}" for cell in range(2 * FOLDS)]
-_COUNTS = ", ".join(f"{name} long" for name in ["item", *_CELLS])
+_CLASSES = ["ordinary", "toxic"]
 # Which folds each model learns from. The last takes all; the others serve the calibration.
-_LEARNS_FROM = 1 - np.eye(FOLDS + 1, FOLDS, dtype=np.int64)
+_LEARNS_FROM = ~np.eye(FOLDS + 1, FOLDS, dtype=bool)
+_FAMILY_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -61,8 +63,9 @@ def train_classifier(
 ) -> ToxicityClassifier:
     """Learn from the whole texts of the documents for which `labels` says `toxic`, 0 or 1.
 
-    Null ids and labels are ignored, a text labelled both ways is toxic, and copies count once.
-    Unless both classes occur, all texts with words get the same score.
+    Null ids and labels are ignored, and an id labelled both ways is toxic. Near copies mostly
+    count once, or every word of a much-copied toxic text would look toxic. Unless both classes occur,
+    all texts with words get the same score.
 
     Args:
         documents: only their texts are evidence.
@@ -84,7 +87,7 @@ def train_classifier(
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
-    """Each distinct labelled `text` and its `cell`. Only keys are shuffled to find them."""
+    """One labelled `text` per family and class, and its `cell`. Only keys are shuffled to choose."""
     labelled = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
@@ -95,13 +98,22 @@ def _examples(documents: DataFrame, labels: DataFrame, max_labels: int) -> DataF
     texts = id_and_text(documents).withColumn("key", document_key())
     chosen = (
         texts.join(F.broadcast(labelled), "doc_id")
-        .groupBy("key.text_hash")
-        .agg(F.min("key").alias("key"), F.max("toxic").alias("toxic"))
-        .orderBy("text_hash")
+        .withColumn("family", sliced_udf(_families, "long")(F.col("text")))
+        .groupBy("family", "toxic")
+        .agg(F.min("key").alias("key"))
+        .orderBy("family", "toxic")
         .limit(max_labels)
     )
-    cell = 2 * F.pmod("text_hash", F.lit(FOLDS)) + F.col("toxic")
-    return texts.join(F.broadcast(chosen), "key").dropDuplicates(["key"]).select("text", cell.alias("cell"))
+    cell = 2 * F.pmod("family", F.lit(FOLDS)) + F.col("toxic")
+    examples = texts.join(F.broadcast(chosen), "key").dropDuplicates(["key"])
+    return examples.select("text", cell.alias("cell"))
+
+
+def _families(texts: pa.Array) -> pa.Array:
+    """Each text's least shingle hash, which most of its near copies share."""
+    sets = ShingleSets.of(texts, _FAMILY_WORDS)
+    least = np.append(sets.shingles.view(np.int64), 0)[offsets_of(sets.sizes)[:-1]]
+    return pa.array(least * (sets.sizes > 0))
 
 
 def _lexicons(examples: DataFrame, max_forms: int, min_keyness: float) -> list[pd.Index]:
@@ -114,14 +126,14 @@ def _lexicons(examples: DataFrame, max_forms: int, min_keyness: float) -> list[p
                 codes, distinct = pd.factorize(hashes)
                 uses = np.sort(codes * len(batch) + owners(forms.per_text))
                 form, text = np.divmod(uses[opens_run(uses)], len(batch))
-                yield _count_batch(distinct, form, batch["cell"].to_numpy()[text])
+                yield _count_batch(distinct, form, batch["cell"].to_numpy()[text], _CELLS)
 
     texts = np.zeros(len(_CELLS), np.int64)
     for cell, number in examples.groupBy("cell").count().collect():
         texts[cell] = number
     keyness = F.array(*[_keyness(texts, np.flatnonzero(folds)) for folds in _LEARNS_FROM])
     telling = (
-        _summed(examples.mapInArrow(count, _COUNTS), "item")
+        _summed(examples.mapInArrow(count, _schema(_CELLS)), "item")
         .select("item", keyness.alias("keyness"))
         .where(F.array_max("keyness") >= min_keyness)
         .orderBy(F.array_max("keyness").desc(), "item")
@@ -149,24 +161,25 @@ def _class_models(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             forms = Forms.of(batch["text"])
-            cells = np.repeat(batch["cell"].to_numpy(), forms.per_text)
+            fold, toxic = np.divmod(np.repeat(batch["cell"].to_numpy(), forms.per_text), 2)
             for model, lexicon in enumerate(lexicons):
-                codes, distinct = pd.factorize(forms.ngrams(lexicon))
-                counts = _count_batch(distinct, codes, cells)
-                yield counts.append_column("model", pa.array(np.full(len(counts), model)))
-
-    table = (
-        _summed(examples.mapInArrow(count, f"{_COUNTS}, model long"), "model", "item")
-        .orderBy(sum(map(F.col, _CELLS)).desc(), "item", "model")
+                learned = _LEARNS_FROM[model, fold]
+                codes, distinct = pd.factorize(forms.ngrams(lexicon)[learned])
+                counts = _count_batch(distinct, codes, toxic[learned], _CLASSES)
+                yield counts.append_column("model", pa.array(np.full(len(counts), model, np.int8)))
+
+    commonest = stage(
+        _summed(examples.mapInArrow(count, f"{_schema(_CLASSES)}, model byte"), "model", "item")
+        .orderBy(sum(map(F.col, _CLASSES)).desc(), "item", "model")
         .limit(max_ngrams)
-        .toArrow()
     )
-    cells = np.column_stack([table[name].to_numpy() for name in _CELLS]).reshape(-1, FOLDS, 2)
-    ngrams, model_of = table["item"].to_numpy(), table["model"].to_numpy()
-    return [
-        ClassModels(lexicon, ngrams[model_of == model], _LEARNS_FROM[model] @ cells[model_of == model])
-        for model, lexicon in enumerate(lexicons)
-    ]
+    models = []
+    for model, lexicon in enumerate(lexicons):
+        table = commonest.where(F.col("model") == model).toArrow()
+        counts = np.column_stack([table[name].to_numpy() for name in _CLASSES])
+        models.append(ClassModels(lexicon, table["item"].to_numpy(), counts))
+    release(commonest)
+    return models
 
 
 def _held_out_margins(
@@ -186,10 +199,17 @@ def _held_out_margins(
     return table["margin"].to_numpy(), table["toxic"].to_numpy()
 
 
-def _count_batch(items: np.ndarray, codes: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    counts = np.bincount(cells * len(items) + codes, minlength=len(_CELLS) * len(items))
-    return pa.record_batch([items, *counts.reshape(len(_CELLS), len(items))], ["item", *_CELLS])
+def _count_batch(
+    items: np.ndarray, codes: np.ndarray, columns: np.ndarray, names: list[str]
+) -> pa.RecordBatch:
+    """For each `item`, how often its code occurs with each of the named columns."""
+    counts = np.bincount(columns * len(items) + codes, minlength=len(names) * len(items))
+    return pa.record_batch([items, *counts.reshape(len(names), len(items))], ["item", *names])
+
+
+def _schema(counts: list[str]) -> str:
+    return ", ".join(f"{name} long" for name in ["item", *counts])
 
 
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _CELLS])
+    return counts.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in counts.drop(*keys).columns])
