@@ -1,7 +1,7 @@
 """Fetching the rows of a few keys from a large Parquet table.
 
 A table that is sorted by its key and written in small pages lets the reader skip, by the page
-index, all but about one page per key. A micro-batch then costs what it brings, not what came before.
+index, all but about one page per key. A micro-batch then costs only what it brings.
 """
 
 from contextlib import AbstractContextManager

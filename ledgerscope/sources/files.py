@@ -17,6 +17,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """`location` with its scheme and authority, so that it means the same on every machine."""
     file_system, path = _resolve(spark, location)

@@ -79,7 +79,9 @@ def write_ledger(transactions: DataFrame, database: Database, table: str) -> Non
     spark = transactions.sparkSession
     is_empty = _create_if_absent(spark, database, table, _exportable(transactions))
     stored = transactions if is_empty else read_ledger(spark, database, table)
-    rows = transactions.select([c.name for c in _exportable(transactions) if c.name in stored.columns])
+    rows = transactions.select(
+        [c.name for c in _exportable(transactions) if c.name in stored.columns]
+    )
     for attempt in range(1, WRITE_ATTEMPTS + 1):
         missing = rows
         if not is_empty:

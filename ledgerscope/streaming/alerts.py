@@ -86,7 +86,9 @@ def transfer_cash_outs(feed: DataFrame, max_steps: int = STEPS_PER_DAY) -> Strea
         pairs = _pair(new, new, max_steps)
         if past is not None:
             periods = [period for (period,) in new.select("period").distinct().collect()]
-            near = F.col("period").isin([period + shift for period in periods for shift in (-1, 0, 1)])
+            near = F.col("period").isin(
+                [period + shift for period in periods for shift in (-1, 0, 1)]
+            )
             past = look_up(past.where(near), "account_id", new)
             pairs = pairs.union(_pair(new, past, max_steps)).union(_pair(past, new, max_steps))
         commit.append(CASH_OUT_PAIRS, pairs)

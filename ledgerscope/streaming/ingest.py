@@ -42,7 +42,9 @@ def incremental_load(
 
     def write(commit: Commit, rows: DataFrame) -> None:
         if files_per_trigger or DELIVERY_PARTS in commit:
-            rows = _whole_deliveries(commit, rows, _with_file(spark.read.schema(FEED).parquet(location)))
+            rows = _whole_deliveries(
+                commit, rows, _with_file(spark.read.schema(FEED).parquet(location))
+            )
         stage_feed(commit, rows.select(FEED.names), grading=grading)
 
     feed = stream_parquet(spark, location, FEED, files_per_trigger)

@@ -117,7 +117,8 @@ def corrected_kpis(changes: DataFrame, transactions: DataFrame) -> StreamJob:
     def write(commit: Commit, rows: DataFrame) -> None:
         with cached(rows), small_pages(rows.sparkSession), small_pages(commit.spark):
             if KPIS_BY_TYPE in commit:
-                kpis, known = commit.read(KPIS_BY_TYPE), look_up(commit.read(NET_CHANGES), "id", rows)
+                kpis = commit.read(KPIS_BY_TYPE)
+                known = look_up(commit.read(NET_CHANGES), "id", rows)
             else:
                 originals = transactions.select("id", *CORRECTABLE_COLUMNS)
                 stored = commit.replace(ORIGINAL_ROWS, originals.orderBy("id"))
@@ -142,7 +143,7 @@ def corrected_kpis(changes: DataFrame, transactions: DataFrame) -> StreamJob:
 
 
 def _judge_hours(added: DataFrame, known: DataFrame | None, grace_steps: int) -> DataFrame:
-    """Per delivery and step: its `records` and `amount`, whether it is `late`, and if it was not."""
+    """Per delivery and step: `records`, `amount`, whether it is `late` and `was_on_time`."""
     added = added.withColumn("late", F.lit(None).cast("boolean"))
     cells = materialize(
         (added if known is None else added.union(known.select(added.columns)))

@@ -139,7 +139,9 @@ def test_losses_cross_a_long_chain_in_few_iterations(spark, monkeypatch):
     rows += [txn(type="CASH_OUT", name_orig="600", step=600, amount=1)] * 99
     stored = Mock(wraps=losses.materialize_measuring)
     monkeypatch.setattr(losses, "materialize_measuring", stored)
-    endings = as_text(losses.attribute_fraud_losses(ledger_of(spark, rows)), "outcome", "hops", "amount")
+    endings = as_text(
+        losses.attribute_fraud_losses(ledger_of(spark, rows)), "outcome", "hops", "amount"
+    )
     assert Counter(endings) == {"CASHED_OUT,600,1.00": 99, "HELD,600,1.00": 1}
     assert stored.call_count < 22
 
