@@ -68,7 +68,9 @@ class JaccardJoin:
         """
         classified = self._classify(documents)
         return classified.select(
-            "key.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")
+            "key.doc_id",
+            F.col("size").alias("n_shingles"),
+            F.col("first.doc_id").alias("component_id"),
         )
 
     def drop_near_copies(self, documents: DataFrame) -> DataFrame:
@@ -179,9 +181,11 @@ class JaccardJoin:
         return roots
 
     def _guests(self, summaries: DataFrame, sets: DataFrame) -> DataFrame:
-        """The tiles of each distinct set: per host, its own band and those it could link down to."""
+        """The tiles of each distinct set: per host, its band and those it could link down to."""
         part, whole = self.threshold.as_integer_ratio()
-        entries = summaries.select("set_id", "size", F.posexplode("front").alias("place", "shingle"))
+        entries = summaries.select(
+            "set_id", "size", F.posexplode("front").alias("place", "shingle")
+        )
         # In the smaller set of a link, the first shared shingle comes even earlier.
         is_early = F.col("place") * (whole + part) <= F.col("size") * (whole - part)
         hosts = stage(
@@ -220,7 +224,7 @@ class JaccardJoin:
 
 
 def _strays_against_all(seats: DataFrame, roots: DataFrame) -> DataFrame:
-    """Seat each slice of the sets outside their tile's largest class with each slice of the tile."""
+    """Seat each slice of the sets outside a tile's largest class with each slice of the tile."""
     known = seats.join(roots, F.col("set_id") == F.col("node"), "left")
     seats = stage(known.select(*seats.columns, F.coalesce("root", "set_id").alias("class")))
     stray_share = 1 - F.max("count") / F.sum("count")
@@ -241,9 +245,13 @@ def _strays_against_all(seats: DataFrame, roots: DataFrame) -> DataFrame:
         .withColumn("across", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     )
     everyone = seats.withColumns({"probing": F.lit(False), "across": _slice_of(4, "slices")})
-    everyone = everyone.withColumn("down", F.explode(F.sequence(F.lit(0), F.col("stray_slices") - 1)))
+    everyone = everyone.withColumn(
+        "down", F.explode(F.sequence(F.lit(0), F.col("stray_slices") - 1))
+    )
     cell = F.col("down") * F.col("slices") + F.col("across")
-    return strays.unionByName(everyone).select(*_TILE, cell.alias("slice"), "set_id", "class", "probing")
+    return strays.unionByName(everyone).select(
+        *_TILE, cell.alias("slice"), "set_id", "class", "probing"
+    )
 
 
 def _per_tile(

@@ -83,13 +83,17 @@ class ShingleSets:
         starts = offsets_of(words)
         bits = self.shingles.view(np.int64) & np.repeat(64 * words - 1, self.sizes)
         bitmaps = np.zeros(starts[-1], np.int64)
-        np.bitwise_xor.at(bitmaps, np.repeat(starts[:-1], self.sizes) + (bits >> 6), 1 << (bits & 63))
+        np.bitwise_xor.at(
+            bitmaps, np.repeat(starts[:-1], self.sizes) + (bits >> 6), 1 << (bits & 63)
+        )
         return binary_array(bitmaps, words)
 
     def fronts(self, order: ShingleOrder, lengths: np.ndarray) -> pa.ListArray:
         """The order keys of each set's first `length` members."""
         keys = _sort_each(order.keys(self.shingles), self.sizes)
-        return list_array(keys[ranges(offsets_of(self.sizes)[:-1], lengths)].view(np.int64), lengths)
+        return list_array(
+            keys[ranges(offsets_of(self.sizes)[:-1], lengths)].view(np.int64), lengths
+        )
 
 
 def _sort_each(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

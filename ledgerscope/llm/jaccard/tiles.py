@@ -49,7 +49,9 @@ class Tile:
         compared, so a crowd of near copies costs one intersection each and not one per pair.
         """
         ids, classes, links = self._rows["set_id"].to_pylist(), classes.copy(), []
-        sets = [np.frombuffer(shingles, np.uint64) for shingles in self._rows["shingles"].to_pylist()]
+        sets = [
+            np.frombuffer(shingles, np.uint64) for shingles in self._rows["shingles"].to_pylist()
+        ]
         waiting = np.ones(len(ids), bool)
         for row in np.flatnonzero(probing).tolist():
             waiting[row] = False

@@ -31,7 +31,7 @@ _CHUNK = "doc_ids array<long>, tokens long, block binary"
 
 @dataclass(frozen=True)
 class WordCounts:
-    """`words[i]` words of the vocabulary were seen `counts[i]` times in `texts` texts; the counts fall."""
+    """`words[i]` words were seen `counts[i]` times in `texts` texts; the counts fall."""
 
     counts: np.ndarray
     words: np.ndarray

@@ -116,7 +116,7 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int = 0) -> DataFrame:
-    """One row per `sequence_id`: its padded `ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """Per `sequence_id`: its padded `ids`, and the `doc_ids` and `offsets` of its pieces."""
     sequences = placed.groupBy("sequence_id", "padded_length").agg(
         F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     )

@@ -58,7 +58,7 @@ class PassageDedup:
             raise ValueError("the window must be from 8 to 30,000 bytes")
 
     def clean(self, documents: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, `n_bytes`, `n_removed`, the removed runs `n_spans`, and what is `kept`.
+        """Per row: `doc_id`, `n_bytes`, `n_removed`, the removed runs `n_spans`, and `kept`.
 
         Texts are UTF-8 bytes, null being empty, and `kept` is binary since a cut may fall within a
         character. Windows never cross documents and are judged on the input. Rows with the same id
@@ -105,15 +105,19 @@ class PassageDedup:
 
         # An explicit count, or adaptive execution would judge this work by its few bytes.
         by_shard = dealt.join(sizes, "shard").repartition(4 * shards, "shard").groupBy("shard")
-        masks = stage(by_shard.applyInArrow(sort, "anchor long, bytes binary, earliest long, mask long"))
+        masks = stage(
+            by_shard.applyInArrow(sort, "anchor long, bytes binary, earliest long, mask long")
+        )
         release(distinct)
         every_window = F.expr(f"shiftleft(1L, length(bytes) - {window - 1}) - 1")
         mask = F.when(F.col("doc") > F.col("earliest"), every_window).otherwise(F.col("mask"))
-        marks = fragments.join(masks, ["anchor", "bytes"]).select("key", "start", mask.alias("mask"))
+        marks = fragments.join(masks, ["anchor", "bytes"]).select(
+            "key", "start", mask.alias("mask")
+        )
         return marks.where(F.col("mask") != 0)
 
     def _spread_hot_anchors(self, fragments: DataFrame) -> DataFrame:
-        """Where one anchor would fill a shard, each window becomes a fragment and its own anchor."""
+        """Where one anchor would fill a shard, each of its windows becomes its own anchor."""
         loads = fragments.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("load"))
         hot = stage(loads.where(F.col("load") > self.shard_bytes))
         if not hot.count():
@@ -157,7 +161,9 @@ def _send_fragments(
         fragments = Fragmenter(window).fragments(*_open(chunk))
         speaks = judge(fragments)
         anchors = fragments["anchor"].view(np.uint64)
-        meeting = np.where(speaks, anchors >> np.uint64(32), mix(fragments["start"].view(np.uint64)))
+        meeting = np.where(
+            speaks, anchors >> np.uint64(32), mix(fragments["start"].view(np.uint64))
+        )
         fragments["anchor"] = fragments["anchor"] & 0xFFFFFFFF
         fragments["content"] *= speaks
         fragments |= {"speaks": speaks, "chunk": np.full(len(speaks), chunk["key"][0].as_py())}
@@ -207,7 +213,7 @@ def _cut_contested(chunk: pa.Table, found: pa.Table, window: int) -> pa.Table:
 def _mark_shard(
     batches: Iterator[pa.RecordBatch], window: int, space: Workspace
 ) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of a shard's fragments, laid end to end, and mark their repeated windows."""
+    """Sort the suffixes of a shard's fragments, laid end to end, and mark repeated windows."""
     text, starts, anchors, docs = _lay_out(batches, space)
     suffixes = sort_suffixes(text, 257, window, space)
     fragment_at = space.zeros(len(text), np.min_scalar_type(len(docs)))
@@ -216,7 +222,7 @@ def _mark_shard(
         fragment_at[starts[block.start] : starts[block.stop]] = numbers
 
     def repeated_windows() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the windows that have an equal: a number they share, their fragment and place in it."""
+        """For windows that have an equal: a number they share, their fragment and place in it."""
         runs = 0
         for block in space.blocks(len(text)):
             joins = np.zeros(block.stop - block.start + 1, bool)

@@ -62,7 +62,7 @@ class Fragmenter:
         return mix(self._anchors(octets(data))[starts]).view(np.int64)
 
     def _anchors(self, words: np.ndarray) -> np.ndarray:
-        """The anchor of each window. Substrings of about two thirds of it rarely recur by chance."""
+        """The anchor of each window. Substrings of two thirds of it rarely recur by chance."""
         parts = max(self.window // 12, 1)
         scrambled = words * GOLDEN
         scrambled ^= scrambled >> np.uint64(29)

@@ -17,9 +17,14 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 6, rate: float = 0.35
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 50,
+        depth: int = 6,
+        rate: float = 0.35,
     ) -> "BoostedTrees":
-        """Newton boosting of the logistic loss, growing each tree level by level from histograms."""
+        """Newton boosting of the logistic loss, growing trees level by level from histograms."""
         inner = 2**depth - 1
         model = cls(*np.zeros((2, trees, inner), np.int64), np.zeros((trees, inner + 1)))
         levels, margins = int(rows.max(initial=0)) + 1, np.zeros(len(rows))
@@ -62,7 +67,9 @@ def _best_splits(
     for feature, column in enumerate(columns):
         cell = node * levels + column
         for side, values in enumerate((pulls, weights)):
-            sums[side, :, feature] = np.bincount(cell, values, nodes * levels).reshape(nodes, levels)
+            sums[side, :, feature] = (
+                np.bincount(cell, values, nodes * levels).reshape(nodes, levels)
+            )
     left = sums.cumsum(axis=-1)
     right = left[..., -1:] - left
     gains = left[0] ** 2 / (left[1] + 1) + right[0] ** 2 / (right[1] + 1)

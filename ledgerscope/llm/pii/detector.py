@@ -42,7 +42,8 @@ class PiiDetector:
 
         At most `max_proposals` proposals, drawn by the hash of their text, are used. A quarter of
         the texts is held out to calibrate the trees, and to find for each kind the lowest
-        threshold, from one half up, that reaches `precision`. Raises `ValueError` without proposals.
+        threshold, from one half up, that reaches `precision`. Without any proposal, `ValueError`
+        is raised.
         """
         text = F.make_valid_utf8(text_or_empty())
         table = (
@@ -63,7 +64,9 @@ class PiiDetector:
         margins, labels, kinds = trees.margins(rows[held_out]), labels[held_out], kinds[held_out]
         calibration = Calibration.fit(margins, labels)
         chances = calibration(margins)
-        thresholds = {k: _threshold(chances[kinds == k], labels[kinds == k], precision) for k in KINDS}
+        thresholds = {
+            k: _threshold(chances[kinds == k], labels[kinds == k], precision) for k in KINDS
+        }
         return cls(trees, calibration, thresholds)
 
     def spans(self, text: Column) -> Column:
@@ -94,7 +97,7 @@ class PiiDetector:
         return sliced_udf(replace, "string", _SLICE_BYTES)(F.make_valid_utf8(text))
 
     def _search(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
-        """For the texts that may hold any: the row, the text, its certain spans and all its spans."""
+        """For texts that may hold any: the row, the text, its certain spans and all its spans."""
         rows = pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER))
         suspects = texts.take(rows).to_pylist()
         proposals = [list(propose(text)) for text in suspects]
@@ -103,10 +106,14 @@ class PiiDetector:
             for text, spans in zip(suspects, proposals, strict=True)
             for start in range(0, len(spans), _PROPOSALS_AT_ONCE)
         ]
-        chances = iter(self.calibration(self.trees.margins(np.vstack(features))) if features else ())
+        chances = iter(
+            self.calibration(self.trees.margins(np.vstack(features))) if features else ()
+        )
         for row, text, spans in zip(rows.to_pylist(), suspects, proposals, strict=True):
             rated = [(next(chances), span) for span in spans]
-            likely = [(chance, span) for chance, span in rated if chance >= self.thresholds[span.kind]]
+            likely = [
+                (chance, span) for chance, span in rated if chance >= self.thresholds[span.kind]
+            ]
             certain = certain_spans(text)
             yield row, text, certain, _select(certain, likely, len(text))
 

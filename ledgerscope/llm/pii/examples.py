@@ -13,7 +13,7 @@ from ledgerscope.llm.pii.features import CUES, HARMLESS_CUES
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
-# Formats: # is a digit, % one from 2 to 9, & a hex digit, ^ a capital, ~ a word, < a month, > a day.
+# Formats: # is a digit, % one above 1, & a hex digit, ^ a capital, ~ a word, < a month, > a day.
 _DATES = ("19##-<->", "</>/19##", ">.<.19##", ">/</200#", "200#-<->")
 _PERSONAL = {
     "email": (
@@ -31,7 +31,7 @@ _PERSONAL = {
     ),
     "iban": (
         *("DE00 #### #### #### #### ##", "GB00 ^^^^ #### #### #### ##", "NL00^^^^##########"),
-        *("FR00 #### #### #### #### #### ###", "ES00####################", "DE00##################"),
+        *("FR00 #### #### #### #### #### ###", "ES00" + "#" * 20, "DE00" + "#" * 18),
     ),
     "national_id": ("%0#-%#-###%", "1##-#%-%###", "0%#-0%-%###"),
     "birth_date": (),

@@ -71,4 +71,6 @@ def _neighbour(outward: str) -> tuple[int, int]:
 
 
 def _distance(words: list[str], cues: Sequence[str]) -> int:
-    return next((place for place, word in enumerate(words[:_CUE_WORDS]) if word in cues), _CUE_WORDS)
+    return next(
+        (place for place, word in enumerate(words[:_CUE_WORDS]) if word in cues), _CUE_WORDS
+    )

@@ -19,7 +19,7 @@ class Calibration:
 
     @classmethod
     def fit(cls, margins: np.ndarray, labels: np.ndarray) -> "Calibration":
-        """Fit to held-out margins by damped Newton steps. With one class or none, the curve is flat.
+        """Fit to held-out margins by damped Newton steps. Without both classes it is flat.
 
         The targets stop just short of 0 and 1, which keeps the slope finite on separable data.
         """

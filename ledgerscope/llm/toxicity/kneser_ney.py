@@ -40,7 +40,7 @@ class Forms:
         return cls(words.hashes().view(np.int64), stems.view(np.int64), words.per_text)
 
     def ngrams(self, lexicon: pd.Index) -> np.ndarray:
-        """For each word, the n-gram of symbols that ends in it, with the word in the lowest bits."""
+        """For each word, the n-gram of symbols that ends in it, itself in the lowest bits."""
         by_word, by_stem = lexicon.get_indexer(self.words), lexicon.get_indexer(self.stems)
         symbols = np.where(by_word >= 0, by_word, by_stem) + _FIRST_FORM
         ngrams, place = symbols.copy(), ranges(0, self.per_text)

@@ -31,7 +31,13 @@ from ledgerscope.llm.vectors.graph import (
     medoids,
     pair_cosines,
 )
-from ledgerscope.llm.vectors.shards import HOME, VISITOR, meet_in_parts, place_in_shards, unit_vectors
+from ledgerscope.llm.vectors.shards import (
+    HOME,
+    VISITOR,
+    meet_in_parts,
+    place_in_shards,
+    unit_vectors,
+)
 from ledgerscope.sources.scratch import release
 
 _log = logging.getLogger(__name__)
@@ -85,12 +91,13 @@ def near_duplicates(embeddings: DataFrame, search: GraphSearch | None = None) ->
         release(found, counts)
 
     roots = smallest_reachable(found.select("point", "root"))
-    components = least_of_component(points.select("point", "first_id"), roots).toDF("point", "least")
+    components = least_of_component(points.select("point", "first_id"), roots)
+    linked = components.select(F.col("node").alias("point"), "least", F.lit(1).alias("linked"))
     # A vector that was found by others, but found none itself, has one link at least.
-    links = F.greatest("links", F.col("linked").cast("long")) + F.col("copies") - 1
+    links = F.greatest("links", "linked") + F.col("copies") - 1
     summary = stage(
         points.join(counts, "point")
-        .join(components.withColumn("linked", F.lit(True)), "point", "left")
+        .join(linked, "point", "left")
         .select("key", links.alias("links"), F.coalesce("least", "first_id").alias("least"))
     )
     component_id = F.coalesce("least", "vec_id")
@@ -201,7 +208,7 @@ def _edges_into(rows: pa.Table, members: pd.Index) -> np.ndarray:
 
 
 def _audit(points: DataFrame, counts: DataFrame, search: GraphSearch) -> float:
-    """The mean share of their true links that the audited vectors have found; 1 if they have none."""
+    """The mean share of their true links that the audited vectors found; 1 if they have none."""
     audited = points.join(counts, "point").orderBy("key").limit(search.audit_queries).toArrow()
     cells, least = audited["cell"].to_numpy(), search.cosine
 

@@ -45,7 +45,7 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> np
 def robust_prune(
     vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
-    """Take the nearest candidate, drop those `alpha` times nearer to it than to the node, repeat."""
+    """Take the nearest candidate, drop those `alpha` times nearer to it than to the node, etc."""
     each, around = np.arange(len(nodes)), vectors[candidates]
     distances = 1 - (around @ vectors[nodes, :, None])[..., 0]
     distances[(candidates < 0) | (candidates == nodes[:, None])] = np.inf
@@ -94,7 +94,7 @@ def expand_range(
 ) -> np.ndarray:
     """For each query and node, whether the node is within range and reached from the `seeds`.
 
-    The search goes on along `edges`, in both directions, for as long as it finds nodes within range.
+    The search goes on along `edges`, in both directions, while it finds nodes within range.
     """
     neighbours = np.zeros((len(vectors), len(vectors)), bool)
     neighbours[edges[0], edges[1]] = neighbours[edges[1], edges[0]] = True

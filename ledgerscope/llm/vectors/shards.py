@@ -43,7 +43,7 @@ def cluster_centres(vectors: np.ndarray, count: int) -> np.ndarray:
 
 
 def place_in_shards(points: DataFrame, shard_size: int, reach: float) -> DataFrame:
-    """Repeat rows of a unique `point`, its `vector` and its `cell`, once per final `cell` and `role`.
+    """Repeat rows of a unique `point`, a `vector` and a `cell` for each final `cell` and `role`.
 
     No cell ends with more than `shard_size` members. Centres are fitted on about 64 members each,
     drawn by hash; every row is placed.
@@ -51,7 +51,9 @@ def place_in_shards(points: DataFrame, shard_size: int, reach: float) -> DataFra
     placed = points.withColumns({"role": F.lit(HOME).cast("long"), "reach": F.lit(reach)})
     is_member = F.col("role") != VISITOR
     while True:
-        large = stage(placed.where(is_member).groupBy("cell").count().where(F.col("count") > shard_size))
+        large = stage(
+            placed.where(is_member).groupBy("cell").count().where(F.col("count") > shard_size)
+        )
         if not large.count():
             return placed
         clusters = F.least(F.ceil(3 * F.col("count") / shard_size), F.lit(_MOST_CLUSTERS))
@@ -65,12 +67,13 @@ def place_in_shards(points: DataFrame, shard_size: int, reach: float) -> DataFra
         )
         split = meet_in_parts(placed.join(large, "cell", "left_semi"), centres)
         routed = split.applyInArrow(_route, placed.schema)
-        previous, placed = placed, stage(routed.unionByName(placed.join(large, "cell", "left_anti")))
+        previous = placed
+        placed = stage(routed.unionByName(placed.join(large, "cell", "left_anti")))
         release(previous, large, centres)
 
 
 def meet_in_parts(rows: DataFrame, shared: DataFrame) -> PandasCogroupedOps:
-    """Cut the `rows` of each cell into parts of bounded size, each with the cell's `shared` rows."""
+    """Cut the `rows` of each cell into bounded parts, each with the cell's `shared` rows."""
     parts = stage(rows.groupBy("cell").agg(F.ceil(F.count("*") / _ROWS_PER_TASK).alias("parts")))
     own = F.pmod(F.xxhash64("point"), "parts")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -88,7 +91,9 @@ def meet_in_parts(rows: DataFrame, shared: DataFrame) -> PandasCogroupedOps:
 
 def _fit_centres(sample: pa.Table) -> pa.Table:
     centres = cluster_centres(unit_vectors(sample.sort_by("point")), sample["clusters"][0].as_py())
-    return pa.table({"cell": sample["cell"][:1], "centres": list_array(centres.ravel(), [centres.size])})
+    return pa.table(
+        {"cell": sample["cell"][:1], "centres": list_array(centres.ravel(), [centres.size])}
+    )
 
 
 def _route(rows: pa.Table, fitted: pa.Table) -> pa.Table:
@@ -97,7 +102,8 @@ def _route(rows: pa.Table, fitted: pa.Table) -> pa.Table:
         return rows
     vectors = unit_vectors(rows)
     centres = fitted["centres"][0].values.to_numpy().reshape(-1, vectors.shape[1])
-    cells = mix(mix(rows["cell"][:1].to_numpy().view(np.uint64)) + np.arange(1, len(centres) + 1, 1, "u8"))
+    parent = rows["cell"][:1].to_numpy().view(np.uint64)
+    cells = mix(mix(parent) + np.arange(1, len(centres) + 1, dtype=np.uint64))
     # Ties fall by lot, so that even vectors of one direction get divided.
     lots = mix(rows["point"].to_numpy().view(np.uint64)[:, None] ^ cells) * 1e-31
     cosines = vectors @ centres.T

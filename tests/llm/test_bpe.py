@@ -23,13 +23,21 @@ def test_odd_texts_match_the_library(spark, tokenizer, library_tokenizer):
 
 def test_random_characters_match_the_library(tokenizer, library_tokenizer):
     random = Random(0)
-    blocks = [range(0x80), range(0x250), range(0x300, 0x370), range(0xD800), range(0x10000, 0x20000)]
+    blocks = [
+        range(0x80),
+        range(0x250),
+        range(0x300, 0x370),
+        range(0xD800),
+        range(0x10000, 0x20000),
+    ]
     texts = [
         "".join(chr(random.choice(random.choice(blocks[:reach]))) for _ in range(length))
         for reach in range(1, 6)
         for length in [*range(1, 30)] * 20
     ]
-    texts += ["".join(random.choices(letters, k=n)) for letters in ("a", "ab", "!.") for n in range(200)]
+    texts += [
+        "".join(random.choices(letters, k=n)) for letters in ("a", "ab", "!.") for n in range(200)
+    ]
     expected = library_tokenizer.encode_batch(texts, add_special_tokens=False)
     assert tokenizer.encode_batch(pa.array(texts)).to_pylist() == [text.ids for text in expected]
 

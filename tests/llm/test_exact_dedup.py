@@ -40,7 +40,9 @@ def test_later_deliveries_meet_the_stored_index_and_may_be_repeated(spark, tmp_p
 def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path, capsys):
     index = DigestIndex(spark, str(tmp_path / "index"), buckets=4)
     index.add(documents(spark, [(1, "a")]))
-    index.unseen(documents(spark, [(2, "b")]).select(text_digest(F.col("text")).alias("digest"))).explain()
+    index.unseen(
+        documents(spark, [(2, "b")]).select(text_digest(F.col("text")).alias("digest"))
+    ).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1 and "Python" not in plan

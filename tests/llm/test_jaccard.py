@@ -65,7 +65,9 @@ def test_classes_match_brute_force(spark, no_broadcast, join):
         texts += variants(random, 10, words, 1 + words // 30)
     boilerplate = prose(random, 50)
     texts += [f"{boilerplate} {prose(random, random.randint(3, 30))}" for _ in range(60)]
-    rows = odd_rows(3000) + list(zip(random.sample(range(100, 999), len(texts)), texts, strict=True))
+    rows = odd_rows(3000) + list(
+        zip(random.sample(range(100, 999), len(texts)), texts, strict=True)
+    )
     assert_same_rows(join.classes(documents(spark, rows)).collect(), brute_force(rows, join))
 
 

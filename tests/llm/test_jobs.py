@@ -42,7 +42,10 @@ def test_token_digests_and_pieces(spark, data_dir, texts, library_tokenizer):
     decode = library_tokenizer.decode
     assert_same_rows(
         queries.token_round_trip(spark, data_dir).collect(),
-        [(n, len(i), sha256(" ".join(map(str, i))), sha256(decode(i, False))) for n, i in ids.items()],
+        [
+            (n, len(i), sha256(" ".join(map(str, i))), sha256(decode(i, False)))
+            for n, i in ids.items()
+        ],
     )
     pieces = queries.packed_pieces(spark, data_dir).collect()
     totals = filled_lengths(pieces, 4096)
@@ -54,7 +57,9 @@ def test_token_digests_and_pieces(spark, data_dir, texts, library_tokenizer):
 
 def test_the_language_model_beats_unigrams_on_held_out_text(spark, data_dir, texts):
     rows = queries.language_model_scores(spark, data_dir).collect()
-    assert {r.doc_id: r.held_out for r in rows} == {n: zlib.crc32(b"%d" % n) % 7 == 2 for n in texts}
+    assert {r.doc_id: r.held_out for r in rows} == {
+        n: zlib.crc32(b"%d" % n) % 7 == 2 for n in texts
+    }
     assert rows[0].train_tokens == sum(row.n_tokens for row in rows if not row.held_out)
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
@@ -75,7 +80,8 @@ def test_repeated_passages_match_brute_force(spark, data_dir, texts):
 
 def test_toxicity_is_accurate_on_held_out_labels(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    rows = queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.toxicity_scores(spark, data_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     assert np.mean([row.predicted == row.toxic for row in rows]) >= 0.93
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.01
 
@@ -84,9 +90,12 @@ def test_personal_data_is_reported_with_its_certain_spans(spark, data_dir, texts
     for row in queries.personal_data_spans(spark, data_dir).collect():
         spans = plain_spans(texts[row.doc_id])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
-        assert row.base_sha256 == sha256(",".join(listed)) and set(listed) <= set(row.spans.split(","))
+        assert row.base_sha256 == sha256(",".join(listed))
+        assert set(listed) <= set(row.spans.split(","))
         assert bool(row.spans) == bool(spans)
-        assert row[1:5] == tuple(sum(s[0] == k for s in spans) for k in ("email", "ip", "card", "phone"))
+        assert row[1:5] == tuple(
+            sum(s[0] == k for s in spans) for k in ("email", "ip", "card", "phone")
+        )
 
 
 def test_each_pipeline_stage_takes_effect(spark, tmp_path):
@@ -110,7 +119,9 @@ def test_each_pipeline_stage_takes_effect(spark, tmp_path):
         set(),
         set(),
     ]
-    assert seen[4].where("doc_id = 603").select("text", "n_chars").collect() == [("ask [EMAIL]", 11)]
+    assert seen[4].where("doc_id = 603").select("text", "n_chars").collect() == [
+        ("ask [EMAIL]", 11)
+    ]
     filled_lengths(seen[5].collect(), 4096)
 
 

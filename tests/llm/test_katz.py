@@ -23,7 +23,9 @@ class PlainKatz:
                     self.followers[tuple(context[skipped:])][token] += 1
         self.losses = [
             good_turing_losses(
-                Counter(n for h, seen in self.followers.items() if len(h) == k for n in seen.values())
+                Counter(
+                    n for h, seen in self.followers.items() if len(h) == k for n in seen.values()
+                )
             )
             for k in range(order)
         ]
@@ -82,14 +84,18 @@ def test_scores_match_a_plain_model_that_sums_to_one(spark, tmp_path, no_broadca
     assert_scores(model.score_corpus(corpus, waves=order - 1), plain, rows)
     for context in random.sample(sorted(plain.followers, key=repr), 30):
         tokens = [*plain.followers[()], "unknown"]
-        assert math.fsum(plain.probability(context, t) for t in tokens) == pytest.approx(1, abs=1e-9)
+        assert (
+            math.fsum(plain.probability(context, t) for t in tokens) == pytest.approx(1, abs=1e-9)
+        )
 
 
 def test_a_stored_model_scores_other_documents(spark, tmp_path):
     texts, location = ["a b c"] * 9 + ["b c d", "c"], str(tmp_path / "model")
     train_model(encode_corpus(documents(spark, enumerate(texts))), location)
     rows = [(1, "a b d"), (2, "never seen"), (3, None), (4, "A B C")]
-    assert_scores(KatzModel(spark, location).score(documents(spark, rows)), PlainKatz(texts, 3), rows)
+    assert_scores(
+        KatzModel(spark, location).score(documents(spark, rows)), PlainKatz(texts, 3), rows
+    )
 
 
 def test_a_model_of_nothing_gives_every_text_zero(spark, tmp_path):

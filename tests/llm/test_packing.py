@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerscope.llm.packing.cutting_stock import best_patterns, plan_cuts, solve_relaxation
 from ledgerscope.llm.packing.sequences import assemble_sequences, cut_documents, place_pieces
@@ -67,7 +68,9 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, tokenizer, l
     expected = Counter()
     for doc_id, text in rows:
         ids = (*library_tokenizer.encode(text or "", add_special_tokens=False).ids, 2)
-        expected.update((doc_id, at, len(ids), ids[at : at + 256]) for at in range(0, len(ids), 256))
+        expected.update(
+            (doc_id, at, len(ids), ids[at : at + 256]) for at in range(0, len(ids), 256)
+        )
     assert expected == Counter(
         (p.doc_id, p.start, p.doc_tokens, tuple(sequences[p.sequence_id][p.offset :][: p.length]))
         for p in pieces
@@ -77,7 +80,7 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, tokenizer, l
 def test_a_hot_length_is_packed_tightly_and_other_columns_stay(spark):
     random = Random(0)
     rows = [(n, 700 if n % 3 == 0 else random.randint(1, 2000)) for n in range(6000)]
-    pieces = documents(spark, rows, "doc_id long, n long").drop("length").withColumnRenamed("n", "length")
+    pieces = documents(spark, rows, "doc_id long, n long").withColumn("length", F.col("n"))
     placed = place_pieces(pieces, max_sizes=128).collect()
     totals = filled_lengths(placed, 4096)
     assert sorted((piece.doc_id, piece.length) for piece in placed) == rows

@@ -70,7 +70,9 @@ def test_removed_bytes_match_brute_force(spark, no_broadcast, dedup):
         texts.append(f"{prose(random, random.randrange(12))}é{quoted}è{prose(random, 3)}")
     texts += [f"{prose(random, 4)}{source[:52]}{prose(random, 4)}" for _ in range(200)]
     texts += [source[1000:1030], source[1030:1060], source[1000:1060], "ab" * 90, "a" * 50]
-    rows = odd_rows(3000) + list(zip(random.sample(range(100, 999), len(texts)), texts, strict=True))
+    rows = odd_rows(3000) + list(
+        zip(random.sample(range(100, 999), len(texts)), texts, strict=True)
+    )
     cleaned = [(*row[:4], bytes(row.kept)) for row in dedup.clean(documents(spark, rows)).collect()]
     assert_same_rows(cleaned, brute_force(rows, dedup.window))
 

@@ -43,7 +43,12 @@ def test_certain_spans_match_the_plain_patterns():
     parts = [*"a@._+- (é0", "1.", "25", "256", "0007", "4111 ", "1111", "b.c", "+1", "x@y.z"]
     texts = ["".join(random.choices(parts, k=30)) for _ in range(5000)]
     texts += ["".join(random.choices("0123456789 .", k=25)) for _ in range(5000)]
-    assert {span[0] for text in texts for span in plain_spans(text)} == {"email", "ip", "card", "phone"}
+    assert {span[0] for text in texts for span in plain_spans(text)} == {
+        "email",
+        "ip",
+        "card",
+        "phone",
+    }
     assert all(certain_spans(text) == plain_spans(text) for text in texts)
 
 
@@ -87,7 +92,9 @@ def test_context_and_format_decide_what_is_redacted(spark, detector):
 
 def test_odd_and_empty_tables_have_no_spans(spark, detector):
     spans = detector.spans(F.col("text"))
-    assert [row[0] for row in documents(spark, odd_rows()).select(spans).collect()] == [([], [])] * 19
+    assert [
+        row[0] for row in documents(spark, odd_rows()).select(spans).collect()
+    ] == [([], [])] * 19
     assert documents(spark, []).select(spans).collect() == []
 
 

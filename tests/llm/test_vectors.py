@@ -23,7 +23,8 @@ def planted_vectors():
     vectors = np.vstack([base, 3 * partners, crowd, base[:50], base[:50]]).astype(np.float32)
     labels = np.concatenate([np.arange(1300) % 2, np.zeros(550, int), np.arange(50) % 2])
     exact = unit(vectors.astype(np.float64))
-    linked = (exact @ exact.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(exact), dtype=bool)
+    linked = (exact @ exact.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     return list(zip(range(len(labels)), vectors.tolist(), labels.tolist(), strict=True)), linked
 
 

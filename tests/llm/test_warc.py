@@ -80,7 +80,11 @@ def test_only_selected_records_are_parsed_and_damage_is_noticed(spark, archive,
 def test_near_ranges_are_read_together_up_to_a_limit():
     entries = [{"offset": offset, "length": 10} for offset in (0, 10, 25, 41, 51, 61, 71, 81)]
     groups = coalesce_ranges(entries, max_gap=5, max_read=40)
-    assert [[e["offset"] for e in group] for group in groups] == [[0, 10, 25], [41, 51, 61, 71], [81]]
+    assert [[e["offset"] for e in group] for group in groups] == [
+        [0, 10, 25],
+        [41, 51, 61, 71],
+        [81],
+    ]
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, archive):
