@@ -64,13 +64,19 @@ def publish_text(spark: SparkSession, location: str, text: str, drafts_folder: s
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder, removed by `remove` or else when the application ends."""
+    """A new, uniquely named folder, removed by `remove` or else when the application ends.
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.location = f"{parent.rstrip('/')}/ledgerscope-{uuid4().hex}"
+    One that lies within another goes with that one, and is created only when first written to.
+    """
+
+    def __init__(self, spark: SparkSession, parent: "str | TemporaryFolder"):
+        is_outermost = isinstance(parent, str)
+        within = parent.rstrip("/") if is_outermost else parent.location
+        self.location = f"{within}/ledgerscope-{uuid4().hex}"
         self._file_system, self._path = _resolve(spark, self.location)
-        self._file_system.mkdirs(self._path)
-        self._file_system.deleteOnExit(self._path)
+        if is_outermost:
+            self._file_system.mkdirs(self._path)
+            self._file_system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Remove the folder that this object created, with all that was written to it."""

@@ -44,10 +44,9 @@ def materialize(frame: DataFrame, **options: str) -> DataFrame:
     Parquet writer.
     """
     spark = frame.sparkSession
-    folder = TemporaryFolder(spark, _current_folder(spark).location)
-    path = f"{folder.location}/table"
-    frame.write.options(**options).parquet(path)
-    table = spark.read.schema(frame.schema).parquet(path)
+    folder = TemporaryFolder(spark, _current_folder(spark))
+    frame.write.options(**options).parquet(folder.location)
+    table = spark.read.schema(frame.schema).parquet(folder.location)
     _table_folders[table] = folder
     return table
 
