@@ -39,7 +39,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _load(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
     """Load CSV deliveries, and report on each."""
     policy = OnUnstorable(options.on_unstorable)
-    load = load_csv(ledger, options.location, policy, load_key=options.load_key)
+    load = load_csv(
+        ledger, options.location, policy, load_key=options.load_key, multi_line=options.multi_line
+    )
     return load.deliveries.orderBy("batch_id")
 
 
@@ -114,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add(_load)
     load.add_argument("location", help="a CSV file, or a folder of them")
+    load.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
     load.add_argument("--load-key", help="commit in groups; a rerun under it resumes the load")
     load.add_argument(
         "--on-unstorable",
