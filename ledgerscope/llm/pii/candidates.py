@@ -11,7 +11,7 @@ from typing import NamedTuple
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "birth_date")
 CERTAIN_KINDS = KINDS[:4]
 # A text without a match of this has neither certain spans nor proposals.
-TRIGGER = r"[0-9@]|[ \[({](?:dot|DOT)[ \])}]|[\[({](?:at|AT)[\])}]|:[a-fA-F]{0,4}:"
+TRIGGER = r"(?i)[0-9@]|[ \[({]dot[ \])}]|[\[({]at[\])}]| at \S+\.\S|:[a-f]{0,4}:"
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _EMAIL_AT_RUN_START = re.compile(r"(?<![A-Za-z0-9._%+-])" + _EMAIL.pattern)

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.pii.candidates import certain_spans, propose
+from ledgerscope.llm.pii.candidates import TRIGGER, certain_spans, propose
 from ledgerscope.llm.pii.detector import PiiDetector
 from ledgerscope.llm.pii.examples import synthetic_examples
 from tests.llm.corpora import documents, odd_rows
@@ -52,6 +52,14 @@ def test_certain_spans_match_the_plain_patterns():
     assert all(certain_spans(text) == plain_spans(text) for text in texts)
 
 
+def test_the_trigger_hides_no_proposal():
+    random = Random(0)
+    parts = ["ab", "é", ".", ":", " ", " at ", " AT ", "[at]", " dot ", "(dot)"]
+    texts = ["".join(random.choices(parts, k=6)) for _ in range(20_000)]
+    proposing = [text for text in texts if any(propose(text))]
+    assert proposing and all(re.search(TRIGGER, text) for text in proposing)
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "a.", "+1 ", "a at ", "f:"])
 def test_long_runs_take_linear_time(unit):
     text, started = unit * 50_000 + " @ 1.2.3." + "0" * 5000, time.process_time()
