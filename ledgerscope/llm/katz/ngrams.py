@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 
+from ledgerscope.llm.support.arrays import dense_ranks
 from ledgerscope.llm.support.exchange import Records
 
 # Counts above this are reliable (Katz, 1987).
@@ -28,10 +28,9 @@ class Trie:
     @classmethod
     def of(cls, columns: Sequence[np.ndarray], span: int) -> tuple["Trie", np.ndarray]:
         """The trie of some n-grams, whose ids are below `span`, and the leaf of each."""
-        nodes, words = pd.factorize(columns[0], sort=True)
-        keys = [words]
-        for column in columns[1:]:
-            distinct, nodes = np.unique(nodes * span + column, return_inverse=True)
+        keys, nodes = [], 0
+        for column in columns:
+            distinct, nodes = dense_ranks(nodes * span + column)
             keys.append(distinct)
         return cls(span, keys), nodes
 

@@ -9,12 +9,18 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from ledgerscope.llm.katz.corpus import FIRST_WORD, NOTHING, START, WordCounts
 from ledgerscope.llm.katz.ngrams import DISCOUNTED_UP_TO, Trie
-from ledgerscope.llm.support.arrays import GOLDEN, mix, offsets_of, ranges, segment_sums
+from ledgerscope.llm.support.arrays import (
+    GOLDEN,
+    dense_ranks,
+    mix,
+    offsets_of,
+    ranges,
+    segment_sums,
+)
 from ledgerscope.llm.support.exchange import Exchange, Records, bundles, pack, unpack, unpack_all
 
 COUNT_ROWS = "key long, counts binary, tallies array<array<long>>"
@@ -63,13 +69,17 @@ class Layout:
         for key, content in _contents(chunks):
             trie, _, _ = self.chunk_trie(content["ids"], content["length"])
             leaves = np.arange(len(trie.keys[-1]))
-            yield self.send(trie.columns(self.order - 1), chunk=np.full_like(leaves, key), leaf=leaves)
-
-    def chunk_trie(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[Trie, np.ndarray, np.ndarray]:
-        """The n-grams of some texts, each opened by START; per place, its n-gram's and word's leaf."""
+            yield self.send(
+                trie.columns(self.order - 1), chunk=np.full_like(leaves, key), leaf=leaves
+            )
+
+    def chunk_trie(
+        self, ids: np.ndarray, lengths: np.ndarray
+    ) -> tuple[Trie, np.ndarray, np.ndarray]:
+        """The n-grams of texts opened by START; per place, the leaf of its n-gram and its word."""
         tokens = np.insert(ids, offsets_of(lengths)[:-1], START)
         place = ranges(0, lengths + 1)
-        word_of, words = pd.factorize(tokens)
+        words, word_of = dense_ranks(tokens)
         columns = [np.append(tokens, words)]
         for back in range(1, self.order):
             earlier = np.where(place >= back, np.roll(tokens, back), START)
@@ -100,9 +110,9 @@ class Estimator:
                 real = (counts[depth] > 0) & (word != START)
                 shorter = counts[depth - 1][trie.parents(depth)[real]]
                 contexts, leaves = Trie.of([column[real] for column in context], trie.span)
-                padding = [np.full_like(contexts.keys[-1], NOTHING)] * (self._context_depths - depth)
+                nothing = np.full_like(contexts.keys[-1], NOTHING)
                 yield self.layout.send(
-                    contexts.columns(depth - 1) + padding,
+                    contexts.columns(depth - 1) + [nothing] * (self._context_depths - depth),
                     freed=np.bincount(leaves, self._loss(counts[depth][real], depth)),
                     taken=np.bincount(leaves, shorter - self._loss(shorter, depth - 1)),
                 )
@@ -114,9 +124,9 @@ class Estimator:
         if len(masses):
             records = unpack_all(masses["block"])
             columns = _word_columns(records)
-            nodes, depths = trie.find(columns), 1 + sum(c != NOTHING for c in [0, *columns[2:]])
+            nodes, lengths = trie.find(columns), sum(column != NOTHING for column in columns)
             for depth, weight in weights.items():
-                here = np.broadcast_to(depths == depth, len(columns[0]))
+                here = np.maximum(lengths - 1, 1) == depth
                 freed, taken = (
                     np.bincount(nodes[depth][here], records[name][here], len(weight))
                     for name in ("freed", "taken")
@@ -170,7 +180,8 @@ class Estimator:
         probability = self._unigram_probability(seen)
         for depth in range(1, self.layout.order):
             totals, counts = counts[tokens - 1], at_places(f"count{depth}", 0)
-            weight = at_places(f"weight{max(depth - 1, 1)}", 1.0, leaves if depth > 1 else word_leaves)
+            contexts = leaves if depth > 1 else word_leaves
+            weight = at_places(f"weight{max(depth - 1, 1)}", 1.0, contexts)
             own = counts[tokens]
             discounted = (own - self._loss(own, depth)) / np.maximum(totals, 1)
             probability = np.where(own > 0, discounted, weight[tokens - 1] * probability)
@@ -194,7 +205,8 @@ class Estimator:
         """A shard's trie, and per depth the count of each node."""
         stored, order = unpack(block.as_py()), self.layout.order
         trie = Trie.from_records(stored, self.layout.span, order)
-        return trie, [self._word_counts(trie.keys[0]), *(stored[f"count{d}"] for d in range(1, order))]
+        longer = [stored[f"count{depth}"] for depth in range(1, order)]
+        return trie, [self._word_counts(trie.keys[0]), *longer]
 
     def _word_counts(self, ids: np.ndarray) -> np.ndarray:
         return np.where(ids == START, self.layout.words.texts, self.layout.words[ids])

@@ -2,9 +2,9 @@
 
 A suffix rises if it is smaller than the one after it, and falls otherwise; a valley is a rising
 suffix after a falling one. Once the valleys are sorted, an ascending sweep through a priority queue
-induces the order of the falling suffixes, and a descending sweep that of the rising ones. Each tuple
-carries its common prefix with the one before it. The valleys are sorted by recursion on a text with
-one name per stretch from valley to valley.
+induces the order of the falling suffixes, and a descending sweep that of the rising ones. Each
+tuple carries its common prefix with the one before it. The valleys are sorted by recursion on a
+text with one name per stretch from valley to valley.
 
 Everything that grows with the text lives in a `Workspace`, so memory stays bounded.
 """
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from ledgerscope.llm.passages.spill import SuffixQueue, Workspace
-from ledgerscope.llm.support.arrays import opens_run
+from ledgerscope.llm.support.arrays import opens_run, stable_sort
 
 _UNMEASURED = -1
 
@@ -27,7 +27,7 @@ class SortedSuffixes(NamedTuple):
 
 
 def sort_suffixes(text: np.ndarray, symbols: int, cap: int, space: Workspace) -> SortedSuffixes:
-    """Sort a text of numbers below `symbols` that ends with its only 0. Prefixes count up to `cap`."""
+    """Sort a text of numbers below `symbols` that ends in its only 0. Prefixes stop at `cap`."""
     if len(text) == 1:
         return SortedSuffixes(space.zeros(1), space.zeros(1, np.int16))
     level = _Level(text, symbols, space)
@@ -147,10 +147,7 @@ class _Level:
     def _by_priority(self, positions: np.ndarray, rising: bool) -> tuple[np.ndarray, np.ndarray]:
         """The sorted priorities of some suffixes, and the stable order that sorts them."""
         symbols = self._text[positions].astype(np.int64)
-        bits = len(positions).bit_length()
-        keys = (self._symbols - 1 - symbols if rising else symbols) << bits | np.arange(len(symbols))
-        keys.sort()
-        return keys >> bits, keys & ((1 << bits) - 1)
+        return stable_sort(self._symbols - 1 - symbols if rising else symbols)
 
     def _reversed(self, suffixes: SortedSuffixes) -> SortedSuffixes:
         commons = self._space.zeros(len(suffixes.commons), np.int16)

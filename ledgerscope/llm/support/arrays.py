@@ -44,6 +44,29 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
+def stable_sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signed 64-bit values in order, and where each came from.
+
+    If a value and its place fit in one number, sorting those is much faster than `argsort`.
+    """
+    bits = len(values).bit_length()
+    if values.view(np.uint64).max(initial=0) >> (63 - bits):
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    packed = values << bits
+    packed |= np.arange(len(values))
+    packed.sort()
+    return packed >> bits, packed & ((1 << bits) - 1)
+
+
+def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the rank of each value among them."""
+    ordered, order = stable_sort(values)
+    opens, ranks = opens_run(ordered), np.empty_like(order)
+    ranks[order] = np.cumsum(opens) - 1
+    return ordered.compress(opens), ranks
+
+
 def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each segment of `values`, as doubles; 0 for an empty one."""
     return np.bincount(owners(lengths), values, len(lengths))

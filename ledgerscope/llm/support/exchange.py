@@ -8,13 +8,14 @@ blocks would be tiny again; they then reach their key in several hops of limited
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from ledgerscope.llm.support.arrays import mix, opens_run
+from ledgerscope.llm.support.arrays import mix, opens_run, stable_sort
 
 Records = dict[str, np.ndarray]
 
@@ -37,8 +38,8 @@ def pack(columns: Records) -> bytes:
         if values.dtype.kind == "f":
             form, base, planes = "double", 0, [values.astype(np.float64)]
         else:
-            form, base, planes = _byte_planes(values.astype(np.int64))
-        compressed = [compress(plane.tobytes()) for plane in planes]
+            form, base, planes = _byte_planes(values.astype(np.int64, copy=False))
+        compressed = [compress(plane) for plane in planes]
         layout.append((name, form, base, len(values), [len(part) for part in compressed]))
         parts += compressed
     return b"".join([json.dumps(layout).encode(), b"\n", *parts])
@@ -109,12 +110,10 @@ class Exchange:
         if groups < self.keys:
             records = {**records, "_key": keys}
             keys = (mix(keys.view(np.uint64)) % np.uint64(groups)).view(np.int64)
-        # NumPy sorts 16-bit numbers by radix.
-        short = keys.astype(np.uint16)
-        order = np.argsort(short if np.array_equal(short, keys) else keys, kind="stable")
-        starts = np.flatnonzero(opens_run(keys[order]))
-        blocks = [pack(take(records, rows)) for rows in np.split(order, starts)[1:]]
-        return pa.record_batch({"key": keys[order[starts]], "block": pa.array(blocks, pa.binary())})
+        keys, order = stable_sort(keys)
+        starts, records = np.flatnonzero(opens_run(keys)), take(records, order)
+        blocks = [pack(take(records, slice(*ends))) for ends in pairwise([*starts, len(keys)])]
+        return pa.record_batch({"key": keys[starts], "block": pa.array(blocks, pa.binary())})
 
 
 def bundles(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.BinaryScalar]]:
@@ -131,11 +130,12 @@ def bundles(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.Bi
         yield bundle
 
 
-def _byte_planes(values: np.ndarray) -> tuple[str, int, np.ndarray]:
-    """The significant bytes of the values' distances from a base, or of their steps if they rise."""
+def _byte_planes(values: np.ndarray) -> tuple[str, int, list[np.ndarray]]:
+    """The significant bytes of the distances from a base, or of the steps if the values rise."""
     base = int(values.min()) if len(values) else 0
-    form, values = "offsets", values - base
+    form, distances = "offsets", values - base
     if (values[1:] >= values[:-1]).all():
-        form, values = "steps", np.diff(values, prepend=0)
-    width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
-    return form, base, values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]
+        form = "steps"
+        np.subtract(values[1:], values[:-1], out=distances[1:])
+    bits = int(distances.view(np.uint64).max(initial=0)).bit_length()
+    return form, base, [(distances >> shift).astype(np.uint8) for shift in range(0, bits, 8)]
