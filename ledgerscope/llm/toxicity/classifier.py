@@ -60,12 +60,13 @@ def train_classifier(
     max_forms: int = 100_000,
     max_ngrams: int = 2_000_000,
     min_keyness: float = 20.0,
+    min_ratio: float = 4.0,
 ) -> ToxicityClassifier:
     """Learn from the whole texts of the documents for which `labels` says `toxic`, 0 or 1.
 
     Null ids and labels are ignored, and an id labelled both ways is toxic. Near copies mostly
-    count once, or every word of a much-copied toxic text would look toxic. Unless both classes occur,
-    all texts with words get the same score.
+    count once, or every word of a much-copied toxic text would look toxic. Unless both classes
+    occur, all texts with words get the same score.
 
     Args:
         documents: only their texts are evidence.
@@ -75,11 +76,13 @@ def train_classifier(
         max_ngrams: the most n-grams kept, commonest first. The others back off.
         min_keyness: the log-likelihood ratio (Dunning, 1993) between the classes from which a
             word or stem gets its own symbol.
+        min_ratio: how many times commoner it must also be in one class. In a large sample, even
+            a trifling difference is significant.
     """
     if max_forms > 2**SYMBOL_BITS - 2:
         raise ValueError(f"at most {2**SYMBOL_BITS - 2} forms fit in a symbol")
     examples = stage(_examples(documents, labels, max_labels))
-    lexicons = _lexicons(examples, max_forms, min_keyness)
+    lexicons = _lexicons(examples, max_forms, min_keyness, min_ratio)
     *fold_models, models = _class_models(examples, lexicons, max_ngrams)
     calibration = Calibration.fit(*_held_out_margins(examples, fold_models))
     release(examples)
@@ -87,7 +90,7 @@ def train_classifier(
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
-    """One labelled `text` per family and class, and its `cell`. Only keys are shuffled to choose."""
+    """One labelled `text` per family and class, with its `cell`. Both broadcasts are bounded."""
     labelled = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
@@ -116,8 +119,10 @@ def _families(texts: pa.Array) -> pa.Array:
     return pa.array(least * (sets.sizes > 0))
 
 
-def _lexicons(examples: DataFrame, max_forms: int, min_keyness: float) -> list[pd.Index]:
-    """For each model, the words and stems that occur in telling shares of the two classes' texts."""
+def _lexicons(
+    examples: DataFrame, max_forms: int, min_keyness: float, min_ratio: float
+) -> list[pd.Index]:
+    """For each model, the words and stems that occur in telling shares of each class's texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -131,7 +136,7 @@ def _lexicons(examples: DataFrame, max_forms: int, min_keyness: float) -> list[p
     texts = np.zeros(len(_CELLS), np.int64)
     for cell, number in examples.groupBy("cell").count().collect():
         texts[cell] = number
-    keyness = F.array(*[_keyness(texts, np.flatnonzero(folds)) for folds in _LEARNS_FROM])
+    keyness = F.array(*[_keyness(texts, np.flatnonzero(row), min_ratio) for row in _LEARNS_FROM])
     telling = (
         _summed(examples.mapInArrow(count, _schema(_CELLS)), "item")
         .select("item", keyness.alias("keyness"))
@@ -145,14 +150,17 @@ def _lexicons(examples: DataFrame, max_forms: int, min_keyness: float) -> list[p
     return [pd.Index(forms[column]) for column in passed.reshape(-1, len(_LEARNS_FROM)).T]
 
 
-def _keyness(texts: np.ndarray, folds: np.ndarray) -> Column:
+def _keyness(texts: np.ndarray, folds: np.ndarray, min_ratio: float) -> Column:
     sizes = [int(texts[2 * folds + toxic].sum()) for toxic in (0, 1)]
     seen = [sum(F.col(_CELLS[2 * fold + toxic]) for fold in folds) for toxic in (0, 1)]
     if not all(sizes):
         return F.lit(0.0)
     expected = [sum(seen) * (size / sum(sizes)) for size in sizes]
-    terms = (F.when(n > 0, n * F.log(n / e)).otherwise(0) for n, e in zip(seen, expected, strict=True))
-    return 2 * sum(terms)
+    terms = (
+        F.when(n > 0, n * F.log(n / e)).otherwise(0) for n, e in zip(seen, expected, strict=True)
+    )
+    shares = [n / size for n, size in zip(seen, sizes, strict=True)]
+    return F.when(F.greatest(*shares) >= min_ratio * F.least(*shares), 2 * sum(terms)).otherwise(0)
 
 
 def _class_models(
