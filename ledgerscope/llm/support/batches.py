@@ -1,18 +1,27 @@
 """Feeding vectorised task code with Arrow data in pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.support.arrays import offsets_of, opens_run
+from ledgerscope.session import overriding
 
 SLICE_SIZE = 4 << 20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark hands tasks about a slice at a time, which spares its buffers too."""
+    return overriding(
+        spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_SIZE * 7 // 8)}
+    )
+
+
 def sizes_of(values: pa.Array) -> np.ndarray:
     """The bytes of each string, or the elements of each list; 0 for null."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.llm.jaccard.shingles import ShingleSets
 from ledgerscope.llm.support.arrays import offsets_of, opens_run, owners
-from ledgerscope.llm.support.batches import sliced_udf, slices
+from ledgerscope.llm.support.batches import sliced_udf, slices, small_batches
 from ledgerscope.llm.support.calibration import Calibration
 from ledgerscope.llm.support.frames import document_key, id_and_text, stage
 from ledgerscope.llm.toxicity.kneser_ney import SYMBOL_BITS, ClassModels, Forms
@@ -81,10 +81,11 @@ def train_classifier(
     """
     if max_forms > 2**SYMBOL_BITS - 2:
         raise ValueError(f"at most {2**SYMBOL_BITS - 2} forms fit in a symbol")
-    examples = stage(_examples(documents, labels, max_labels))
-    lexicons = _lexicons(examples, max_forms, min_keyness, min_ratio)
-    *fold_models, models = _class_models(examples, lexicons, max_ngrams)
-    calibration = Calibration.fit(*_held_out_margins(examples, fold_models))
+    with small_batches(documents.sparkSession):
+        examples = stage(_examples(documents, labels, max_labels))
+        lexicons = _lexicons(examples, max_forms, min_keyness, min_ratio)
+        *fold_models, models = _class_models(examples, lexicons, max_ngrams)
+        calibration = Calibration.fit(*_held_out_margins(examples, fold_models))
     release(examples)
     return ToxicityClassifier(models, calibration)
 
