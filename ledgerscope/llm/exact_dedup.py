@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.support.frames import document_key, one_row_per_key, stage, text_or_empty
 from ledgerscope.operators.skew import salted_join
 from ledgerscope.session import shuffle_partitions
-from ledgerscope.sources.files import full_uri, is_file, publish_text, read_text
+from ledgerscope.sources.files import full_uri, is_file, make_folder, publish_text, read_text
+from ledgerscope.sources.scratch import release
 
 
 def text_digest(text: Column) -> Column:
@@ -37,6 +38,7 @@ class DigestIndex:
             publish_text(spark, layout, json.dumps(chosen), f"{location}/drafts")
         self.buckets = int(json.loads(read_text(spark, layout))["buckets"])
         folder = f"{location}/digests"
+        make_folder(spark, folder)
         self._table = f"digests_{hashlib.sha256(full_uri(spark, folder).encode()).hexdigest()[:32]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT)"
@@ -70,14 +72,18 @@ class DigestIndex:
                 F.monotonically_increasing_id().alias("row"),
             )
         )
-        texts = rows.groupBy("digest").agg(
-            F.max(F.struct("key", "row")).alias("best"), F.count("*").alias("group_size")
+        # Stored, or the optimiser could move the anti-join below it and shuffle every copy.
+        texts = stage(
+            rows.groupBy("digest").agg(
+                F.max(F.struct("key", "row")).alias("best"), F.count("*").alias("group_size")
+            )
         )
         new = self.unseen(texts).withColumns(
             {"keep_id": F.col("best.key.doc_id"), "is_new": F.lit(True)}
         )
         known = texts.join(self.entries().hint("merge"), "digest")
         verdicts = stage(new.unionByName(known.withColumn("is_new", F.lit(False))))
+        release(texts)
         additions = verdicts.where("is_new").select("digest", "keep_id")
         additions.repartition(self.buckets, "digest").write.insertInto(self._table)
 
