@@ -1,16 +1,16 @@
 """Exact deduplication against a persistent index of digests, with built-in functions only."""
 
-import hashlib
 import json
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscope.llm.support.buckets import BucketedTable
 from ledgerscope.llm.support.frames import document_key, one_row_per_key, stage, text_or_empty
 from ledgerscope.operators.skew import salted_join
 from ledgerscope.session import shuffle_partitions
-from ledgerscope.sources.files import full_uri, is_file, make_folder, publish_text, read_text
+from ledgerscope.sources.files import is_file, publish_text, read_text
 from ledgerscope.sources.scratch import release
 
 
@@ -31,25 +31,17 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
-        self._spark = spark
         layout = f"{location}/layout.json"
         if not is_file(spark, layout):
             chosen = {"buckets": buckets or shuffle_partitions(spark)}
             publish_text(spark, layout, json.dumps(chosen), f"{location}/drafts")
         self.buckets = int(json.loads(read_text(spark, layout))["buckets"])
-        folder = f"{location}/digests"
-        make_folder(spark, folder)
-        self._table = f"digests_{hashlib.sha256(full_uri(spark, folder).encode()).hexdigest()[:32]}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT)"
-            f" USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS"
-            " LOCATION {folder}",
-            folder=folder,
-        )
+        schema = "digest binary, keep_id long"
+        self._table = BucketedTable(spark, f"{location}/digests", schema, "digest", self.buckets)
 
     def entries(self) -> DataFrame:
         """Each known `digest` with the `keep_id` of the document that stayed for it."""
-        return self._spark.table(self._table)
+        return self._table.read()
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose `digest` is not in the index."""
@@ -85,7 +77,7 @@ class DigestIndex:
         verdicts = stage(new.unionByName(known.withColumn("is_new", F.lit(False))))
         release(texts)
         additions = verdicts.where("is_new").select("digest", "keep_id")
-        additions.repartition(self.buckets, "digest").write.insertInto(self._table)
+        self._table.append(additions.repartition(self.buckets, "digest"))
 
         is_best = F.col("row") == F.col("best.row")
         return salted_join(rows, verdicts, ["digest"], spread_by=["row"]).select(

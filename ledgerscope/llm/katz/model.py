@@ -10,7 +10,6 @@ text send their distinct n-grams to the shards, and evaluate the answers token b
 import json
 import math
 from functools import reduce
-from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,9 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.katz.corpus import Corpus, WordCounts, encode_corpus
 from ledgerscope.llm.katz.ngrams import good_turing_losses
 from ledgerscope.llm.katz.shards import COUNT_ROWS, SCORE_ROWS, WEIGHT_ROWS, Estimator, Layout
+from ledgerscope.llm.support.buckets import BucketedTable
 from ledgerscope.llm.support.exchange import BLOCKS, LARGE_ROWS, Exchange
-from ledgerscope.llm.support.frames import dropping_shuffle_files, stage
+from ledgerscope.llm.support.frames import stage
 from ledgerscope.session import shuffle_partitions
 from ledgerscope.sources.files import publish_text, read_text
 from ledgerscope.sources.scratch import release
@@ -42,9 +42,9 @@ class KatzModel:
         self.vocabulary = spark.read.parquet(f"{location}/vocabulary")
         layout = Layout(settings["order"], settings["shards"], WordCounts.of(self.vocabulary))
         self._estimator = Estimator(layout, np.array(settings["losses"]))
-        counts = _read_shards(spark, f"{location}/counts", COUNT_ROWS, layout.shards)
-        weights = _read_shards(spark, f"{location}/weights", WEIGHT_ROWS, layout.shards)
-        self._shards = counts.drop("tallies").join(weights.hint("merge"), "key")
+        counts = _shard_table(spark, f"{location}/counts", COUNT_ROWS, layout.shards)
+        weights = _shard_table(spark, f"{location}/weights", WEIGHT_ROWS, layout.shards)
+        self._shards = counts.read().drop("tallies").join(weights.read().hint("merge"), "key")
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
@@ -105,8 +105,9 @@ def train_model(
 
     ngrams = corpus.chunks.select("key", "block").mapInArrow(layout.send_ngrams, BLOCKS)
     by_shard = exchange.deliver(ngrams).groupBy("key")
-    counts = by_shard.applyInArrow(lambda blocks: layout.add_up(blocks), COUNT_ROWS)
-    counts = _write_shards(counts, f"{location}/counts", shards)
+    count_table = _shard_table(spark, f"{location}/counts", COUNT_ROWS, shards)
+    count_table.append(by_shard.applyInArrow(lambda blocks: layout.add_up(blocks), COUNT_ROWS))
+    counts = count_table.read()
 
     losses = _losses(words, counts, order)
     estimator = Estimator(layout, np.array(losses))
@@ -117,7 +118,7 @@ def train_model(
         .cogroup(exchange.deliver(masses).groupBy("key"))
         .applyInArrow(lambda shard, received: estimator.weigh(shard, received), WEIGHT_ROWS)
     )
-    _write_shards(weights, f"{location}/weights", shards)
+    _shard_table(spark, f"{location}/weights", WEIGHT_ROWS, shards).append(weights)
     corpus.vocabulary.write.parquet(f"{location}/vocabulary")
     settings = json.dumps({"order": order, "shards": shards, "losses": losses})
     publish_text(spark, f"{location}/model.json", settings, f"{location}/drafts")
@@ -139,23 +140,5 @@ def _losses(words: WordCounts, counts: DataFrame, order: int) -> list[list[float
     return [good_turing_losses(tally) for tally in tallies]
 
 
-def _write_shards(rows: DataFrame, folder: str, shards: int) -> DataFrame:
-    spark, name = rows.sparkSession, f"shards_{uuid4().hex}"
-    writer = rows.write.bucketBy(min(shards, _MAX_BUCKETS), "key")
-    with dropping_shuffle_files(spark):
-        writer.saveAsTable(name, "parquet", path=folder, **LARGE_ROWS)
-    spark.sql(f"DROP TABLE {name}")
-    return _read_shards(spark, folder, rows.schema.toDDL(), shards)
-
-
-def _read_shards(spark: SparkSession, folder: str, schema: str, shards: int) -> DataFrame:
-    """Spark knows buckets only through the catalog, so the files are registered for a moment."""
-    name = f"shards_{uuid4().hex}"
-    spark.sql(
-        f"CREATE TABLE {name} ({schema}) USING parquet"
-        f" CLUSTERED BY (key) INTO {min(shards, _MAX_BUCKETS)} BUCKETS LOCATION {{folder}}",
-        folder=folder,
-    )
-    table = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return table
+def _shard_table(spark: SparkSession, folder: str, schema: str, shards: int) -> BucketedTable:
+    return BucketedTable(spark, folder, schema, "key", min(shards, _MAX_BUCKETS), LARGE_ROWS)

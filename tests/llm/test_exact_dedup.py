@@ -24,8 +24,7 @@ def test_odd_rows_and_a_hot_text(spark, tmp_path, no_broadcast):
 def test_later_deliveries_meet_the_stored_index_and_may_be_repeated(spark, tmp_path):
     location = str(tmp_path / "an index's place")
     DigestIndex(spark, location, buckets=5).add(documents(spark, [(1, "old"), (2, "Older")]))
-    for table in spark.catalog.listTables(pattern="digests_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    assert all(table.isTemporary for table in spark.catalog.listTables())
 
     index = DigestIndex(spark, location, buckets=9)
     delivery = documents(spark, [(7, "OLD"), (8, "new"), (9, "New"), (9, "New")])
