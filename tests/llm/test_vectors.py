@@ -1,7 +1,9 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 
+from ledgerscope.llm.vectors import dedup
 from ledgerscope.llm.vectors.dedup import GraphSearch, near_duplicates
 from ledgerscope.llm.vectors.graph import build_graph, greedy_search, medoids, robust_prune
 from tests.comparison import assert_same_rows
@@ -59,11 +61,17 @@ def test_recall_against_brute_force_over_many_shards(spark, no_broadcast):
     assert all(row.kept == (row.vec_id == row.component_id) for row in result)
 
 
-def test_a_failed_audit_widens_the_search(spark, caplog):
-    rows, _ = planted_vectors()
-    narrow = GraphSearch(shard_size=400, reach=0.1, min_recall=0.995)
-    result = near_duplicates(documents(spark, rows[:1300], SCHEMA), narrow)
-    assert "searching wider" in caplog.text and result.first().audited_recall >= 0.995
+def test_a_failed_audit_widens_the_search(spark, monkeypatch, caplog):
+    beams, search = [], dedup._search
+
+    def blind_at_first(points, settings):
+        beams.append(settings.beam)
+        return search(points, settings if len(beams) > 1 else replace(settings, cosine=0.9999))
+
+    monkeypatch.setattr(dedup, "_search", blind_at_first)
+    result = near_duplicates(documents(spark, [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0)], SCHEMA))
+    assert beams == [20, 40] and "recall 0.000" in caplog.text
+    assert sorted(result.collect()) == [(1, 1, 1, True, 1.0), (2, 1, 1, False, 1.0)]
 
 
 def test_vectors_of_one_direction_are_divided_and_all_linked(spark):
