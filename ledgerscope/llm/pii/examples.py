@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerscope.llm.pii.candidates import KINDS, Span, digits_of, iban_remainder, luhn_remainder
 from ledgerscope.llm.pii.features import CUES, HARMLESS_CUES
+from ledgerscope.llm.support.frames import stage
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -54,7 +55,7 @@ _HARMLESS = (
 )
 
 
-def synthetic_examples(spark: SparkSession, count: int = 3000) -> DataFrame:
+def synthetic_examples(spark: SparkSession, count: int = 3000, first_seed: int = 0) -> DataFrame:
     """Rows of a `text` and its true `spans`: personal data and look-alikes amid filler words."""
     schema = pa.schema([("text", pa.string()), ("spans", SPANS)])
 
@@ -63,7 +64,9 @@ def synthetic_examples(spark: SparkSession, count: int = 3000) -> DataFrame:
             rows = [_example(Random(seed)) for seed in batch["id"].to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return spark.range(count).mapInArrow(compose, from_arrow_schema(schema))
+    seeds = spark.range(first_seed, first_seed + count)
+    # Stored, or training would chain two Python steps and double every executor's workers.
+    return stage(seeds.mapInArrow(compose, from_arrow_schema(schema)))
 
 
 def _example(random: Random) -> dict:

@@ -69,7 +69,7 @@ def test_long_runs_take_linear_time(unit):
 
 
 def test_held_out_precision_and_recall(spark, detector):
-    unseen = synthetic_examples(spark, 3600).offset(3000)
+    unseen = synthetic_examples(spark, 600, first_seed=3000)
     rows = unseen.select("spans", detector.spans(F.col("text"))).collect()
     true = {(n, *span) for n, (spans, _) in enumerate(rows) for span in spans}
     found = {(n, *span) for n, (_, result) in enumerate(rows) for span in result.all}
