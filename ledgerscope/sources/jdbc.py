@@ -1,24 +1,29 @@
 """Copying the ledger to and from a relational database."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Self
 from urllib.parse import urlparse
+from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from ledgerscope import schemas
+from ledgerscope.operators.skew import salted_join
 from ledgerscope.session import is_local
 from ledgerscope.sources.scratch import materialize, scratch_path
 
 SETTINGS_PREFIX = "spark.ledgerscope.jdbc."
 ROWS_PER_REQUEST = 10_000
 WRITE_ATTEMPTS = 3
+DELIVERIES_PER_STAGING = 1_000
 
 _SQL_TYPES = {
     schemas.LONG: "BIGINT",
@@ -28,6 +33,8 @@ _SQL_TYPES = {
     schemas.BOOLEAN: "BOOLEAN",
     schemas.TIMESTAMP: "TIMESTAMP",
 }
+# Beside a table, the deliveries committed under a load key, each with its highest id.
+_RECEIPTS = schemas.table_schema(id=schemas.LONG, load_key=schemas.STRING, path=schemas.STRING)
 
 logger = logging.getLogger(__name__)
 
@@ -78,33 +85,69 @@ def write_ledger(transactions: DataFrame, database: Database, table: str) -> Non
     """
     spark = transactions.sparkSession
     is_empty = _create_if_absent(spark, database, table, _exportable(transactions))
-    stored = transactions if is_empty else read_ledger(spark, database, table)
-    rows = transactions.select(
-        [c.name for c in _exportable(transactions) if c.name in stored.columns]
+    _insert_missing(transactions, database, table, is_empty)
+
+
+def append_deliveries(
+    transactions: DataFrame,
+    deliveries: DataFrame,
+    database: Database,
+    table: str,
+    load_key: str | None = None,
+) -> DataFrame:
+    """Append each delivery in one database transaction, and return the new rows read back.
+
+    `deliveries` has the `path` per `batch_id`. The positive ids of `transactions` must rise with
+    `batch_id`, and are moved above the table's highest. Under a `load_key`, each delivery leaves a
+    receipt in `<table>_receipts`, and those that have one are left out. A table takes one such load
+    at a time.
+
+    All connections fill a staging table, so a large delivery is not left to one task. The database
+    then moves each delivery over by itself.
+    """
+    spark, fields, receipts = transactions.sparkSession, _exportable(transactions), None
+    _create_if_absent(spark, database, table, fields)
+    after = max(_id_range(spark, database, table)[1] or 0, 0)
+    rows = transactions.withColumn("id", F.col("id") + after)
+    if load_key:
+        receipts = f"{table}_receipts"
+        _create_if_absent(spark, database, receipts, _RECEIPTS.fields)
+        done = _reader(spark, database).option("dbtable", _quoted(receipts)).load()
+        pending = deliveries.join(done.where(F.col("load_key") == load_key), "path", "left_anti")
+        pending = materialize(pending.select("batch_id"))
+        rows = salted_join(rows, pending, ["batch_id"], "left_semi", spread_by=["id"])
+    # One row per delivery, no more than the listing of their files.
+    extents = sorted(
+        rows.groupBy("batch_id")
+        .agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
+        .join(deliveries.select("batch_id", "path"), "batch_id")
+        .collect()
     )
-    for attempt in range(1, WRITE_ATTEMPTS + 1):
-        missing = rows
-        if not is_empty:
-            stored_ids = materialize(read_ledger(spark, database, table).select("id"))
-            missing = rows.join(stored_ids, "id", "left_anti")
-        try:
-            _insert(missing, database, table)
-            return
-        except (Py4JJavaError, PySparkException):
-            if attempt == WRITE_ATTEMPTS:
-                raise
-            logger.warning("writing %s failed; resuming with the rows it lacks", table)
-            is_empty = False
+    for first in range(0, len(extents), DELIVERIES_PER_STAGING):
+        group = extents[first : first + DELIVERIES_PER_STAGING]
+        in_group = F.col("id").between(group[0].lowest, group[-1].highest)
+        with (
+            _staging_table(rows.where(in_group), database) as staging,
+            _connect(spark, database) as connection,
+        ):
+            for extent in group:
+                with _transaction(connection):
+                    _move_rows(connection, staging, table, fields, extent)
+                    if receipts:
+                        insert = f"INSERT INTO {_quoted(receipts)} VALUES (?, ?, ?)"
+                        _execute(connection, insert, extent.highest, load_key, extent.path)
+    return read_ledger(spark, database, table).where(F.col("id") > after)
+
+
+def count_rows_and_frauds(spark: SparkSession, database: Database, table: str) -> tuple[int, int]:
+    """The rows of a ledger table and the fraud among them, as counted by the database."""
+    counts = 'COUNT(*) AS row_count, COUNT(CASE WHEN "is_fraud" THEN 1 END) AS fraud_count'
+    return tuple(_select_one(spark, database, counts, table))
 
 
 def read_ledger(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """Read a ledger table, one range of ids per connection."""
-    lowest, highest = (
-        _reader(spark, database)
-        .option("query", f'SELECT MIN("id") AS lowest, MAX("id") AS highest FROM {_quoted(table)}')
-        .load()
-        .first()
-    )
+    lowest, highest = _id_range(spark, database, table)
     reader = _reader(spark, database).option("dbtable", _quoted(table))
     if lowest is not None:
         reader = reader.options(
@@ -128,6 +171,85 @@ def _reader(spark: SparkSession, database: Database):
     )
 
 
+def _select_one(spark: SparkSession, database: Database, aggregates: str, table: str) -> Row:
+    query = f"SELECT {aggregates} FROM {_quoted(table)}"
+    return _reader(spark, database).option("query", query).load().first()
+
+
+def _id_range(spark: SparkSession, database: Database, table: str) -> Row:
+    return _select_one(spark, database, 'MIN("id") AS lowest, MAX("id") AS highest', table)
+
+
+def _connect(spark: SparkSession, database: Database) -> closing[JavaObject]:
+    properties = spark._jvm.java.util.Properties()
+    for key, value in database.properties.items():
+        properties.setProperty(key, value)
+    return closing(spark._jvm.java.sql.DriverManager.getConnection(database.url, properties))
+
+
+@contextmanager
+def _transaction(connection: JavaObject) -> Iterator[None]:
+    connection.setAutoCommit(False)
+    try:
+        yield
+    except BaseException:
+        connection.rollback()
+        raise
+    connection.commit()
+
+
+def _execute(connection: JavaObject, sql: str, *values: int | str) -> None:
+    with closing(connection.prepareStatement(sql)) as statement:
+        for place, value in enumerate(values, start=1):
+            (statement.setString if isinstance(value, str) else statement.setLong)(place, value)
+        statement.executeUpdate()
+
+
+@contextmanager
+def _staging_table(rows: DataFrame, database: Database) -> Iterator[str]:
+    """A new table that holds `rows` until the block ends."""
+    spark, name = rows.sparkSession, f"staging_{uuid4().hex}"
+    _create_if_absent(spark, database, name, _exportable(rows))
+    try:
+        _insert_missing(rows, database, name, is_empty=True)
+        yield name
+    finally:
+        with _connect(spark, database) as connection:
+            _execute(connection, f"DROP TABLE {_quoted(name)}")
+
+
+def _move_rows(
+    connection: JavaObject, staging: str, table: str, fields: list[StructField], extent: Row
+) -> None:
+    columns = ", ".join(_quoted(column.name) for column in fields)
+    selection = f'SELECT {columns} FROM {_quoted(staging)} WHERE "id" BETWEEN ? AND ?'
+    insert = f"INSERT INTO {_quoted(table)} ({columns}) {selection}"
+    _execute(connection, insert, extent.lowest, extent.highest)
+
+
+def _insert_missing(
+    transactions: DataFrame, database: Database, table: str, is_empty: bool
+) -> None:
+    spark = transactions.sparkSession
+    stored = transactions if is_empty else read_ledger(spark, database, table)
+    rows = transactions.select(
+        [c.name for c in _exportable(transactions) if c.name in stored.columns]
+    )
+    for attempt in range(1, WRITE_ATTEMPTS + 1):
+        missing = rows
+        if not is_empty:
+            stored_ids = materialize(read_ledger(spark, database, table).select("id"))
+            missing = rows.join(stored_ids, "id", "left_anti")
+        try:
+            _insert(missing, database, table)
+            return
+        except (Py4JJavaError, PySparkException):
+            if attempt == WRITE_ATTEMPTS:
+                raise
+            logger.warning("writing %s failed; resuming with the rows it lacks", table)
+            is_empty = False
+
+
 def _insert(rows: DataFrame, database: Database, table: str) -> None:
     # Disjoint ranges in ascending order keep the connections out of each other's index pages.
     ranges = rows.repartitionByRange(database.connections, "id").sortWithinPartitions("id")
@@ -145,21 +267,14 @@ def _create_if_absent(
         + (" NOT NULL" if column.name in ("id", *schemas.REQUIRED_COLUMNS) else "")
         for column in fields
     ]
-    properties = spark._jvm.java.util.Properties()
-    for key, value in database.properties.items():
-        properties.setProperty(key, value)
-    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
-    try:
+    with _connect(spark, database) as connection:
         matches = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
         while matches.next():
             if matches.getString("TABLE_NAME") == table:
                 return False
-        connection.createStatement().executeUpdate(
-            f'CREATE TABLE {_quoted(table)} ({", ".join(columns)}, PRIMARY KEY ("id"))'
-        )
+        definition = f'{", ".join(columns)}, PRIMARY KEY ("id")'
+        _execute(connection, f"CREATE TABLE {_quoted(table)} ({definition})")
         return True
-    finally:
-        connection.close()
 
 
 def _quoted(identifier: str) -> str:

@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgerscope.plans.ingest.database import load_csv_into_database
 from ledgerscope.sources import jdbc
 from ledgerscope.sources.ledger import with_derived_columns
 from ledgerscope.sources.tables import read_ledger
-from tests.builders import ledger_of, txn
+from tests.builders import HEADER, as_text, ledger_of, txn
 from tests.comparison import assert_same_rows
 from tests.work import measured
 
@@ -51,6 +52,36 @@ def test_several_connections_write_and_read(spark, database, data_dir):
     assert_same_rows(stored.select(graded.columns).collect(), graded.collect())
 
 
+def test_a_csv_load_keeps_whole_files_and_resumes(spark, database, rows, tmp_path, monkeypatch):
+    jdbc.write_ledger(with_derived_columns(rows), database, "of_record")
+    # Made-up deliveries; the second is corrupted on purpose.
+    lines = {"a": '1,DEBIT,5,"C\n1",,,B1,,,1,0', "b": "x,DEBIT", "c": "1,DEBIT,7,C3,9,2,B1,,,0,0"}
+    for name, line in lines.items():
+        (tmp_path / f"{name}.csv").write_text(f"{HEADER}\n{line}\n{line}\n")
+    move, moved = jdbc._move_rows, []
+
+    def die_within_the_second_file(*arguments):
+        moved.append(move(*arguments))
+        if len(moved) == 2:
+            raise OSError("simulated crash")
+
+    def load():
+        options = {"load_key": "monday", "multi_line": True}
+        return load_csv_into_database(spark, str(tmp_path), database, "of_record", **options)
+
+    monkeypatch.setattr(jdbc, "_move_rows", die_within_the_second_file)
+    with pytest.raises(OSError, match="simulated"):
+        load()
+    assert jdbc.count_rows_and_frauds(spark, database, "of_record") == (5, 2)
+
+    resumed = load()
+    assert (resumed.row_count, resumed.fraud_count) == (7, 2)
+    assert as_text(resumed.rows, "name_orig", "balance_delta", "risk_tier") == ["C3,7.00,LOW"] * 2
+    assert resumed.deliveries.where("status = 'FAILED'").first().path.endswith("b.csv")
+    stored = jdbc.read_ledger(spark, database, "of_record").orderBy("id")
+    assert as_text(stored, "name_orig") == ["C1", "C1", " añO ", "C\n1", "C\n1", "C3", "C3"]
+
+
 def test_id_is_the_primary_key(database, rows):
     jdbc.write_ledger(rows, database, "keyed")
     with pytest.raises(Exception, match="duplicate key"):
