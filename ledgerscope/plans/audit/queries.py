@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.plans.audit import changes, corrections, history, recovery
+from ledgerscope.plans.audit.closing import close_period
 from ledgerscope.plans.audit.log import logged_rows
 from ledgerscope.schemas import AUDIT_ENTRIES, LEDGER_COLUMNS
 from ledgerscope.sources.ledger import Ledger
-from ledgerscope.sources.tables import read_audit_log, read_changes, read_ledger
+from ledgerscope.sources.scratch import scratch_path
+from ledgerscope.sources.tables import read_audit_log, read_changes, read_feed, read_ledger
 
 
 def audit_update(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,3 +100,9 @@ def _audited_copy(spark: SparkSession, sf_dir: str) -> Ledger:
 
 def _image_values(*names: str) -> list[Column]:
     return [F.col(name).alias(f"image_{name}") for name in names]
+
+
+def ledger_close(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Close a period over the feed and the corrections; return the reconciled movements."""
+    inputs = (read(spark, sf_dir) for read in (read_ledger, read_feed, read_changes))
+    return close_period(*inputs, scratch_path(spark, "closing"))

@@ -9,6 +9,7 @@ from ledgerscope.plans.ingest.records import DEFAULT_GRADING, Grading, loadable_
 from ledgerscope.schemas import BALANCE_COLUMNS
 from ledgerscope.sources.ledger import TRANSACTIONS, Ledger
 from ledgerscope.sources.scratch import materialize
+from ledgerscope.sources.store import Commit
 
 # Rows equal in these columns are one transaction. Flags are verdicts that may be revised.
 IDENTITY_COLUMNS = ("step", "type", "amount", "name_orig", "name_dest", *BALANCE_COLUMNS)
@@ -19,14 +20,19 @@ def merge_feed(ledger: Ledger, feed: DataFrame, grading: Grading = DEFAULT_GRADI
 
     Returns `record_id`, `outcome` and `ledger_id` for each loadable record; see `match_records`.
     """
-    rows = loadable_rows(feed, grading)
     with ledger.commit() as commit:
-        set_aside(commit, feed)
-        matched = materialize(match_records(rows, commit.read(TRANSACTIONS)))
-        insert_rows(commit, matched.where(F.col("outcome") == "INSERTED"))
+        matched = stage_merge(commit, feed, grading)
     return matched.select("record_id", "outcome", "ledger_id")
 
 
+def stage_merge(commit: Commit, feed: DataFrame, grading: Grading = DEFAULT_GRADING) -> DataFrame:
+    """`merge_feed` within an open commit; returns the whole loadable rows with their outcomes."""
+    set_aside(commit, feed)
+    matched = materialize(match_records(loadable_rows(feed, grading), commit.read(TRANSACTIONS)))
+    insert_rows(commit, matched.where(F.col("outcome") == "INSERTED"))
+    return matched
+
+
 def match_records(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add each incoming row's `outcome` and `ledger_id`.
 

@@ -2,11 +2,13 @@
 
 import time
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
-from ledgerscope.plans.kpis.views import KPI_VIEWS
+from ledgerscope.plans.kpis.views import KPI_VIEWS, condense
+from ledgerscope.sources.ledger import Ledger
+from ledgerscope.sources.scratch import materialize, release
 from ledgerscope.sources.store import TableStore
 
 MAX_AGE_SECONDS = 300
@@ -38,6 +40,26 @@ class KpiSnapshots:
         self._max_age = max_age
         self._clock = clock
 
+    @classmethod
+    def of(cls, ledger: Ledger, max_age: float = MAX_AGE_SECONDS) -> Self:
+        """The snapshots kept in a ledger's own folder."""
+        store = TableStore(ledger.spark, f"{ledger.location}/snapshots")
+        return cls(store, ledger.transactions, max_age)
+
+    def refresh(self) -> None:
+        """Recompute all views from one state of the ledger, however fresh they are."""
+        transactions, now = self._transactions(), self._clock()
+        condensed = materialize(condense(transactions))
+        with self._store.commit() as commit:
+            commit.replace_all(
+                {
+                    name: view.compute(condensed if view.takes_condensed else transactions)
+                    for name, view in KPI_VIEWS.items()
+                }
+            )
+            commit.notes.update({f"computed_at/{name}": now for name in KPI_VIEWS})
+        release(condensed)
+
     def read(self, name: str, force: bool = False) -> Served:
         """Serve a view, recomputing it if it is stale. `force` first discards all stored views."""
         view, now, stamp = KPI_VIEWS[name], self._clock(), f"computed_at/{name}"
