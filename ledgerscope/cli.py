@@ -4,14 +4,18 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope import schemas
 from ledgerscope.plans.audit.changes import delete_where, update_where
+from ledgerscope.plans.audit.closing import close_period
 from ledgerscope.plans.audit.corrections import merge_corrections
+from ledgerscope.plans.ingest.database import load_csv_into_database
+from ledgerscope.plans.ingest.drift import stability_indexes
 from ledgerscope.plans.ingest.load import OnUnstorable, load_csv
 from ledgerscope.plans.ingest.quality import table_counts
+from ledgerscope.plans.ingest.register import load_new_deliveries
 from ledgerscope.plans.kpis.catalog import LedgerCatalog
 from ledgerscope.plans.kpis.dashboard import publish_dashboard
 from ledgerscope.plans.kpis.snapshots import MAX_AGE_SECONDS, KpiSnapshots
@@ -20,7 +24,6 @@ from ledgerscope.plans.scoring.routine import call_score_routine, define_score_r
 from ledgerscope.session import build_session
 from ledgerscope.sources import jdbc
 from ledgerscope.sources.ledger import Ledger
-from ledgerscope.sources.store import TableStore
 from ledgerscope.streaming.ingest import incremental_csv_load, incremental_load
 
 
@@ -29,7 +32,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerscope").setLevel(logging.INFO)
-    result = options.command(Ledger(build_session(), options.ledger), options)
+    spark = build_session()
+    subject = Ledger(spark, options.ledger) if "ledger" in options else spark
+    result = options.command(subject, options)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -45,6 +50,35 @@ def _load(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
     return load.deliveries.orderBy("batch_id")
 
 
+def _register(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
+    """Load the CSV deliveries that are not yet registered, and show the whole register."""
+    register = load_new_deliveries(ledger, options.location, multi_line=options.multi_line)
+    return register.orderBy("file_id")
+
+
+def _load_database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load CSV deliveries into a database table, and report on each."""
+    target = (_database(spark), options.table)
+    load = load_csv_into_database(
+        spark, options.location, *target, load_key=options.load_key, multi_line=options.multi_line
+    )
+    return load.deliveries.orderBy("batch_id")
+
+
+def _drift(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
+    """Compare each delivery of a Parquet feed with the ledger, the least similar first."""
+    feed = ledger.spark.read.schema(schemas.FEED).parquet(options.location)
+    return stability_indexes(feed, ledger.transactions()).orderBy(F.desc("stability_index"))
+
+
+def _close(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
+    """Write the ledger that closes a period, and show its reconciled movements."""
+    feed = ledger.spark.read.schema(schemas.FEED).parquet(options.feed)
+    changes = ledger.spark.read.schema(schemas.CHANGES).parquet(options.corrections)
+    movements = close_period(ledger.transactions(), feed, changes, options.closing)
+    return movements.orderBy("simulated_day", "type", "movement")
+
+
 def _follow(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
     """Load the files that have arrived since the last run."""
     make_job = incremental_csv_load if options.format == "csv" else incremental_load
@@ -71,16 +105,12 @@ def _dashboard(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
 
 def _kpi(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
     """Show a KPI view from its stored snapshot, recomputing it if that is stale."""
-    store = TableStore(ledger.spark, f"{ledger.location}/snapshots")
-    snapshots = KpiSnapshots(store, ledger.transactions, options.max_age)
-    return snapshots.read(options.view, options.force).rows
+    return KpiSnapshots.of(ledger, options.max_age).read(options.view, options.force).rows
 
 
 def _export(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
     """Copy the transactions that a database table lacks into it, and count its rows."""
-    if not ledger.spark.conf.get(f"{jdbc.SETTINGS_PREFIX}url", None):
-        raise SystemExit(f"set {jdbc.SETTINGS_PREFIX}url to the database")
-    database = jdbc.Database.from_settings(ledger.spark)
+    database = _database(ledger.spark)
     jdbc.write_ledger(ledger.transactions(), database, options.table)
     return table_counts(jdbc.read_ledger(ledger.spark, database, options.table))
 
@@ -102,21 +132,32 @@ def _correct(ledger: Ledger, options: argparse.Namespace) -> DataFrame:
     return merge_corrections(ledger, changes)
 
 
+def _database(spark: SparkSession) -> jdbc.Database:
+    if not spark.conf.get(f"{jdbc.SETTINGS_PREFIX}url", None):
+        raise SystemExit(f"set {jdbc.SETTINGS_PREFIX}url to the database")
+    return jdbc.Database.from_settings(spark)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerscope", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(command) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
+    def add(command, on_ledger: bool = True) -> argparse.ArgumentParser:
+        name = command.__name__.lstrip("_").replace("_", "-")
+        sub = commands.add_parser(name, help=command.__doc__)
         sub.set_defaults(command=command)
-        sub.add_argument("ledger", help="the ledger's folder, created if absent")
+        if on_ledger:
+            sub.add_argument("ledger", help="the ledger's folder, created if absent")
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         sub.add_argument("--show", type=int, default=50, help="rows to show otherwise")
         return sub
 
-    load = add(_load)
-    load.add_argument("location", help="a CSV file, or a folder of them")
-    load.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
+    load, load_database = add(_load), add(_load_database, on_ledger=False)
+    for loader in (load, load_database, add(_register)):
+        loader.add_argument("location", help="a CSV file, or a folder of them")
+        loader.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
+    load_database.add_argument("table", help="the database table, created if absent")
+    load_database.add_argument("--load-key", help="a rerun under it resumes the load")
     load.add_argument("--load-key", help="commit in groups; a rerun under it resumes the load")
     load.add_argument(
         "--on-unstorable",
@@ -135,6 +176,12 @@ def _parser() -> argparse.ArgumentParser:
     kpi.add_argument("--max-age", type=float, default=MAX_AGE_SECONDS, help="in seconds")
     kpi.add_argument("--force", action="store_true", help="discard all snapshots first")
 
+    close = add(_close)
+    close.add_argument("feed", help="the period's records, as Parquet")
+    close.add_argument("corrections", help="the period's corrections, as Parquet")
+    close.add_argument("closing", help="the folder of the closing ledger")
+
+    add(_drift).add_argument("location", help="the feed")
     add(_export).add_argument("table", help="the database table, created if absent")
     add(_sql).add_argument("text")
     add(_score).add_argument("account")

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.records import has_both_accounts, has_known_type, has_positive_amount
 from ledgerscope.plans.ingest import records
+from ledgerscope.plans.ingest.database import load_csv_into_database
+from ledgerscope.plans.ingest.drift import stability_indexes
 from ledgerscope.plans.ingest.end_to_end import load_and_query
 from ledgerscope.plans.ingest.load import Ids, OnUnstorable, load_csv, load_feed, with_ids
 from ledgerscope.plans.ingest.merge import merge_feed
 from ledgerscope.plans.ingest.quality import publish_validated, quality_report, table_counts
+from ledgerscope.plans.ingest.register import load_new_deliveries
 from ledgerscope.schemas import (
     FIELD_COLUMNS,
     FLAG_COLUMNS,
@@ -59,6 +62,11 @@ def data_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality_report(read_feed(spark, sf_dir))
 
 
+def feed_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each delivery's types, amounts and balances depart from the ledger's."""
+    return stability_indexes(read_feed(spark, sf_dir), read_ledger(spark, sf_dir))
+
+
 def canonical_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed under the ledger's column names."""
     return records.rename_to_ledger(read_feed(spark, sf_dir)).drop("batch_id")
@@ -106,6 +114,20 @@ def etl_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ledger.transactions().select("id", F.col("batch_id").alias("file_id"), *GRADED_COLUMNS)
 
 
+def delivery_register(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the CSV deliveries into an empty table; return what became of each, and the totals."""
+    return load_new_deliveries(Ledger.temporary(spark), unpack_deliveries(spark, sf_dir))
+
+
+def load_into_database(
+    spark: SparkSession, sf_dir: str, table: str = "loaded_transactions"
+) -> DataFrame:
+    """Load the CSV deliveries into the configured database, and read its table back."""
+    database = jdbc.Database.from_settings(spark)
+    load_csv_into_database(spark, unpack_deliveries(spark, sf_dir), database, table)
+    return jdbc.read_ledger(spark, database, table).select("id", *GRADED_COLUMNS)
+
+
 def csv_to_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From nothing to fraud by type: set up tables and views, load the CSV files, query a view."""
     return load_and_query(spark, unpack_deliveries(spark, sf_dir), scratch_path(spark, "ledger"))

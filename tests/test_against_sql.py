@@ -31,9 +31,11 @@ UNSTATED_COLUMNS = {
     "audit_log_append": ["old_data", "new_data"],
     "audit_update": ["new_data", "changed_at", "changed_by"],
     "bulk_append": ["loaded_at"],
+    "delivery_register": ["source"],
     "etl_load": ["id", "loaded_at"],
     "incremental_csv_load": ["id", "loaded_at"],
     "incremental_load": ["id", "loaded_at"],
+    "load_into_database": ["id", "loaded_at"],
 }
 
 ORDERED = {

@@ -32,3 +32,20 @@ def test_a_working_day(spark, tmp_path, capsys, configure):
     run("sql", "SELECT audit_id, operation FROM audit_log", "--output", tmp_path / "answer")
     answer = spark.read.parquet(str(tmp_path / "answer"))
     assert sorted(as_text(answer)) == ["1,UPDATE", "2,DELETE", "3,UPDATE"]
+
+
+def test_a_period_from_first_delivery_to_close(spark, tmp_path, capsys, configure):
+    def run(*arguments):
+        main(list(map(str, arguments)))
+        return capsys.readouterr().out.replace(" ", "")
+
+    ledger, delivery, feed, queue = (tmp_path / n for n in ("ledger", "day.csv", "feed", "queue"))
+    delivery.write_text(f"{HEADER}\n1,PAYMENT,5,C3,,,B1,,,0,0\n")
+    pq.write_table(arrow_table(schemas.FEED, [record()]), feed)
+    pq.write_table(arrow_table(schemas.CHANGES, []), queue)
+    configure({f"{jdbc.SETTINGS_PREFIX}url": jdbc.Database.embedded(spark).url})
+
+    assert "COMMITTED" in run("load-database", delivery, "of_record")
+    assert "COMMITTED" in run("register", ledger, delivery)
+    assert "|type|1|0.0|" in run("drift", ledger, feed)
+    assert "|CLOSING|1|PAYMENT|2|15.00|" in run("close", ledger, feed, queue, tmp_path / "closed")
