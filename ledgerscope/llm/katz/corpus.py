@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.support.arrays import offsets_of
+from ledgerscope.llm.support.arrays import dense_ranks, offsets_of
 from ledgerscope.llm.support.batches import list_array, slices
 from ledgerscope.llm.support.exchange import LARGE_ROWS, pack, unpack
 from ledgerscope.llm.support.frames import stage
@@ -66,7 +66,8 @@ class Corpus:
 
     Attributes:
         chunks: rows of a `key`, some `doc_ids`, their number of `tokens`, and a `block` with the
-            `ids` of those, each document's `length`, and whether it is for `training`.
+            ascending ids of their distinct `words` (START first), each token's place among those
+            as `ids`, each document's `length`, and whether it is for `training`.
         vocabulary: the hash of each `word`, its `id` and its `count`.
     """
 
@@ -153,5 +154,6 @@ def _translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own_ids, ids = chunk["known"].flatten().flatten()
             translation = np.full(content["ids"].max() + 1, UNKNOWN)
             translation[own_ids.to_numpy()] = ids.to_numpy()
-            block = pack({**content, "ids": translation[content["ids"]]})
+            words, places = dense_ranks(np.append(translation, START))
+            block = pack({**content, "ids": places.take(content["ids"]), "words": words})
             yield chunk.drop_columns(["block", "known"]).append_column("block", pa.array([block]))

@@ -28,6 +28,8 @@ from ledgerscope.sources.scratch import release
 SHARD_TOKENS = 1_000_000
 
 _MAX_BUCKETS = 50_000
+# Starting a Python task costs about as much as a pass over a shard, so a task takes several.
+_SHARDS_PER_BUCKET = 4
 # Scoring goes in waves, so that only a share of the requests and answers is on disk at a time.
 _WAVES = 4
 _LEAST_WAVE_TOKENS = 30_000_000
@@ -42,8 +44,9 @@ class KatzModel:
         self.vocabulary = spark.read.parquet(f"{location}/vocabulary")
         layout = Layout(settings["order"], settings["shards"], WordCounts.of(self.vocabulary))
         self._estimator = Estimator(layout, np.array(settings["losses"]))
-        counts = _shard_table(spark, f"{location}/counts", COUNT_ROWS, layout.shards)
-        weights = _shard_table(spark, f"{location}/weights", WEIGHT_ROWS, layout.shards)
+        buckets = settings.get("buckets", layout.shards)
+        counts = _shard_table(spark, f"{location}/counts", COUNT_ROWS, buckets)
+        weights = _shard_table(spark, f"{location}/weights", WEIGHT_ROWS, buckets)
         self._shards = counts.read().drop("tallies").join(weights.read().hint("merge"), "key")
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -102,10 +105,12 @@ def train_model(
     spark, words = corpus.chunks.sparkSession, WordCounts.of(corpus.vocabulary)
     shards = max(math.ceil(words.tokens / shard_tokens), shuffle_partitions(spark))
     layout, exchange = Layout(order, shards, words), Exchange(shards)
+    cores = spark.sparkContext.defaultParallelism
+    buckets = max(math.ceil(shards / _SHARDS_PER_BUCKET), min(shards, cores))
 
     ngrams = corpus.chunks.select("key", "block").mapInArrow(layout.send_ngrams, BLOCKS)
     by_shard = exchange.deliver(ngrams).groupBy("key")
-    count_table = _shard_table(spark, f"{location}/counts", COUNT_ROWS, shards)
+    count_table = _shard_table(spark, f"{location}/counts", COUNT_ROWS, buckets)
     count_table.append(by_shard.applyInArrow(lambda blocks: layout.add_up(blocks), COUNT_ROWS))
     counts = count_table.read()
 
@@ -118,9 +123,9 @@ def train_model(
         .cogroup(exchange.deliver(masses).groupBy("key"))
         .applyInArrow(lambda shard, received: estimator.weigh(shard, received), WEIGHT_ROWS)
     )
-    _shard_table(spark, f"{location}/weights", WEIGHT_ROWS, shards).append(weights)
+    _shard_table(spark, f"{location}/weights", WEIGHT_ROWS, buckets).append(weights)
     corpus.vocabulary.write.parquet(f"{location}/vocabulary")
-    settings = json.dumps({"order": order, "shards": shards, "losses": losses})
+    settings = json.dumps({"order": order, "shards": shards, "buckets": buckets, "losses": losses})
     publish_text(spark, f"{location}/model.json", settings, f"{location}/drafts")
     return KatzModel(spark, location)
 
@@ -140,5 +145,5 @@ def _losses(words: WordCounts, counts: DataFrame, order: int) -> list[list[float
     return [good_turing_losses(tally) for tally in tallies]
 
 
-def _shard_table(spark: SparkSession, folder: str, schema: str, shards: int) -> BucketedTable:
-    return BucketedTable(spark, folder, schema, "key", min(shards, _MAX_BUCKETS), LARGE_ROWS)
+def _shard_table(spark: SparkSession, folder: str, schema: str, buckets: int) -> BucketedTable:
+    return BucketedTable(spark, folder, schema, "key", min(buckets, _MAX_BUCKETS), LARGE_ROWS)

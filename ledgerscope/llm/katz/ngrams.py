@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ledgerscope.llm.support.arrays import dense_ranks
+from ledgerscope.llm.support.arrays import opens_run, run_numbers
 from ledgerscope.llm.support.exchange import Records
 
 # Counts above this are reliable (Katz, 1987).
@@ -20,49 +20,58 @@ RESERVE = 0.01
 
 @dataclass(frozen=True)
 class Trie:
-    """Per depth, the ascending keys `parent * span + word` of its nodes. Depth 0 holds unigrams."""
+    """Per depth, the `parents` that its nodes back off to and the `words` that they add.
+
+    Depth 0 holds unigrams. Nodes ascend by parent and then by word, and ids are below `span`.
+    """
 
     span: int
-    keys: list[np.ndarray]
+    parents: list[np.ndarray]
+    words: list[np.ndarray]
 
     @classmethod
-    def of(cls, columns: Sequence[np.ndarray], span: int) -> tuple["Trie", np.ndarray]:
-        """The trie of some n-grams, whose ids are below `span`, and the leaf of each."""
-        keys, nodes = [], 0
+    def of(cls, columns: Sequence[np.ndarray], span: int) -> tuple["Trie", list[np.ndarray]]:
+        """The trie of some sorted n-grams, and per depth the first row of each node."""
+        parents, words, firsts = [], [], []
+        above = np.zeros(len(columns[0]), bool)
         for column in columns:
-            distinct, nodes = dense_ranks(nodes * span + column)
-            keys.append(distinct)
-        return cls(span, keys), nodes
+            opens = above | opens_run(column)
+            firsts.append(np.flatnonzero(opens))
+            words.append(column.take(firsts[-1]).astype(np.int64))
+            parents.append(run_numbers(above.take(firsts[-1])).astype(np.int64))
+            above = opens
+        return cls(span, parents, words), firsts
 
     @classmethod
     def from_records(cls, records: Records, span: int, order: int) -> "Trie":
         """Undo `to_records`."""
-        return cls(span, [records[f"parent{d}"] * span + records[f"word{d}"] for d in range(order)])
+        parents = [records[f"parent{depth}"] for depth in range(order)]
+        return cls(span, parents, [records[f"word{depth}"] for depth in range(order)])
 
     def to_records(self) -> Records:
         """The nodes in a form that compresses well."""
         records = {}
-        for depth, keys in enumerate(self.keys):
-            records[f"parent{depth}"], records[f"word{depth}"] = np.divmod(keys, self.span)
+        for depth, nodes in enumerate(zip(self.parents, self.words, strict=True)):
+            records[f"parent{depth}"], records[f"word{depth}"] = nodes
         return records
 
-    def parents(self, depth: int) -> np.ndarray:
-        """For each node of a depth, the node that it backs off to."""
-        return self.keys[depth] // self.span
+    def columns(self, depth: int, nodes: np.ndarray) -> list[np.ndarray]:
+        """The n-grams of some nodes of a depth."""
+        shorter = self.columns(depth - 1, self.parents[depth].take(nodes)) if depth else []
+        return [*shorter, self.words[depth].take(nodes)]
 
-    def columns(self, depth: int) -> list[np.ndarray]:
-        """The n-grams of a depth, in order."""
-        columns, nodes = [], slice(None)
-        for keys in self.keys[depth::-1]:
-            nodes, words = np.divmod(keys[nodes], self.span)
-            columns.insert(0, words)
-        return columns
+    def ending_in(self, word: int, depth: int) -> slice:
+        """The nodes of a depth whose last word is `word`."""
+        bounds = self.words[0].searchsorted([word, word + 1])
+        for parents in self.parents[1 : depth + 1]:
+            bounds = parents.searchsorted(bounds)
+        return slice(*bounds)
 
     def find(self, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
         """Per depth, the node of each n-gram, or -1. The trie must not be empty."""
         found, nodes = [], 0
-        for keys, column in zip(self.keys, columns, strict=False):
-            wanted = nodes * self.span + column
+        for parents, words, column in zip(self.parents, self.words, columns, strict=False):
+            keys, wanted = parents * self.span + words, nodes * self.span + column
             nodes = np.searchsorted(keys, wanted)
             nodes[keys.take(nodes, mode="clip") != wanted] = -1
             found.append(nodes)

@@ -7,20 +7,14 @@ n-gram once however often it holds it. A word on its own is stored as the pair (
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from ledgerscope.llm.katz.corpus import FIRST_WORD, NOTHING, START, WordCounts
 from ledgerscope.llm.katz.ngrams import DISCOUNTED_UP_TO, Trie
-from ledgerscope.llm.support.arrays import (
-    GOLDEN,
-    dense_ranks,
-    mix,
-    offsets_of,
-    ranges,
-    segment_sums,
-)
+from ledgerscope.llm.support.arrays import GOLDEN, mix, offsets_of, opens_run, row_order, run_numbers
 from ledgerscope.llm.support.exchange import Exchange, Records, bundles, pack, unpack, unpack_all
 
 COUNT_ROWS = "key long, counts binary, tallies array<array<long>>"
@@ -28,6 +22,37 @@ WEIGHT_ROWS = "key long, weights binary"
 SCORE_ROWS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 _REQUEST_BYTES = 4 << 20
+# Hashing takes a dozen passes, which are cheap while the rows stay in the processor's cache.
+_CACHED_ROWS = 1 << 14
+
+
+@dataclass(frozen=True)
+class Addressed:
+    """N-grams sorted by shard and then by their words, which also brings equal ones together.
+
+    Attributes:
+        order: where each row came from.
+        opens: whether a row differs from the one before it.
+    """
+
+    exchange: Exchange
+    shards: np.ndarray
+    columns: list[np.ndarray]
+    order: np.ndarray
+    opens: np.ndarray
+
+    def ranks(self) -> np.ndarray:
+        """For each n-gram as it was given, its number among the distinct ones."""
+        numbers = run_numbers(self.opens)
+        ranks = np.empty_like(numbers)
+        ranks[self.order] = numbers
+        return ranks.astype(np.int64)
+
+    def send(self, **values: np.ndarray) -> pa.RecordBatch:
+        """Each distinct n-gram, with some values for it, as a record for its shard."""
+        firsts = np.flatnonzero(self.opens)
+        words = {f"word{depth}": column.take(firsts) for depth, column in enumerate(self.columns)}
+        return self.exchange.send(self.shards.take(firsts), words | values)
 
 
 @dataclass(frozen=True)
@@ -48,50 +73,59 @@ class Layout:
         for _, content in _contents(chunks):
             training = content["training"].astype(bool)
             ids = content["ids"][np.repeat(training, content["length"])]
-            trie, leaves, _ = self.chunk_trie(ids, content["length"][training])
-            counts = np.bincount(leaves, minlength=len(trie.keys[-1]))
-            yield self.send(trie.columns(self.order - 1), count=counts)
+            ngrams, places = self.chunk_ngrams(content["words"], ids, content["length"][training])
+            firsts = np.flatnonzero(ngrams.opens)
+            counts = np.diff(firsts, append=len(ngrams.order))
+            yield ngrams.send(count=counts * (ngrams.order < len(places)).take(firsts))
 
     def add_up(self, blocks: pa.Table) -> pa.Table:
         """A shard's counts, and per order from 2 its `tallies` of n-grams with each small count."""
         records = unpack_all(blocks["block"])
-        trie, nodes = Trie.of(_word_columns(records), self.span)
-        stored, tallies, counts = trie.to_records(), [], records["count"]
-        for depth in range(self.order - 1, 0, -1):
-            stored[f"count{depth}"] = counts = np.bincount(nodes, counts).astype(np.int64)
-            real = counts[trie.columns(depth)[0] != START]
-            tallies.insert(0, np.bincount(real[real <= DISCOUNTED_UP_TO + 1], minlength=1).tolist())
-            nodes = trie.parents(depth)
+        order = row_order(*_word_columns(records))
+        columns = [_reordered(column, order, self.span) for column in _word_columns(records)]
+        trie, firsts = Trie.of(columns, self.span)
+        stored, tallies, before = trie.to_records(), [], offsets_of(records["count"].take(order))
+        for depth in range(1, self.order):
+            stored[f"count{depth}"] = np.diff(before.take(firsts[depth]), append=before[-1])
+            small = stored[f"count{depth}"] <= DISCOUNTED_UP_TO + 1
+            small[trie.ending_in(START, depth)] = False
+            tallies.append(np.bincount(stored[f"count{depth}"][small], minlength=1).tolist())
         return pa.table({"key": blocks["key"][:1], "counts": [pack(stored)], "tallies": [tallies]})
 
     def send_requests(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ask the shards for the distinct n-grams of each chunk."""
         for key, content in _contents(chunks):
-            trie, _, _ = self.chunk_trie(content["ids"], content["length"])
-            leaves = np.arange(len(trie.keys[-1]))
-            yield self.send(
-                trie.columns(self.order - 1), chunk=np.full_like(leaves, key), leaf=leaves
-            )
-
-    def chunk_trie(
-        self, ids: np.ndarray, lengths: np.ndarray
-    ) -> tuple[Trie, np.ndarray, np.ndarray]:
-        """The n-grams of texts opened by START; per place, the leaf of its n-gram and its word."""
-        tokens = np.insert(ids, offsets_of(lengths)[:-1], START)
-        place = ranges(0, lengths + 1)
-        words, word_of = dense_ranks(tokens)
-        columns = [np.append(tokens, words)]
-        for back in range(1, self.order):
-            earlier = np.where(place >= back, np.roll(tokens, back), START)
-            columns.append(np.append(earlier, np.full_like(words, NOTHING)))
-        trie, leaves = Trie.of(columns, self.span)
-        return trie, leaves[: len(tokens)], leaves[len(tokens) :][word_of]
-
-    def send(self, columns: Sequence[np.ndarray], **values: np.ndarray) -> pa.RecordBatch:
-        """Address n-grams, with some values for each, to their shards."""
-        last_two = columns[0].view(np.uint64) * GOLDEN + columns[1].view(np.uint64)
-        words = {f"word{depth}": column for depth, column in enumerate(columns)}
-        return Exchange(self.shards).send(mix(last_two) % np.uint64(self.shards), words | values)
+            ngrams, _ = self.chunk_ngrams(content["words"], content["ids"], content["length"])
+            ranks = np.arange(np.count_nonzero(ngrams.opens))
+            yield ngrams.send(chunk=np.full_like(ranks, key), rank=ranks)
+
+    def chunk_ngrams(
+        self, words: np.ndarray, ids: np.ndarray, lengths: np.ndarray
+    ) -> tuple[Addressed, np.ndarray]:
+        """The n-gram at each place of texts opened by START, followed by each word on its own.
+
+        Also returned is, per place, which of the `words` stands there.
+        """
+        places = np.insert(ids, offsets_of(lengths)[:-1], 0)
+        columns = np.full((self.order, len(places) + len(words)), NOTHING)
+        in_texts, openings = columns[:, : len(places)], offsets_of(lengths + 1)[:-1]
+        in_texts[0], columns[0, len(places) :] = words.take(places), words
+        for later, earlier in pairwise(in_texts):
+            earlier[1:] = later[:-1]
+            earlier[openings] = START
+        return self.address(columns), places
+
+    def address(self, columns: Sequence[np.ndarray]) -> Addressed:
+        """Put n-grams in the order in which they travel to their shards."""
+        shards = np.empty_like(columns[0])
+        for start in range(0, len(shards), _CACHED_ROWS):
+            rows = slice(start, start + _CACHED_ROWS)
+            last_two = columns[0][rows].view(np.uint64) * GOLDEN + columns[1][rows].view(np.uint64)
+            shards[rows] = mix(last_two) % np.uint64(self.shards)
+        order = row_order(shards, *columns)
+        shards = _reordered(shards, order, self.shards)
+        columns = [_reordered(column, order, self.span) for column in columns]
+        return Addressed(Exchange(self.shards), shards, columns, order, opens_run(*columns))
 
 
 @dataclass(frozen=True)
@@ -106,21 +140,22 @@ class Estimator:
         for block in (block for batch in shards for block in batch["counts"]):
             trie, counts = self._open(block)
             for depth in range(1, self.layout.order):
-                word, *context = trie.columns(depth)
-                real = (counts[depth] > 0) & (word != START)
-                shorter = counts[depth - 1][trie.parents(depth)[real]]
-                contexts, leaves = Trie.of([column[real] for column in context], trie.span)
-                nothing = np.full_like(contexts.keys[-1], NOTHING)
-                yield self.layout.send(
-                    contexts.columns(depth - 1) + [nothing] * (self._context_depths - depth),
-                    freed=np.bincount(leaves, self._loss(counts[depth][real], depth)),
-                    taken=np.bincount(leaves, shorter - self._loss(shorter, depth - 1)),
+                real = counts[depth] > 0
+                real[trie.ending_in(START, depth)] = False
+                nodes = np.flatnonzero(real)
+                shorter = counts[depth - 1] - self._loss(counts[depth - 1], depth - 1)
+                padding = [np.full_like(nodes, NOTHING) for _ in range(depth, self._context_depths)]
+                contexts = self.layout.address(trie.columns(depth, nodes)[1:] + padding)
+                ranks = contexts.ranks()
+                yield contexts.send(
+                    freed=np.bincount(ranks, self._loss(counts[depth].take(nodes), depth)),
+                    taken=np.bincount(ranks, shorter.take(trie.parents[depth].take(nodes))),
                 )
 
     def weigh(self, shard: pa.Table, masses: pa.Table) -> pa.Table:
         """The backoff weights with which the probabilities after each context add up to one."""
         trie, counts = self._open(shard["counts"][0])
-        weights = {d: np.ones(len(trie.keys[d])) for d in range(1, self._context_depths)}
+        weights = {d: np.ones(len(trie.words[d])) for d in range(1, self._context_depths)}
         if len(masses):
             records = unpack_all(masses["block"])
             columns = _word_columns(records)
@@ -131,8 +166,8 @@ class Estimator:
                     np.bincount(nodes[depth][here], records[name][here], len(weight))
                     for name in ("freed", "taken")
                 )
-                total, shorter_total = counts[depth], counts[depth - 1][trie.parents(depth)]
-                alone = trie.keys[depth] % trie.span == NOTHING
+                total, shorter_total = counts[depth], counts[depth - 1][trie.parents[depth]]
+                alone = trie.words[depth] == NOTHING
                 total = np.where(alone, shorter_total, total)
                 shorter_total = np.where(alone, self.layout.words.tokens, shorter_total)
                 at = np.flatnonzero(freed)
@@ -149,51 +184,54 @@ class Estimator:
             for blocks in bundles(requests.to_batches(), _REQUEST_BYTES):
                 asked = unpack_all(blocks)
                 nodes = trie.find(_word_columns(asked))
-                known = nodes[1] >= 0
-                found = {"leaf": asked["leaf"][known]}
+                known = np.flatnonzero(nodes[1] >= 0)
+                found = {"rank": asked["rank"].take(known)}
                 for depth in range(1, self.layout.order):
-                    found[f"count{depth}"] = np.append(counts[depth], 0)[nodes[depth][known]]
-                for depth, (name, weight) in enumerate(weights.items(), 1):
-                    found[name] = np.append(weight, 1)[nodes[depth][known]]
-                answers.append(back.send(asked["chunk"][known], found))
+                    at = nodes[depth].take(known)
+                    found[f"count{depth}"] = _values_at(counts[depth], at, 0)
+                    if (name := f"weight{depth}") in weights:
+                        found[name] = _values_at(weights[name], at, 1)
+                answers.append(back.send(asked["chunk"].take(known), found))
         return pa.Table.from_batches(answers) if answers else requests[:0]
 
     def score(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         """Evaluate the recursion for each token of a chunk, and add up per document."""
         content, words = unpack(chunk["block"][0].as_py()), self.layout.words
         lengths = content["length"]
-        trie, leaves, word_leaves = self.layout.chunk_trie(content["ids"], lengths)
+        ngrams, places = self.layout.chunk_ngrams(content["words"], content["ids"], lengths)
+        ranks, word_ranks = np.split(ngrams.ranks(), [len(places)])
         found = unpack_all(answers["block"]) if len(answers) else {}
-        tokens = ranges(offsets_of(lengths + 1)[:-1] + 1, lengths)
+        openings = offsets_of(lengths + 1)[:-1]
 
-        def at_places(name: str, default: float, of: np.ndarray = leaves) -> np.ndarray:
-            values = np.full(len(trie.keys[-1]), default)
+        def answered(name: str, default: float) -> np.ndarray:
+            values = np.full(len(ngrams.order), default)
             if found:
-                values[found["leaf"]] = found[name]
-            return values[of]
+                values[found["rank"]] = found[name]
+            return values
 
-        counts = self._word_counts(trie.keys[0])
-        for depth in range(1, self.layout.order):
-            counts = counts[trie.parents(depth)]
-        counts = counts[leaves]
-        seen = counts[tokens]
-        probability = self._unigram_probability(seen)
+        def per_text(values: np.ndarray) -> np.ndarray:
+            values[openings] = 0
+            return np.add.reduceat(values, openings)
+
+        seen, weights = self._word_counts(content["words"]), answered("weight1", 1.0)
+        counts, probability = seen.take(places), self._unigram_probability(seen).take(places)
+        weight = weights.take(word_ranks).take(places)
         for depth in range(1, self.layout.order):
-            totals, counts = counts[tokens - 1], at_places(f"count{depth}", 0)
-            contexts = leaves if depth > 1 else word_leaves
-            weight = at_places(f"weight{max(depth - 1, 1)}", 1.0, contexts)
-            own = counts[tokens]
-            discounted = (own - self._loss(own, depth)) / np.maximum(totals, 1)
-            probability = np.where(own > 0, discounted, weight[tokens - 1] * probability)
+            if depth > 1:
+                weight = (answered(f"weight{depth - 1}", 1.0) if depth > 2 else weights).take(ranks)
+            totals, counts = np.maximum(counts[:-1], 1), answered(f"count{depth}", 0).take(ranks)
+            own = counts[1:]
+            probability[1:] *= weight[:-1]
+            np.putmask(probability[1:], own > 0, (own - self._loss(own, depth)) / totals)
 
         add_one = (seen + 1) / (words.tokens + self.layout.span - FIRST_WORD + 1)
         return pa.table(
             {
                 "doc_id": chunk["doc_ids"][0].values,
                 "n_tokens": lengths,
-                "n_known": segment_sums(seen > 0, lengths).astype(np.int64),
-                "base_score": segment_sums(np.log10(add_one), lengths),
-                "score": segment_sums(np.log10(probability), lengths),
+                "n_known": per_text((seen > 0).take(places)),
+                "base_score": per_text(np.log10(add_one).take(places)),
+                "score": per_text(np.log10(probability)),
             }
         )
 
@@ -206,7 +244,7 @@ class Estimator:
         stored, order = unpack(block.as_py()), self.layout.order
         trie = Trie.from_records(stored, self.layout.span, order)
         longer = [stored[f"count{depth}"] for depth in range(1, order)]
-        return trie, [self._word_counts(trie.keys[0]), *longer]
+        return trie, [self._word_counts(trie.words[0]), *longer]
 
     def _word_counts(self, ids: np.ndarray) -> np.ndarray:
         return np.where(ids == START, self.layout.words.texts, self.layout.words[ids])
@@ -229,5 +267,16 @@ def _contents(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Records]]
             yield key, unpack(block.as_py())
 
 
+def _reordered(values: np.ndarray, order: np.ndarray, bound: int) -> np.ndarray:
+    """Values below `bound` in another order, as narrow integers, which spares cache misses."""
+    return values.astype(np.min_scalar_type(-bound)).take(order)
+
+
+def _values_at(values: np.ndarray, nodes: np.ndarray, default: int) -> np.ndarray:
+    picked = values.take(nodes)
+    picked[nodes < 0] = default
+    return picked
+
+
 def _word_columns(records: Records) -> list[np.ndarray]:
     return [values for name, values in records.items() if name.startswith("word")]

@@ -44,6 +44,13 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
+def run_numbers(opens: np.ndarray) -> np.ndarray:
+    """The number of each row's run, in the narrowest integers that hold it; see `opens_run`."""
+    numbers = opens.astype(np.min_scalar_type(len(opens)))
+    numbers[:1] = 0
+    return numbers.cumsum(dtype=numbers.dtype, out=numbers)
+
+
 def stable_sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signed 64-bit values in order, and where each came from.
 
@@ -59,6 +66,30 @@ def stable_sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed >> bits, packed & ((1 << bits) - 1)
 
 
+def row_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of non-negative 64-bit integers, by the first column first.
+
+    A row's significant bits form one long number, which is sorted from its lowest digit up. A digit
+    is as wide as fits beside the row's place, so a few packed sorts do for any values.
+    """
+    places = np.arange(len(columns[0]))
+    bits, order = len(places).bit_length(), places
+    ends = offsets_of([int(column.max(initial=0)).bit_length() for column in columns[::-1]])
+    for low in range(0, ends[-1], 64 - bits):
+        digits = np.zeros_like(places)
+        for column, start, end in zip(columns[::-1], ends - low, ends[1:] - low, strict=False):
+            if max(start, 0) < min(end, 64 - bits):
+                digits |= column << start if start > 0 else column >> -start
+        if low:
+            digits = digits.take(order)
+        digits <<= bits
+        digits |= places
+        digits.view(np.uint64).sort()
+        digits &= (1 << bits) - 1
+        order = order.take(digits) if low else digits
+    return order
+
+
 def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order, and the rank of each value among them."""
     ordered, order = stable_sort(values)

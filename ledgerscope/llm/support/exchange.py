@@ -50,15 +50,14 @@ def unpack(block: bytes) -> Records:
     decompress = zstandard.ZstdDecompressor().decompress
     at, columns = block.index(b"\n") + 1, {}
     for name, form, base, length, sizes in json.loads(block[:at]):
-        raw = np.zeros((length, 8), np.uint8)
-        for plane, size in enumerate(sizes):
-            data, at = np.frombuffer(decompress(block[at : at + size]), np.uint8), at + size
-            if form == "double":
-                raw = data
-            else:
-                raw[:, plane] = data
-        values = raw.reshape(-1).view("<f8" if form == "double" else "<i8")
-        columns[name] = (values.cumsum() if form == "steps" else values) + base
+        planes = []
+        for size in sizes:
+            planes.append(np.frombuffer(decompress(block[at : at + size]), np.uint8))
+            at += size
+        if form == "double":
+            columns[name] = planes[0].view("<f8").copy()
+        else:
+            columns[name] = _from_byte_planes(form, base, planes, length)
     return columns
 
 
@@ -110,8 +109,10 @@ class Exchange:
         if groups < self.keys:
             records = {**records, "_key": keys}
             keys = (mix(keys.view(np.uint64)) % np.uint64(groups)).view(np.int64)
-        keys, order = stable_sort(keys)
-        starts, records = np.flatnonzero(opens_run(keys)), take(records, order)
+        if not _rises(keys):
+            keys, order = stable_sort(keys)
+            records = take(records, order)
+        starts = np.flatnonzero(opens_run(keys))
         blocks = [pack(take(records, slice(*ends))) for ends in pairwise([*starts, len(keys)])]
         return pa.record_batch({"key": keys[starts], "block": pa.array(blocks, pa.binary())})
 
@@ -132,10 +133,33 @@ def bundles(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.Bi
 
 def _byte_planes(values: np.ndarray) -> tuple[str, int, list[np.ndarray]]:
     """The significant bytes of the distances from a base, or of the steps if the values rise."""
-    base = int(values.min()) if len(values) else 0
-    form, distances = "offsets", values - base
-    if (values[1:] >= values[:-1]).all():
-        form = "steps"
+    if _rises(values):
+        form, base, distances = "steps", int(values[:1].sum()), np.zeros_like(values)
         np.subtract(values[1:], values[:-1], out=distances[1:])
-    bits = int(distances.view(np.uint64).max(initial=0)).bit_length()
+    else:
+        base = int(values.min())
+        form, distances = "offsets", values - base
+    largest = int(distances.view(np.uint64).max(initial=0))
+    distances, bits = distances.astype(np.min_scalar_type(largest)), largest.bit_length()
     return form, base, [(distances >> shift).astype(np.uint8) for shift in range(0, bits, 8)]
+
+
+def _from_byte_planes(form: str, base: int, planes: list[np.ndarray], length: int) -> np.ndarray:
+    """Undo `_byte_planes`, in narrow integers for as long as they suffice."""
+    if not planes:
+        return np.full(length, base, np.int64)
+    distances = planes[-1].astype(np.min_scalar_type(256 ** len(planes) - 1))
+    for plane in planes[-2::-1]:
+        distances *= 256
+        distances |= plane
+    values = distances.astype(np.int64)
+    if form == "steps":
+        values[0] = base
+        return values.cumsum(out=values)
+    if base:
+        values += base
+    return values
+
+
+def _rises(values: np.ndarray) -> bool:
+    return (values[1:] >= values[:-1]).all()

@@ -98,6 +98,21 @@ def test_a_stored_model_scores_other_documents(spark, tmp_path):
     )
 
 
+def test_a_task_takes_several_shards_in_turn(spark, tmp_path):
+    random, cores = Random(0), spark.sparkContext.defaultParallelism
+    rows = [(n, " ".join(random.choices("abcdefghijkl", k=99))) for n in range(4 * cores)]
+    corpus = encode_corpus(documents(spark, rows))
+    model = train_model(corpus, str(tmp_path / "model"), shard_tokens=100)
+    assert 0 < len(list(tmp_path.glob("model/weights/*.parquet"))) <= cores
+    assert_scores(model.score_corpus(corpus), PlainKatz([text for _, text in rows], 3), rows)
+
+
+def test_a_corpus_that_is_all_held_out_scores_zero(spark, tmp_path):
+    corpus = encode_corpus(documents(spark, [(1, "a b"), (2, None)]), training=F.lit(False))
+    scores = train_model(corpus, str(tmp_path / "model")).score_corpus(corpus)
+    assert sorted(scores.collect()) == [(1, 3, 0, 0, 0.0, 0.0), (2, 1, 0, 0, 0.0, 0.0)]
+
+
 def test_a_model_of_nothing_gives_every_text_zero(spark, tmp_path):
     corpus = encode_corpus(documents(spark, []))
     model = train_model(corpus, str(tmp_path / "model"))

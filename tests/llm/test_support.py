@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from ledgerscope.llm.support.arrays import row_order
 from ledgerscope.llm.support.components import local_roots, smallest_reachable
 from ledgerscope.llm.support.exchange import BLOCKS, Exchange, pack, unpack, unpack_all
 from ledgerscope.llm.support.words import Words
@@ -26,6 +27,15 @@ def test_blocks_round_trip(integers, doubles):
     assert all(np.array_equal(restored[name], values) for name, values in columns.items())
 
 
+@relaxed
+@given(
+    st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**bits - 1) for bits in (9, 63, 23)]))
+)
+def test_rows_are_ordered_stably_however_wide_they_are(rows):
+    order = row_order(*np.array(rows, np.int64).reshape(-1, 3).T)
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
 @relaxed
 @given(st.lists(st.none() | st.text("aAbé \n\x00", max_size=40)))
 def test_words_hash_alike_exactly_if_they_are_equal(texts):
