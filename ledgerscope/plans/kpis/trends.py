@@ -3,6 +3,7 @@
 Windows here run over rows already reduced to one per day or hour, so no sender is too busy.
 """
 
+import math
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,14 +14,20 @@ from ledgerscope.functions.risk import with_risk_tier
 from ledgerscope.functions.steps import DAYS_PER_WEEK, hour_of_day, simulated_day
 
 CUBE_DIMENSIONS = ("simulated_day", "type", "risk_tier")
+# A task holds up to eight cells for each row that it expands, about a kilobyte in all.
+CUBE_ROWS_PER_TASK = 200_000
 
 
 def kpi_cube(transactions: DataFrame) -> DataFrame:
     """KPIs for every combination of day, type and tier, and all subtotals (null: any value).
 
     A plain `cube` with a distinct count shuffles each sender's rows eight times. Here they are
-    brought together once and expanded in place, so only the finished cells move again.
+    brought together once and expanded in place, so only the finished cells move again. Spark would
+    size those tasks by the rows before they expand, so their number follows from a count of
+    `transactions` instead: a larger ledger gets more tasks, not larger ones.
     """
+    cores = transactions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(transactions.count() / CUBE_ROWS_PER_TASK))
     subsets = product(*[((name, True), (name, False)) for name in CUBE_DIMENSIONS])
     cells = [
         F.struct(*[F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in subset])
@@ -31,7 +38,7 @@ def kpi_cube(transactions: DataFrame) -> DataFrame:
         with_risk_tier(transactions)
         .groupBy(simulated_day(), "type", "risk_tier", "name_orig")
         .agg(*_activity(), F.count_if("is_flagged_fraud").alias("flagged_count"))
-        .repartition("name_orig")
+        .repartition(tasks, "name_orig")
     )
     return (
         by_sender.select(F.inline(F.array(*cells)), *by_sender.drop(*CUBE_DIMENSIONS).columns)

@@ -12,6 +12,7 @@ from ledgerscope.plans.ingest import queries as ingest
 from ledgerscope.plans.ingest.records import loadable_rows
 from ledgerscope.plans.kpis import queries as kpis
 from ledgerscope.plans.kpis.dashboard import publish_dashboard
+from ledgerscope.plans.kpis.trends import kpi_cube
 from ledgerscope.plans.patterns import queries as patterns
 from ledgerscope.plans.scoring import queries as scoring
 from ledgerscope.plans.sketches import queries as sketches
@@ -67,6 +68,17 @@ def test_number_of_shuffles(spark, data_dir, plan_of, query, shuffles):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("rows", [10_000_000, 100_000_000])
+def test_a_larger_cube_gets_more_tasks_not_larger_ones(spark, empty_dir, plan_of, rows):
+    blank = {c.name: F.lit(None).cast(c.dataType) for c in read_ledger(spark, empty_dir).schema}
+    transactions = spark.range(rows).withColumns(blank | {"name_orig": F.col("id").cast("string")})
+    by_sender = r"hashpartitioning\(name_orig#\d+, (\d+)\), (\w+)"
+    ((tasks, origin),) = re.findall(by_sender, plan_of(kpi_cube(transactions)))
+    assert rows / int(tasks) <= 200_000
+    # Adaptive execution merges the partitions of any other kind of shuffle.
+    assert origin == "REPARTITION_BY_NUM"
+
+
 def test_a_csv_scan_reads_each_line_once_and_stores_only_headers(spark, data_dir):
     location = unpack_deliveries(spark, data_dir)
     lines = read_table(spark, data_dir, "feed_lines")
